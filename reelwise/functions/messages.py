@@ -31,23 +31,22 @@ def _with_json_object(messages: DataFrame, schema: str) -> DataFrame:
     """Add ``body``: the fields of ``msg_value``, or null unless the whole text is one valid JSON object.
 
     ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the first
-    item of a list whose second item, a checksum, is reached only if nothing stands in between.
+    item of a list whose second item, which states its length, is reached only if nothing stands between.
     """
-    checksum = F.xxhash64("msg_value")
-    wrapped = F.concat(F.lit('{"items":['), "msg_value", F.lit(',{"_checksum":'), checksum, F.lit("}]}"))
+    n_bytes = F.octet_length("msg_value")
+    wrapped = F.concat(F.lit('{"items":['), "msg_value", F.lit(',{"_bytes":'), n_bytes, F.lit("}]}"))
 
-    def parse(*fields: str) -> Column:
-        item = ", ".join([*fields, "_checksum: string"])
-        return F.from_json(wrapped, f"items array<struct<{item}>>, error string", _STRICT_JSON)
+    def parse(item_schema: str) -> Column:
+        return F.from_json(wrapped, f"items array<struct<{item_schema}>>, error string", _STRICT_JSON)
 
     def body(parsed: Column) -> Column:
-        complete = F.get(parsed["items"], 1)["_checksum"] == checksum.cast("string")
-        # An error is either broken JSON or a field of another type; parsing without fields tells which.
-        valid = parsed["error"].isNull() | parse()["error"].isNull()
+        complete = F.get(parsed["items"], 1)["_bytes"] == n_bytes
+        # An error is either broken JSON or a field of another type. Parsing without types tells which.
+        valid = parsed["error"].isNull() | parse("_bytes: string")["error"].isNull()
         return F.when(complete & valid, F.get(parsed["items"], 0))
 
     # A generator keeps the optimiser from copying the parse into every filter on its result.
-    return messages.withColumn("body", F.explode(F.transform(F.array(parse(schema)), body)))
+    return messages.withColumn("body", F.explode(F.transform(F.array(parse(f"{schema}, _bytes: int")), body)))
 
 
 def _encode(rows: DataFrame, key_fields: Sequence[str], value_fields: Sequence[str]) -> DataFrame:
@@ -90,9 +89,10 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
     body = F.col("body")
     is_finite = F.abs(body["prediction"].cast("float")) < float("inf")
     title = body["title"].try_cast("string")
-    is_text = F.to_json(body["title"]).startswith('"')
+    is_text = F.schema_of_variant(body["title"]) == "STRING"
     genres = body["genres"].try_cast("array<string>")
-    is_text_list = F.to_json(F.array_compact(genres)) == F.to_json(body["genres"])
+    has_no_nulls = F.size(F.array_compact(genres)) == F.size(genres)
+    is_text_list = has_no_nulls & F.schema_of_variant(body["genres"]).isin("ARRAY<STRING>", "ARRAY<VOID>")
     return _with_json_object(messages, PREDICTION_SCHEMA).select(
         *messages.columns,
         body.isNotNull().alias("parsed"),

@@ -12,6 +12,7 @@ movies, each half of an iteration is a join instead. Both ways give the same vec
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -23,25 +24,25 @@ from pyspark.sql import functions as F
 from reelwise.model.factors import FactorModel
 from reelwise.operators.arrays import sorted_vectors, to_ragged
 from reelwise.operators.least_squares import (
-    MOMENTS_SCHEMA,
     SOLVED_SCHEMA,
+    SUMS_SCHEMA,
     Penalty,
-    count_moments,
+    Regressions,
     fit_vectors,
+    gather,
     gram_matrix,
-    moments_batch,
+    in_slices,
     solve,
-    solve_moments,
+    solve_sums,
     solved_batch,
-    sum_moments,
+    sums_batch,
 )
+from reelwise.operators.spreading import spread_if_small
 from reelwise.sources.scratch import Scratch
 
-# The most moments that one task may hold for all movies: 128 MB, or 250,000 movies at rank 10.
+# The most values that one task may hold for the moments of all movies: 128 MB, or 138,000 movies at rank 10.
 MAX_TASK_MOMENTS = 1 << 24
 
-_MOMENTS_AT_ONCE = 1 << 18
-
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -79,28 +80,42 @@ class Step(NamedTuple):
     next_movies: DataFrame
 
 
-class _Histories(NamedTuple):
-    """Some users' ratings as parallel arrays, with the users' moments given the movie vectors."""
-
-    user_ids: np.ndarray
-    user_moments: np.ndarray
-    user_rows: np.ndarray
-    movie_rows: np.ndarray
-    ratings: np.ndarray
-
-
-def _read_histories(batches: Iterator[pa.RecordBatch], movie_ids: np.ndarray, movies: np.ndarray) -> Iterator[_Histories]:
-    users_at_once = max(1, _MOMENTS_AT_ONCE // count_moments(movies.shape[1]))
-    for batch in batches:
-        for start in range(0, len(batch), users_at_once):
-            users = batch.slice(start, users_at_once)
-            rated_ids, user_rows = to_ragged(users["movie_ids"])
-            movie_rows, ratings = np.searchsorted(movie_ids, rated_ids), users["ratings"].flatten().to_numpy()
-            moments = sum_moments(user_rows, len(users), movies[movie_rows], ratings)
-            yield _Histories(users["user_id"].to_numpy(), moments, user_rows, movie_rows, ratings)
-
-
-def as_stored(vectors: DataFrame) -> DataFrame:
+def _user_regressions(histories: pa.RecordBatch, movie_ids: np.ndarray, movies: np.ndarray) -> tuple[Regressions, tuple]:
+    """The users' regressions given the movie vectors, and their ratings as (user rows, movie rows, stars)."""
+    rated_ids, user_rows = to_ragged(histories["movie_ids"])
+    movie_rows, stars = np.searchsorted(movie_ids, rated_ids), histories["ratings"].flatten().to_numpy()
+    regressions = gather(user_rows, movies.take(movie_rows, axis=0), stars)
+    return regressions._replace(ids=histories["user_id"].to_numpy()), (user_rows, movie_rows, stars)
+
+
+def _solve_users(batches: Iterator[pa.RecordBatch], shared: Broadcast, penalty: Penalty) -> Iterator[pa.RecordBatch]:
+    movie_ids, movies = shared.value
+    for histories in in_slices(batches, movies.shape[1]):
+        yield solved_batch(_user_regressions(histories, movie_ids, movies)[0], penalty)
+
+
+def _sum_for_movies(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, penalty: Penalty, unobserved_weight: float
+) -> Iterator[pa.RecordBatch]:
+    """Solve a task's users and return their share of every movie's regression."""
+    movie_ids, movies = shared.value
+    n_movies, rank = movies.shape
+    counts, moments = np.zeros(n_movies, dtype=np.int64), np.zeros((n_movies, rank + 1, rank + 1))
+    user_gram = np.zeros((rank, rank))
+    for histories in in_slices(batches, rank):
+        regressions, (user_rows, movie_rows, stars) = _user_regressions(histories, movie_ids, movies)
+        users = solve(regressions, penalty)
+        rated = gather(movie_rows, users.take(user_rows, axis=0), stars)
+        counts[rated.ids] += rated.counts
+        moments[rated.ids] += rated.moments
+        user_gram += users.T @ users
+    # Unobserved pairs weigh on every movie alike, whether or not this task has ratings of it.
+    moments[:, :rank, :rank] += unobserved_weight * user_gram
+    affected = (counts > 0) | bool(unobserved_weight)
+    yield sums_batch(Regressions(movie_ids[affected], counts[affected], moments[affected]))
+
+
+def _as_stored(vectors: DataFrame) -> DataFrame:
     """Solved vectors in the single precision that models keep."""
     return vectors.select("id", "n_ratings", F.col("features").cast("array<float>"))
 
@@ -109,18 +124,19 @@ class AlsTrainer:
     """Prepares ratings once for any number of fits, inside a ``with`` block. Fitted models outlive the block.
 
     ``ratings`` holds one non-null ``rating`` for each of its (``user_id``, ``movie_id``) pairs, and
-    ``max_rank`` is the highest rank that will be fitted. Everything that an iteration reads lies in the
-    shared checkpoint folder, so a lost executor costs only its running tasks.
+    ``max_rank`` is the highest rank that will be fitted. A fit that runs ``alone`` spreads even few ratings
+    over all cores. Everything that an iteration reads lies in the shared checkpoint folder, so a lost
+    executor costs only its tasks of that iteration.
     """
 
-    def __init__(self, ratings: DataFrame, max_rank: int, max_task_moments: int = MAX_TASK_MOMENTS):
+    def __init__(self, ratings: DataFrame, max_rank: int, alone: bool = True, max_task_moments: int = MAX_TASK_MOMENTS):
         self._spark = ratings.sparkSession
         self._scratch = Scratch(self._spark, "training")
         self._broadcasts: list[Broadcast] = []
         ratings = ratings.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating")
         self._movie_means = self._scratch.keep(ratings.groupBy("movie_id").agg(F.avg("rating").alias("mean")))
-        self.broadcasts_movies = self._movie_means.count() * count_moments(max_rank) <= max_task_moments
-        self._rows = self._scratch.keep(self._by_user(ratings) if self.broadcasts_movies else ratings)
+        self.broadcasts_movies = self._movie_means.count() * (max_rank + 1) ** 2 <= max_task_moments
+        self._rows = self._scratch.keep(self._by_user(ratings, alone) if self.broadcasts_movies else ratings)
 
     def __enter__(self) -> Self:
         return self
@@ -144,15 +160,17 @@ class AlsTrainer:
     def finish(self, movies: DataFrame, settings: AlsSettings, home: Scratch | None = None) -> FactorModel:
         """The model of these movie vectors and the user vectors that suit them best."""
         home = home or Scratch(self._spark, "model")
-        movies = home.keep(as_stored(movies))
-        users = home.keep(as_stored(self.step(movies, settings).users))
+        movies = home.keep(_as_stored(movies))
+        users = home.keep(_as_stored(self.step(movies, settings).users))
         return FactorModel(users, movies, settings.rank, training=asdict(settings))
 
     @staticmethod
-    def _by_user(ratings: DataFrame) -> DataFrame:
+    def _by_user(ratings: DataFrame, spread: bool) -> DataFrame:
         """One row per user. It cannot hold more ratings than there are movies, whose number was checked."""
-        rated = ratings.repartition("user_id").groupBy("user_id").agg(F.collect_list(F.struct("movie_id", "rating")).alias("rated"))
-        return rated.select("user_id", F.col("rated.movie_id").alias("movie_ids"), F.col("rated.rating").alias("ratings"))
+        ratings = ratings.repartition("user_id")
+        users = (spread_if_small(ratings, "user_id") if spread else ratings).groupBy("user_id")
+        histories = users.agg(F.collect_list(F.struct("movie_id", "rating")).alias("rated"))
+        return histories.selectExpr("user_id", "rated.movie_id as movie_ids", "rated.rating as ratings")
 
     def _first_movies(self, settings: AlsSettings) -> DataFrame:
         """Each movie's mean rating, then values within 0.1 of zero that depend only on its id and the seed."""
@@ -165,27 +183,10 @@ class AlsTrainer:
         matrix = matrix.reshape(-1, settings.rank)
         shared = self._spark.sparkContext.broadcast((movie_ids, matrix))
         self._broadcasts.append(shared)
-        penalty, rank, weight = settings.penalty(matrix.T @ matrix), settings.rank, settings.unobserved_weight
-
-        def solve_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in _read_histories(batches, *shared.value):
-                yield solved_batch(part.user_ids, part.user_moments, penalty)
-
-        def sum_for_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, vectors = shared.value
-            totals, gram = np.zeros((len(ids), count_moments(rank))), np.zeros((rank + 1, rank + 1))
-            for part in _read_histories(batches, ids, vectors):
-                users, _ = solve(part.user_moments, penalty)
-                rated, owners = np.unique(part.movie_rows, return_inverse=True)
-                totals[rated] += sum_moments(owners, len(rated), users[part.user_rows], part.ratings)
-                gram[:rank, :rank] += users.T @ users
-            # Unobserved pairs weigh on every movie alike; each task adds the share of its own users.
-            totals[:, :-1] += weight * gram[np.triu_indices(rank + 1)]
-            filled = totals.any(axis=1)
-            yield moments_batch(ids[filled], totals[filled])
-
-        partial_moments = self._rows.mapInArrow(sum_for_movies, MOMENTS_SCHEMA)
-        return Step(self._rows.mapInArrow(solve_users, SOLVED_SCHEMA), solve_moments(partial_moments, settings.penalty()))
+        given = {"shared": shared, "penalty": settings.penalty(matrix.T @ matrix)}
+        users = self._rows.mapInArrow(partial(_solve_users, **given), SOLVED_SCHEMA)
+        sum_up = partial(_sum_for_movies, **given, unobserved_weight=settings.unobserved_weight)
+        return Step(users, solve_sums(self._rows.mapInArrow(sum_up, SUMS_SCHEMA), settings.penalty()))
 
     def _step_by_joins(self, movies: DataFrame, settings: AlsSettings) -> Step:
         def solve_side(column: str, given: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import distance, mean_vector
 from reelwise.model.factors import FactorModel
-from reelwise.operators.arrays import spread_if_small
+from reelwise.operators.spreading import spread_if_small
 from reelwise.sources.scratch import Scratch
 
 

@@ -1,11 +1,7 @@
-"""Handing vectors to NumPy inside tasks, and sizing those tasks."""
+"""Moving list columns between Arrow and NumPy inside tasks."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-# An input with less than this per core is read by too few tasks to keep the cluster busy.
-_SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def to_ragged(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,10 +31,3 @@ def sorted_vectors(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndar
     ids = rows["id"].to_numpy()
     order = np.argsort(ids)
     return ids[order], to_matrix(rows["features"])[order]
-
-
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Share a small input among all cores ahead of costly work on each row. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores, key) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows

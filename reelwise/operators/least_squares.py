@@ -1,7 +1,8 @@
 """Many small ridge regressions at once: one vector per user or movie, given the other side's vectors.
 
-All that a regression needs of its ratings is a fixed number of sums, its *moments*. Tasks add those up
-over whatever ratings they hold, so a movie with a third of all ratings costs one row per task.
+All that a regression needs of its ratings is their number and one small matrix, its *moments*: the sum of
+the outer products of (vector, rating) with itself. Tasks add those up over whatever ratings they hold,
+so a movie with a third of all ratings sends no more through the shuffle than any other.
 """
 
 from collections.abc import Iterator
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.arrays import from_matrix, to_matrix
 
-MOMENTS_SCHEMA = "id bigint, moments array<double>"
+# ``sums`` holds the upper triangle of the moments, followed by the number of ratings.
+SUMS_SCHEMA = "id bigint, sums array<double>"
 SOLVED_SCHEMA = "id bigint, n_ratings bigint, features array<double>, squared_error double"
 
+_VALUES_AT_ONCE = 1 << 20
+
 
 class Penalty(NamedTuple):
     """What a vector w pays beside its squared error: ``per_rating * n * w.w + w.background.w``."""
@@ -26,67 +30,91 @@ class Penalty(NamedTuple):
     background: np.ndarray
 
 
-def count_moments(rank: int) -> int:
-    """How many sums describe one regression."""
-    return (rank + 1) * (rank + 2) // 2 + 1
+class Regressions(NamedTuple):
+    """Parallel arrays that describe the regressions of some users or movies."""
 
+    ids: np.ndarray
+    counts: np.ndarray
+    moments: np.ndarray
 
-def sum_moments(owners: np.ndarray, n_owners: int, vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-    """Per owner: the sums of all products of two entries of (vector, rating), then the number of ratings."""
-    entries = np.ascontiguousarray(np.vstack([vectors.T, ratings]))
-    sums = [np.bincount(owners, entries[i] * entries[j], n_owners) for i, j in zip(*np.triu_indices(len(entries)))]
-    return np.array([*sums, np.bincount(owners, minlength=n_owners)]).T
 
+def in_slices(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that one regression per row takes a few megabytes, whatever the rank."""
+    size = max(1, _VALUES_AT_ONCE // (rank + 1) ** 2)
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
 
-def solve(moments: np.ndarray, penalty: Penalty) -> tuple[np.ndarray, np.ndarray]:
-    """The best vector for each row of moments, and its sum of squared errors."""
-    rank = len(penalty.background)
-    place = np.zeros((rank + 1, rank + 1), dtype=np.intp)
-    place[np.triu_indices(rank + 1)] = np.arange(moments.shape[1] - 1)
-    products = moments[:, np.maximum(place, place.T)]
-    gram, targets = products[:, :rank, :rank], products[:, :rank, rank]
 
-    system = gram + penalty.background
-    system[:, np.arange(rank), np.arange(rank)] += penalty.per_rating * moments[:, -1:]
-    vectors = np.linalg.solve(system, targets[..., None])[..., 0]
-    explained = np.einsum("ni,ni->n", vectors, 2 * targets - np.einsum("nij,nj->ni", gram, vectors))
-    return vectors, np.maximum(products[:, rank, rank] - explained, 0)
+def gather(owners: np.ndarray, vectors: np.ndarray, ratings: np.ndarray) -> Regressions:
+    """The regression of each distinct owner, from one owner, vector and rating per observation.
+
+    Owners with about as many observations are padded to one length, and multiplied out in a single call.
+    """
+    order = np.argsort(owners)
+    ids, starts, counts = np.unique(owners[order], return_index=True, return_counts=True)
+    entries = np.zeros((len(owners) + 1, vectors.shape[1] + 1))
+    entries[:-1, :-1], entries[:-1, -1] = vectors, ratings
+    moments = np.empty((len(ids), entries.shape[1], entries.shape[1]))
+    lengths = 1 << np.ceil(np.log2(counts)).astype(int)
+    for length in np.unique(lengths):
+        alike, steps = np.flatnonzero(lengths == length), np.arange(length)
+        rows = np.where(steps < counts[alike, None], order.take(starts[alike, None] + steps, mode="clip"), -1)
+        padded = entries.take(rows, axis=0)
+        moments[alike] = np.ascontiguousarray(padded.transpose(0, 2, 1)) @ padded
+    return Regressions(ids, counts, moments)
+
 
+def solve(regressions: Regressions, penalty: Penalty) -> np.ndarray:
+    """The best vector of each regression."""
+    diagonal = np.arange(len(penalty.background))
+    system = regressions.moments[:, :-1, :-1] + penalty.background
+    system[:, diagonal, diagonal] += penalty.per_rating * regressions.counts[:, None]
+    return np.linalg.solve(system, regressions.moments[:, :-1, -1:])[..., 0]
 
-def moments_batch(ids: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``MOMENTS_SCHEMA``."""
-    return pa.record_batch({"id": ids, "moments": from_matrix(moments)})
 
+def sums_batch(regressions: Regressions) -> pa.RecordBatch:
+    """Partial regressions as rows of ``SUMS_SCHEMA``."""
+    triangle = regressions.moments[:, *np.triu_indices(regressions.moments.shape[1])]
+    return pa.record_batch({"id": regressions.ids, "sums": from_matrix(np.column_stack([triangle, regressions.counts]))})
 
-def solved_batch(ids: np.ndarray, moments: np.ndarray, penalty: Penalty) -> pa.RecordBatch:
-    """Rows of ``SOLVED_SCHEMA`` for complete moments."""
-    vectors, errors = solve(moments, penalty)
-    counts = moments[:, -1].astype(np.int64)
-    return pa.record_batch({"id": ids, "n_ratings": counts, "features": from_matrix(vectors), "squared_error": errors})
+
+def solved_batch(regressions: Regressions, penalty: Penalty) -> pa.RecordBatch:
+    """Complete regressions as rows of ``SOLVED_SCHEMA``."""
+    vectors = solve(regressions, penalty)
+    weights = np.pad(vectors, ((0, 0), (0, 1)), constant_values=-1)
+    errors = np.einsum("ni,nij,nj->n", weights, regressions.moments, weights).clip(min=0)
+    return pa.record_batch(
+        {"id": regressions.ids, "n_ratings": regressions.counts, "features": from_matrix(vectors), "squared_error": errors}
+    )
 
 
 def _solve_sorted(batches: Iterator[pa.RecordBatch], penalty: Penalty) -> Iterator[pa.RecordBatch]:
     """Add up and solve runs of equal ids. A batch's last id is held back, as the next batch may continue it."""
-    held_id, held = np.empty(0, dtype=np.int64), np.empty((0, count_moments(len(penalty.background))))
-    for batch in batches:
+    rank = len(penalty.background)
+    rows, columns = np.triu_indices(rank + 1)
+    place = np.empty((rank + 1, rank + 1), dtype=np.intp)
+    place[rows, columns] = place[columns, rows] = np.arange(len(rows))
+
+    def solved(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return solved_batch(Regressions(ids, sums[:, -1].astype(np.int64), sums.take(place, axis=1)), penalty)
+
+    held_id, held = np.empty(0, dtype=np.int64), np.empty((0, len(rows) + 1))
+    for batch in in_slices(batches, rank):
         ids, starts = np.unique(np.concatenate([held_id, batch["id"].to_numpy()]), return_index=True)
-        moments = np.add.reduceat(np.vstack([held, to_matrix(batch["moments"])]), starts)
-        yield solved_batch(ids[:-1], moments[:-1], penalty)
-        held_id, held = ids[-1:], moments[-1:]
-    yield solved_batch(held_id, held, penalty)
+        sums = np.add.reduceat(np.vstack([held, to_matrix(batch["sums"])]), starts)
+        yield solved(ids[:-1], sums[:-1])
+        held_id, held = ids[-1:], sums[-1:]
+    yield solved(held_id, held)
 
 
-def solve_moments(partial_moments: DataFrame, penalty: Penalty) -> DataFrame:
-    """Bring each id's partial moments together and solve for its vector."""
-    together = partial_moments.repartition("id").sortWithinPartitions("id")
+def solve_sums(partial_sums: DataFrame, penalty: Penalty) -> DataFrame:
+    """Bring each id's partial sums together and solve for its vector."""
+    together = partial_sums.repartition("id").sortWithinPartitions("id")
     return together.mapInArrow(partial(_solve_sorted, penalty=penalty), SOLVED_SCHEMA)
 
 
-def _sum_by_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, owners = np.unique(batch["id"].to_numpy(), return_inverse=True)
-        vectors, ratings = to_matrix(batch["features"]), batch["rating"].to_numpy()
-        yield moments_batch(ids, sum_moments(owners, len(ids), vectors, ratings))
+def _sum_by_id(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, rank):
+        yield sums_batch(gather(batch["id"].to_numpy(), to_matrix(batch["features"]), batch["rating"].to_numpy()))
 
 
 def fit_vectors(ratings: DataFrame, solve_for: str, given: DataFrame, penalty: Penalty) -> DataFrame:
@@ -94,7 +122,7 @@ def fit_vectors(ratings: DataFrame, solve_for: str, given: DataFrame, penalty: P
     other = "movie_id" if solve_for == "user_id" else "user_id"
     observed = ratings.join(given.select(F.col("id").alias(other), "features"), other)
     observed = observed.select(F.col(solve_for).alias("id"), "features", "rating")
-    return solve_moments(observed.mapInArrow(_sum_by_id, MOMENTS_SCHEMA), penalty)
+    return solve_sums(observed.mapInArrow(partial(_sum_by_id, rank=len(penalty.background)), SUMS_SCHEMA), penalty)
 
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:

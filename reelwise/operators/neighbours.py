@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import divided, length
-from reelwise.operators.arrays import sorted_vectors, spread_if_small, to_matrix
+from reelwise.operators.arrays import sorted_vectors, to_matrix
 from reelwise.operators.keyed import top_per_group
 from reelwise.operators.ranking import best_matches
+from reelwise.operators.spreading import spread_if_small
 
 _ROWS_PER_TASK = 1_000_000
 

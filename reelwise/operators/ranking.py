@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.arrays import sorted_vectors, spread_if_small, to_matrix, to_ragged
+from reelwise.operators.arrays import sorted_vectors, to_matrix, to_ragged
 from reelwise.operators.keyed import top_per_group
+from reelwise.operators.spreading import spread_if_small
 
 # The most feature values that are broadcast (32 MB), and the values in one block beyond that.
 MAX_BROADCAST_VALUES = 4_000_000

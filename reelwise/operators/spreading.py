@@ -1,0 +1,19 @@
+"""Keeping all cores busy on inputs that are small in bytes but costly per row.
+
+Spark sizes tasks by bytes, so a few megabytes of JSON or of vectors would be left to one or two cores.
+"""
+
+from pyspark.sql import DataFrame
+
+_SMALL_BYTES_PER_CORE = 4 << 20
+
+
+def spread_if_small(rows: DataFrame, key: str, n_bytes: int | None = None) -> DataFrame:
+    """Share a small input among all cores by ``key``, and return a large one as it is.
+
+    The size is the optimiser's estimate unless ``n_bytes`` gives it, as a stream has to.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if n_bytes is None:
+        n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores, key) if n_bytes < cores * _SMALL_BYTES_PER_CORE else rows

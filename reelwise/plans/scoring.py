@@ -28,7 +28,7 @@ def publish_predictions(
 
 def read_predictions(topic: Topic) -> DataFrame:
     """A topic's prediction messages, each next to its decoded fields."""
-    decoded = decode_predictions(topic.read()).withColumn("prediction", F.col("prediction").cast("float"))
+    decoded = decode_predictions(topic.read_spread()).withColumn("prediction", F.col("prediction").cast("float"))
     return decoded.select(*PREDICTION_FIELDS, "msg_key", "msg_value")
 
 

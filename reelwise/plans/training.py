@@ -121,7 +121,8 @@ def tune(
     training, held_out = split(ratings.where(on_scale()))
     mean = mean_rating(training)
     spark = ratings.sparkSession
-    with Scratch(spark, "tuning") as scratch, AlsTrainer(training, max(each.rank for each in grid)) as trainer:
+    max_rank = max(settings.rank for settings in grid)
+    with Scratch(spark, "tuning") as scratch, AlsTrainer(training, max_rank, alone=False) as trainer:
 
         def attempt(settings: AlsSettings) -> tuple[FactorModel, Row]:
             model = trainer.fit(settings, scratch)
@@ -150,7 +151,8 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5, settings: AlsSettings =
         def validate(fold: int) -> tuple:
             training, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
             n_train, mean = training.agg(F.count("*"), F.avg("rating")).first()
-            errors = error_against_constant(train(training, settings, scratch), held_out, mean).first()
+            with AlsTrainer(training, settings.rank, alone=False) as trainer:
+                errors = error_against_constant(trainer.fit(settings, scratch), held_out, mean).first()
             return fold, n_train, n_ratings - n_train, *errors
 
         rows = map_concurrently(spark, validate, range(n_folds))

@@ -10,17 +10,17 @@ from reelwise.sources.snapshot import Snapshot
 
 def decode_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity message in typed columns, with nulls for what cannot be read."""
-    return messages.decode_activity(Snapshot(spark, data_dir).activity.read()).drop("msg_key", "msg_value", "arrived_at")
+    return messages.decode_activity(Snapshot(spark, data_dir).activity.read_spread()).drop("msg_key", "msg_value", "arrived_at")
 
 
 def activity_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the log on each day, which tells how long live windows have to wait."""
-    return activity.lateness(Snapshot(spark, data_dir).activity.read())
+    return activity.lateness(Snapshot(spark, data_dir).activity.read_spread())
 
 
 def rating_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive versions of each rating, which the ratings table overwrites but the log remembers."""
-    return activity.rating_revisions(Snapshot(spark, data_dir).activity.read())
+    return activity.rating_revisions(Snapshot(spark, data_dir).activity.read_spread())
 
 
 def activity_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,4 +44,4 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, how far the published predictions would move if the saved model scored them again."""
     data = Snapshot(spark, data_dir)
-    return evaluation.drift(data.model, data.predictions.read())
+    return evaluation.drift(data.model, data.predictions.read_spread())

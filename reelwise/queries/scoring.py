@@ -23,4 +23,4 @@ def publish_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unscored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity messages for which the scoring stream stays silent, and why."""
     data = Snapshot(spark, data_dir)
-    return scoring.explain_unscored(data.activity.read(), data.model, data.movies)
+    return scoring.explain_unscored(data.activity.read_spread(), data.model, data.movies)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators.numbering import numbered
+from reelwise.operators.spreading import spread_if_small
 from reelwise.session import inline_table
 from reelwise.sources.files import Location
 
@@ -21,6 +22,10 @@ class Topic(ABC):
     def read(self) -> DataFrame:
         """All messages so far."""
 
+    def read_spread(self) -> DataFrame:
+        """All messages so far, in enough partitions for every core to decode some."""
+        return spread_if_small(self.read(), "msg_offset")
+
     @abstractmethod
     def subscribe(self, batch_limit: int | None = None) -> DataFrame:
         """The messages as a stream from the start of the log, optionally with a limit on each batch."""
@@ -53,7 +58,7 @@ class FileTopic(Topic):
         if self._location.is_file():
             # Spark streams a single file only if it is named by a pattern.
             parent, slash, name = self._location.path.rpartition("/")
-            return reader.parquet(f"{parent}{slash}{{{name}}}")
+            return spread_if_small(reader.parquet(f"{parent}{slash}{{{name}}}"), "msg_offset", self._location.size())
         self._location.make_folder()
         return reader.parquet(self._location.path, recursiveFileLookup=True)
 
