@@ -1,203 +1,123 @@
-"""Learning a factor model by alternating least squares.
+"""Learning factor models by alternating least squares.
 
 The method is that of Zhou et al., "Large-scale parallel collaborative filtering for the Netflix Prize"
 (2008). MLlib has it too, but only for 32-bit ids, never from given vectors, and with all ratings of a
 movie in one task.
-
-While the rated movies are few enough to broadcast, the ratings are shuffled once, by user, and an
-iteration is a single scan: each task solves its own users and at once adds them to the movies' moments.
-User vectors, the side that grows, are thus neither stored nor shuffled until the end. With more
-movies, each half of an iteration is a join instead. Both ways give the same vectors.
 """
 
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from functools import partial
-from typing import NamedTuple, Self
+import logging
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import asdict
+from functools import reduce
+from itertools import batched, groupby
+from typing import Self
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.model.factors import FactorModel
-from reelwise.operators.arrays import sorted_vectors, to_ragged
-from reelwise.operators.least_squares import (
-    SOLVED_SCHEMA,
-    SUMS_SCHEMA,
-    Penalty,
-    Regressions,
-    fit_vectors,
-    gather,
-    gram_matrix,
-    in_slices,
-    solve,
-    solve_sums,
-    solved_batch,
-    sums_batch,
-)
-from reelwise.operators.spreading import spread_if_small
+from reelwise.model.settings import QUICK, AlsSettings, Fit
+from reelwise.model.steps import JoinSteps, ScanSteps
+from reelwise.operators.sizing import collect_if_few
+from reelwise.session import map_concurrently
 from reelwise.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 # The most values that one task may hold for the moments of all movies: 128 MB, or 138,000 movies at rank 10.
 MAX_TASK_MOMENTS = 1 << 24
 
-
-@dataclass(frozen=True)
-class AlsSettings:
-    """Each vector minimises its squared error plus ``regularisation`` times its ratings times its squared length.
-
-    With an ``unobserved_weight``, the score of every pair is also drawn towards 0 with that weight. That
-    makes it an implicit-feedback model (Rendle et al., "Revisiting the performance of iALS", 2022).
-    """
-
-    rank: int = 10
-    iterations: int = 2
-    regularisation: float = 0.01
-    unobserved_weight: float = 0.0
-    seed: int = 42
-
-    def __post_init__(self):
-        if self.rank < 1 or self.iterations < 1 or self.regularisation <= 0 or self.unobserved_weight < 0:
-            raise ValueError(f"rank, iterations and regularisation must be positive, and no weight negative: {self}")
-
-    def penalty(self, other_side_gram: np.ndarray | None = None) -> Penalty:
-        """The penalty for one side's vectors. Only implicit feedback needs the other side's Gram matrix."""
-        gram = np.zeros((self.rank, self.rank)) if other_side_gram is None else other_side_gram
-        return Penalty(self.regularisation, self.unobserved_weight * gram)
-
-
-# A quick model for checking that everything runs, and one that is good enough to serve.
-QUICK = AlsSettings()
-SERVING = AlsSettings(iterations=10, regularisation=0.1)
-
-
-class Step(NamedTuple):
-    """What follows from a set of movie vectors. Neither part is computed until it is used."""
-
-    users: DataFrame
-    next_movies: DataFrame
-
-
-def _user_regressions(histories: pa.RecordBatch, movie_ids: np.ndarray, movies: np.ndarray) -> tuple[Regressions, tuple]:
-    """The users' regressions given the movie vectors, and their ratings as (user rows, movie rows, stars)."""
-    rated_ids, user_rows = to_ragged(histories["movie_ids"])
-    movie_rows, stars = np.searchsorted(movie_ids, rated_ids), histories["ratings"].flatten().to_numpy()
-    regressions = gather(user_rows, movies.take(movie_rows, axis=0), stars)
-    return regressions._replace(ids=histories["user_id"].to_numpy()), (user_rows, movie_rows, stars)
-
-
-def _solve_users(batches: Iterator[pa.RecordBatch], shared: Broadcast, penalty: Penalty) -> Iterator[pa.RecordBatch]:
-    movie_ids, movies = shared.value
-    for histories in in_slices(batches, movies.shape[1]):
-        yield solved_batch(_user_regressions(histories, movie_ids, movies)[0], penalty)
-
-
-def _sum_for_movies(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, penalty: Penalty, unobserved_weight: float
-) -> Iterator[pa.RecordBatch]:
-    """Solve a task's users and return their share of every movie's regression."""
-    movie_ids, movies = shared.value
-    n_movies, rank = movies.shape
-    counts, moments = np.zeros(n_movies, dtype=np.int64), np.zeros((n_movies, rank + 1, rank + 1))
-    user_gram = np.zeros((rank, rank))
-    for histories in in_slices(batches, rank):
-        regressions, (user_rows, movie_rows, stars) = _user_regressions(histories, movie_ids, movies)
-        users = solve(regressions, penalty)
-        rated = gather(movie_rows, users.take(user_rows, axis=0), stars)
-        counts[rated.ids] += rated.counts
-        moments[rated.ids] += rated.moments
-        user_gram += users.T @ users
-    # Unobserved pairs weigh on every movie alike, whether or not this task has ratings of it.
-    moments[:, :rank, :rank] += unobserved_weight * user_gram
-    affected = (counts > 0) | bool(unobserved_weight)
-    yield sums_batch(Regressions(movie_ids[affected], counts[affected], moments[affected]))
+_FIRST_NOISE = 0.1
 
 
 def _as_stored(vectors: DataFrame) -> DataFrame:
     """Solved vectors in the single precision that models keep."""
-    return vectors.select("id", "n_ratings", F.col("features").cast("array<float>"))
+    return vectors.select("fit", "id", "n_ratings", F.col("features").cast("array<float>"))
 
 
 class AlsTrainer:
-    """Prepares ratings once for any number of fits, inside a ``with`` block. Fitted models outlive the block.
+    """Prepares ratings once for all ``fits``, inside a ``with`` block. Fitted models outlive the block.
 
-    ``ratings`` holds one non-null ``rating`` for each of its (``user_id``, ``movie_id``) pairs, and
-    ``max_rank`` is the highest rank that will be fitted. A fit that runs ``alone`` spreads even few ratings
-    over all cores. Everything that an iteration reads lies in the shared checkpoint folder, so a lost
-    executor costs only its tasks of that iteration.
+    ``ratings`` holds one non-null ``rating`` for each of its (``user_id``, ``movie_id``) pairs, and may put
+    each in a ``fold``. The movie vectors are broadcast if they are few enough and joined otherwise.
+    Everything that an iteration reads lies in the shared checkpoint folder, so a lost executor costs only
+    its tasks of that iteration.
     """
 
-    def __init__(self, ratings: DataFrame, max_rank: int, alone: bool = True, max_task_moments: int = MAX_TASK_MOMENTS):
+    def __init__(self, ratings: DataFrame, fits: Sequence[Fit], max_task_moments: int = MAX_TASK_MOMENTS):
         self._spark = ratings.sparkSession
-        self._scratch = Scratch(self._spark, "training")
-        self._broadcasts: list[Broadcast] = []
-        ratings = ratings.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating")
-        self._movie_means = self._scratch.keep(ratings.groupBy("movie_id").agg(F.avg("rating").alias("mean")))
-        self.broadcasts_movies = self._movie_means.count() * (max_rank + 1) ** 2 <= max_task_moments
-        self._rows = self._scratch.keep(self._by_user(ratings, alone) if self.broadcasts_movies else ratings)
+        self.fits = dict(enumerate(fits))
+        fold = "smallint(fold) as fold" if "fold" in ratings.columns else "smallint(0) as fold"
+        ratings = ratings.selectExpr("bigint(user_id)", "bigint(movie_id)", "float(rating)", fold)
+        means = F.array(*(F.avg(F.when(fit.sees(), F.col("rating"))) for fit in fits))
+        rated = ratings.groupBy(F.col("movie_id").alias("id")).agg(means.alias("means"))
+        capacity = max_task_moments // (max(fit.settings.rank for fit in fits) + 1) ** 2
+        few_movies = collect_if_few(rated, capacity)
+
+        with ExitStack() as resources:
+            scratch = resources.enter_context(Scratch(self._spark, "training"))
+            if few_movies is None:
+                self.steps = JoinSteps(ratings, scratch)
+                self._rated, self._fits_at_once = scratch.keep(rated), 1
+            else:
+                self.steps = ScanSteps(ratings, few_movies["id"].to_numpy(), scratch, resources)
+                self._rated = self._spark.createDataFrame(few_movies)
+                self._fits_at_once = max(1, capacity // max(1, len(few_movies)))
+            self._resources = resources.pop_all()
 
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *error) -> None:
-        for shared in self._broadcasts:
-            shared.destroy()
-        self._scratch.__exit__(*error)
-
-    def fit(self, settings: AlsSettings, home: Scratch | None = None) -> FactorModel:
-        """Train from the start. The vectors also carry ``n_ratings``, and are kept in ``home`` if one is given."""
-        movies = self._first_movies(settings)
-        for _ in range(settings.iterations):
-            movies = self.step(movies, settings).next_movies
-        return self.finish(movies, settings, home)
-
-    def step(self, movies: DataFrame, settings: AlsSettings) -> Step:
-        """From a vector for every rated movie: the best user vectors, and the best movie vectors given those."""
-        return (self._step_by_scan if self.broadcasts_movies else self._step_by_joins)(movies, settings)
-
-    def finish(self, movies: DataFrame, settings: AlsSettings, home: Scratch | None = None) -> FactorModel:
-        """The model of these movie vectors and the user vectors that suit them best."""
-        home = home or Scratch(self._spark, "model")
+    def __exit__(self, *_error) -> None:
+        self._resources.close()
+
+    def run(self, home: Scratch, start: FactorModel | None = None) -> list[FactorModel]:
+        """Train one model per fit, as many in each pass over the ratings as a task has room for.
+
+        Movies begin with their vector in ``start``, if they have one. The learned vectors also carry
+        ``n_ratings``, and are kept in ``home``.
+        """
+        if start and any(fit.settings.rank != start.rank for fit in self.fits.values()):
+            raise ValueError(f"a model of rank {start.rank} can only be trained further at that rank")
+        models = []
+        for iterations, alike in groupby(self.fits.items(), key=lambda numbered: numbered[1].settings.iterations):
+            for together in map(dict, batched(alike, self._fits_at_once)):
+                movies = reduce(DataFrame.unionByName, (self._first_movies(number, start) for number in together))
+                for iteration in range(iterations):
+                    movies = self.steps.step(movies, together).next_movies
+                    log.info("iteration %d of %d for %d model(s)", iteration + 1, iterations, len(together))
+                models += self.finish(movies, together, home)
+        return models
+
+    def finish(self, movies: DataFrame, fits: Mapping[int, Fit], home: Scratch) -> list[FactorModel]:
+        """Per fit, the model of these movie vectors and the user vectors that suit them best."""
         movies = home.keep(_as_stored(movies))
-        users = home.keep(_as_stored(self.step(movies, settings).users))
-        return FactorModel(users, movies, settings.rank, training=asdict(settings))
-
-    @staticmethod
-    def _by_user(ratings: DataFrame, spread: bool) -> DataFrame:
-        """One row per user. It cannot hold more ratings than there are movies, whose number was checked."""
-        ratings = ratings.repartition("user_id")
-        users = (spread_if_small(ratings, "user_id") if spread else ratings).groupBy("user_id")
-        histories = users.agg(F.collect_list(F.struct("movie_id", "rating")).alias("rated"))
-        return histories.selectExpr("user_id", "rated.movie_id as movie_ids", "rated.rating as ratings")
-
-    def _first_movies(self, settings: AlsSettings) -> DataFrame:
-        """Each movie's mean rating, then values within 0.1 of zero that depend only on its id and the seed."""
-        noise = [f"xxhash64(movie_id, {settings.seed}, {i}) / 9.3e19" for i in range(1, settings.rank)]
-        features = F.expr("array({})".format(", ".join(["mean", *noise])))
-        return self._movie_means.select(F.col("movie_id").alias("id"), features.alias("features"))
-
-    def _step_by_scan(self, movies: DataFrame, settings: AlsSettings) -> Step:
-        movie_ids, matrix = sorted_vectors(movies.select("id", "features").toArrow())
-        matrix = matrix.reshape(-1, settings.rank)
-        shared = self._spark.sparkContext.broadcast((movie_ids, matrix))
-        self._broadcasts.append(shared)
-        given = {"shared": shared, "penalty": settings.penalty(matrix.T @ matrix)}
-        users = self._rows.mapInArrow(partial(_solve_users, **given), SOLVED_SCHEMA)
-        sum_up = partial(_sum_for_movies, **given, unobserved_weight=settings.unobserved_weight)
-        return Step(users, solve_sums(self._rows.mapInArrow(sum_up, SUMS_SCHEMA), settings.penalty()))
-
-    def _step_by_joins(self, movies: DataFrame, settings: AlsSettings) -> Step:
-        def solve_side(column: str, given: DataFrame) -> DataFrame:
-            gram = gram_matrix(given, settings.rank) if settings.unobserved_weight else None
-            return fit_vectors(self._rows, column, given, settings.penalty(gram))
-
-        users = solve_side("user_id", self._scratch.keep(movies))
-        return Step(users, solve_side("movie_id", users))
-
-
-def train(ratings: DataFrame, settings: AlsSettings = QUICK, home: Scratch | None = None) -> FactorModel:
-    """Fit one model to ratings that are unique by user and movie and not null."""
-    with AlsTrainer(ratings, settings.rank) as trainer:
-        return trainer.fit(settings, home)
+
+        def model_of(number: int) -> FactorModel:
+            settings, own_movies = fits[number].settings, movies.where(F.col("fit") == number)
+            users = home.keep(_as_stored(self.steps.step(own_movies, {number: fits[number]}).users))
+            return FactorModel(users.drop("fit"), own_movies.drop("fit"), settings.rank, training=asdict(settings))
+
+        return map_concurrently(self._spark, model_of, fits)
+
+    def _first_movies(self, number: int, start: FactorModel | None) -> DataFrame:
+        """Unless ``start`` knows better: the mean rating, then values near zero that depend on the id and the seed."""
+        settings = self.fits[number].settings
+        noise = [f"xxhash64(id, {settings.seed}, {i}) / {2.0**63}D * {_FIRST_NOISE}D" for i in range(1, settings.rank)]
+        features = F.expr("array({})".format(", ".join([f"means[{number}]", *noise])))
+        rated = self._rated.where(F.col("means")[number].isNotNull())
+        if start:
+            features, rated = F.coalesce("features", features), rated.join(start.movies, "id", "left")
+        return rated.select(F.lit(number).alias("fit"), "id", features.alias("features"))
+
+
+def train(
+    ratings: DataFrame, settings: AlsSettings = QUICK, home: Scratch | None = None, start: FactorModel | None = None
+) -> FactorModel:
+    """Fit one model to ratings that are unique by user and movie and not null.
+
+    Its vectors last as long as ``home``, or else as long as the application.
+    """
+    with AlsTrainer(ratings, [Fit(settings)]) as trainer:
+        return trainer.run(home or Scratch(ratings.sparkSession, "model"), start)[0]

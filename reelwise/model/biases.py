@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.ratings import on_scale
 from reelwise.model.factors import by_side
 from reelwise.session import cached
 from reelwise.sources.scratch import Scratch
@@ -13,11 +14,12 @@ MAX_BROADCAST_MOVIES = 1_000_000
 def fit_biases(
     ratings: DataFrame, iterations: int = 10, damping: float = 10.0, max_broadcast_movies: int = MAX_BROADCAST_MOVIES
 ) -> DataFrame:
-    """Fit movie and user biases in turn, starting from zero, to non-null ratings that are unique by pair.
+    """Fit movie and user biases in turn, starting from zero, to the on-scale rows of a ratings table.
 
     A bias is the sum of its residuals divided by their number plus ``damping``, which keeps those with few
     ratings near zero. Returns ``side``, ``id``, ``n_ratings`` and ``adjusted_mean``, the mean plus the bias.
     """
+    ratings = ratings.where(on_scale())
     mean, n_movies = ratings.agg(F.coalesce(F.avg("rating"), F.lit(0.0)), F.count_distinct("movie_id")).first()
     residuals = ratings.select("user_id", "movie_id", (F.col("rating").cast("double") - mean).alias("residual"))
     few_movies = n_movies <= max_broadcast_movies

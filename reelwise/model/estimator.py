@@ -15,8 +15,9 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 
 from reelwise.functions.ratings import on_scale
-from reelwise.model.als import QUICK, AlsSettings, train
+from reelwise.model.als import train
 from reelwise.model.factors import FactorModel
+from reelwise.model.settings import QUICK, AlsSettings
 from reelwise.sources.models import ModelStore
 
 

@@ -1,7 +1,7 @@
 """A factor model: one vector per user and per movie, whose dot product predicts the rating."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Literal, Self
 
 from pyspark.ml.recommendation import ALSModel
@@ -29,8 +29,8 @@ class FactorModel:
     without a score. ``training`` records how the model came about, and is saved with it.
     """
 
-    users: DataFrame
-    movies: DataFrame
+    users: DataFrame = field(repr=False)
+    movies: DataFrame = field(repr=False)
     rank: int
     cold_start: ColdStart = "drop"
     user_column: str = "user_id"
@@ -40,10 +40,23 @@ class FactorModel:
     @classmethod
     def from_mllib(cls, model: ALSModel) -> Self:
         """Take over a model that MLlib trained or loaded, so that it can be served and trained further."""
-        users, movies = (side.withColumn("id", F.col("id").cast("bigint")) for side in (model.userFactors, model.itemFactors))
+        users, movies = (side.selectExpr("bigint(id)", "features") for side in (model.userFactors, model.itemFactors))
         cold_start = "drop" if model.getColdStartStrategy() == "drop" else "keep"
         return cls(users, movies, model.rank, cold_start, model.getUserCol(), model.getItemCol())
 
+    def noting(self, **facts: Any) -> Self:
+        """The same model with more entries in ``training``."""
+        return replace(self, training={**self.training, **facts})
+
+    def updated_by(self, newer: Self) -> Self:
+        """The vectors of a model that was trained on from this one, and this one's for the ids that it lacks."""
+
+        def carried_over(new: DataFrame, old: DataFrame) -> DataFrame:
+            return new.select("id", "features").unionByName(old.select("id", "features").join(new, "id", "left_anti"))
+
+        users, movies = carried_over(newer.users, self.users), carried_over(newer.movies, self.movies)
+        return replace(self, users=users, movies=movies, training=newer.training)
+
     def score(self, pairs: DataFrame, cold_start: ColdStart = "drop") -> DataFrame:
         """Add the unclipped double ``score`` and the flags ``cold_user`` and ``cold_movie``. Repeats stay.
 

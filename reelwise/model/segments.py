@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import distance, mean_vector
 from reelwise.model.factors import FactorModel
-from reelwise.operators.spreading import spread_if_small
+from reelwise.operators.sizing import spread_if_small
 from reelwise.sources.scratch import Scratch
 
 
 def _fill_empty_segments(members: DataFrame, n_segments: int) -> DataFrame:
     """Move one distinct vector into each segment that k-means left empty, for as long as one can be spared."""
     while True:
-        ranges = members.groupBy("segment").agg(F.min("features").alias("low"), F.max("features").alias("high")).collect()
+        extremes = F.min("features").alias("low"), F.max("features").alias("high")
+        ranges = members.groupBy("segment").agg(*extremes).collect()
         empty = set(range(n_segments)) - {row.segment for row in ranges}
         spare = [row.high for row in ranges if row.low != row.high]
         if not empty or not spare:
@@ -30,9 +31,11 @@ def taste_segments(model: FactorModel, n_segments: int = 8, max_iterations: int
         return users.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     points = users.withColumn("point", array_to_vector("features"))
-    k_means = KMeans(k=n_segments, maxIter=max_iterations, tol=1e-3, seed=seed, featuresCol="point", predictionCol="segment")
-    assigned = Scratch(users.sparkSession, "segments").keep(k_means.fit(points).transform(points).drop("point"))
-    members = _fill_empty_segments(assigned, n_segments)
+    k_means = KMeans(k=n_segments, maxIter=max_iterations, tol=1e-3, seed=seed)
+    fitted = k_means.setFeaturesCol("point").setPredictionCol("segment").fit(points)
+    members = Scratch(users.sparkSession, "segments").keep(fitted.transform(points).drop("point"))
+    if sum(size > 0 for size in fitted.summary.clusterSizes) < n_segments:
+        members = _fill_empty_segments(members, n_segments)
     centres = members.groupBy("segment").agg(mean_vector("features", model.rank).alias("centre"))
     placed = members.join(F.broadcast(centres), "segment")
     return placed.select("user_id", "segment", distance("features", "centre", model.rank).alias("distance"))

@@ -1,7 +1,33 @@
-"""Moving list columns between Arrow and NumPy inside tasks."""
+"""Handling a task's Arrow batches: regrouping them, and moving list columns to and from NumPy."""
+
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def in_chunks(batches: Iterator[pa.RecordBatch], n_rows: int, unbroken: str | None = None) -> Iterator[pa.Table]:
+    """Join batches into tables of about ``n_rows``. Rows that agree in the sorted column ``unbroken`` stay together."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) < n_rows:
+            continue
+        rows = pa.Table.from_batches(pending)
+        cut = len(rows) if unbroken is None else rows[unbroken].index(rows[unbroken][-1]).as_py()
+        if cut:
+            yield rows[:cut]
+        pending = rows[cut:].to_batches()
+    if any(map(len, pending)):
+        yield pa.Table.from_batches(pending)
+
+
+def split_by(batches: Iterator[pa.RecordBatch], label: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of a sorted column that has only a few, with the batches of its rows. Nothing is buffered."""
+    pieces = (batch.filter(pc.equal(batch[label], value)) for batch in batches for value in batch[label].unique())
+    return groupby(pieces, key=lambda piece: piece[label][0].as_py())
 
 
 def to_ragged(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

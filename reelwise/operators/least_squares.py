@@ -5,7 +5,8 @@ the outer products of (vector, rating) with itself. Tasks add those up over what
 so a movie with a third of all ratings sends no more through the shuffle than any other.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -14,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.arrays import from_matrix, to_matrix
+from reelwise.operators.arrays import from_matrix, in_chunks, split_by, to_matrix
 
-# ``sums`` holds the upper triangle of the moments, followed by the number of ratings.
-SUMS_SCHEMA = "id bigint, sums array<double>"
-SOLVED_SCHEMA = "id bigint, n_ratings bigint, features array<double>, squared_error double"
+# ``fit`` tells apart models that are trained together. ``sums`` holds the upper triangle of the moments,
+# followed by the number of ratings.
+SUMS_SCHEMA = "fit bigint, id bigint, sums array<double>"
+SOLVED_SCHEMA = "fit bigint, id bigint, n_ratings bigint, features array<double>, squared_error double"
 
-_VALUES_AT_ONCE = 1 << 20
+RATINGS_AT_ONCE = 1 << 17
+_VALUES_AT_ONCE = 1 << 19
 
 
 class Penalty(NamedTuple):
@@ -30,75 +33,112 @@ class Penalty(NamedTuple):
     background: np.ndarray
 
 
+class Observations(NamedTuple):
+    """Parallel arrays that hold, per rating, the row of the wanted vector, the row of the given one and the stars."""
+
+    owners: np.ndarray
+    partners: np.ndarray
+    ratings: np.ndarray
+
+
 class Regressions(NamedTuple):
-    """Parallel arrays that describe the regressions of some users or movies."""
+    """Parallel arrays that describe the regressions of some owners."""
 
-    ids: np.ndarray
+    owners: np.ndarray
     counts: np.ndarray
     moments: np.ndarray
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that one regression per row takes a few megabytes, whatever the rank."""
-    size = max(1, _VALUES_AT_ONCE // (rank + 1) ** 2)
-    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
-
+def _designs(seen: Observations, given: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Groups of owners, their counts, and for each owner a matrix with one (given vector, rating) per row.
 
-def gather(owners: np.ndarray, vectors: np.ndarray, ratings: np.ndarray) -> Regressions:
-    """The regression of each distinct owner, from one owner, vector and rating per observation.
-
-    Owners with about as many observations are padded to one length, and multiplied out in a single call.
+    Owners with about as many ratings are padded with zeros to one length, so that one call handles them all.
     """
-    order = np.argsort(owners)
-    ids, starts, counts = np.unique(owners[order], return_index=True, return_counts=True)
-    entries = np.zeros((len(owners) + 1, vectors.shape[1] + 1))
-    entries[:-1, :-1], entries[:-1, -1] = vectors, ratings
-    moments = np.empty((len(ids), entries.shape[1], entries.shape[1]))
-    lengths = 1 << np.ceil(np.log2(counts)).astype(int)
+    order, counts = np.argsort(seen.owners, kind="stable"), np.bincount(seen.owners)
+    starts = np.cumsum(counts) - counts
+    # Position -1 of each of these stands for the padding.
+    entries = np.pad(given, ((0, 1), (0, 1)))
+    partners, ratings = np.append(seen.partners[order], -1), np.append(seen.ratings[order], 0)
+
+    present, width = np.flatnonzero(counts), entries.shape[1]
+    lengths = 1 << np.ceil(np.log2(counts[present])).astype(int)
     for length in np.unique(lengths):
-        alike, steps = np.flatnonzero(lengths == length), np.arange(length)
-        rows = np.where(steps < counts[alike, None], order.take(starts[alike, None] + steps, mode="clip"), -1)
-        padded = entries.take(rows, axis=0)
-        moments[alike] = np.ascontiguousarray(padded.transpose(0, 2, 1)) @ padded
-    return Regressions(ids, counts, moments)
+        alike, steps = present[lengths == length], np.arange(length)
+        at_once = math.ceil(_VALUES_AT_ONCE / (max(length, width) * width))
+        for owners in np.split(alike, range(at_once, len(alike), at_once)):
+            positions = np.where(steps < counts[owners, None], starts[owners, None] + steps, -1)
+            designs = entries.take(partners.take(positions), axis=0)
+            designs[..., -1] = ratings.take(positions)
+            yield owners, counts[owners], designs
+
+
+def _solve_damped(systems: np.ndarray, targets: np.ndarray, damping: np.ndarray) -> np.ndarray:
+    diagonal = np.arange(systems.shape[1])
+    systems[:, diagonal, diagonal] += damping[:, None]
+    return np.linalg.solve(systems, targets)
 
 
-def solve(regressions: Regressions, penalty: Penalty) -> np.ndarray:
-    """The best vector of each regression."""
-    diagonal = np.arange(len(penalty.background))
-    system = regressions.moments[:, :-1, :-1] + penalty.background
-    system[:, diagonal, diagonal] += penalty.per_rating * regressions.counts[:, None]
-    return np.linalg.solve(system, regressions.moments[:, :-1, -1:])[..., 0]
+def _solve(moments: np.ndarray, counts: np.ndarray, penalty: Penalty) -> np.ndarray:
+    systems = moments[:, :-1, :-1] + penalty.background
+    return _solve_damped(systems, moments[:, :-1, -1:], penalty.per_rating * counts)[..., 0]
 
 
-def sums_batch(regressions: Regressions) -> pa.RecordBatch:
+def gather(seen: Observations, given: np.ndarray) -> Iterator[Regressions]:
+    """The regression of every owner that has a rating, a few megabytes at a time."""
+    for owners, counts, designs in _designs(seen, given):
+        yield Regressions(owners, counts, designs.swapaxes(1, 2) @ designs)
+
+
+def best_vectors(seen: Observations, given: np.ndarray, penalty: Penalty, n_owners: int) -> np.ndarray:
+    """The vectors of owners whose ratings are all at hand; zeros for those who have none."""
+    vectors = np.zeros((n_owners, given.shape[1]))
+    for owners, counts, designs in _designs(seen, given):
+        if designs.shape[1] >= given.shape[1] or penalty.background.any():
+            vectors[owners] = _solve(designs.swapaxes(1, 2) @ designs, counts, penalty)
+        else:
+            # Most users have fewer ratings than a vector has values. The dual system is then the smaller one.
+            known, stars = designs[..., :-1], designs[..., -1:]
+            weights = _solve_damped(known @ known.swapaxes(1, 2), stars, penalty.per_rating * counts)
+            vectors[owners] = (known.swapaxes(1, 2) @ weights)[..., 0]
+    return vectors
+
+
+def sums_batch(fit: int, ids: np.ndarray, counts: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
     """Partial regressions as rows of ``SUMS_SCHEMA``."""
-    triangle = regressions.moments[:, *np.triu_indices(regressions.moments.shape[1])]
-    return pa.record_batch({"id": regressions.ids, "sums": from_matrix(np.column_stack([triangle, regressions.counts]))})
+    sums = np.column_stack([moments[:, *np.triu_indices(moments.shape[1])], counts])
+    return pa.record_batch({"fit": pa.repeat(fit, len(ids)), "id": ids, "sums": from_matrix(sums)})
 
 
-def solved_batch(regressions: Regressions, penalty: Penalty) -> pa.RecordBatch:
+def solved_batch(
+    fit: int, ids: np.ndarray, counts: np.ndarray, moments: np.ndarray, penalty: Penalty
+) -> pa.RecordBatch:
     """Complete regressions as rows of ``SOLVED_SCHEMA``."""
-    vectors = solve(regressions, penalty)
+    vectors = _solve(moments, counts, penalty)
     weights = np.pad(vectors, ((0, 0), (0, 1)), constant_values=-1)
-    errors = np.einsum("ni,nij,nj->n", weights, regressions.moments, weights).clip(min=0)
+    errors = (weights[:, None, :] @ moments @ weights[:, :, None]).ravel()
     return pa.record_batch(
-        {"id": regressions.ids, "n_ratings": regressions.counts, "features": from_matrix(vectors), "squared_error": errors}
+        {
+            "fit": pa.repeat(fit, len(ids)),
+            "id": ids,
+            "n_ratings": counts,
+            "features": from_matrix(vectors),
+            "squared_error": errors.clip(min=0),
+        }
     )
 
 
-def _solve_sorted(batches: Iterator[pa.RecordBatch], penalty: Penalty) -> Iterator[pa.RecordBatch]:
+def _solve_sorted(fit: int, batches: Iterator[pa.RecordBatch], penalty: Penalty) -> Iterator[pa.RecordBatch]:
     """Add up and solve runs of equal ids. A batch's last id is held back, as the next batch may continue it."""
-    rank = len(penalty.background)
-    rows, columns = np.triu_indices(rank + 1)
-    place = np.empty((rank + 1, rank + 1), dtype=np.intp)
+    width = len(penalty.background) + 1
+    rows, columns = np.triu_indices(width)
+    place = np.empty((width, width), dtype=np.intp)
     place[rows, columns] = place[columns, rows] = np.arange(len(rows))
 
     def solved(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        return solved_batch(Regressions(ids, sums[:, -1].astype(np.int64), sums.take(place, axis=1)), penalty)
+        return solved_batch(fit, ids, sums[:, -1].astype(np.int64), sums.take(place, axis=1), penalty)
 
     held_id, held = np.empty(0, dtype=np.int64), np.empty((0, len(rows) + 1))
-    for batch in in_slices(batches, rank):
+    for batch in batches:
         ids, starts = np.unique(np.concatenate([held_id, batch["id"].to_numpy()]), return_index=True)
         sums = np.add.reduceat(np.vstack([held, to_matrix(batch["sums"])]), starts)
         yield solved(ids[:-1], sums[:-1])
@@ -106,23 +146,34 @@ def _solve_sorted(batches: Iterator[pa.RecordBatch], penalty: Penalty) -> Iterat
     yield solved(held_id, held)
 
 
-def solve_sums(partial_sums: DataFrame, penalty: Penalty) -> DataFrame:
-    """Bring each id's partial sums together and solve for its vector."""
-    together = partial_sums.repartition("id").sortWithinPartitions("id")
-    return together.mapInArrow(partial(_solve_sorted, penalty=penalty), SOLVED_SCHEMA)
+def solve_sums(partial_sums: DataFrame, penalties: Mapping[int, Penalty]) -> DataFrame:
+    """Bring each id's partial sums together and solve for its vector, under the penalty of its ``fit``."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit, own_batches in split_by(batches, "fit"):
+            yield from _solve_sorted(fit, own_batches, penalties[fit])
+
+    return partial_sums.repartition("fit", "id").sortWithinPartitions("fit", "id").mapInArrow(solve, SOLVED_SCHEMA)
 
 
-def _sum_by_id(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, rank):
-        yield sums_batch(gather(batch["id"].to_numpy(), to_matrix(batch["features"]), batch["rating"].to_numpy()))
+def _sum_by_id(batches: Iterator[pa.RecordBatch], fit: int) -> Iterator[pa.RecordBatch]:
+    for rows in in_chunks(batches, RATINGS_AT_ONCE):
+        ids, owners = np.unique(rows["id"].to_numpy(), return_inverse=True)
+        seen = Observations(owners, np.arange(len(rows)), rows["rating"].to_numpy())
+        for some, counts, moments in gather(seen, to_matrix(rows["features"])):
+            yield sums_batch(fit, ids[some], counts, moments)
 
 
-def fit_vectors(ratings: DataFrame, solve_for: str, given: DataFrame, penalty: Penalty) -> DataFrame:
+def fit_vectors(ratings: DataFrame, solve_for: str, given: DataFrame, penalty: Penalty, fit: int = 0) -> DataFrame:
     """Solve for each ``user_id`` or ``movie_id`` from those of its ratings whose other side is in ``given``."""
     other = "movie_id" if solve_for == "user_id" else "user_id"
     observed = ratings.join(given.select(F.col("id").alias(other), "features"), other)
     observed = observed.select(F.col(solve_for).alias("id"), "features", "rating")
-    return solve_sums(observed.mapInArrow(partial(_sum_by_id, rank=len(penalty.background)), SUMS_SCHEMA), penalty)
+    if solve_for == "user_id":
+        # The moments of a lone rating are larger than the rating, so a user's few are brought together
+        # first. Unlike a repartition, a rebalance splits the rows of a user who has very many.
+        observed = observed.hint("rebalance", "id").sortWithinPartitions("id")
+    return solve_sums(observed.mapInArrow(partial(_sum_by_id, fit=fit), SUMS_SCHEMA), {fit: penalty})
 
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:

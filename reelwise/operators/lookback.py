@@ -15,30 +15,33 @@ def best_in_lookback(
 
     Both limits count, and probes without a candidate drop out. Time is cut into slots. A candidate is
     valid in the end of the slot where it arrives, in the start of the slot where it expires, and in all
-    of every slot between. The first two are running maxima inside one slot, and the third is a window
-    over one summary row per slot, so even the busiest key is shared among tasks and costs linear work.
+    of every slot between. The first two are running maxima over the distinct instants of one slot, and the
+    third is a window over one row per slot, so even the busiest key is shared among tasks and costs linear work.
     """
     horizon = horizon_s * 1_000_000
     slot_length = horizon // _SLOTS_PER_HORIZON
     moment = F.unix_micros(time)
-    slot = F.col("_at") - F.pmod("_at", F.lit(slot_length))
 
-    asked = probes.withColumns({"_at": moment, "_is_probe": F.lit(True)})
+    asked = probes.withColumn("_at", moment)
     arrivals = candidates.select(*key, moment.alias("_at"), F.col(value).alias("_from"))
     expiries = candidates.select(*key, (moment + horizon).alias("_at"), F.col(value).alias("_until"))
-
-    slots = (
-        arrivals.unionByName(asked.select(*key, "_at", "_is_probe"), allowMissingColumns=True)
-        .groupBy(*key, slot.alias("_at"))
-        .agg(F.max("_from").alias("_best"), F.max("_is_probe").alias("_is_asked"))
+    instants = (
+        asked.select(*key, "_at", F.lit(True).alias("_is_asked"))
+        .unionByName(arrivals, allowMissingColumns=True)
+        .unionByName(expiries, allowMissingColumns=True)
+        .groupBy(*key, "_at")
+        .agg(*(F.max(name).alias(name) for name in ("_is_asked", "_from", "_until")))
+        .withColumn("_slot", F.col("_at") - F.pmod("_at", F.lit(slot_length)))
     )
-    between = Window.partitionBy(*key).orderBy("_at").rangeBetween(slot_length - horizon, -slot_length)
-    carried = slots.withColumn("_from", F.max("_best").over(between)).where("_is_asked").select(arrivals.columns)
 
-    timeline = asked
-    for rows in (arrivals, expiries, carried):
-        timeline = timeline.unionByName(rows, allowMissingColumns=True)
     in_slot = Window.partitionBy(*key, "_slot")
-    best = F.greatest(F.max("_from").over(in_slot.orderBy("_at")), F.max("_until").over(in_slot.orderBy(F.desc("_at"))))
-    answered = timeline.withColumn("_slot", slot).withColumn(value, best)
-    return answered.where(F.col("_is_probe") & F.col(value).isNotNull()).select(*probes.columns, value)
+    arrived = F.max("_from").over(in_slot.orderBy("_at"))
+    unexpired = F.max("_until").over(in_slot.orderBy(F.desc("_at")))
+    near = instants.withColumn("_near", F.greatest(arrived, unexpired)).where("_is_asked")
+
+    between = Window.partitionBy(*key).orderBy("_slot").rangeBetween(slot_length - horizon, -slot_length)
+    slots = instants.groupBy(*key, "_slot").agg(F.max("_from").alias("_best"), F.max("_is_asked").alias("_is_asked"))
+    far = slots.withColumn("_far", F.max("_best").over(between)).where("_is_asked and _far is not null")
+
+    answers = near.join(far, [*key, "_slot"], "left").select(*key, "_at", F.greatest("_near", "_far").alias(value))
+    return asked.join(answers.where(F.col(value).isNotNull()), [*key, "_at"]).select(*probes.columns, value)

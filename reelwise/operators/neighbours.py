@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import divided, length
-from reelwise.operators.arrays import sorted_vectors, to_matrix
+from reelwise.operators.arrays import sorted_vectors, split_by, to_matrix
 from reelwise.operators.keyed import top_per_group
 from reelwise.operators.ranking import best_matches
-from reelwise.operators.spreading import spread_if_small
+from reelwise.operators.sizing import spread_if_small
 
 _ROWS_PER_TASK = 1_000_000
+_MAX_CURVES = 10
 
 
 def unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:
@@ -29,6 +30,18 @@ def unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:
     return measured.select("id", divided("features", "length", rank).alias("features"))
 
 
+def _to_units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _curves_needed(n_stretches: int) -> int:
+    """Enough curves to find about nine in ten true neighbours at rank 10.
+
+    Four times the stretches call for one more curve, until a stretch is enclosed on all sides and loses no more.
+    """
+    return 1 if n_stretches < 2 else min(_MAX_CURVES, 2 + round(math.log(n_stretches, 4)))
+
+
 def _curve_places(units: np.ndarray, seed: tuple[int, int]) -> pa.Array:
     """Each vector's place on one curve: the bits of its 16-bit coordinates, interleaved from the top."""
     random = np.random.default_rng(seed)
@@ -36,59 +49,55 @@ def _curve_places(units: np.ndarray, seed: tuple[int, int]) -> pa.Array:
     rotation, _ = np.linalg.qr(random.normal(size=(rank, rank)))
     coordinates = (units @ rotation + 1 + random.uniform(0, 1, rank)) / random.uniform(3.01, 6)
     bits = np.unpackbits((coordinates * 65536).astype(">u2").view(np.uint8), axis=1).reshape(count, rank, 16)
-    places = np.packbits(bits.transpose(0, 2, 1).reshape(count, -1), axis=1)
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * rank), count, [None, pa.py_buffer(places.tobytes())])
+    places = pa.py_buffer(np.packbits(bits.transpose(0, 2, 1)))
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * rank), count, [None, places]).cast(pa.binary())
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Cut each curve into runs of ``size`` rows. The last run takes the remainder, so that none is tiny."""
-    pending = None
-    for batch in batches:
-        curves = batch["curve"].to_numpy()
-        for curve in np.unique(curves):
-            rows = pa.table(batch.filter(curves == curve))
-            if pending is not None and pending["curve"][0].as_py() != curve:
-                yield pending
-                pending = None
-            pending = rows if pending is None else pa.concat_tables([pending, rows])
-            while len(pending) >= 2 * size:
-                yield pending[:size]
-                pending = pending[size:]
-    if pending is not None:
-        yield pending
+    for _, on_curve in split_by(batches, "curve"):
+        pending: list[pa.RecordBatch] = []
+        for batch in on_curve:
+            rows = pa.Table.from_batches([*pending, batch])
+            while len(rows) >= 2 * size:
+                yield rows[:size]
+                rows = rows[size:]
+            pending = rows.to_batches()
+        yield pa.Table.from_batches(pending)
 
 
 def approximate_neighbours(
-    vectors: DataFrame, rank: int, k: int, curves: int = 8, stretch: int = 2048, seed: int = 42
+    vectors: DataFrame, rank: int, k: int, curves: int | None = None, stretch: int = 1024, seed: int = 42
 ) -> DataFrame:
     """For each non-zero vector, ``k`` others as ``id``, ``rank``, ``match_id`` and their true cosine ``score``.
 
     More ``curves`` or a longer ``stretch`` find more of the true neighbours, at a cost in proportion.
     """
-    units = unit_vectors(vectors, rank)
-    count = units.count()
-    if count < 2 * stretch:
-        curves = 1
+    vectors = vectors.where(length("features", rank) > 0).select("id", F.col("features").cast("array<float>"))
+    count = vectors.count()
+    curves = curves or _curves_needed(count // stretch)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = to_matrix(batch["features"])
+            units = _to_units(to_matrix(batch["features"]))
             for curve in range(curves):
                 labelled = batch.append_column("curve", pa.repeat(curve, len(batch)))
-                yield labelled.append_column("place", _curve_places(matrix, (seed, curve)).cast(pa.binary()))
+                yield labelled.append_column("place", _curve_places(units, (seed, curve)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _stretches(batches, stretch):
             ids, matrix = sorted_vectors(rows)
-            found = best_matches(matrix, ids, matrix, k, banned=(ids, np.arange(len(ids))))
+            units = _to_units(matrix)
+            found = best_matches(units, ids, units, k, banned=(ids, np.arange(len(ids))))
             yield pa.record_batch({"id": ids[found.rows], "match_id": found.ids, "score": found.scores})
 
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(cores, count * curves // stretch), math.ceil(count * curves / _ROWS_PER_TASK))
-    placed = spread_if_small(units, "id").mapInArrow(place, "id long, features array<double>, curve long, place binary")
+    schema = "id bigint, features array<float>, curve bigint, place binary"
+    placed = spread_if_small(vectors, "id").mapInArrow(place, schema)
     # The id lets equal vectors be split among tasks.
     order = ["curve", "place", "id"]
     in_order = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    found = in_order.mapInArrow(search, "id long, match_id long, score double").repartition("id")
+    found = in_order.mapInArrow(search, "id bigint, match_id bigint, score double").repartition("id")
     distinct = found.groupBy("id", "match_id").agg(F.max("score").alias("score"))
     return top_per_group(distinct, ["id"], [F.desc("score"), "match_id"], k).select("id", "rank", "match_id", "score")

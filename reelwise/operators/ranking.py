@@ -12,12 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.arrays import sorted_vectors, to_matrix, to_ragged
 from reelwise.operators.keyed import top_per_group
-from reelwise.operators.spreading import spread_if_small
+from reelwise.operators.sizing import collect_if_few, spread_if_small
 
 # The most feature values that are broadcast (32 MB), and the values in one block beyond that.
 MAX_BROADCAST_VALUES = 4_000_000
@@ -45,28 +45,29 @@ def _joined(parts: list[Matches]) -> Matches:
     return Matches(*(np.concatenate(arrays) for arrays in zip(*parts)))
 
 
+def _as_compared(scores: np.ndarray, decimals: int | None) -> np.ndarray:
+    return scores.astype(np.float32) if decimals is None else scores.round(decimals)
+
+
 def _first_k(matches: Matches, k: int, decimals: int | None) -> Matches:
     """Each query's k best matches in order; equal scores go to the lower id."""
-    compared = matches.scores.astype(np.float32) if decimals is None else matches.scores.round(decimals)
-    order = np.lexsort((matches.ids, -compared, matches.rows))
+    order = np.lexsort((matches.ids, -_as_compared(matches.scores, decimals), matches.rows))
     order = order[_ranks(matches.rows[order]) <= k]
     return Matches(*(array[order] for array in matches))
 
 
-def _contenders(scores: np.ndarray, k: int, decimals: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that may be among their row's k best, which are seldom many more than k.
+def _take_highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Strike out each row's k highest cells, the leftmost first among equals, and return their rows and columns.
 
-    The k-th highest of the maxima of disjoint lanes cannot exceed the row's k-th highest score, and
-    is far cheaper to find. It is lowered a little to admit scores that tie only once they are rounded.
+    For short lists, k scans of cached scores are as quick as a partial sort, and ties cost nothing extra.
     """
-    height, width = scores.shape
-    lanes = min(width, max(128, 4 * k))
-    maxima = scores[:, : width - width % lanes].reshape(height, -1, lanes).max(axis=1)
-    place = max(lanes - k, 0)
-    floor = np.partition(maxima, place, axis=1)[:, place]
-    floor = floor - (2e-7 * np.abs(floor) if decimals is None else 2 * 10.0**-decimals)
-    floor = np.maximum(floor, np.finfo(scores.dtype).min)
-    return np.divmod(np.flatnonzero(scores >= floor[:, None]), width)
+    rows = np.arange(len(scores))
+    columns, found = np.empty((len(rows), k), dtype=np.intp), np.empty((len(rows), k), dtype=bool)
+    for place in range(k):
+        columns[:, place] = highest = scores.argmax(axis=1)
+        found[:, place] = scores[rows, highest] > -np.inf
+        scores[rows, highest] = -np.inf
+    return found.nonzero()[0], columns[found]
 
 
 def best_matches(
@@ -88,10 +89,11 @@ def best_matches(
     parts = []
     for start in range(0, len(queries), step):
         scores = queries[start : start + step] @ transposed
+        compared = _as_compared(scores, decimals)
         here = slice(*np.searchsorted(banned_rows, [start, start + step]))
-        scores[banned_rows[here] - start, banned_columns[here]] = -np.inf
-        rows, columns = _contenders(scores, k, decimals)
-        parts.append(_first_k(Matches(rows + start, ids[columns], scores[rows, columns]), k, decimals))
+        compared[banned_rows[here] - start, banned_columns[here]] = -np.inf
+        rows, columns = _take_highest(compared, min(k, len(ids)))
+        parts.append(Matches(rows + start, ids[columns], scores[rows, columns]))
     return _joined(parts)
 
 
@@ -123,8 +125,12 @@ def _rank_shelves(
         yield _as_batch(query_ids, label, best_matches(matrix, ids, candidates, k, decimals, banned))
 
 
-def _count_values(vectors: DataFrame) -> int:
-    return vectors.agg(F.sum(F.size("features"))).first()[0] or 0
+def _block_of(id_column: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(n_blocks)).cast("int")
+
+
+def _every_block(n_blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
 def _shelved(vectors: DataFrame) -> DataFrame:
@@ -134,8 +140,8 @@ def _shelved(vectors: DataFrame) -> DataFrame:
 class Ranker:
     """Ranks a set of items against any number of users. Prepare it once and ask it many times.
 
-    Items and users are rows of a unique ``id`` and ``features``. Items may also carry a ``shelf``
-    label, under which each shelf gets its own ranking and an id need be unique only on its shelf.
+    Items and users are rows of a unique ``id`` and ``features`` of ``rank`` values. Items may also carry a
+    ``shelf`` label, under which each shelf gets its own ranking and an id need be unique only on its shelf.
 
     Results have ``id``, ``shelf``, ``rank``, ``match_id`` and a double ``score``. Scores are compared as
     32-bit floats, or to ``decimals`` places if given, and ties go to the lower ``match_id``.
@@ -144,21 +150,25 @@ class Ranker:
     def __init__(
         self,
         items: DataFrame,
+        rank: int,
         decimals: int | None = None,
         max_broadcast_values: int = MAX_BROADCAST_VALUES,
         block_values: int = BLOCK_VALUES,
     ):
         self._items = _shelved(items)
         self._decimals = decimals
-        self._block_values = block_values
-        self._shared = None
-        if _count_values(self._items) <= max_broadcast_values:
-            self._shared = items.sparkSession.sparkContext.broadcast(_shelves(self._items.toArrow()))
+        self._block_rows = max(1, block_values // rank)
+        few_items = collect_if_few(self._items, max_broadcast_values // rank)
+        self._shared = None if few_items is None else items.sparkSession.sparkContext.broadcast(_shelves(few_items))
 
     def best_items(self, users: DataFrame, k: int, exclude: DataFrame | None = None) -> DataFrame:
         """Each user's ``k`` best items, other than the (``id``, ``match_id``) pairs in ``exclude``."""
         shared, decimals = self._shared, self._decimals
         users = users.select("id", "features")
+        if exclude is not None:
+            # Only items can be banned, so a user's bans never outnumber the items of a broadcast or a block.
+            item_ids = self._items.select(F.col("id").alias("match_id"))
+            exclude = exclude.join(item_ids if shared is None else F.broadcast(item_ids), "match_id", "left_semi")
         if shared is None:
             return self._by_blocks(users, self._items, k, exclude)
 
@@ -168,10 +178,7 @@ class Ranker:
 
         users = spread_if_small(users, "id")
         if exclude is not None:
-            # Only items can be banned, so no user's set outgrows the item count that was just checked.
-            item_ids = F.broadcast(self._items.select(F.col("id").alias("match_id")))
-            relevant = exclude.join(item_ids, "match_id", "left_semi")
-            users = users.join(relevant.groupBy("id").agg(F.collect_set("match_id").alias("banned")), "id", "left")
+            users = users.join(exclude.groupBy("id").agg(F.collect_set("match_id").alias("banned")), "id", "left")
         return users.mapInArrow(rank, _MATCH_SCHEMA)
 
     def best_users(self, users: DataFrame, k: int) -> DataFrame:
@@ -197,27 +204,20 @@ class Ranker:
     ) -> DataFrame:
         decimals = self._decimals
         n_query_blocks, n_candidate_blocks = (
-            max(1, math.ceil(_count_values(side) / self._block_values)) for side in (queries, candidates)
+            max(1, math.ceil(side.count() / self._block_rows)) for side in (queries, candidates)
         )
 
-        def block_of(column: str, n_blocks: int):
-            return F.pmod(F.xxhash64(column), F.lit(n_blocks)).cast("int")
-
-        def every_block(n_blocks: int):
-            return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
         def rank(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
             shelves = _shelves(candidate_block)
             found = [part for rows in query_block.to_batches() for part in _rank_shelves(rows, shelves, k, decimals)]
             return pa.Table.from_batches(found) if found else pa.table({})
 
-        queries = queries.withColumn("query_block", block_of("id", n_query_blocks))
-        queries = queries.withColumn("candidate_block", every_block(n_candidate_blocks))
-        candidates = candidates.withColumn("candidate_block", block_of("id", n_candidate_blocks))
-        candidates = candidates.withColumn("query_block", every_block(n_query_blocks))
+        queries = queries.withColumn("query_block", _block_of("id", n_query_blocks))
+        queries = queries.withColumn("candidate_block", _every_block(n_candidate_blocks))
+        candidates = candidates.withColumn("candidate_block", _block_of("id", n_candidate_blocks))
+        candidates = candidates.withColumn("query_block", _every_block(n_query_blocks))
         if exclude is not None:
-            relevant = exclude.join(self._items.select(F.col("id").alias("match_id")), "match_id", "left_semi")
-            per_block = relevant.groupBy("id", block_of("match_id", n_candidate_blocks).alias("candidate_block"))
+            per_block = exclude.groupBy("id", _block_of("match_id", n_candidate_blocks).alias("candidate_block"))
             banned = per_block.agg(F.collect_set("match_id").alias("banned"))
             queries = queries.join(banned, ["id", "candidate_block"], "left")
         tile = ["query_block", "candidate_block"]

@@ -1,32 +1,57 @@
-"""Grouping a user's events into sessions."""
+"""Grouping a user's events into sessions, which end wherever more than ``gap_s`` seconds lie between two.
+
+Time is cut into slots of ``gap_s`` seconds. Events in one slot always share a session, and a session has an
+event in every slot that it spans. Only one row per slot is therefore put in order: with half-hour slots, at
+most 17,568 a year for a user, however many events they have.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.times import period_number
 
+VISIT_SCHEMA = (
+    "user_id bigint, slot bigint, movie_id bigint, msg_offset bigint, "
+    "n_events bigint, first_at timestamp, last_at timestamp"
+)
+
 
-def user_sessions(events: DataFrame, gap_s: int) -> DataFrame:
-    """Cut each user's events wherever more than ``gap_s`` seconds lie between two.
+def to_visits(events: DataFrame, gap_s: int) -> DataFrame:
+    """Reduce timed events to *visits*: one row per user, slot and movie, known by its lowest ``msg_offset``."""
+    return events.groupBy("user_id", period_number(F.col("event_time"), gap_s).alias("slot"), "movie_id").agg(
+        F.min("msg_offset").alias("msg_offset"),
+        F.count("*").alias("n_events"),
+        F.min("event_time").alias("first_at"),
+        F.max("event_time").alias("last_at"),
+    )
 
-    Takes ``user_id``, ``movie_id`` and ``event_time``. Events in one slot of ``gap_s`` seconds always share
-    a session, so only one row per slot is put in order: a user's window is bounded by the length of the
-    history, not by the number of events.
-    """
-    slotted = events.withColumn("slot", period_number(F.col("event_time"), gap_s))
-    slots = slotted.groupBy("user_id", "slot").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
 
+def to_sessions(visits: DataFrame, gap_s: int) -> DataFrame:
+    """The sessions of these visits, with their first and last time and their numbers of events and movies."""
+    slots = visits.groupBy("user_id", "slot").agg(F.min("first_at").alias("first"), F.max("last_at").alias("last"))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
     opened = slots.withColumn("opening", F.when(pause <= gap_s * 1_000_000, None).otherwise(F.col("first")))
     starts = opened.select("user_id", "slot", F.max("opening").over(in_order).alias("session_start"))
-
     return (
-        slotted.join(starts, ["user_id", "slot"])
+        visits.join(starts, ["user_id", "slot"])
         .groupBy("user_id", "session_start")
         .agg(
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("n_events"),
+            F.max("last_at").alias("session_end"),
+            F.sum("n_events").alias("n_events"),
             F.count_distinct("movie_id").alias("n_movies"),
         )
     )
+
+
+def with_slots(sessions: DataFrame, gap_s: int) -> DataFrame:
+    """Repeat each session for every ``slot`` that it spans."""
+    first, last = (period_number(F.col(name), gap_s) for name in ("session_start", "session_end"))
+    return sessions.withColumn("slot", F.explode(F.sequence(first, last)))
+
+
+def sessions_near(sessions: DataFrame, visits: DataFrame, gap_s: int) -> DataFrame:
+    """The sessions that new visits could extend or join: those in the same or a neighbouring slot."""
+    slot = F.col("slot")
+    around = visits.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+    return with_slots(sessions, gap_s).join(around, ["user_id", "slot"], "left_semi").drop("slot").distinct()

@@ -1,11 +1,13 @@
 """Batch work on user activity: filling the log from files, studying it and building search documents."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.messages import RATE, TAG, encode_activity, rating_events, timed_events
+from reelwise.functions.ratings import on_scale
 from reelwise.functions.text import non_empty
 from reelwise.functions.times import DAY, HOUR, MINUTE, from_epoch_text, to_wire_time, utc_day
+from reelwise.operators.versions import to_versions
 from reelwise.sources.deliveries import Delivery
 from reelwise.sources.topics import Topic
 
@@ -15,6 +17,9 @@ DOCUMENT_SCHEMA = (
 )
 _DOCUMENT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# Stars come in halves, so even unanimous ratings are taken to vary by this much.
+_LEAST_SPREAD = 0.25
+
 
 def activity_messages(rating_records: DataFrame, tag_records: DataFrame) -> DataFrame:
     """Turn rating and tag records, batch or streaming, into messages.
@@ -32,14 +37,15 @@ def activity_messages(rating_records: DataFrame, tag_records: DataFrame) -> Data
     return encode_activity(events)
 
 
-def backfill(delivery: Delivery, topic: Topic, token: str | None = None) -> None:
+def backfill(delivery: Delivery, activity: Topic, token: str | None = None) -> None:
     """Publish all delivered ratings and tags in order of time. Under a ``token``, a rerun adds nothing."""
+    delivery.require_any("ratings", "tags")
     messages = activity_messages(delivery.records("ratings"), delivery.records("tags"))
     # The position in the files lets the sort share countless copies of one message among tasks.
-    topic.publish(messages.orderBy("timestamp", "msg_value", F.xxhash64("position")), token)
+    activity.publish(messages.orderBy("timestamp", "msg_value", F.xxhash64("position")), token)
 
 
-def lateness(messages: DataFrame) -> DataFrame:
+def lateness(activity_log: DataFrame) -> DataFrame:
     """Per day of arrival, how many events reached the log within a minute, an hour, a day or later."""
     delay = F.unix_seconds("arrived_at") - F.unix_seconds("event_time")
     band = (
@@ -49,31 +55,40 @@ def lateness(messages: DataFrame) -> DataFrame:
         .when(delay <= DAY, "day")
         .otherwise("older")
     )
-    groups = timed_events(messages).groupBy(utc_day(F.col("arrived_at")).alias("arrival_day"), band.alias("band"))
+    groups = timed_events(activity_log).groupBy(utc_day(F.col("arrived_at")).alias("arrival_day"), band.alias("band"))
     return groups.agg(F.count("*").alias("n_events"), F.max(delay).alias("max_delay_s"))
 
 
-def rating_revisions(messages: DataFrame) -> DataFrame:
-    """Every version of each user's rating of a movie, with the time during which it held.
+def rating_revisions(activity_log: DataFrame) -> DataFrame:
+    """Every version of each user's rating of a movie, with the time during which it held."""
+    ratings = rating_events(activity_log).withColumn("rating", F.col("rating").cast("float"))
+    return to_versions(ratings, ["user_id", "movie_id"], "event_time", "rating")
+
 
-    Events are first reduced to the highest value per second, so a pair's window is bounded by the length
-    of the history, however many messages it has.
+def rating_shifts(
+    activity_log: DataFrame, ratings: DataFrame, min_raters: int = 5, min_stored: int = 20, min_z: float = 3.0
+) -> DataFrame:
+    """The days on which a movie's live ratings lie far from its stored ones, as after a campaign for or against it.
+
+    Each user counts once a day, with their mean, so one account cannot raise an alert by repeating itself.
+    ``z_score`` is the shift in standard errors, going by the spread of the movie's stored ratings.
     """
-    seconds = (
-        rating_events(messages)
-        .groupBy("user_id", "movie_id", F.col("event_time").alias("valid_from"))
-        .agg(F.max("rating").cast("float").alias("rating"))
+    voices = (
+        rating_events(activity_log)
+        .groupBy("movie_id", utc_day(F.col("event_time")).alias("event_day"), "user_id")
+        .agg(F.avg("rating").alias("rating"))
+    )
+    days = voices.groupBy("movie_id", "event_day").agg(
+        F.count("*").alias("n_raters"), F.avg("rating").alias("live_avg")
     )
-    in_order = Window.partitionBy("user_id", "movie_id").orderBy("valid_from")
-    changes = seconds.withColumn("is_repeat", F.col("rating").eqNullSafe(F.lag("rating").over(in_order)))
-    return changes.where(~F.col("is_repeat")).select(
-        "user_id",
-        "movie_id",
-        F.row_number().over(in_order).alias("version"),
-        "rating",
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
+    usual = (
+        ratings.where(on_scale())
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("n"), F.avg("rating").alias("stored_avg"), F.stddev_pop("rating").alias("spread"))
     )
+    compared = days.where(F.col("n_raters") >= min_raters).join(usual.where(F.col("n") >= min_stored), "movie_id")
+    z_score = F.expr(f"(live_avg - stored_avg) * sqrt(n_raters) / greatest(spread, {_LEAST_SPREAD})")
+    return compared.withColumn("z_score", z_score).where(F.abs("z_score") >= min_z).drop("n", "spread")
 
 
 def rating_documents(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:

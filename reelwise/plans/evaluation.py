@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.messages import published_predictions
 from reelwise.functions.ratings import half_stars, in_training, is_liked, on_scale, root_mean_square
-from reelwise.model.factors import FactorModel
+from reelwise.model.factors import ColdStart, FactorModel
 from reelwise.plans.rating_reports import with_genre
 from reelwise.plans.recommending import LIST_LENGTH, top_movies
+from reelwise.session import inline_table
 
 # The fewest ratings of a user in each band of activity.
 ACTIVITY_BANDS = {"100+": 100, "20-99": 20, "5-19": 5, "1-4": 1}
 
 
-def _errors(model: FactorModel, ratings: DataFrame, cold_start: str = "drop") -> DataFrame:
+def _errors(model: FactorModel, ratings: DataFrame, cold_start: ColdStart = "drop") -> DataFrame:
     return model.score(ratings.where(on_scale()), cold_start).withColumn("error", F.col("score") - F.col("rating"))
 
 
@@ -47,7 +48,7 @@ def error_against_constant(model: FactorModel, ratings: DataFrame, constant: flo
 
 def error_against_model(model: FactorModel, rival: FactorModel, ratings: DataFrame, cold_score: float) -> DataFrame:
     """One row: ``rmse`` and ``rival_rmse`` over the same ratings, with ``cold_score`` where a model has no score."""
-    own = model.score(ratings.where(on_scale()), "keep").selectExpr("user_id", "movie_id", "rating", "score as own_score")
+    own = _errors(model, ratings, "keep").selectExpr("user_id", "movie_id", "rating", "score as own_score")
     own_error, rival_error = (F.coalesce(name, F.lit(cold_score)) - F.col("rating") for name in ("own_score", "score"))
     both = rival.score(own, "keep")
     return both.agg(root_mean_square(own_error).alias("rmse"), root_mean_square(rival_error).alias("rival_rmse"))
@@ -93,11 +94,17 @@ def calibration(model: FactorModel, ratings: DataFrame) -> DataFrame:
     )
 
 
-def list_quality(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """One row: precision, recall and NDCG of the top-k lists, averaged over the known users who like a movie."""
+def list_quality(
+    model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH, seen: DataFrame | None = None
+) -> DataFrame:
+    """One row: precision, recall and NDCG of the top-k lists, averaged over the known users who like a movie.
+
+    Pairs in ``seen``, such as those that the model was trained on, are left out of the lists.
+    """
     liked = ratings.where(is_liked()).select("user_id", "movie_id")
-    hits = top_movies(model, k, users=liked).join(liked, ["user_id", "movie_id"], "left_semi")
-    gains = hits.groupBy("user_id").agg(F.count("*").alias("n_hits"), F.sum(1 / F.log2(F.col("rank") + 1)).alias("gain"))
+    hits = top_movies(model, k, users=liked, seen=seen).join(liked, ["user_id", "movie_id"], "left_semi")
+    gain = F.sum(1 / F.log2(F.col("rank") + 1))
+    gains = hits.groupBy("user_id").agg(F.count("*").alias("n_hits"), gain.alias("gain"))
     users = (
         liked.groupBy("user_id")
         .agg(F.count("*").alias("n_liked"))
@@ -116,57 +123,68 @@ def list_quality(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -
     )
 
 
-def drift(model: FactorModel, messages: DataFrame) -> DataFrame:
+def list_churn(model: FactorModel, new_model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
+    """How much the users of a model would notice a switch to a new one.
+
+    Per ``n_kept``, the number of a user's listed movies that stay listed: how many users that holds for, and
+    how many of them also keep their first movie. A user whom the new model lacks keeps nothing.
+    """
+    new_lists = top_movies(new_model, k).selectExpr("user_id", "movie_id", "rank as new_rank")
+    entries = top_movies(model, k).join(new_lists, ["user_id", "movie_id"], "left")
+    users = entries.groupBy("user_id").agg(
+        F.count("new_rank").alias("n_kept"), F.count_if(F.expr("rank = 1 and new_rank = 1")).alias("same_first")
+    )
+    return users.groupBy("n_kept").agg(F.count("*").alias("n_users"), F.sum("same_first").alias("n_same_first"))
+
+
+def drift(model: FactorModel, prediction_log: DataFrame) -> DataFrame:
     """Per movie, how far the model's scores lie from the latest published prediction of each pair."""
     latest = (
-        published_predictions(messages)
+        published_predictions(prediction_log)
         .groupBy("user_id", "movie_id")
         .agg(F.max_by("prediction", "msg_offset").cast("float").alias("prediction"))
     )
     shift = F.abs(F.col("score") - F.col("prediction"))
     movies = model.score(latest).groupBy("movie_id")
-    return movies.agg(F.count("*").alias("n_pairs"), F.avg(shift).alias("avg_abs_shift"), F.max(shift).alias("max_abs_shift"))
+    return movies.agg(
+        F.count("*").alias("n_pairs"), F.avg(shift).alias("avg_abs_shift"), F.max(shift).alias("max_abs_shift")
+    )
 
 
 def mean_baselines(ratings: DataFrame) -> DataFrame:
     """The hold-out error of predicting the overall, the user's or the movie's training mean.
 
-    The squared error of a constant follows from a group's count, sum and sum of squares, so all three
-    come from one scan and one shuffle, with no join.
+    Ids without training rows fall back to the overall mean. The squared error of a constant follows from the
+    count, sum and sum of squares of the held-out ratings, so no mean has to be joined back to them.
     """
-    rating = F.col("rating").cast("double")
+    grouped_by = F.expr("stack(3, 'global_mean', 0L, 'user_mean', user_id, 'movie_mean', movie_id) as (baseline, id)")
     rows = ratings.where(on_scale()).withColumn("is_training", in_training())
-    train, test = F.when(F.col("is_training"), rating), F.when(~F.col("is_training"), rating)
-    groups = rows.groupingSets([["user_id"], ["movie_id"]], "user_id", "movie_id").agg(
-        (F.grouping("user_id") == 0).alias("is_user"),
-        F.avg(train).alias("mean"),
-        F.count(train).alias("n_train"),
-        F.count(test).alias("n"),
-        F.sum(test).alias("total"),
-        F.sum(test * test).alias("squares"),
+    train, test = F.expr("if(is_training, double(rating), null)"), F.expr("if(is_training, null, double(rating))")
+    groups = (
+        rows.select("rating", "is_training", grouped_by)
+        .groupBy("baseline", "id")
+        .agg(
+            F.avg(train).alias("mean"),
+            F.count(train).alias("n_train"),
+            F.count(test).alias("n"),
+            F.sum(test).alias("total"),
+            F.sum(test * test).alias("squares"),
+        )
     )
-    is_user, is_new = F.col("is_user"), F.col("mean").isNull()
 
-    def total(value: str | Column, where: Column) -> Column:
-        return F.coalesce(F.sum(F.when(where, F.col(value) if isinstance(value, str) else value)), F.lit(0))
+    def total(expression: str) -> Column:
+        return F.coalesce(F.sum(F.expr(expression)), F.lit(0))
 
-    overall = F.try_divide(total(F.expr("mean * n_train"), ~is_user), total("n_train", ~is_user))
-
-    def baseline(name: str, own_mean: Column, overall_mean: Column, fallback: Column) -> Column:
-        n_test = total("n", own_mean | overall_mean)
-        squared_error = total(F.expr("squares - 2 * mean * total + n * mean * mean"), own_mean) + (
-            total("squares", overall_mean) - 2 * overall * total("total", overall_mean) + total("n", overall_mean) * overall * overall
-        )
-        return F.struct(
-            F.lit(name).alias("baseline"),
-            n_test.alias("n_test"),
-            total("n", fallback).alias("n_fallback"),
-            F.sqrt(F.try_divide(F.abs(squared_error), n_test)).alias("rmse"),
-        )
+    def without_mean(column: str) -> Column:
+        return total(f"if(mean is null and baseline != 'global_mean', {column}, null)")
 
-    baselines = F.array(
-        baseline("global_mean", F.lit(False), ~is_user, F.lit(False)),
-        baseline("user_mean", is_user & ~is_new, is_user & is_new, is_user & is_new),
-        baseline("movie_mean", ~is_user & ~is_new, ~is_user & is_new, ~is_user & is_new),
+    overall = F.try_divide(total("mean * n_train"), total("n_train"))
+    own_error = total("squares - 2 * mean * total + n * mean * mean")
+    fallback_error = without_mean("squares") - 2 * overall * without_mean("total") + without_mean("n") * overall**2
+    errors = groups.groupBy("baseline").agg(
+        total("n").alias("n_test"),
+        without_mean("n").alias("n_fallback"),
+        F.sqrt(F.try_divide(F.abs(own_error + fallback_error), total("n"))).alias("rmse"),
     )
-    return groups.agg(baselines.alias("baselines")).select(F.inline("baselines"))
+    names = inline_table(ratings.sparkSession, [("global_mean",), ("user_mean",), ("movie_mean",)], "baseline string")
+    return names.join(errors, "baseline", "left").fillna(0, ["n_test", "n_fallback"])

@@ -5,18 +5,23 @@ cannot be stored, a ``reason`` and its ``record`` as text. A bad key rejects a r
 is stored as null.
 """
 
+import logging
+from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.text import csv_fields, genre_set, is_csv_record, non_empty, to_decimal, to_id
 from reelwise.functions.times import from_epoch_text
+from reelwise.model.factors import FactorModel
 from reelwise.operators.keyed import best_per_key
-from reelwise.session import cached, inline_table, map_concurrently
+from reelwise.session import cached, inline_table, map_concurrently, run_concurrently
 from reelwise.sources.deliveries import Delivery
-from reelwise.sources.tables import LINKS, MOVIES, RATINGS, TAGS, Namespace, TableSpec
+from reelwise.sources.tables import DATASET, LINKS, MOVIES, RATINGS, TAGS, Namespace, TableSpec
+
+log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "table_name string, n_read bigint, n_rejected bigint, n_superseded bigint, n_stored bigint"
 
@@ -28,7 +33,8 @@ class LoadCounts(NamedTuple):
     n_rejected: int
 
 
-def _verdict(reason: Column, record: Column) -> list[Column]:
+def verdict(reason: Column, record: Column) -> list[Column]:
+    """The columns ``reason`` and ``record``, which are null for a row that can be stored."""
     return [reason.alias("reason"), F.when(reason.isNotNull(), record).alias("record")]
 
 
@@ -41,7 +47,7 @@ def _parse_lines(lines: DataFrame, **readers) -> DataFrame:
     movie_id = to_id(fields["movie_id"])
     reason = F.when(fields.isNull(), "misshapen").when(movie_id.isNull(), "bad_movie_id")
     values = [read(fields[name]).alias(name) for name, read in readers.items()]
-    return decoded.select("position", movie_id.alias("movie_id"), *values, *_verdict(reason, line))
+    return decoded.select("position", movie_id.alias("movie_id"), *values, *verdict(reason, line))
 
 
 def _parse_records(records: DataFrame, values: list[Column], other_reason: Column | None = None) -> DataFrame:
@@ -55,7 +61,7 @@ def _parse_records(records: DataFrame, values: list[Column], other_reason: Colum
         .otherwise(other_reason)
     )
     record = F.coalesce(misshapen, F.to_json(F.struct(*records.drop("misshapen", "position").columns)))
-    return records.select(user_id.alias("user_id"), movie_id.alias("movie_id"), *values, *_verdict(reason, record))
+    return records.select(user_id.alias("user_id"), movie_id.alias("movie_id"), *values, *verdict(reason, record))
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:
@@ -93,24 +99,33 @@ def quarantine_of(spec: TableSpec) -> TableSpec:
 
 def load_table(parsed: DataFrame, tables: Namespace, spec: TableSpec) -> LoadCounts:
     """Upsert the accepted rows and quarantine the others. Doing it again changes neither table."""
-    with cached(parsed):
-        counts = LoadCounts(*parsed.agg(F.count("*"), F.count("reason")).first())
+
+    def quarantine() -> None:
         if counts.n_rejected:
             rejected = parsed.where(F.col("reason").isNotNull()).groupBy("record", "reason")
-            tables.table(quarantine_of(spec)).upsert(rejected.agg(F.count("*").alias("n_copies")))
-        tables.table(spec).upsert(accepted(parsed))
+            tables.table(quarantine_of(spec)).upsert(rejected.agg(F.count("*").alias("n_copies")), is_unique=True)
+
+    with cached(parsed):
+        counts = LoadCounts(*parsed.agg(F.count("*"), F.count("reason")).first())
+        run_concurrently(tables.spark, quarantine, lambda: tables.table(spec).upsert(accepted(parsed)))
+    log.info("%s: read %d rows and rejected %d", spec.name, *counts)
     return counts
 
 
-def load_files(delivery: Delivery, tables: Namespace, spec: TableSpec) -> LoadCounts:
-    """Load the delivered files of one of the four tables."""
+def parse_files(delivery: Delivery, spec: TableSpec) -> DataFrame:
+    """Read and parse the delivered files of one of the four tables."""
     read, parse = {
         MOVIES: (delivery.lines, parse_movies),
         LINKS: (delivery.lines, parse_links),
         RATINGS: (delivery.records, parse_ratings),
         TAGS: (delivery.records, parse_tags),
     }[spec]
-    return load_table(parse(read(spec.name)), tables, spec)
+    return parse(read(spec.name))
+
+
+def load_files(delivery: Delivery, tables: Namespace, spec: TableSpec) -> LoadCounts:
+    """Load the delivered files of one of the four tables."""
+    return load_table(parse_files(delivery, spec), tables, spec)
 
 
 def load_delivery(delivery: Delivery, tables: Namespace) -> DataFrame:
@@ -119,9 +134,7 @@ def load_delivery(delivery: Delivery, tables: Namespace) -> DataFrame:
     Per table, ``n_read`` counts the input rows, ``n_rejected`` those in quarantine, ``n_superseded`` those
     that lost to another delivered row with their key, and ``n_stored`` the rows of the table afterwards.
     """
-    specs = (MOVIES, LINKS, RATINGS, TAGS)
-    if not any(delivery.has(spec.name) for spec in specs):
-        raise FileNotFoundError(f"{delivery.folder} holds no movies, links, ratings or tags")
+    delivery.require_any(*(spec.name for spec in DATASET))
 
     def load(spec: TableSpec) -> tuple[str, int, int, int, int]:
         table = tables.table(spec)
@@ -131,13 +144,36 @@ def load_delivery(delivery: Delivery, tables: Namespace) -> DataFrame:
         n_read, n_rejected = load_files(delivery, tables, spec)
         return spec.name, n_read, n_rejected, n_read - n_rejected - table.last_write().count(), table.read().count()
 
-    return inline_table(tables.spark, map_concurrently(tables.spark, load, specs), REPORT_SCHEMA)
+    return inline_table(tables.spark, map_concurrently(tables.spark, load, DATASET), REPORT_SCHEMA)
+
+
+def row_outcomes(parsed: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Per table, the number and share of parsed rows with each ``outcome``.
+
+    That is the reason for rejecting a row, or else ``incomplete`` if a value would be null, or else ``complete``.
+    """
+
+    def count(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        values = rows.drop("position", "reason", "record").columns
+        has_gap = F.greatest(*(F.col(name).isNull() for name in values))
+        outcome = F.coalesce("reason", F.when(has_gap, "incomplete").otherwise("complete"))
+        groups = rows.groupBy(F.lit(spec.name).alias("table_name"), outcome.alias("outcome"))
+        return groups.agg(F.count("*").alias("n_rows"))
+
+    counts = reduce(DataFrame.unionByName, (count(spec, rows) for spec, rows in parsed.items()))
+    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("table_name")))
+
+
+def check_delivery(delivery: Delivery) -> DataFrame:
+    """Count what a load of these files would reject or store with gaps, without writing anything."""
+    delivery.require_any(*(spec.name for spec in DATASET))
+    return row_outcomes({spec: parse_files(delivery, spec) for spec in DATASET if delivery.has(spec.name)})
 
 
-def preview_rating_load(records: DataFrame, ratings: DataFrame) -> DataFrame:
+def preview_rating_load(rating_records: DataFrame, ratings: DataFrame) -> DataFrame:
     """What a load would do to each delivered pair: ``insert``, ``update``, ``unchanged`` or ``stale``."""
     key = list(RATINGS.key)
-    delivered = best_per_key(accepted(parse_ratings(records)), key, ["rated_at", "rating"])
+    delivered = best_per_key(accepted(parse_ratings(rating_records)), key, ["rated_at", "rating"])
     new = delivered.withColumnsRenamed({"rating": "new_rating", "rated_at": "new_rated_at"})
     old = ratings.withColumnsRenamed({"rating": "old_rating", "rated_at": "old_rated_at"})
     old_time, new_time = F.col("old_rated_at"), F.col("new_rated_at")
@@ -152,7 +188,7 @@ def preview_rating_load(records: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def audit_movie_ids(
-    ratings: DataFrame, tags: DataFrame, movies: DataFrame, links: DataFrame, movie_vectors: DataFrame
+    ratings: DataFrame, tags: DataFrame, movies: DataFrame, links: DataFrame, model: FactorModel
 ) -> DataFrame:
     """The movie ids that the catalogue, the links or the model lacks, or that nobody has rated or tagged."""
     sources = {
@@ -160,9 +196,10 @@ def audit_movie_ids(
         "n_tags": tags,
         "in_catalog": movies,
         "in_links": links,
-        "in_model": movie_vectors.withColumnRenamed("id", "movie_id"),
+        "in_model": model.movies.withColumnRenamed("id", "movie_id"),
     }
-    mentions = reduce(DataFrame.union, (rows.select("movie_id", F.lit(name).alias("source")) for name, rows in sources.items()))
-    counts = mentions.groupBy("movie_id").agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
+    mentions = [rows.select("movie_id", F.lit(name).alias("source")) for name, rows in sources.items()]
+    per_source = [F.count_if(F.col("source") == name).alias(name) for name in sources]
+    counts = reduce(DataFrame.unionByName, mentions).groupBy("movie_id").agg(*per_source)
     flagged = counts.withColumns({name: F.col(name) > 0 for name in ("in_catalog", "in_links", "in_model")})
     return flagged.where("not (in_catalog and in_links and in_model) or n_ratings + n_tags = 0")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import in_training, on_scale
 from reelwise.functions.vectors import mean_vector
-from reelwise.model.als import SERVING, AlsSettings, train
+from reelwise.model.als import train
 from reelwise.model.factors import FactorModel
+from reelwise.model.settings import SERVING, AlsSettings
 from reelwise.plans.evaluation import error_against_model
 from reelwise.plans.loading import load_table, parse_ratings
-from reelwise.plans.recommending import RECOMMENDATIONS, top_unseen_movies
+from reelwise.plans.recommending import publish_lists
 from reelwise.plans.training import fold_in, mean_rating
 from reelwise.sources.models import ModelStore
 from reelwise.sources.scratch import Scratch
@@ -33,7 +34,7 @@ def _covering(model: FactorModel, ratings: DataFrame, former: FactorModel, regul
 
     Users with usable ratings are folded in. The rest get the mean vector, and so what pleases on average.
     """
-    model, _ = fold_in(model, ratings, regularisation)
+    model, _ = fold_in(model, ratings, "user", regularisation)
     average = model.users.agg(mean_vector("features", model.rank)).first()[0]
     if None in average:
         return model
@@ -42,14 +43,16 @@ def _covering(model: FactorModel, ratings: DataFrame, former: FactorModel, regul
     return replace(model, users=model.users.unionByName(rest))
 
 
-def refresh(rating_records: DataFrame, tables: Namespace, store: ModelStore, settings: AlsSettings = SERVING) -> Refresh:
+def refresh(
+    rating_records: DataFrame, tables: Namespace, store: ModelStore, settings: AlsSettings = SERVING
+) -> Refresh:
     """Merge delivered ratings, train a challenger, promote it if it is better, and replace all recommendations.
 
     The contest is held on a fifth of the delivered pairs: the challenger does not train on them, and
     they are newer than the saved model. A pair that a model cannot score counts as the mean rating, so
     knowing more users is an advantage. With nothing to judge by, the saved model stays.
     """
-    saved = store.load()
+    saved, movies = store.load(), tables.open(MOVIES.name).read()
     table = tables.table(RATINGS)
     load_table(parse_ratings(rating_records), tables, RATINGS)
     contested = table.last_write().where(~in_training()).select(*RATINGS.key)
@@ -59,11 +62,11 @@ def refresh(rating_records: DataFrame, tables: Namespace, store: ModelStore, set
 
     with Scratch(tables.spark, "challenger") as scratch:
         challenger = train(training, settings, scratch)
-        new_rmse, saved_rmse = error_against_model(challenger, saved, table.lookup(contested), mean_rating(training)).first()
+        contest = error_against_model(challenger, saved, table.lookup(contested), mean_rating(training))
+        new_rmse, saved_rmse = contest.first()
         promoted = None not in (new_rmse, saved_rmse) and new_rmse < saved_rmse
         if promoted:
-            store.save(replace(challenger, training={**challenger.training, "holdout_rmse": new_rmse}), overwrite=True)
+            store.save(challenger.noting(holdout_rmse=new_rmse), overwrite=True)
 
-    served = _covering(store.load(), ratings, saved, settings.regularisation)
-    tables.table(RECOMMENDATIONS).replace(top_unseen_movies(served, ratings, tables.table(MOVIES).read()))
+    publish_lists(_covering(store.load(), ratings, saved, settings.regularisation), ratings, movies, tables)
     return Refresh(new_rmse, saved_rmse, promoted, store.version())

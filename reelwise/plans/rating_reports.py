@@ -47,7 +47,25 @@ def genre_moving_average(ratings: DataFrame, movies: DataFrame, slide_days: int
     )
     windows = steps.groupBy("genre", F.window("step", f"{slide_days * slides} days", f"{slide_days} days"))
     totals = windows.agg(F.sum("n").alias("n_ratings"), (F.sum("stars") / F.sum("n")).alias("avg_rating"))
-    return totals.selectExpr("genre", "window.start as window_start", "window.end as window_end", "n_ratings", "avg_rating")
+    bounds = ["window.start as window_start", "window.end as window_end"]
+    return totals.selectExpr("genre", *bounds, "n_ratings", "avg_rating")
+
+
+def release_decades(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre and decade of release: the movies in the catalogue, how many of them are rated, and how well.
+
+    The year is the one in parentheses at the end of the title. Movies without one have a null ``decade``.
+    """
+    year = F.regexp_extract("title", r"\(([0-9]{4})\) *\z", 1).try_cast("int")
+    sums = ratings.where(on_scale()).groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    shelved = movies.select("movie_id", F.explode("genres").alias("genre"), (year - year % 10).alias("decade"))
+    groups = shelved.join(sums, "movie_id", "left").groupBy("genre", "decade")
+    return groups.agg(
+        F.count("*").alias("n_movies"),
+        F.count("n").alias("n_rated_movies"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"),
+        (F.sum("stars") / F.sum("n")).alias("avg_rating"),
+    )
 
 
 def movie_trend(ratings: DataFrame, unit: str = "month") -> DataFrame:
@@ -136,9 +154,11 @@ def frequent_tags(tags: DataFrame, min_share: float = 0.005, max_error: float =
     uses = _tag_uses(tags).withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
     sketch = F.call_function("approx_top_k_accumulate", F.col("tag"), tracked)
     partial = uses.groupBy("merger").agg(sketch.alias("sketch"), F.count("*").alias("n"))
-    merged = partial.agg(F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("n").alias("n"))
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    # Spark cannot combine zero sketches, which an ungrouped aggregate would ask of it if there are no tags.
+    merged = partial.groupBy(F.lit(ALL)).agg(combined.alias("sketch"), F.sum("n").alias("n"))
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(1 / (min_share - max_error)) + 1))
-    counted = merged.where("n > 0").select("n", F.inline(leaders))
+    counted = merged.select("n", F.inline(leaders))
     return counted.where(F.col("count") >= threshold * F.col("n")).selectExpr("item as tag", "count as n_uses")
 
 

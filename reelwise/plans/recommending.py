@@ -1,49 +1,60 @@
 """Ranked lists. Every list counts its ``rank`` from 1, best first, and gives ties to the lower id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import is_liked
+from reelwise.functions.vectors import dot
 from reelwise.model.factors import FactorModel
 from reelwise.operators.cooccurrence import shared_audience
 from reelwise.operators.keyed import top_per_group
 from reelwise.operators.neighbours import approximate_neighbours, unit_vectors
 from reelwise.operators.ranking import Ranker
-from reelwise.sources.tables import TableSpec
+from reelwise.sources.tables import Namespace, TableSpec
 
 LIST_LENGTH = 10
+SIMILARITY_DECIMALS = 9
 
 RECOMMENDATIONS = TableSpec(
     "recommendations", "user_id bigint, rank int, movie_id bigint, title string, score float", ("user_id", "rank")
 )
 
 
-def as_movie_lists(matches: DataFrame) -> DataFrame:
-    """A ranker's matches of users with movies as ``user_id``, ``rank``, ``movie_id`` and a float ``score``."""
+def movie_lists(ranker: Ranker, user_vectors: DataFrame, k: int, seen: DataFrame | None = None) -> DataFrame:
+    """A ranker's best movies outside the ``seen`` pairs, as ``user_id``, ``rank``, ``movie_id`` and ``score``."""
+    exclude = None if seen is None else seen.selectExpr("user_id as id", "movie_id as match_id")
+    matches = ranker.best_items(user_vectors, k, exclude)
     return matches.selectExpr("id as user_id", "rank", "match_id as movie_id", "float(score) as score")
 
 
-def as_exclusions(seen: DataFrame) -> DataFrame:
-    """Pairs of ``user_id`` and ``movie_id`` under the names by which a ranker excludes them."""
-    return seen.selectExpr("user_id as id", "movie_id as match_id")
-
-
 def nested(lists: DataFrame, owner: str) -> DataFrame:
-    """One row per ``owner``, with its list as the array ``recommendations``, best first."""
+    """One row per ``owner``, with its list of at most k entries as the array ``recommendations``, best first."""
     fields = [name for name in lists.columns if name not in (owner, "rank")]
     entries = F.sort_array(F.collect_list(F.struct("rank", F.struct(*fields).alias("entry"))))
     return lists.groupBy(owner).agg(entries["entry"].alias("recommendations"))
 
 
-def top_movies(model: FactorModel, k: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
-    """The highest-scoring movies for every user of the model, or only for those in ``users``."""
-    vectors = model.users if users is None else model.users_among(users)
-    return as_movie_lists(Ranker(model.movies).best_items(vectors, k))
+def top_movies(
+    model: FactorModel,
+    k: int = LIST_LENGTH,
+    users: DataFrame | None = None,
+    movies: DataFrame | None = None,
+    seen: DataFrame | None = None,
+) -> DataFrame:
+    """The highest-scoring movies for every user of the model.
+
+    ``users`` narrows who gets a list, ``movies`` what may be on it, and ``seen`` names pairs to leave out.
+    """
+    ranker = Ranker(model.movies if movies is None else model.movies_among(movies), model.rank)
+    return movie_lists(ranker, model.users if users is None else model.users_among(users), k, seen)
 
 
 def top_users(model: FactorModel, k: int = LIST_LENGTH, movies: DataFrame | None = None) -> DataFrame:
     """The highest-scoring users for every movie of the model, or only for those in ``movies``."""
-    matches = Ranker(model.movies if movies is None else model.movies_among(movies)).best_users(model.users, k)
+    ranker = Ranker(model.movies if movies is None else model.movies_among(movies), model.rank)
+    matches = ranker.best_users(model.users, k)
     return matches.selectExpr("id as movie_id", "rank", "match_id as user_id", "float(score) as score")
 
 
@@ -51,42 +62,69 @@ def top_movies_for_user(model: FactorModel, ratings: DataFrame, user_id: int, k:
     """One user's list; empty unless they have a rating and a vector. The id reaches both scans as a filter."""
     rater = ratings.where(F.col("user_id") == user_id).selectExpr("user_id as id").distinct()
     vector = model.users.where(F.col("id") == user_id).join(F.broadcast(rater), "id")
-    return as_movie_lists(Ranker(model.movies).best_items(vector, k))
+    return movie_lists(Ranker(model.movies, model.rank), vector, k)
 
 
-def top_unseen_movies(model: FactorModel, seen: DataFrame, movies: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's best catalogued movies outside their ``seen`` pairs, with titles."""
-    matches = Ranker(model.movies_among(movies)).best_items(model.users, k, as_exclusions(seen))
-    return as_movie_lists(matches).join(movies, "movie_id").select("user_id", "rank", "movie_id", "title", "score")
+def publish_lists(
+    model: FactorModel, ratings: DataFrame, movies: DataFrame, tables: Namespace, k: int = LIST_LENGTH
+) -> None:
+    """Replace the recommendations table by each user's best catalogued movies that they have not rated."""
+    lists = top_movies(model, k, movies=movies, seen=ratings)
+    tables.table(RECOMMENDATIONS).replace(lists.join(movies, "movie_id"))
 
 
 def top_movies_or_popular(
     model: FactorModel, users: DataFrame, ratings: DataFrame, movies: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """A list of catalogued movies for each of ``users``: the model's if it knows them, else the most liked."""
-    personal = as_movie_lists(Ranker(model.movies_among(movies)).best_items(model.users_among(users), k))
+    personal = top_movies(model, k, users, movies)
+    personal = personal.selectExpr("user_id", "rank", "movie_id", "'model' as source", "score")
 
     likes = ratings.where(is_liked()).groupBy("movie_id").count().join(movies, "movie_id", "left_semi")
-    most_liked = [row.movie_id for row in likes.orderBy(F.desc("count"), "movie_id").take(k)]
-    strangers = users.select("user_id").dropna().distinct().join(model.users, F.col("user_id") == F.col("id"), "left_anti")
-    popular = strangers.select("user_id", F.posexplode(F.lit(most_liked).cast("array<bigint>")).alias("place", "movie_id"))
+    most_liked = F.lit([row.movie_id for row in likes.orderBy(F.desc("count"), "movie_id").take(k)])
+    known = model.users.selectExpr("id as user_id")
+    strangers = users.select("user_id").dropna().distinct().join(known, "user_id", "left_anti")
+    popular = strangers.select("user_id", F.posexplode(most_liked.cast("array<bigint>")).alias("place", "movie_id"))
+    popular = popular.selectExpr("user_id", "place + 1 as rank", "movie_id", "'popular' as source")
 
-    return personal.selectExpr("user_id", "rank", "movie_id", "'model' as source", "score").unionByName(
-        popular.selectExpr("user_id", "place + 1 as rank", "movie_id", "'popular' as source"), allowMissingColumns=True
-    )
+    return personal.unionByName(popular, allowMissingColumns=True)
 
 
 def best_linked_movie(model: FactorModel, movies: DataFrame, links: DataFrame) -> DataFrame:
     """Each user's single best catalogued movie, with its title and, if it has any, its outside ids."""
-    best = as_movie_lists(Ranker(model.movies_among(movies)).best_items(model.users, 1))
-    linked = best.join(movies, "movie_id").join(links, "movie_id", "left")
+    linked = top_movies(model, 1, movies=movies).join(movies, "movie_id").join(links, "movie_id", "left")
     return linked.select("user_id", "movie_id", "title", "score", "imdb_id", "tmdb_id")
 
 
+def best_with_reason(model: FactorModel, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each user's best unrated catalogued movie, and for "because you liked" the liked movie most similar to it.
+
+    Similarity is the cosine of the two vectors. Users who like no catalogued movie of the model get no reason.
+    """
+    units = unit_vectors(model.movies_among(movies), model.rank)
+    liked_units = units.toDF("liked_movie_id", "liked")
+    likes = ratings.where(is_liked()).selectExpr("user_id", "movie_id as liked_movie_id")
+    reasons = (
+        top_movies(model, 1, movies=movies, seen=ratings)
+        .join(likes.join(liked_units, "liked_movie_id", "left_semi"), "user_id", "left")
+        .join(liked_units, "liked_movie_id", "left")
+        .join(units.toDF("movie_id", "best"), "movie_id", "left")
+        .select("user_id", "movie_id", "score", "liked_movie_id", dot("best", "liked", model.rank).alias("similarity"))
+    )
+    order = [F.round("similarity", SIMILARITY_DECIMALS).desc(), "liked_movie_id"]
+    titles = movies.select("movie_id", "title")
+    return (
+        top_per_group(reasons, ["user_id"], order, 1)
+        .join(titles, "movie_id")
+        .join(titles.toDF("liked_movie_id", "liked_title"), "liked_movie_id", "left")
+        .select("user_id", "movie_id", "title", "score", "liked_movie_id", "liked_title", "similarity")
+    )
+
+
 def best_per_genre(model: FactorModel, movies: DataFrame) -> DataFrame:
     """Each user's best movie in every genre. One movie can win several."""
     shelves = movies.select(F.col("movie_id").alias("id"), F.explode("genres").alias("shelf"))
-    matches = Ranker(model.movies.join(shelves, "id")).best_items(model.users, 1)
+    matches = Ranker(model.movies.join(shelves, "id"), model.rank).best_items(model.users, 1)
     return matches.selectExpr("id as user_id", "shelf as genre", "match_id as movie_id", "float(score) as score")
 
 
@@ -94,30 +132,30 @@ def near_top_movies(
     model: FactorModel,
     k: int = LIST_LENGTH,
     max_miss_rate: float = 0.02,
-    panel_sizes: tuple[int, ...] = (2_000, 16_000, 128_000),
+    panel_sizes: Sequence[int] = (2_000, 16_000, 128_000),
 ) -> DataFrame:
     """Near-best lists for all users, from scoring only the movies that made the exact lists of a user panel.
 
     The share of panel entries that no other panellist has estimates how many true entries any other user
     loses. The panel grows until that is at most ``max_miss_rate``; failing that, the lists are exact.
     """
-    exact = Ranker(model.movies)
+    exact = Ranker(model.movies, model.rank)
     for size in panel_sizes:
         panel = model.users.orderBy(F.xxhash64("id"), "id").limit(size)
-        listed = exact.best_items(panel, k).groupBy(F.col("match_id").alias("movie_id")).count().toArrow()
+        listed = movie_lists(exact, panel, k).groupBy("movie_id").count().toArrow()
         counts = listed["count"].to_numpy()
         if (counts == 1).sum() <= max_miss_rate * counts.sum():
-            shortlist = model.movies_among(model.movies.sparkSession.createDataFrame(listed))
-            return as_movie_lists(Ranker(shortlist).best_items(model.users, k))
-    return as_movie_lists(exact.best_items(model.users, k))
+            return top_movies(model, k, movies=model.movies.sparkSession.createDataFrame(listed))
+    return movie_lists(exact, model.users, k)
 
 
 def exposure(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per movie of the model: how many lists hold it and lead with it, next to how often it is rated."""
-    listed = (
-        top_movies(model, k)
-        .groupBy("movie_id")
-        .agg(F.count("*").alias("n_lists"), F.count_if(F.col("rank") == 1).alias("n_first"), F.avg("rank").alias("avg_rank"))
+    entries = top_movies(model, k).groupBy("movie_id")
+    listed = entries.agg(
+        F.count("*").alias("n_lists"),
+        F.count_if(F.col("rank") == 1).alias("n_first"),
+        F.avg("rank").alias("avg_rank"),
     )
     rated = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
     report = model.movies.selectExpr("id as movie_id").join(listed, "movie_id", "left").join(rated, "movie_id", "left")
@@ -127,13 +165,14 @@ def exposure(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> Da
 def nearest_movies(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     """Each movie's most similar other movies by the cosine of their vectors, compared to nine decimals."""
     units = unit_vectors(model.movies, model.rank)
-    matches = Ranker(units, decimals=9).best_items(units, k, exclude=model.movies.selectExpr("id", "id as match_id"))
+    itself = model.movies.selectExpr("id", "id as match_id")
+    matches = Ranker(units, model.rank, SIMILARITY_DECIMALS).best_items(units, k, exclude=itself)
     return matches.selectExpr("id as movie_id", "rank", "match_id as similar_movie_id", "score as similarity")
 
 
-def near_users(model: FactorModel, k: int = 5) -> DataFrame:
+def near_users(model: FactorModel, k: int = 5, curves: int | None = None) -> DataFrame:
     """Taste neighbours for every user. Similarities are exact; that no closer user exists is only likely."""
-    matches = approximate_neighbours(model.users, model.rank, k)
+    matches = approximate_neighbours(model.users, model.rank, k, curves)
     return matches.selectExpr("id as user_id", "rank", "match_id as similar_user_id", "score as similarity")
 
 

@@ -13,6 +13,8 @@ from reelwise.functions.messages import (
 from reelwise.model.factors import FactorModel
 from reelwise.sources.topics import Topic
 
+SCORED = "scored"
+
 
 def titled_predictions(pairs: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
     """Add ``prediction``, ``title`` and ``genres``. Cold ids and uncatalogued movies drop out; repeats stay."""
@@ -20,10 +22,11 @@ def titled_predictions(pairs: DataFrame, model: FactorModel, movies: DataFrame)
 
 
 def publish_predictions(
-    pairs: DataFrame, model: FactorModel, movies: DataFrame, topic: Topic, token: str | None = None
+    pairs: DataFrame, model: FactorModel, movies: DataFrame, predictions: Topic, token: str | None = None
 ) -> None:
     """Publish one prediction message for each pair that can be scored and titled."""
-    topic.publish(encode_predictions(titled_predictions(pairs.select("user_id", "movie_id"), model, movies)), token)
+    titled = titled_predictions(pairs.select("user_id", "movie_id"), model, movies)
+    predictions.publish(encode_predictions(titled), token)
 
 
 def read_predictions(topic: Topic) -> DataFrame:
@@ -38,20 +41,32 @@ def score_with_status(pairs: DataFrame, model: FactorModel) -> DataFrame:
         F.when(F.col("cold_user") & F.col("cold_movie"), "cold_both")
         .when(F.col("cold_user"), "cold_user")
         .when(F.col("cold_movie"), "cold_movie")
-        .otherwise("scored")
+        .otherwise(SCORED)
     )
     scored = model.score(pairs, "keep")
     return scored.select(*pairs.columns, F.col("score").cast("float").alias("prediction"), status.alias("status"))
 
 
-def explain_unscored(messages: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
-    """The activity messages that get no prediction, each with the first reason that applies."""
-    catalogued = movies.select("movie_id", F.lit(True).alias("is_catalogued"))
-    checked = model.score(decode_activity(messages), "keep").join(catalogued, "movie_id", "left")
-    reason = (
+def score_events(events: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
+    """Keep every decoded activity message, adding ``prediction``, ``title``, ``genres`` and a ``status``.
+
+    That is ``scored``, or else the first reason why there is no prediction: ``malformed``, ``bad_id``,
+    ``cold_user``, ``cold_movie`` or ``uncatalogued``.
+    """
+    catalogued = movies.select("movie_id", "title", "genres", F.lit(True).alias("is_catalogued"))
+    status = (
         unreadable_reason()
         .when(F.col("cold_user"), "cold_user")
         .when(F.col("cold_movie"), "cold_movie")
         .when(F.col("is_catalogued").isNull(), "uncatalogued")
+        .otherwise(SCORED)
     )
-    return checked.select("msg_offset", reason.alias("reason"), "msg_value").where(F.col("reason").isNotNull())
+    prediction = F.when(status == SCORED, F.col("score").cast("float"))
+    checked = model.score(events, "keep").join(catalogued, "movie_id", "left")
+    return checked.select(*events.columns, prediction.alias("prediction"), "title", "genres", status.alias("status"))
+
+
+def explain_unscored(activity_log: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
+    """The activity messages that get no prediction, each with the first reason that applies."""
+    unscored = score_events(decode_activity(activity_log), model, movies).where(F.col("status") != SCORED)
+    return unscored.selectExpr("msg_offset", "status as reason", "msg_value")

@@ -1,35 +1,31 @@
-"""Training jobs and experiments. Each takes the ratings table as stored and learns from its on-scale rows."""
+"""Training jobs. Each takes the ratings table as stored and learns from its on-scale rows."""
 
-import math
-from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelwise.functions.ratings import in_training, on_scale, split_bucket
-from reelwise.model.als import QUICK, SERVING, AlsSettings, AlsTrainer, train
+from reelwise.functions.ratings import in_training, on_scale
+from reelwise.model.als import AlsTrainer, train
 from reelwise.model.estimator import Recommender
 from reelwise.model.factors import FactorModel
+from reelwise.model.settings import IMPLICIT, QUICK, SERVING, UPDATE, AlsSettings, Fit
 from reelwise.operators.least_squares import fit_vectors
-from reelwise.operators.ranking import Ranker
-from reelwise.plans.evaluation import error_against_constant, model_error
-from reelwise.plans.recommending import LIST_LENGTH, as_exclusions, as_movie_lists, top_movies, top_users
-from reelwise.session import inline_table, map_concurrently
+from reelwise.plans.evaluation import model_error
+from reelwise.plans.recommending import LIST_LENGTH, top_movies, top_users
+from reelwise.session import inline_table, map_concurrently, run_concurrently
 from reelwise.sources.models import ModelStore
 from reelwise.sources.scratch import Scratch
 from reelwise.sources.tables import Namespace, TableSpec
 
 TOP_MOVIES = TableSpec("top_movies", "user_id bigint, rank int, movie_id bigint, score float", ("user_id", "rank"))
 TOP_USERS = TableSpec("top_users", "movie_id bigint, rank int, user_id bigint, score float", ("movie_id", "rank"))
+TOP_MOVIES_PREVIEW = replace(TOP_MOVIES, name="top_movies_preview")
+TOP_USERS_PREVIEW = replace(TOP_USERS, name="top_users_preview")
 
-SEARCH_GRID = tuple(
-    replace(SERVING, rank=rank, regularisation=regularisation) for rank in (5, 10) for regularisation in (0.01, 0.1, 0.3)
-)
-IMPLICIT = AlsSettings(iterations=10, regularisation=0.05, unobserved_weight=0.05)
+Side = Literal["user", "movie"]
 
 
 class Split(NamedTuple):
@@ -40,12 +36,13 @@ class Split(NamedTuple):
 
 
 class TrainingRun(NamedTuple):
-    """A trained model, its hold-out error, and the lists of a few users and a few movies to look at."""
+    """A trained model and its hold-out error."""
 
     model: FactorModel
     rmse: float | None
-    preview_movies: DataFrame
-    preview_users: DataFrame
+
+    def __str__(self) -> str:
+        return f"hold-out RMSE: {self.rmse}"
 
 
 def split(pairs: DataFrame) -> Split:
@@ -55,7 +52,8 @@ def split(pairs: DataFrame) -> Split:
 
 def label_split(ratings: DataFrame) -> DataFrame:
     """Every rating with the ``subset`` that it falls in, ``train`` or ``test``."""
-    return ratings.select("user_id", "movie_id", "rating", F.when(in_training(), "train").otherwise("test").alias("subset"))
+    subset = F.when(in_training(), "train").otherwise("test")
+    return ratings.select("user_id", "movie_id", "rating", subset.alias("subset"))
 
 
 def mean_rating(ratings: DataFrame) -> float | None:
@@ -71,149 +69,132 @@ def train_and_report(
     overwrite: bool = False,
     n_previews: int = 3,
 ) -> TrainingRun:
-    """Train on 80% of the ratings, save the model, measure it on the rest and write both kinds of top list."""
+    """Train on 80% of the ratings, save the model, measure it on the rest and write both kinds of top list.
+
+    The lists of the first few users and movies are also written to small tables of their own, for a quick look.
+    """
     store.check_writable(overwrite)
     training, held_out = split(ratings.where(on_scale()))
     model = train(training, settings)
 
     def evaluate_and_save() -> float | None:
         rmse = model_error(model, held_out).first().rmse
-        store.save(replace(model, training={**model.training, "holdout_rmse": rmse}), overwrite)
+        store.save(model.noting(holdout_rmse=rmse), overwrite)
         return rmse
 
-    def publish(spec: TableSpec, lists: DataFrame, owners: DataFrame) -> DataFrame:
+    def publish(lists: DataFrame, owners: DataFrame, spec: TableSpec, preview: TableSpec) -> None:
         tables.table(spec).replace(lists)
-        return tables.table(spec).lookup(owners.orderBy("id").limit(n_previews).select(F.col("id").alias(spec.key[0])))
+        first_ids = [row.id for row in owners.select("id").orderBy("id").take(n_previews)]
+        tables.table(preview).replace(tables.table(spec).read().where(F.col(spec.key[0]).isin(first_ids)))
 
-    steps = [
+    rmse, *_ = run_concurrently(
+        ratings.sparkSession,
         evaluate_and_save,
-        lambda: publish(TOP_MOVIES, top_movies(model), model.users),
-        lambda: publish(TOP_USERS, top_users(model), model.movies),
-    ]
-    return TrainingRun(model, *map_concurrently(ratings.sparkSession, lambda step: step(), steps))
-
-
-def fit_workflow(ratings: DataFrame, settings: AlsSettings = QUICK) -> PipelineModel:
-    """Fit an ML pipeline on the training split. It scores any number of pair sets, and can be saved."""
-    stage = Recommender(rank=settings.rank, maxIter=settings.iterations, regParam=settings.regularisation, seed=settings.seed)
-    return Pipeline(stages=[stage]).fit(split(ratings).training)
-
-
-def predict_held_out(ratings: DataFrame, settings: AlsSettings = SERVING) -> DataFrame:
-    """The held-out ratings that a model of the training split can score, each with its ``prediction``."""
-    training, held_out = split(ratings.where(on_scale()).select("user_id", "movie_id", "rating"))
-    return train(training, settings).predict(held_out)
-
-
-def backtest(ratings: DataFrame, cutoff: datetime, settings: AlsSettings = SERVING) -> DataFrame:
-    """Every rating from ``cutoff`` on, with what a model of the earlier ones predicts, or ``is_cold``."""
-    usable = ratings.where(on_scale())
-    model = train(usable.where(F.col("rated_at") < cutoff), settings)
-    later = model.predict(usable.where(F.col("rated_at") >= cutoff), "keep")
-    return later.selectExpr("user_id", "movie_id", "rating", "rated_at", "prediction is null as is_cold", "prediction")
+        lambda: publish(top_movies(model), model.users, TOP_MOVIES, TOP_MOVIES_PREVIEW),
+        lambda: publish(top_users(model), model.movies, TOP_USERS, TOP_USERS_PREVIEW),
+    )
+    return TrainingRun(model, rmse)
 
 
-def tune(
-    ratings: DataFrame, store: ModelStore, grid: Sequence[AlsSettings] = SEARCH_GRID, overwrite: bool = False
-) -> DataFrame:
-    """Try every setting on one prepared split, save the model with the lowest hold-out error and report all."""
+def train_for_serving(
+    ratings: DataFrame, store: ModelStore, settings: AlsSettings = SERVING, overwrite: bool = False
+) -> FactorModel:
+    """Train on all ratings, holding none out, and save the model."""
     store.check_writable(overwrite)
-    training, held_out = split(ratings.where(on_scale()))
-    mean = mean_rating(training)
-    spark = ratings.sparkSession
-    max_rank = max(settings.rank for settings in grid)
-    with Scratch(spark, "tuning") as scratch, AlsTrainer(training, max_rank, alone=False) as trainer:
-
-        def attempt(settings: AlsSettings) -> tuple[FactorModel, Row]:
-            model = trainer.fit(settings, scratch)
-            return model, error_against_constant(model, held_out, mean).first()
+    model = train(ratings.where(on_scale()), settings)
+    store.save(model, overwrite)
+    return model
 
-        models, errors = zip(*map_concurrently(spark, attempt, grid))
-        best = min(range(len(grid)), key=lambda i: math.inf if errors[i].rmse is None else errors[i].rmse)
-        store.save(replace(models[best], training={**models[best].training, "holdout_rmse": errors[best].rmse}), overwrite)
 
-    rows = [(i + 1, each.rank, each.regularisation, *errors[i], i == best) for i, each in enumerate(grid)]
-    schema = (
-        "setting int, model_rank int, regularisation double, "
-        "n_scored bigint, baseline_rmse double, rmse double, is_best boolean"
+def fit_workflow(ratings: DataFrame, settings: AlsSettings = QUICK) -> PipelineModel:
+    """Fit an ML pipeline on the training split. It scores any number of pair sets, and can be saved."""
+    stage = Recommender(
+        rank=settings.rank, maxIter=settings.iterations, regParam=settings.regularisation, seed=settings.seed
     )
-    return inline_table(spark, rows, schema)
+    return Pipeline(stages=[stage]).fit(split(ratings).training)
 
 
-def cross_validate(ratings: DataFrame, n_folds: int = 5, settings: AlsSettings = SERVING) -> DataFrame:
-    """Per fold, the error of a model of the other folds, next to that of predicting their mean."""
-    spark = ratings.sparkSession
-    fold_of_pair = F.floor(split_bucket() * n_folds / 100).alias("fold")
-    with Scratch(spark, "folds") as scratch:
-        folded = scratch.keep(ratings.where(on_scale()).select("user_id", "movie_id", "rating", fold_of_pair))
-        n_ratings = folded.count()
+def successor(
+    model: FactorModel, ratings: DataFrame, settings: AlsSettings = UPDATE, home: Scratch | None = None
+) -> FactorModel:
+    """Train on all ratings, starting from a model. New ids get vectors, and ids without ratings keep theirs."""
+    return model.updated_by(train(ratings.where(on_scale()), replace(settings, rank=model.rank), home, start=model))
 
-        def validate(fold: int) -> tuple:
-            training, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
-            n_train, mean = training.agg(F.count("*"), F.avg("rating")).first()
-            with AlsTrainer(training, settings.rank, alone=False) as trainer:
-                errors = error_against_constant(trainer.fit(settings, scratch), held_out, mean).first()
-            return fold, n_train, n_ratings - n_train, *errors
 
-        rows = map_concurrently(spark, validate, range(n_folds))
-    return inline_table(spark, rows, "fold int, n_train bigint, n_test bigint, n_scored bigint, baseline_rmse double, rmse double")
+def _training_error(fitted: DataFrame) -> Row:
+    n_ratings = F.coalesce(F.sum("n_ratings"), F.lit(0))
+    return fitted.agg(n_ratings, F.sqrt(F.try_divide(F.sum("squared_error"), n_ratings))).first()
 
 
 def continue_training(
-    model: FactorModel, ratings: DataFrame, store: ModelStore, iterations: int = 5, regularisation: float = 0.01
+    model: FactorModel, ratings: DataFrame, new_store: ModelStore, iterations: int = 5, regularisation: float = 0.01
 ) -> DataFrame:
     """Refine a model on the ratings that it can score, and save the result to a new folder.
 
     Each iteration refits the rated movies, then their raters; other vectors are carried over. Returns the
     training error before the first iteration (``round_no`` 0) and after each.
     """
-    store.check_writable(overwrite=False)
+    new_store.check_writable(overwrite=False)
     spark = ratings.sparkSession
     settings = AlsSettings(model.rank, iterations, regularisation)
-    scored = model.score(ratings.where(on_scale()).select("user_id", "movie_id", "rating"))
-
-    def training_error(users: DataFrame) -> Row:
-        n_ratings = F.coalesce(F.sum("n_ratings"), F.lit(0))
-        return users.agg(n_ratings, F.sqrt(F.try_divide(F.sum("squared_error"), n_ratings))).first()
-
-    def carried_over(new: DataFrame, old: DataFrame) -> DataFrame:
-        return new.select("id", "features").unionByName(old.select("id", "features").join(new, "id", "left_anti"))
+    scored = model.score(ratings.where(on_scale()))
 
     with Scratch(spark, "warm-start") as scratch:
-        known = scratch.keep(scored.selectExpr("user_id", "movie_id", "rating", "pow(score - rating, 2) as squared_error"))
-        with AlsTrainer(known, model.rank) as trainer:
-            fits = [known.withColumn("n_ratings", F.lit(1))]
+        known = scratch.keep(
+            scored.selectExpr("user_id", "movie_id", "rating", "pow(score - rating, 2) as squared_error")
+        )
+        with AlsTrainer(known, [Fit(settings)]) as trainer:
+            stages = [known.withColumn("n_ratings", F.lit(1))]
             next_movies = fit_vectors(known, "movie_id", model.users, settings.penalty())
             for _ in range(iterations):
                 movies = next_movies
-                users, next_movies = trainer.step(movies, settings)
-                fits.append(users)
-            errors = map_concurrently(spark, training_error, fits)
-            refined = trainer.finish(movies, settings, scratch)
-        users, movies = carried_over(refined.users, model.users), carried_over(refined.movies, model.movies)
-        store.save(replace(model, users=users, movies=movies, training=refined.training))
-    return inline_table(spark, [(i, *row) for i, row in enumerate(errors)], "round_no int, n_ratings bigint, rmse double")
+                users, next_movies = trainer.steps.step(movies, trainer.fits)
+                stages.append(users)
+            errors = map_concurrently(spark, _training_error, stages)
+            [refined] = trainer.finish(movies, trainer.fits, scratch)
+        new_store.save(model.updated_by(refined))
+    rows = [(number, *error) for number, error in enumerate(errors)]
+    return inline_table(spark, rows, "round_no int, n_ratings bigint, rmse double")
 
 
-def fold_in(model: FactorModel, ratings: DataFrame, regularisation: float = 0.01) -> tuple[FactorModel, DataFrame]:
-    """Give unknown raters the vectors that suit the model's movie vectors best, changing nothing else.
+def fold_in(
+    model: FactorModel, ratings: DataFrame, side: Side = "user", regularisation: float = 0.01
+) -> tuple[FactorModel, DataFrame]:
+    """Give unknown users, or movies, the vectors that best suit those of the other side, changing nothing else.
 
-    Returns the extended model, and the newcomers as ``user_id``, ``n_ratings`` and double ``features``.
+    Returns the extended model, and the newcomers with their id, ``n_ratings`` and double ``features``.
     """
-    unknown = ratings.where(on_scale()).join(model.users.selectExpr("id as user_id"), "user_id", "left_anti")
+    column = f"{side}_id"
+    own, given = {"user": (model.users, model.movies), "movie": (model.movies, model.users)}[side]
+    unknown = ratings.where(on_scale()).join(own.select(F.col("id").alias(column)), column, "left_anti")
     penalty = AlsSettings(model.rank, regularisation=regularisation).penalty()
-    solved = Scratch(ratings.sparkSession, "fold-in").keep(fit_vectors(unknown, "user_id", model.movies, penalty))
-    users = model.users.select("id", "features").unionByName(solved.select("id", F.col("features").cast("array<float>")))
-    return replace(model, users=users), solved.selectExpr("id as user_id", "n_ratings", "features")
+    solved = Scratch(ratings.sparkSession, "fold-in").keep(fit_vectors(unknown, column, given, penalty))
+    extended = own.select("id", "features").unionByName(solved.select("id", F.col("features").cast("array<float>")))
+    return replace(model, **{f"{side}s": extended}), solved.select(F.col("id").alias(column), "n_ratings", "features")
+
+
+def extend_model(
+    model: FactorModel, ratings: DataFrame, store: ModelStore, side: Side = "user", regularisation: float = 0.01
+) -> DataFrame:
+    """Fold unknown users or movies into a model, save it as the store's next version and return the newcomers."""
+    extended, newcomers = fold_in(model, ratings, side, regularisation)
+    store.save(extended, overwrite=True)
+    return newcomers
 
 
-def interactions(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+def distinct_interactions(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """The distinct pairs of a user and a movie that they rated or tagged, in whatever way."""
     return ratings.select("user_id", "movie_id").union(tags.select("user_id", "movie_id")).distinct()
 
 
-def recommend_from_interactions(pairs: DataFrame, settings: AlsSettings = IMPLICIT, k: int = LIST_LENGTH) -> DataFrame:
-    """Learn from distinct pairs what users engage with, and list for each the best movies they have not touched."""
-    seen = Scratch(pairs.sparkSession, "interactions").keep(pairs)
-    model = train(seen.withColumn("rating", F.lit(1.0).cast("float")), settings)
-    return as_movie_lists(Ranker(model.movies).best_items(model.users, k, as_exclusions(seen)))
+def train_implicit(interactions: DataFrame, settings: AlsSettings = IMPLICIT) -> FactorModel:
+    """Learn from distinct pairs what users engage with: those are drawn towards 1, and all pairs weakly towards 0."""
+    return train(interactions.withColumn("rating", F.lit(1)), settings)
+
+
+def recommend_from_interactions(
+    interactions: DataFrame, settings: AlsSettings = IMPLICIT, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Learn what users engage with, regardless of stars, and list for each the best movies they have not touched."""
+    seen = Scratch(interactions.sparkSession, "interactions").keep(interactions)
+    return top_movies(train_implicit(seen, settings), k, seen=seen)

@@ -10,7 +10,8 @@ from reelwise.sources.snapshot import Snapshot
 
 def decode_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity message in typed columns, with nulls for what cannot be read."""
-    return messages.decode_activity(Snapshot(spark, data_dir).activity.read_spread()).drop("msg_key", "msg_value", "arrived_at")
+    decoded = messages.decode_activity(Snapshot(spark, data_dir).activity.read_spread())
+    return decoded.drop("msg_key", "msg_value", "arrived_at")
 
 
 def activity_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,12 @@ def rating_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.rating_revisions(Snapshot(spark, data_dir).activity.read_spread())
 
 
+def rating_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a movie's live ratings lie three or more standard errors from its stored mean."""
+    data = Snapshot(spark, data_dir)
+    return activity.rating_shifts(data.activity.read_spread(), data.ratings)
+
+
 def activity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON search documents that join each rating with its user's tags and the movie's name and genres."""
     data, folder = Snapshot(spark, data_dir), Scratch(spark, "documents").path("json")

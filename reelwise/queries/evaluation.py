@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.plans import evaluation
+from reelwise.plans import evaluation, experiments, training
 from reelwise.sources.snapshot import Snapshot
 
 
@@ -41,6 +41,17 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.list_quality(data.model, data.ratings)
 
 
+def holdout_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out likes are found by lists learned from stars, from engagement and from popularity."""
+    return experiments.compare_recommenders(Snapshot(spark, data_dir).ratings)
+
+
+def recommendation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of their top ten users would keep if the saved model were trained on with the stored ratings."""
+    data = Snapshot(spark, data_dir)
+    return evaluation.list_churn(data.model, training.successor(data.model, data.ratings))
+
+
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, how far the published predictions would move if the saved model scored them again."""
     data = Snapshot(spark, data_dir)

@@ -6,7 +6,7 @@ from reelwise.plans.scoring import read_predictions
 from reelwise.queries.workspace import Workspace
 from reelwise.sources.snapshot import Snapshot
 from reelwise.sources.tables import RATINGS, TAGS
-from reelwise.streaming import dashboards, ingest, predicting, predictions
+from reelwise.streaming import dashboards, ingest, learning, predicting, predictions
 
 
 def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,20 +19,20 @@ def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of all prediction messages, with one index per day of arrival."""
     data, work = Snapshot(spark, data_dir), Workspace(spark)
-    index = predictions.prediction_archive(spark, work.path("archive"))
-    predictions.archive(data.predictions, index, work.run).wait()
-    return index.read().drop("msg_value", "arrived_at")
+    archive = predictions.prediction_archive(spark, work.path("archive"))
+    predictions.archive_messages(data.predictions, archive, work.run).wait()
+    return archive.read().drop("msg_value", "arrived_at")
 
 
 def stream_topic_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings and tags tables, one below the other, after all live activity is upserted into them."""
     data, work = Snapshot(spark, data_dir), Workspace(spark)
-    work.tables.table(RATINGS).create(data.ratings)
-    work.tables.table(TAGS).create(data.tags)
+    work.start_with({RATINGS: data.ratings, TAGS: data.tags})
     ingest.store_activity(data.activity, work.tables, work.run).wait()
-    pair = ["user_id", "movie_id"]
-    ratings = work.read(RATINGS).selectExpr("'ratings' as target", *pair, "'' as tag_text", "rating", "rated_at as event_time")
-    tags = work.read(TAGS).selectExpr("'tags' as target", *pair, "tag_text", "tagged_at as event_time")
+    ratings = work.read(RATINGS).selectExpr(
+        "'ratings' as target", "user_id", "movie_id", "'' as tag_text", "rating", "rated_at as event_time"
+    )
+    tags = work.read(TAGS).selectExpr("'tags' as target", "user_id", "movie_id", "tag_text", "tagged_at as event_time")
     return ratings.unionByName(tags, allowMissingColumns=True)
 
 
@@ -80,6 +80,13 @@ def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     return work.read(predicting.LIVE_LISTS)
 
 
+def stream_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An up-to-date vector for everyone who rates live, new users included, without retraining."""
+    data, work = Snapshot(spark, data_dir), Workspace(spark)
+    learning.track_user_vectors(data.activity, data.model, data.ratings, work.tables, work.run).wait()
+    return work.read(learning.LIVE_VECTORS)
+
+
 def stream_genre_rating_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live average rating per genre and hour of event time."""
     data, work = Snapshot(spark, data_dir), Workspace(spark)

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.plans import loading
 from reelwise.queries.workspace import Workspace
 from reelwise.sources.snapshot import Snapshot
-from reelwise.sources.tables import LINKS, MOVIES
+from reelwise.sources.tables import LINKS, MOVIES, RATINGS, TAGS
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after the delivered lines are merged into it; a movie's last valid line replaces its row."""
     data, work = Snapshot(spark, data_dir), Workspace(spark)
-    work.tables.table(MOVIES).create(data.movies)
+    work.start_with({MOVIES: data.movies})
     loading.load_table(loading.parse_movies(data.movie_lines), work.tables, MOVIES)
     return work.read(MOVIES)
 
@@ -23,6 +23,19 @@ def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.read(LINKS)
 
 
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered table, how many rows a load would store whole, store with gaps, or reject for which reason."""
+    data = Snapshot(spark, data_dir)
+    return loading.row_outcomes(
+        {
+            MOVIES: loading.parse_movies(data.movie_lines),
+            LINKS: loading.parse_links(data.link_lines),
+            RATINGS: loading.parse_ratings(data.rating_records),
+            TAGS: loading.parse_tags(data.tag_records),
+        }
+    )
+
+
 def rating_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the rating load: what each delivered pair would do to the stored table."""
     data = Snapshot(spark, data_dir)
@@ -33,4 +46,4 @@ def movie_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie ids on which ratings, tags, catalogue, links and model disagree."""
     data = Snapshot(spark, data_dir)
     links = loading.accepted(loading.parse_links(data.link_lines))
-    return loading.audit_movie_ids(data.ratings, data.tags, data.movies, links, data.model.movies)
+    return loading.audit_movie_ids(data.ratings, data.tags, data.movies, links, data.model)

@@ -37,9 +37,9 @@ def top_users_for_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table of each user's ten best catalogued movies that they have not rated, with titles."""
-    data, table = Snapshot(spark, data_dir), Workspace(spark).tables.table(recommending.RECOMMENDATIONS)
-    table.replace(recommending.top_unseen_movies(data.model, data.ratings, data.movies))
-    return table.read()
+    data, work = Snapshot(spark, data_dir), Workspace(spark)
+    recommending.publish_lists(data.model, data.ratings, data.movies, work.tables)
+    return work.read(recommending.RECOMMENDATIONS)
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,12 @@ def best_movie_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommending.best_linked_movie(data.model, data.movies, links)
 
 
+def explain_best_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's best unrated movie, with the movie they liked that is most similar to it as the reason."""
+    data = Snapshot(spark, data_dir)
+    return recommending.best_with_reason(data.model, data.ratings, data.movies)
+
+
 def best_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie to put first on each genre shelf of each user."""
     data = Snapshot(spark, data_dir)

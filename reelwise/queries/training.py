@@ -5,17 +5,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.functions.ratings import on_scale
-from reelwise.model.als import SERVING, train
 from reelwise.model.biases import fit_biases
 from reelwise.model.factors import by_side
 from reelwise.model.segments import taste_segments
-from reelwise.plans import nightly, training
+from reelwise.plans import experiments, nightly, training
 from reelwise.plans.recommending import RECOMMENDATIONS, nested
 from reelwise.queries.workspace import Workspace
 from reelwise.sources.snapshot import Snapshot
 from reelwise.sources.tables import MOVIES, RATINGS, TableSpec
 
+BACKTEST_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
+
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating marked as ``train`` (80%) or ``test``, the same way on every run."""
@@ -38,8 +38,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of a model that is trained on all ratings, well enough to serve, and saved."""
-    model = train(Snapshot(spark, data_dir).ratings.where(on_scale()), SERVING)
-    Workspace(spark).models.save(model)
+    model = training.train_for_serving(Snapshot(spark, data_dir).ratings, Workspace(spark).models)
     return by_side(model.users, model.movies)
 
 
@@ -61,22 +60,22 @@ def refit_and_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings next to what a well-regularised model of the other ratings predicts for them."""
-    return training.predict_held_out(Snapshot(spark, data_dir).ratings)
+    return experiments.predict_held_out(Snapshot(spark, data_dir).ratings)
 
 
-def backtest_by_time(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 1, tzinfo=UTC)) -> DataFrame:
+def backtest_by_time(spark: SparkSession, data_dir: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
     """The ratings from ``cutoff`` on, as a model deployed at that moment would have predicted them."""
-    return training.backtest(Snapshot(spark, data_dir).ratings, cutoff)
+    return experiments.backtest(Snapshot(spark, data_dir).ratings, cutoff)
 
 
 def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error of two ranks at three strengths of regularisation. The best model is saved."""
-    return training.tune(Snapshot(spark, data_dir).ratings, Workspace(spark).models)
+    return experiments.tune(Snapshot(spark, data_dir).ratings, Workspace(spark).models)
 
 
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on each of five folds, whose spread shows how far one hold-out figure can be trusted."""
-    return training.cross_validate(Snapshot(spark, data_dir).ratings)
+    return experiments.cross_validate(Snapshot(spark, data_dir).ratings)
 
 
 def warm_start_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,20 +87,24 @@ def warm_start_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the raters whom the saved model lacks. The extended model is saved, with no retraining."""
     data = Snapshot(spark, data_dir)
-    extended, newcomers = training.fold_in(data.model, data.ratings)
-    Workspace(spark).models.save(extended)
-    return newcomers
+    return training.extend_model(data.model, data.ratings, Workspace(spark).models, "user")
+
+
+def fold_in_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for the rated movies that the saved model lacks. The extended model is saved, with no retraining."""
+    data = Snapshot(spark, data_dir)
+    return training.extend_model(data.model, data.ratings, Workspace(spark).models, "movie")
 
 
 def fit_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's and movie's mean rating, adjusted for what they rated or who rated them."""
-    return fit_biases(Snapshot(spark, data_dir).ratings.where(on_scale()))
+    return fit_biases(Snapshot(spark, data_dir).ratings)
 
 
 def train_implicit_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new movies per user, learned from what 80% of ratings and tags touch, regardless of stars."""
     data = Snapshot(spark, data_dir)
-    pairs = training.split(training.interactions(data.ratings, data.tags)).training
+    pairs = training.split(training.distinct_interactions(data.ratings, data.tags)).training
     return training.recommend_from_interactions(pairs).drop("score")
 
 
@@ -113,9 +116,7 @@ def cluster_user_tastes(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_publish_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's titled top ten after a nightly refresh, with the outcome of the contest between the models."""
     data, work = Snapshot(spark, data_dir), Workspace(spark)
-    work.tables.table(RATINGS).create(data.ratings)
-    work.tables.table(MOVIES).create(data.movies)
-    work.models.save(data.model)
+    work.start_with({RATINGS: data.ratings, MOVIES: data.movies}, data.model)
     outcome = nightly.refresh(data.rating_records, work.tables, work.models)
     return work.read(RECOMMENDATIONS).withColumns(
         {

@@ -1,7 +1,12 @@
 """A place for what one query writes."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.model.factors import FactorModel
+from reelwise.session import run_concurrently
 from reelwise.sources.models import ModelStore
 from reelwise.sources.scratch import Scratch
 from reelwise.sources.tables import Namespace, TableSpec
@@ -19,6 +24,11 @@ class Workspace(Scratch):
         self.topic = FileTopic(spark, self.path("topic"))
         self.run = StreamRun(self.path("checkpoint"), until_caught_up=True)
 
+    def start_with(self, tables: Mapping[TableSpec, DataFrame], model: FactorModel | None = None) -> None:
+        """Copy in the stored tables, and the model, that a job is going to change."""
+        copies = [partial(self.tables.table(spec).create, rows) for spec, rows in tables.items()]
+        run_concurrently(self.tables.spark, *copies, *([partial(self.models.save, model)] if model else []))
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of one of the namespace's tables."""
         return self.tables.table(spec).read()

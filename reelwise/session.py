@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -19,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_JOBS_AT_ONCE = 6
+
 
 def build_session(app_name: str = "reelwise") -> SparkSession:
     """Get a session with the recommended settings, keeping whatever ``spark-submit`` has set."""
@@ -48,8 +51,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = 6) -> list[R]:
+def run_concurrently[R](spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
     """Submit independent Spark jobs side by side, so that one's idle moments are another's working time."""
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
+
+
+def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run one job on each item, side by side."""
+    return run_concurrently(spark, *(partial(job, item) for item in items))

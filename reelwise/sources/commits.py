@@ -20,6 +20,7 @@ class Commit(NamedTuple):
     version: int
     since: int
     token: str
+    name: str
     path: str
 
 
@@ -35,7 +36,7 @@ class CommitLog:
         commits = []
         for name in self._markers.names():
             version, since, _attempt, token = name.split("-", 3)
-            commits.append(Commit(int(version), int(since), token, self._data_path(name)))
+            commits.append(Commit(int(version), int(since), token, name, self._data_path(name)))
         return commits
 
     def live(self) -> list[Commit]:
@@ -50,8 +51,15 @@ class CommitLog:
         return max((commit.version for commit in self.history()), default=0)
 
     def obsolete_paths(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention job to remove in its own time."""
-        return sorted({commit.path for commit in self.history()} - {commit.path for commit in self.live()})
+        """Data folders and markers that new readers no longer need, for a retention job to remove in its own time.
+
+        The marker with the latest token is not among them: by it, a stream knows a replayed batch.
+        """
+        history = self.history()
+        obsolete = set(history) - set(self.live())
+        needed = [commit for commit in history if commit.token][-1:]
+        markers = [f"{self._markers.path}/{commit.name}" for commit in obsolete if commit not in needed]
+        return sorted([*markers, *(commit.path for commit in obsolete)])
 
     @contextmanager
     def commit(self, version: int, since: int, token: str | None = None) -> Iterator[str]:

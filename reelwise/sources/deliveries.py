@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelwise.functions.text import RFC_4180
+from reelwise.session import inline_table
 from reelwise.sources.files import Location
 
 # The header of each activity file, in order, with the name that each column gets here.
@@ -15,6 +16,8 @@ COLUMNS = {
     "tags": {"userId": "user_id", "movieId": "movie_id", "tag": "tag_text", "timestamp": "epoch_s"},
 }
 
+_POSITION_TYPE = "struct<file_path: string, file_block_start: bigint, row: bigint>"
+
 
 def _position() -> Column:
     """A value that orders rows as they stand in their files, however Spark splits those."""
@@ -37,11 +40,19 @@ class Delivery:
         """Whether any file of this kind was delivered."""
         return any(name.startswith(kind) for name in Location(self.spark, self.folder).names())
 
+    def require_any(self, *kinds: str) -> None:
+        """Raise unless files of at least one of these kinds were delivered, as the folder is then likely wrong."""
+        if not any(map(self.has, kinds)):
+            raise FileNotFoundError(f"{self.folder} holds no files of {' or '.join(kinds)}")
+
     def records(self, kind: str) -> DataFrame:
-        """The rows below the header of ``ratings`` or ``tags`` files.
+        """The rows below the header of ``ratings`` or ``tags`` files; none if there are no such files.
 
         ``misshapen`` holds the text of a row with too few or too many fields, and ``position`` its place.
         """
+        if not self.has(kind):
+            fields = ", ".join(f"{name} string" for name in [*COLUMNS[kind].values(), "misshapen"])
+            return inline_table(self.spark, [], f"{fields}, position {_POSITION_TYPE}")
         return self._decode(self.spark.read, kind).withColumn("position", _position())
 
     def watch(self, kind: str, batch_limit: int | None = None) -> DataFrame:

@@ -2,16 +2,23 @@
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.model.factors import VECTOR_SCHEMA, FactorModel
+from reelwise.session import map_concurrently
 from reelwise.sources.commits import CommitLog
 from reelwise.sources.files import Location
 
 _SETTINGS = ("rank", "cold_start", "user_column", "movie_column", "training")
 
 
+def _write_vectors(vectors: DataFrame, path: str) -> None:
+    # Sorted files let a request for one id skip row groups.
+    typed = vectors.select(F.col("id").cast("bigint"), F.col("features").cast("array<float>"))
+    typed.sortWithinPartitions("id").write.parquet(path)
+
+
 class ModelStore:
     """A folder that holds a model and, under their version numbers, the ones that it replaced.
 
@@ -36,9 +43,8 @@ class ModelStore:
         self.check_writable(overwrite)
         version = self.version() + 1
         with self._log.commit(version, since=1) as path:
-            for side, vectors in (("users", model.users), ("movies", model.movies)):
-                typed = vectors.select(F.col("id").cast("bigint"), F.col("features").cast("array<float>"))
-                typed.sortWithinPartitions("id").write.parquet(f"{path}/{side}")
+            sides = {"users": model.users, "movies": model.movies}
+            map_concurrently(self._spark, lambda side: _write_vectors(sides[side], f"{path}/{side}"), sides)
             settings = {name: getattr(model, name) for name in _SETTINGS}
             Location(self._spark, f"{path}/settings.json").write_text(json.dumps(settings, indent=2))
         return version
@@ -50,5 +56,5 @@ class ModelStore:
         if path is None:
             raise FileNotFoundError(f"{self._log.folder.path} holds no complete model of that version")
         settings = json.loads(Location(self._spark, f"{path}/settings.json").read_text())
-        users, movies = (self._spark.read.schema(VECTOR_SCHEMA).parquet(f"{path}/{side}") for side in ("users", "movies"))
-        return FactorModel(users, movies, **settings)
+        reader = self._spark.read.schema(VECTOR_SCHEMA)
+        return FactorModel(reader.parquet(f"{path}/users"), reader.parquet(f"{path}/movies"), **settings)

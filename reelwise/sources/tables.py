@@ -1,7 +1,8 @@
 """Typed Parquet tables that hold one row per key."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,12 @@ from reelwise.sources.files import Location
 GENERATION = "_generation"
 _PRESENT = "_present"
 
-# Writes between two merges of small files, and the most bytes of changes whose keys are broadcast.
+# Writes between two merges of small files, and the most changed keys whose 8-byte hashes are broadcast.
 MERGE_EVERY = 16
-MAX_BROADCAST_CHANGE_BYTES = 8 << 20
+MAX_BROADCAST_KEYS = 2_000_000
+
+# Every write describes its table in this file, so that a table can be opened by name alone.
+_SPEC_FILE = "_spec.json"
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,7 @@ TAGS = TableSpec(
     key=("user_id", "movie_id", "tag_text"),
     precedence=("tagged_at",),
 )
+DATASET = (MOVIES, LINKS, RATINGS, TAGS)
 
 
 class KeyedTable:
@@ -71,12 +76,12 @@ class KeyedTable:
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table empty or from rows that are unique by key. An existing table is left as it is."""
         if not self.exists():
-            self.replace(self._scan([]) if rows is None else rows)
+            self.replace(rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Swap the whole content for rows that are unique by key."""
+    def replace(self, rows: DataFrame | None) -> None:
+        """Swap the whole content for rows that are unique by key, or for none."""
         version = self.log.version() + 1
-        self._write(self._stamp(rows, version), version, since=1)
+        self._write(self._scan([]) if rows is None else self._stamp(rows, version), version, since=1)
 
     def upsert(
         self,
@@ -85,12 +90,14 @@ class KeyedTable:
         remove: DataFrame | None = None,
         generation: int | None = None,
         token: str | None = None,
+        is_unique: bool = False,
     ) -> None:
         """Merge rows into the table.
 
         Keys in ``remove`` are dropped unless ``rows`` brings them again. Each upsert is a newer generation
         than the last, unless several name the same ``generation`` so that their order does not matter.
-        A ``token`` labels the write for ``has_applied``.
+        A ``token`` labels the write for ``has_applied``. ``is_unique`` promises that no key is in ``rows``
+        twice, which saves a shuffle.
         """
         self._merge_small_writes()
         version = self.log.version() + 1
@@ -100,7 +107,7 @@ class KeyedTable:
                 raise ValueError("rows can be removed only from a table in which the last write wins")
             removals = remove.select(*self.spec.key, F.lit(generation or version).alias(GENERATION))
             changes = changes.unionByName(removals.withColumn(_PRESENT, F.lit(False)), allowMissingColumns=True)
-        self._write(self._winners(changes), version, since=version, token=token)
+        self._write(changes if is_unique else self._winners(changes), version, since=version, token=token)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
@@ -116,10 +123,10 @@ class KeyedTable:
         matching = self._scan(live).join(distinct_keys(keys), keys.columns, "left_semi")
         return self._visible(matching if len(live) == 1 else self._winners(matching))
 
-    def compact(self) -> None:
-        """Rewrite the table as one set of files, which readers can scan without merging."""
+    def compact(self, min_changes: int = 0) -> None:
+        """Rewrite the table so that readers need not merge, if ``min_changes`` rows came since the last rewrite."""
         live = self.log.live()
-        if len(live) > 1:
+        if len(live) > 1 and (not min_changes or self._scan(live[1:]).count() >= min_changes):
             self._write(self._resolve(live).where(F.col(_PRESENT)), live[-1].version + 1, since=1)
 
     def _merge_small_writes(self) -> None:
@@ -136,14 +143,14 @@ class KeyedTable:
         if len(live) <= 1:
             return self._scan(live)
         base, changes = self._scan(live[:1]), self._scan(live[1:])
-        base_bytes, *change_bytes = (Location(self.spark, commit.path).size() for commit in live)
-        if not sum(change_bytes) <= MAX_BROADCAST_CHANGE_BYTES < base_bytes:
+        if changes.count() > MAX_BROADCAST_KEYS:
             return self._winners(base.unionByName(changes))
-        # Few changes to a large table: rows under other keys pass through without a shuffle.
-        key = list(self.spec.key)
-        changed = F.broadcast(changes.select(key))
-        contested = base.join(changed, key, "left_semi").unionByName(changes)
-        return base.join(changed, key, "left_anti").unionByName(self._winners(contested))
+        # With few changes, rows under other keys pass through without a shuffle. A row whose key merely
+        # hashes like a changed one takes the long way and comes out the same.
+        key_hash = F.xxhash64(*self.spec.key)
+        changed, is_changed = F.broadcast(changes.select(key_hash.alias("_changed"))), key_hash == F.col("_changed")
+        contested = base.join(changed, is_changed, "left_semi").unionByName(changes)
+        return base.join(changed, is_changed, "left_anti").unionByName(self._winners(contested))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = f"{self.spec.schema}, {GENERATION} bigint, {_PRESENT} boolean"
@@ -165,6 +172,7 @@ class KeyedTable:
         # Sorted files let a filter on the leading key column skip row groups.
         with self.log.commit(version, since, token) as path:
             rows.sortWithinPartitions(*self.spec.key).write.parquet(path)
+            Location(self.spark, f"{path}/{_SPEC_FILE}").write_text(json.dumps(asdict(self.spec)))
 
 
 @dataclass(frozen=True)
@@ -175,4 +183,13 @@ class Namespace:
     path: str
 
     def table(self, spec: TableSpec) -> KeyedTable:
+        """The table of this description. It reads as empty until something is written."""
         return KeyedTable(self.spark, f"{self.path}/{spec.name}", spec)
+
+    def open(self, name: str) -> KeyedTable:
+        """An existing table, as its last write describes it."""
+        commits = CommitLog(self.spark, f"{self.path}/{name}").live()
+        if not commits:
+            raise FileNotFoundError(f"{self.path} holds no table named {name}")
+        stored = json.loads(Location(self.spark, f"{commits[-1].path}/{_SPEC_FILE}").read_text())
+        return self.table(TableSpec(name, stored["schema"], tuple(stored["key"]), tuple(stored["precedence"])))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators.numbering import numbered
-from reelwise.operators.spreading import spread_if_small
+from reelwise.operators.sizing import spread_if_small
 from reelwise.session import inline_table
 from reelwise.sources.files import Location
 
@@ -58,7 +58,8 @@ class FileTopic(Topic):
         if self._location.is_file():
             # Spark streams a single file only if it is named by a pattern.
             parent, slash, name = self._location.path.rpartition("/")
-            return spread_if_small(reader.parquet(f"{parent}{slash}{{{name}}}"), "msg_offset", self._location.size())
+            stream = reader.parquet(f"{parent}{slash}{{{name}}}")
+            return spread_if_small(stream, "msg_offset", n_bytes=self._location.size())
         self._location.make_folder()
         return reader.parquet(self._location.path, recursiveFileLookup=True)
 

@@ -8,13 +8,14 @@ from reelwise.functions.ratings import on_scale
 from reelwise.functions.times import DAY, MINUTE, utc_day
 from reelwise.model.factors import FactorModel
 from reelwise.operators.keyed import best_per_key, top_per_group
-from reelwise.operators.sessions import user_sessions
+from reelwise.operators.sessions import VISIT_SCHEMA, sessions_near, to_sessions, to_visits, with_slots
 from reelwise.plans.rating_reports import count_and_mean, with_genre
 from reelwise.session import cached
 from reelwise.sources.tables import RATINGS, Namespace, TableSpec
 from reelwise.sources.topics import Topic
+from reelwise.streaming.ingest import CURRENT_RATINGS, as_current_ratings
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch
-from reelwise.streaming.sinks import add_to_totals, judged, message_quarantine
+from reelwise.streaming.sinks import add_to_totals, judged, message_quarantine, start_totals
 
 GENRE_WINDOWS = TableSpec(
     "genre_windows", "genre string, window_start timestamp, n_ratings bigint, avg_rating double", ("genre", "window_start")
@@ -27,7 +28,8 @@ TRENDING = TableSpec(
 LATE_RATINGS = message_quarantine("late_ratings")
 DAILY_ERROR = TableSpec(
     "daily_model_error",
-    "event_day date, n_events bigint, n_scored bigint, rmse double, mae double, squared_error double, absolute_error double",
+    "event_day date, n_events bigint, n_scored bigint, rmse double, mae double, "
+    "squared_error double, absolute_error double",
     key=("event_day",),
 )
 MOVIE_RATINGS = TableSpec(
@@ -38,12 +40,7 @@ SESSIONS = TableSpec(
     "user_id bigint, session_start timestamp, session_end timestamp, n_events bigint, n_movies bigint",
     key=("user_id", "session_start"),
 )
-_CURRENT_RATINGS = TableSpec(
-    "current_ratings", f"{RATINGS.schema}, is_live boolean", RATINGS.key, precedence=("rated_at", "is_live", "rating")
-)
-_EVENTS = TableSpec(
-    "events", "user_id bigint, msg_offset bigint, movie_id bigint, event_time timestamp", ("user_id", "msg_offset")
-)
+_VISITS = TableSpec("visits", VISIT_SCHEMA, key=("user_id", "slot", "movie_id", "msg_offset"))
 
 
 def track_genre_windows(
@@ -66,7 +63,7 @@ def track_genre_windows(
     windows = with_genre(ratings, movies).groupBy("genre", F.window("event_time", window, slide)).agg(*count_and_mean())
 
     def update(changed: DataFrame, _token: str) -> None:
-        tables.table(GENRE_WINDOWS).upsert(changed.withColumn("window_start", F.col("window.start")))
+        tables.table(GENRE_WINDOWS).upsert(changed.withColumn("window_start", F.col("window.start")), is_unique=True)
 
     return for_each_batch(windows, update, run, pinned=[movies], output_mode="update")
 
@@ -90,7 +87,7 @@ def track_trending(
         # Counts only grow, so a movie can enter a chart only in a batch that changes its count.
         leaders = charts.lookup(changed.select("window_start")).select(changed.columns)
         rivals = best_per_key(leaders.unionByName(changed), ["window_start", "movie_id"], ["n_ratings"])
-        charts.upsert(top_per_group(rivals, ["window_start"], [F.desc("n_ratings"), "movie_id"], k))
+        charts.upsert(top_per_group(rivals, ["window_start"], [F.desc("n_ratings"), "movie_id"], k), is_unique=True)
 
     def keep_late(batch: DataFrame, _token: str) -> None:
         tables.table(LATE_RATINGS).upsert(batch)
@@ -106,16 +103,25 @@ def track_trending(
 
 def track_model_error(activity: Topic, model: FactorModel, tables: Namespace, run: StreamRun) -> StreamJob:
     """Keep, per day of event time, how many live ratings the model can score and how far off it is."""
-    derived = {"rmse": F.sqrt(F.try_divide("squared_error", "n_scored")), "mae": F.try_divide("absolute_error", "n_scored")}
+    days = tables.table(DAILY_ERROR)
+    derived = {
+        "rmse": F.sqrt(F.try_divide("squared_error", "n_scored")),
+        "mae": F.try_divide("absolute_error", "n_scored"),
+    }
 
     def update(batch: DataFrame, token: str) -> None:
         # Counting the events apart leaves an inner join, for which a small batch is sent to the vectors.
         errors = model.score(batch).selectExpr(
-            "event_day", "1 as n_scored", "pow(score - rating, 2) as squared_error", "abs(score - rating) as absolute_error"
+            "event_day",
+            "1 as n_scored",
+            "pow(score - rating, 2) as squared_error",
+            "abs(score - rating) as absolute_error",
         )
         events = batch.selectExpr("event_day", "1 as n_events", "0 as n_scored")
-        add_to_totals(tables.table(DAILY_ERROR), events.unionByName(errors, allowMissingColumns=True), derived, token)
+        add_to_totals(days, events.unionByName(errors, allowMissingColumns=True), derived, token)
 
+    if run.is_first_start(tables.spark) and days.exists():
+        days.replace(None)
     ratings = rating_events(activity.subscribe(run.batch_limit))
     dated = ratings.select("user_id", "movie_id", "rating", utc_day(F.col("event_time")).alias("event_day"))
     return for_each_batch(dated, update, run, pinned=[model.users, model.movies])
@@ -127,7 +133,7 @@ def track_movie_ratings(activity: Topic, ratings: DataFrame, tables: Namespace,
     A batch takes the old rating of each pair that it touches out of the totals and puts the new one in,
     so a popular movie is never recounted.
     """
-    current, totals = run.state_table(tables.spark, _CURRENT_RATINGS), tables.table(MOVIE_RATINGS)
+    current, totals = run.state_table(tables.spark, CURRENT_RATINGS), tables.table(MOVIE_RATINGS)
     derived = {"avg_rating": F.col("stars") / F.col("n_ratings")}
 
     def amounts(rows: DataFrame, sign: int) -> DataFrame:
@@ -135,30 +141,32 @@ def track_movie_ratings(activity: Topic, ratings: DataFrame, tables: Namespace,
 
     def update(batch: DataFrame, token: str) -> None:
         with cached(current.lookup(batch.select(*RATINGS.key))) as old:
-            new = best_per_key(old.unionByName(batch), RATINGS.key, _CURRENT_RATINGS.precedence)
+            new = best_per_key(old.unionByName(batch), RATINGS.key, CURRENT_RATINGS.precedence)
             # The totals go first: once the pairs are stored, a replay could no longer tell what changed.
             add_to_totals(totals, amounts(new, 1).unionByName(amounts(old, -1)), derived, token)
         current.upsert(batch)
 
-    current.create(ratings.where(on_scale()).withColumn("is_live", F.lit(False)))
-    add_to_totals(totals, amounts(current.read(), 1), derived, token="stored")
-    live = rating_events(activity.subscribe(run.batch_limit))
-    rows = live.selectExpr("user_id", "movie_id", "float(rating) as rating", "event_time as rated_at", "true as is_live")
-    return for_each_batch(rows, update, run)
+    if not current.exists():
+        stored = ratings.where(on_scale())
+        start_totals(totals, amounts(stored, 1), derived)
+        current.create(stored.withColumn("is_live", F.lit(False)))
+    return for_each_batch(as_current_ratings(rating_events(activity.subscribe(run.batch_limit))), update, run)
 
 
 def track_sessions(activity: Topic, tables: Namespace, run: StreamRun, gap_s: int = 30 * MINUTE) -> StreamJob:
     """Keep every user's sessions, open ones included. A pause of more than ``gap_s`` seconds ends a session.
 
-    A late event can join two sessions of any age, so a batch rebuilds the sessions of the users in it.
+    A late event can join two sessions of any age. A batch rebuilds just the sessions that lie next to its events.
     """
-    events, sessions = run.state_table(tables.spark, _EVENTS), tables.table(SESSIONS)
+    visits, sessions = run.state_table(tables.spark, _VISITS), tables.table(SESSIONS)
 
     def update(batch: DataFrame, _token: str) -> None:
-        events.upsert(batch)
-        active = batch.select("user_id")
-        with cached(events.lookup(active)) as history:
-            sessions.upsert(user_sessions(history, gap_s), remove=sessions.lookup(active))
+        visits.upsert(to_visits(batch, gap_s), is_unique=True)
+        new = visits.last_write().select("user_id", "slot")
+        with cached(sessions_near(sessions.lookup(new.select("user_id")), new, gap_s)) as reached:
+            slots = new.unionByName(with_slots(reached, gap_s).select(new.columns))
+            with cached(visits.lookup(slots)) as affected:
+                sessions.upsert(to_sessions(affected, gap_s), remove=reached, is_unique=True)
 
     timed = timed_events(activity.subscribe(run.batch_limit))
     return for_each_batch(timed.select("user_id", "msg_offset", "movie_id", "event_time"), update, run)

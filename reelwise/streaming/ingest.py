@@ -11,9 +11,10 @@ from reelwise.functions.messages import RATE, TAG, activity_events, decode_activ
 from reelwise.functions.text import non_empty, to_decimal
 from reelwise.functions.times import utc_day
 from reelwise.plans.activity import activity_messages
+from reelwise.session import run_concurrently
 from reelwise.sources.deliveries import Delivery
 from reelwise.sources.indexes import StreamIndex
-from reelwise.sources.tables import RATINGS, TAGS, Namespace
+from reelwise.sources.tables import RATINGS, TAGS, Namespace, TableSpec
 from reelwise.sources.topics import MESSAGE_SCHEMA, Topic
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, start, state_on_disk
 from reelwise.streaming.sinks import judged, message_quarantine, set_aside
@@ -24,11 +25,21 @@ REJECTED_ACTIVITY = message_quarantine("rejected_activity")
 # loaded rows, and compete with each other by value, whichever batch they come in.
 LIVE_GENERATION = 1 << 62
 
+# How jobs remember each pair's on-scale rating: the latest wins, then a live over a stored one, then the highest.
+CURRENT_RATINGS = TableSpec(
+    "current_ratings", f"{RATINGS.schema}, is_live boolean", RATINGS.key, precedence=("rated_at", "is_live", "rating")
+)
+
 
 def as_ratings(events: DataFrame) -> DataFrame:
     """The rate events among decoded activity, as rows of the ratings table."""
-    rating = to_decimal(F.col("event_value"), "float").alias("rating")
-    return events.where(F.col("event_type") == RATE).select("user_id", "movie_id", rating, F.col("event_time").alias("rated_at"))
+    rating, rated_at = to_decimal(F.col("event_value"), "float").alias("rating"), F.col("event_time").alias("rated_at")
+    return events.where(F.col("event_type") == RATE).select("user_id", "movie_id", rating, rated_at)
+
+
+def as_current_ratings(rated: DataFrame) -> DataFrame:
+    """On-scale rating events as rows of ``CURRENT_RATINGS``."""
+    return rated.selectExpr("user_id", "movie_id", "float(rating)", "event_time as rated_at", "true as is_live")
 
 
 def as_tags(events: DataFrame) -> DataFrame:
@@ -37,10 +48,10 @@ def as_tags(events: DataFrame) -> DataFrame:
     return tagged.selectExpr("user_id", "movie_id", "event_value as tag_text", "event_time as tagged_at")
 
 
-def publish_new_files(delivery: Delivery, topic: Topic, run: StreamRun) -> StreamJob:
+def publish_new_files(delivery: Delivery, activity: Topic, run: StreamRun) -> StreamJob:
     """Watch a delivery folder and publish each new rating or tag file once, in no particular order."""
     messages = activity_messages(delivery.watch("ratings", run.batch_limit), delivery.watch("tags", run.batch_limit))
-    return for_each_batch(messages.select("msg_key", "msg_value"), topic.publish, run)
+    return for_each_batch(messages.select("msg_key", "msg_value"), activity.publish, run)
 
 
 def store_activity(activity: Topic, tables: Namespace, run: StreamRun) -> StreamJob:
@@ -53,25 +64,30 @@ def store_activity(activity: Topic, tables: Namespace, run: StreamRun) -> Stream
     )
 
     def store(batch: DataFrame, _token: str) -> None:
-        events = set_aside(batch, tables.table(REJECTED_ACTIVITY))
-        tables.table(RATINGS).upsert(as_ratings(events), generation=LIVE_GENERATION)
-        tables.table(TAGS).upsert(as_tags(events), generation=LIVE_GENERATION)
+        events = batch.where(F.col("reason").isNull())
+        run_concurrently(
+            tables.spark,
+            lambda: set_aside(batch, tables.table(REJECTED_ACTIVITY)),
+            lambda: tables.table(RATINGS).upsert(as_ratings(events), generation=LIVE_GENERATION),
+            lambda: tables.table(TAGS).upsert(as_tags(events), generation=LIVE_GENERATION),
+        )
 
     decoded = decode_activity(activity.subscribe(run.batch_limit))
-    return for_each_batch(judged(decoded, reason, "user_id", "movie_id", "event_type", "event_value", "event_time"), store, run)
+    fields = ["user_id", "movie_id", "event_type", "event_value", "event_time"]
+    return for_each_batch(judged(decoded, reason, *fields), store, run)
 
 
-def activity_index(spark: SparkSession, path: str) -> StreamIndex:
+def activity_index(spark: SparkSession, index_dir: str) -> StreamIndex:
     """Search documents about live activity, in one subfolder per day of arrival."""
     schema = (
         "msg_offset bigint, index_day date, user_id bigint, movie_id bigint, movie_name string, "
         "rate float, tag string, genres array<string>, event_time timestamp"
     )
-    return StreamIndex(spark, path, schema, partition_by=("index_day",))
+    return StreamIndex(spark, index_dir, schema, partition_by=("index_day",))
 
 
 def index_activity(activity: Topic, movies: DataFrame, index: StreamIndex, run: StreamRun) -> StreamJob:
-    """Append a document to an ``activity_index`` for each rating or tagging of a catalogued movie."""
+    """Append a search document to the index for each rating or tagging of a catalogued movie."""
     kind, value = F.col("event_type"), F.col("event_value")
     events = activity_events(activity.subscribe(run.batch_limit)).where(kind.isin(RATE, TAG))
     documents = events.join(movies, "movie_id").withColumns(
@@ -85,9 +101,9 @@ def index_activity(activity: Topic, movies: DataFrame, index: StreamIndex, run:
     return start(index.writer(documents), run)
 
 
-def message_log(spark: SparkSession, path: str) -> StreamIndex:
+def message_log(spark: SparkSession, log_dir: str) -> StreamIndex:
     """Messages under their original offsets. Other jobs can subscribe to the folder as a file topic."""
-    return StreamIndex(spark, path, MESSAGE_SCHEMA)
+    return StreamIndex(spark, log_dir, MESSAGE_SCHEMA)
 
 
 def _drop_copies_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,13 +111,13 @@ def _drop_copies_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield batch.take(pc.index_in(batch["msg_value"].unique(), batch["msg_value"]))
 
 
-def drop_redeliveries(activity: Topic, log: StreamIndex, run: StreamRun) -> StreamJob:
-    """Append each distinct message text to a ``message_log`` once, however far apart its copies arrive.
+def drop_redeliveries(activity: Topic, clean_log: StreamIndex, run: StreamRun) -> StreamJob:
+    """Append each distinct message text to a clean log once, however far apart its copies arrive.
 
     Spark's stateful de-duplication shuffles every copy, so tasks first drop the copies that they can see
     themselves. A flood of one message then no longer lands on one task.
     """
     messages = activity.subscribe(run.batch_limit).where(F.col("msg_value").isNotNull())
     distinct = messages.mapInArrow(_drop_copies_in_batch, MESSAGE_SCHEMA).dropDuplicates(["msg_value"])
-    with state_on_disk(log.spark):
-        return start(log.writer(distinct), run)
+    with state_on_disk(clean_log.spark):
+        return start(clean_log.writer(distinct), run)

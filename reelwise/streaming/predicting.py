@@ -6,20 +6,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.messages import RATE, activity_events, decode_activity, unreadable_reason
-from reelwise.functions.ratings import on_scale
-from reelwise.model.als import SERVING, AlsSettings, train
+from reelwise.functions.messages import activity_events, decode_activity, unreadable_reason
 from reelwise.model.factors import FactorModel
 from reelwise.operators.keyed import distinct_keys
 from reelwise.operators.ranking import Ranker
-from reelwise.plans.recommending import LIST_LENGTH, as_exclusions, as_movie_lists
-from reelwise.plans.scoring import publish_predictions, titled_predictions
+from reelwise.plans.recommending import LIST_LENGTH, movie_lists
+from reelwise.plans.scoring import publish_predictions, score_events
 from reelwise.session import cached
 from reelwise.sources.models import ModelStore
-from reelwise.sources.scratch import Scratch
-from reelwise.sources.tables import MOVIES, RATINGS, Namespace, TableSpec
+from reelwise.sources.tables import MOVIES, Namespace, TableSpec
 from reelwise.sources.topics import Topic
-from reelwise.streaming.ingest import LIVE_GENERATION, as_ratings
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch
 from reelwise.streaming.sinks import judged, message_quarantine, set_aside
 
@@ -27,7 +23,7 @@ UNREADABLE_ACTIVITY = message_quarantine("unreadable_activity")
 SCORED_EVENTS = TableSpec(
     "scored_events",
     "msg_offset bigint, user_id bigint, movie_id bigint, prediction float, title string, genres array<string>, "
-    "model_version int, catalogue_version int",
+    "status string, model_version int, catalogue_version int",
     key=("msg_offset",),
 )
 LIVE_LISTS = TableSpec("live_lists", "user_id bigint, rank int, movie_id bigint, score float", ("user_id", "rank"))
@@ -35,7 +31,8 @@ _SEEN = TableSpec("seen", "user_id bigint, movie_id bigint", ("user_id", "movie_
 
 
 def _requests(activity: Topic, run: StreamRun) -> DataFrame:
-    return judged(decode_activity(activity.subscribe(run.batch_limit)), unreadable_reason(), "user_id", "movie_id")
+    decoded = decode_activity(activity.subscribe(run.batch_limit))
+    return judged(decoded, unreadable_reason(), "parsed", "user_id", "movie_id")
 
 
 def predict(
@@ -71,71 +68,45 @@ class _CurrentModel(ExitStack):
 
 
 def score_with_latest_model(activity: Topic, store: ModelStore, tables: Namespace, run: StreamRun) -> StreamJob:
-    """Score each event once into a table, noting which model and which catalogue were used.
+    """Give every activity message one row in a table: its prediction, or as ``status`` why it has none.
 
-    A newly saved model takes over between two batches. The catalogue is held as it is at the start.
+    A newly saved model takes over between two batches, and the catalogue is held as it is at the start.
+    Each row notes the version of both.
     """
-    catalogue_version, movies = tables.table(MOVIES).log.version(), tables.table(MOVIES).read()
+    catalogue = tables.open(MOVIES.name)
+    catalogue_version, movies = catalogue.log.version(), catalogue.read()
     current, output = _CurrentModel(store), tables.table(SCORED_EVENTS)
 
     def score(batch: DataFrame, token: str) -> None:
-        if not output.has_applied(token):
-            model = current.get()
-            scored = titled_predictions(set_aside(batch, tables.table(UNREADABLE_ACTIVITY)), model, movies)
-            versions = {"model_version": F.lit(current.version), "catalogue_version": F.lit(catalogue_version)}
-            output.upsert(scored.withColumns(versions), token=token)
+        if output.has_applied(token):
+            return
+        model = current.get()
+        set_aside(batch, tables.table(UNREADABLE_ACTIVITY))
+        # An outer join would shuffle all user vectors in every batch, so the few that it needs are picked first.
+        scored = score_events(batch, replace(model, users=model.users_among(batch)), movies)
+        versions = {"model_version": F.lit(current.version), "catalogue_version": F.lit(catalogue_version)}
+        output.upsert(scored.withColumns(versions), token=token, is_unique=True)
 
     job = for_each_batch(_requests(activity, run), score, run, pinned=[movies])
     job.resources.push(current)
     return job
 
 
-def retrain_on_new_ratings(
-    activity: Topic, store: ModelStore, tables: Namespace, run: StreamRun, settings: AlsSettings = SERVING
-) -> StreamJob:
-    """At each trigger that brings ratings, store them, train on the whole table and save a new model version."""
-    ratings = tables.table(RATINGS)
-
-    def retrain(batch: DataFrame, _token: str) -> None:
-        ratings.upsert(batch, generation=LIVE_GENERATION)
-        ratings.compact()
-        with Scratch(tables.spark, "retraining") as scratch:
-            model = train(ratings.read().where(on_scale()), settings, scratch)
-            if not model.movies.isEmpty():
-                store.save(model, overwrite=True)
-
-    events = activity_events(activity.subscribe(run.batch_limit)).where(F.col("event_type") == RATE)
-    return for_each_batch(as_ratings(events), retrain, run)
-
-
-def serve_and_retrain(
-    activity: Topic,
-    store: ModelStore,
-    tables: Namespace,
-    run: StreamRun,
-    retrain_interval: str = "1 hour",
-    settings: AlsSettings = SERVING,
-) -> StreamJob:
-    """Score and retrain as two queries that meet only in the model store, so training never holds scoring up."""
-    training = replace(run.part("training"), trigger_interval=retrain_interval, batch_limit=None)
-    serving = score_with_latest_model(activity, store, tables, run.part("serving"))
-    return serving.alongside(lambda: retrain_on_new_ratings(activity, store, tables, training, settings))
-
-
 def refresh_lists(
     activity: Topic, model: FactorModel, ratings: DataFrame, tables: Namespace, run: StreamRun, k: int = LIST_LENGTH
 ) -> StreamJob:
     """Replace the list of each user who acts, leaving out the movies of their ratings and of all their events."""
-    ranker = Ranker(model.movies)
+    ranker = Ranker(model.movies, model.rank)
     seen_live, lists = run.state_table(tables.spark, _SEEN), tables.table(LIVE_LISTS)
 
     def refresh(pairs: DataFrame, _token: str) -> None:
         seen_live.upsert(pairs)
         active = pairs.select("user_id")
         rated = ratings.select(pairs.columns).join(distinct_keys(active), "user_id", "left_semi")
-        best = ranker.best_items(model.users_among(active), k, as_exclusions(rated.unionByName(seen_live.lookup(active))))
+        best = movie_lists(ranker, model.users_among(active), k, seen=rated.unionByName(seen_live.lookup(active)))
+        # A list shrinks once its user has seen nearly everything, so all of its former places are cleared.
         places = active.distinct().withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
-        lists.upsert(as_movie_lists(best), remove=places)
+        lists.upsert(best, remove=places if lists.exists() else None, is_unique=True)
 
     events = activity_events(activity.subscribe(run.batch_limit)).select("user_id", "movie_id")
     return for_each_batch(events, refresh, run, pinned=[model.users, model.movies])

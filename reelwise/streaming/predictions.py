@@ -14,12 +14,18 @@ from reelwise.functions.times import DAY, day_label, period_number
 from reelwise.operators.keyed import lowest_first
 from reelwise.operators.lookback import best_in_lookback
 from reelwise.session import cached
+from reelwise.sources.connectors import Connector
 from reelwise.sources.indexes import StreamIndex
 from reelwise.sources.tables import Namespace, TableSpec
 from reelwise.sources.topics import Topic
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, start
 from reelwise.streaming.sinks import judged, message_quarantine, set_aside
 
+DOCUMENT_SCHEMA = (
+    "msg_offset bigint, index_name string, parsed boolean, user_id bigint, movie_id bigint, prediction float, "
+    "title string, genres array<string>, msg_value string, arrived_at timestamp"
+)
+
 REJECTED_PREDICTIONS = message_quarantine("rejected_predictions")
 LATEST_PREDICTIONS = TableSpec(
     "latest_predictions",
@@ -45,26 +51,36 @@ _CURRENT_SCORES = TableSpec(
 )
 _RECENT = TableSpec(
     "recent_messages",
-    "period bigint, user_id bigint, movie_id bigint, is_rating boolean, msg_offset bigint, arrived_at timestamp, stars float",
+    "period bigint, user_id bigint, movie_id bigint, is_rating boolean, msg_offset bigint, "
+    "arrived_at timestamp, stars float",
     key=("period", "user_id", "movie_id", "is_rating", "msg_offset"),
 )
 
 
-def prediction_archive(spark: SparkSession, path: str) -> StreamIndex:
+def prediction_archive(spark: SparkSession, archive_dir: str) -> StreamIndex:
     """Every prediction message as a document with its raw text, in one subfolder per day of arrival."""
-    schema = (
-        "msg_offset bigint, index_name string, parsed boolean, user_id bigint, movie_id bigint, prediction float, "
-        "title string, genres array<string>, msg_value string, arrived_at timestamp"
-    )
-    return StreamIndex(spark, path, schema, partition_by=("index_name",))
+    return StreamIndex(spark, archive_dir, DOCUMENT_SCHEMA, partition_by=("index_name",))
 
 
-def archive(predictions: Topic, index: StreamIndex, run: StreamRun) -> StreamJob:
-    """Append every message to a ``prediction_archive``, repeated and unreadable ones included."""
-    documents = decode_predictions(predictions.subscribe(run.batch_limit)).withColumns(
+def _documents(predictions: Topic, run: StreamRun) -> DataFrame:
+    decoded = decode_predictions(predictions.subscribe(run.batch_limit)).drop("msg_key")
+    return decoded.withColumns(
         {"index_name": day_label("predictions", F.col("arrived_at")), "prediction": F.col("prediction").cast("float")}
     )
-    return start(index.writer(documents), run)
+
+
+def archive_messages(predictions: Topic, archive: StreamIndex, run: StreamRun) -> StreamJob:
+    """Append every prediction message to the daily archive, repeated and unreadable ones included."""
+    return start(archive.writer(_documents(predictions, run)), run)
+
+
+def forward_messages(predictions: Topic, connector: Connector, run: StreamRun) -> StreamJob:
+    """Send every prediction message as a document to an outside system, such as a search engine.
+
+    Let the connector route by ``index_name`` for one index per day, and use ``msg_offset`` as the document's
+    id so that a replayed batch adds nothing.
+    """
+    return start(connector.writer(_documents(predictions, run)), run)
 
 
 def store_latest(predictions: Topic, tables: Namespace, run: StreamRun) -> StreamJob:
@@ -90,7 +106,7 @@ def track_top_movies(predictions: Topic, tables: Namespace, run: StreamRun) -> S
         best = F.max_by("movie_id", F.struct("prediction", lowest_first("movie_id")))
         users = scores.lookup(batch.select("user_id")).groupBy("user_id")
         tops = users.agg(best.alias("movie_id"), F.max("prediction").alias("prediction"), F.count("*").alias("n_movies"))
-        tables.table(TOP_PREDICTIONS).upsert(tops)
+        tables.table(TOP_PREDICTIONS).upsert(tops, is_unique=True)
 
     published = published_predictions(predictions.subscribe(run.batch_limit))
     return for_each_batch(published.select("user_id", "movie_id", "prediction", "msg_offset"), update, run)
@@ -120,12 +136,14 @@ def match_feedback(
     recent = run.state_table(tables.spark, _RECENT)
 
     def match(batch: DataFrame, _token: str) -> None:
-        recent.upsert(batch)
         period = F.col("period")
         first, last = batch.agg(F.min(period), F.max(period)).first()
-        around = batch.select(F.explode(F.sequence(period - 1, period + 1)).alias("period"), "user_id", "movie_id")
-        with cached(recent.lookup(around).where(period.between(first - 1, last + 1))) as nearby:
-            tables.table(FEEDBACK).upsert(_match_ratings(nearby, horizon_s))
+        periods = F.explode(F.sequence(period - 1, period + 1)).alias("period")
+        other_side = batch.select(periods, "user_id", "movie_id", (~F.col("is_rating")).alias("is_rating"))
+        # State files are sorted by period, so the filter lets the scan skip all but the recent past.
+        with cached(recent.lookup(other_side).where(period.between(first - 1, last + 1))) as earlier:
+            tables.table(FEEDBACK).upsert(_match_ratings(batch.unionByName(earlier), horizon_s))
+        recent.upsert(batch, is_unique=True)
 
     shared = ["user_id", "movie_id", "msg_offset", "arrived_at"]
     rated = rating_events(activity.subscribe(run.batch_limit))

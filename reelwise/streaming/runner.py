@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelwise.session import cached
+from reelwise.sources.files import Location
 from reelwise.sources.tables import KeyedTable, Namespace, TableSpec
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -29,10 +30,19 @@ class StreamRun:
     batch_limit: int | None = None
     until_caught_up: bool = False
 
+    @property
+    def progress_folder(self) -> str:
+        """Where Spark keeps the query's offsets and state."""
+        return f"{self.checkpoint}/progress"
+
     def part(self, name: str) -> Self:
         """The same settings for one of several queries, each of which needs a checkpoint of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def is_first_start(self, spark: SparkSession) -> bool:
+        """Whether no query has used this checkpoint yet, so that the log will be read from its start."""
+        return not Location(spark, self.progress_folder).exists()
+
     def state_table(self, spark: SparkSession, spec: TableSpec) -> KeyedTable:
         """A table of the job's own memory, which lives and dies with its checkpoint."""
         return Namespace(spark, f"{self.checkpoint}/tables").table(spec)
@@ -75,7 +85,7 @@ class StreamJob:
 def start(writer: DataStreamWriter, run: StreamRun) -> StreamJob:
     """Start a writer with the run's checkpoint and trigger."""
     trigger = {"availableNow": True} if run.until_caught_up else {"processingTime": run.trigger_interval}
-    return StreamJob([writer.option("checkpointLocation", f"{run.checkpoint}/progress").trigger(**trigger).start()])
+    return StreamJob([writer.option("checkpointLocation", run.progress_folder).trigger(**trigger).start()])
 
 
 def for_each_batch(

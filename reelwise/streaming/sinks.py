@@ -28,12 +28,20 @@ def set_aside(batch: DataFrame, quarantine: KeyedTable) -> DataFrame:
     return batch.where(F.col("reason").isNull())
 
 
+def _summed(amounts: DataFrame, table: KeyedTable) -> DataFrame:
+    key = table.spec.key
+    return amounts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in amounts.columns if name not in key))
+
+
+def start_totals(table: KeyedTable, amounts: DataFrame, derived: Mapping[str, Column]) -> None:
+    """Replace whatever the table holds by the sums of ``amounts`` per key and the columns ``derived`` from them."""
+    table.replace(_summed(amounts, table).withColumns(dict(derived)))
+
+
 def add_to_totals(table: KeyedTable, amounts: DataFrame, derived: Mapping[str, Column], token: str) -> None:
     """Add ``amounts`` to the table's sums of the same name and recompute the ``derived`` columns, once per token."""
     if table.has_applied(token):
         return
-    key = list(table.spec.key)
-    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in key]
-    with cached(amounts.groupBy(key).agg(*sums)) as added:
-        totals = table.lookup(added.select(key)).select(added.columns).unionByName(added).groupBy(key).agg(*sums)
-        table.upsert(totals.withColumns(dict(derived)), token=token)
+    with cached(_summed(amounts, table)) as added:
+        totals = _summed(table.lookup(added.select(*table.spec.key)).select(added.columns).unionByName(added), table)
+        table.upsert(totals.withColumns(dict(derived)), token=token, is_unique=True)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import on_scale
-from reelwise.model.als import QUICK, AlsSettings, train
+from reelwise.model.als import train
+from reelwise.model.settings import QUICK, AlsSettings
 from reelwise.plans.activity import backfill
 from reelwise.plans.loading import load_delivery
 from reelwise.plans.training import split
@@ -14,21 +15,21 @@ from reelwise.sources.scratch import Scratch
 from reelwise.sources.tables import MOVIES, RATINGS, Namespace
 from reelwise.sources.topics import FileTopic
 from reelwise.streaming.predicting import predict
-from reelwise.streaming.predictions import archive, prediction_archive
+from reelwise.streaming.predictions import archive_messages, prediction_archive
 from reelwise.streaming.runner import StreamRun
 
 
-def run_from_files(delivery: Delivery, folder: str, settings: AlsSettings = QUICK) -> DataFrame:
-    """Load, train, publish the activity, score it as a stream and archive the predictions, all under ``folder``.
+def run_from_files(delivery: Delivery, work_dir: str, settings: AlsSettings = QUICK) -> DataFrame:
+    """Load, train, publish the activity, score it as a stream and archive the predictions, all under ``work_dir``.
 
     Every stage can be repeated or knows that it is done, so after a stop the same call finishes the work.
     Returns what the archive then holds: per user and movie, ``n_documents`` and their ``prediction``.
     """
     spark = delivery.spark
-    tables, store = Namespace(spark, f"{folder}/tables"), ModelStore(spark, f"{folder}/model")
-    activity, predictions = FileTopic(spark, f"{folder}/activity"), FileTopic(spark, f"{folder}/predictions")
-    index = prediction_archive(spark, f"{folder}/archive")
-    run = StreamRun(f"{folder}/checkpoints", until_caught_up=True)
+    tables, store = Namespace(spark, f"{work_dir}/tables"), ModelStore(spark, f"{work_dir}/model")
+    activity, predictions = FileTopic(spark, f"{work_dir}/activity"), FileTopic(spark, f"{work_dir}/predictions")
+    archive = prediction_archive(spark, f"{work_dir}/archive")
+    run = StreamRun(f"{work_dir}/checkpoints", until_caught_up=True)
 
     load_delivery(delivery, tables)
     if not store.version():
@@ -37,7 +38,7 @@ def run_from_files(delivery: Delivery, folder: str, settings: AlsSettings = QUIC
             store.save(train(training, settings, scratch), overwrite=True)
     backfill(delivery, activity, token="backfill")
     predict(activity, store.load(), tables.table(MOVIES).read(), predictions, tables, run.part("predict")).wait()
-    archive(predictions, index, run.part("archive")).wait()
+    archive_messages(predictions, archive, run.part("archive")).wait()
 
-    pairs = index.read().groupBy("user_id", "movie_id")
+    pairs = archive.read().groupBy("user_id", "movie_id")
     return pairs.agg(F.count("*").alias("n_documents"), F.max("prediction").alias("prediction"))
