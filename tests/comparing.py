@@ -14,7 +14,7 @@ def run_sql(sql: str, snapshot: str | Path) -> pa.Table:
         for table in Path(snapshot).glob("*.parquet"):
             files = table / "**" / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _plain_type(data_type: pa.DataType) -> str:

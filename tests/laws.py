@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelwise.queries import dashboards, expand_parts, live, recommending, scoring, training
+from reelwise.queries import dashboards, evaluation, expand_parts, live, recommending, scoring, training
 from tests.comparing import run_sql
 
 BUCKET = "('0x' || md5('42|' || user_id || '|' || movie_id)[:8])::BIGINT % 100"
@@ -59,6 +59,11 @@ def bag(rows, columns):
     return Counter(rows[columns].itertuples(index=False, name=None))
 
 
+def counted(ids):
+    """Each id with its number of occurrences, in the form that ``bag`` gives."""
+    return Counter(Counter(ids).items())
+
+
 def warm(rows, trained):
     return rows[rows.user_id.isin(trained.user_id) & rows.movie_id.isin(trained.movie_id)]
 
@@ -73,10 +78,18 @@ def ridge(ratings, own, other, given, regularisation):
     return pd.DataFrame(np.reshape(list(solved.values()), (-1, 10)), index=list(solved)).sort_index()
 
 
+def popular_lists(trained, popularity):
+    """As a bag of pairs, each user's ten most popular movies outside their training rows."""
+    chart = [movie for movie, _ in sorted(popularity.items(), key=lambda item: (-item[1], item[0]))]
+    seen = trained.groupby("user_id").movie_id.agg(set)
+    unseen = {user: [movie for movie in chart[: 10 + len(own)] if movie not in own] for user, own in seen.items()}
+    return Counter((user, movie) for user, movies in unseen.items() for movie in movies[:10])
+
+
 def check_fitted(result, ratings, regularisation):
     """Both sides are complete, and the user vectors are the best ones given the movie vectors."""
     for side in ("user", "movie"):
-        assert bag(result[result.side == side], ["id", "n_ratings"]) == Counter(Counter(ratings[f"{side}_id"]).items())
+        assert bag(result[result.side == side], ["id", "n_ratings"]) == counted(ratings[f"{side}_id"])
     users, movies = as_vectors(result[result.side == "user"]), as_vectors(result[result.side == "movie"])
     np.testing.assert_allclose(users, ridge(ratings, "user_id", "movie_id", movies, regularisation), atol=1e-5)
     return users, movies
@@ -225,12 +238,62 @@ def errors_equal_those_of_plain_alternation(result, snapshot):
     np.testing.assert_allclose(result.sort_values("round_no").rmse, expected, rtol=1e-8)
 
 
+def check_least_squares(result, ratings, own, other, given, regularisation):
+    assert bag(result, [own, "n_ratings"]) == counted(ratings[own])
+    np.testing.assert_allclose(as_vectors(result, own), ridge(ratings, own, other, given, regularisation), atol=1e-9)
+
+
 @law_of(training.fold_in_new_users)
-def newcomers_get_their_least_squares_vectors(result, snapshot):
+def new_users_get_their_least_squares_vectors(result, snapshot):
     (users, movies), ratings = saved_vectors(snapshot), usable_ratings(snapshot)
     ratings = ratings[~ratings.user_id.isin(users.index) & ratings.movie_id.isin(movies.index)]
-    assert bag(result, ["user_id", "n_ratings"]) == Counter(Counter(ratings.user_id).items())
-    np.testing.assert_allclose(as_vectors(result, "user_id"), ridge(ratings, "user_id", "movie_id", movies, 0.01), atol=1e-9)
+    check_least_squares(result, ratings, "user_id", "movie_id", movies, 0.01)
+
+
+@law_of(training.fold_in_new_movies)
+def new_movies_get_their_least_squares_vectors(result, snapshot):
+    (users, movies), ratings = saved_vectors(snapshot), usable_ratings(snapshot)
+    ratings = ratings[ratings.user_id.isin(users.index) & ~ratings.movie_id.isin(movies.index)]
+    check_least_squares(result, ratings, "movie_id", "user_id", users, 0.01)
+
+
+@law_of(live.stream_fold_in_users)
+def live_raters_get_vectors_of_their_current_ratings(result, snapshot):
+    current = frame(
+        """
+        SELECT * FROM (
+            SELECT user_id, movie_id, stars::FLOAT AS rating, event_time AS rated_at, 1 AS live FROM {{live_ratings}}
+            UNION ALL
+            SELECT *, 0 FROM {{usable_ratings}} SEMI JOIN {{live_ratings}} USING (user_id)
+        )
+        SEMI JOIN {{movie_vectors}} USING (movie_id)
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, live DESC, rating DESC
+        )
+        """,
+        snapshot,
+    )
+    check_least_squares(result, current, "user_id", "movie_id", saved_vectors(snapshot)[1], 0.1)
+
+
+@law_of(evaluation.holdout_ranking_metrics)
+def all_methods_are_judged_on_the_same_likes(result, snapshot):
+    ratings, result = usable_ratings(snapshot), result.set_index("method")
+    trained = ratings[ratings.bucket < 80]
+    likes = ratings[(ratings.bucket >= 80) & (ratings.rating >= 4) & ratings.user_id.isin(trained.user_id)]
+    assert sorted(result.index) == ["engagement", "popularity", "stars"]
+    assert (result.n_users == likes.user_id.nunique()).all()
+    charts = popular_lists(trained, (trained.rating >= 4).groupby(trained.movie_id).sum())
+    assert result.n_hits["popularity"] == len(charts & bag(likes, PAIR))
+    assert len(trained) < ENOUGH_RATINGS or result.n_hits["engagement"] >= 0.6 * result.n_hits["popularity"]
+
+
+@law_of(evaluation.recommendation_churn)
+def every_listed_user_is_counted_once(result, snapshot):
+    users, movies = saved_vectors(snapshot)
+    assert result.n_users.sum() == (len(users) if len(movies) else 0)
+    assert result.n_kept.is_unique and result.n_kept.between(0, 10).all()
+    assert (result.n_same_first <= result.n_users * (result.n_kept > 0)).all()
 
 
 @law_of(training.fit_bias_baseline)
@@ -251,14 +314,10 @@ def lists_are_new_accurate_and_varied(result, snapshot):
     touched = "SELECT user_id, movie_id FROM ratings UNION SELECT user_id, movie_id FROM movie_tags"
     pairs = frame(f"SELECT *, {BUCKET} AS bucket FROM ({touched})", snapshot)
     trained, held_out = pairs[pairs.bucket < 80], bag(pairs[pairs.bucket >= 80], PAIR)
-    seen = trained.groupby("user_id").movie_id.agg(set)
-    popular = [movie for movie, _ in sorted(Counter(trained.movie_id).items(), key=lambda item: (-item[1], item[0]))]
-    check_lists(result, "user_id", "movie_id", {user: min(10, len(popular) - len(own)) for user, own in seen.items()})
+    charts = popular_lists(trained, Counter(trained.movie_id))
+    check_lists(result, "user_id", "movie_id", Counter(user for user, _ in charts))
     assert not bag(result, PAIR) & bag(trained, PAIR)
     if len(trained) >= ENOUGH_RATINGS:
-        charts = Counter(
-            (user, movie) for user, own in seen.items() for movie in [m for m in popular[: 10 + len(own)] if m not in own][:10]
-        )
         assert len(bag(result, PAIR) & held_out) >= 0.6 * len(charts & held_out)
         assert result.movie_id.nunique() >= 2 * len({movie for _, movie in charts})
 
@@ -281,11 +340,14 @@ def segments_are_tight_and_complete(result, snapshot):
 
 @law_of(training.retrain_and_publish_lists)
 def everyone_gets_unseen_titled_movies(result, snapshot):
-    rated = frame("SELECT user_id, movie_id FROM ratings UNION SELECT user_id, movie_id FROM {{delivered_ratings}}", snapshot)
-    assert set(result.user_id) == set(rated.user_id) | set(saved_vectors(snapshot)[0].index)
-    check_lists(result, "user_id", "movie_id", result.groupby("user_id").size())
+    rated = frame("SELECT DISTINCT user_id, movie_id FROM (FROM ratings UNION FROM {{delivered_ratings}})", snapshot)
+    offered, seen = set(result.movie_id), rated.groupby("user_id").movie_id.agg(set).to_dict()
+    everyone = {*seen, *saved_vectors(snapshot)[0].index}
+    lengths = {user: min(10, len(offered - seen.get(user, set()))) for user in everyone}
+    check_lists(result, "user_id", "movie_id", lengths)
     assert not bag(result, PAIR) & bag(rated, PAIR)
-    assert set(bag(result, ["movie_id", "title"])) <= set(bag(frame("SELECT * FROM movies", snapshot), ["movie_id", "title"]))
+    titles = bag(frame("SELECT * FROM movies", snapshot), ["movie_id", "title"])
+    assert set(bag(result, ["movie_id", "title"])) <= set(titles)
     assert (result.promoted == (result.new_rmse < result.saved_rmse)).all()
     assert (result.model_version == 1 + result.promoted).all()
 
@@ -309,7 +371,8 @@ def most_neighbours_are_among_the_true_nearest(result, snapshot):
     units = users.div(np.linalg.norm(users, axis=1), axis=0)
     check_lists(result, "user_id", "similar_user_id", dict.fromkeys(units.index, min(5, len(units) - 1)))
     assert (result.user_id != result.similar_user_id).all()
-    np.testing.assert_allclose(result.similarity, scores(result.assign(movie_id=result.similar_user_id), units, units), atol=1e-12)
+    cosines = scores(result.assign(movie_id=result.similar_user_id), units, units)
+    np.testing.assert_allclose(result.similarity, cosines, atol=1e-12)
     assert (result.sort_values("rank").groupby("user_id").similarity.diff().dropna() <= 0).all()
     if len(result):
         fifth = pd.Series([np.sort(units.to_numpy() @ unit)[-6:][0] for unit in units.to_numpy()], units.index)
@@ -330,7 +393,8 @@ def frequent_tags_are_found_and_counted(result, snapshot):
 def audiences_are_close(result, snapshot):
     exact = frame(
         "SELECT coalesce(g, '(all)') AS genre, coalesce(y::VARCHAR, '(all)') AS period, count(DISTINCT user_id) AS n "
-        "FROM (SELECT user_id, genre AS g, year(rated_at) AS y FROM {{usable_ratings}} JOIN {{movie_genres}} USING (movie_id)) "
+        "FROM (SELECT user_id, genre AS g, year(rated_at) AS y "
+        "FROM {{usable_ratings}} JOIN {{movie_genres}} USING (movie_id)) "
         "WHERE y IS NOT NULL GROUP BY CUBE (g, y) HAVING n > 0",
         snapshot,
     )
@@ -341,7 +405,8 @@ def audiences_are_close(result, snapshot):
 
 @law_of(dashboards.approx_prediction_quantiles)
 def percentiles_are_close_in_rank(result, snapshot):
-    days = frame("SELECT arrived_at::DATE AS day, prediction::FLOAT AS prediction FROM {{published}}", snapshot).groupby("day")
+    published = frame("SELECT arrived_at::DATE AS day, prediction::FLOAT AS prediction FROM {{published}}", snapshot)
+    days = published.groupby("day")
     assert sorted(result.arrival_day) == sorted(days.groups)
     for row in result.itertuples():
         values = np.sort(days.get_group(row.arrival_day).prediction)
