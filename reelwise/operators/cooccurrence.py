@@ -2,7 +2,8 @@
 
 A self-join would give a user with n movies n * n rows in one task. Here the movies are cut into blocks,
 which bounds what one user can bring to a task, and each task counts into a fixed grid for one pair of
-blocks. Only the grid's filled cells are shuffled, however many users stand behind them.
+blocks. Only a pair of blocks with far more users than one task should take is shared out and summed up.
+Otherwise a task's counts are final, and the pairs of movies that too few users share never leave it.
 """
 
 import math
@@ -35,16 +36,19 @@ def _add_to_grid(grid: np.ndarray, baskets: pa.RecordBatch) -> None:
         np.add.at(grid.reshape(-1), np.repeat(rows * len(grid), width) + columns, grid.dtype.type(1))
 
 
-def _count_slots(slots: DataFrame, n_slots: int, n_entries: int, max_block: int) -> DataFrame:
-    """From distinct (``user_id``, ``slot``) rows, ``n_both`` for every ``slot`` and higher ``other_slot``."""
+def _count_slots(slots: DataFrame, n_slots: int, n_entries: int, min_shared: int, max_block: int) -> DataFrame:
+    """From distinct (``user_id``, ``slot``) rows, each ``slot``, higher ``other_slot`` and ``n_both``."""
     n_blocks = max(1, math.ceil(n_slots / max_block))
     size = max(1, math.ceil(n_slots / n_blocks))
+    n_tasks = max(slots.sparkSession.sparkContext.defaultParallelism, n_entries * n_blocks / _ENTRIES_PER_TASK)
+    n_salts = math.ceil(n_tasks / math.comb(n_blocks + 1, 2))
+    least_in_task = min_shared if n_salts == 1 else 1
 
     def count(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grid = np.zeros((size, size), dtype=np.int32)
         for batch in batches:
             _add_to_grid(grid, batch)
-        rows, columns = np.divmod(np.flatnonzero(grid > 0), size)
+        rows, columns = np.divmod(np.flatnonzero(grid >= least_in_task), size)
         slot, other = rows + tile[0].as_py() * size, columns + tile[1].as_py() * size
         yield pa.record_batch({"slot": slot, "other_slot": other, "n": grid[rows, columns]}).filter(slot < other)
 
@@ -56,12 +60,9 @@ def _count_slots(slots: DataFrame, n_slots: int, n_entries: int, max_block: int)
         others = baskets.toDF("user_id", "right_block", "right")
         tiles = baskets.join(others, "user_id").where(F.col("left_block") <= F.col("right_block"))
 
-    # The users of one pair of blocks are dealt out to as many tasks as their number calls for.
-    n_tasks = max(slots.sparkSession.sparkContext.defaultParallelism, n_entries * n_blocks / _ENTRIES_PER_TASK)
-    n_salts = math.ceil(n_tasks / math.comb(n_blocks + 1, 2))
     salted = tiles.withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(n_salts))).drop("user_id")
     cells = salted.groupBy("left_block", "right_block", "salt").applyInArrow(count, "slot long, other_slot long, n int")
-    return cells.groupBy("slot", "other_slot").agg(F.sum("n").alias("n_both"))
+    return cells.groupBy("slot", "other_slot").agg(F.sum("n").alias("n_both")).where(F.col("n_both") >= min_shared)
 
 
 def shared_audience(pairs: DataFrame, min_shared: int = 1, max_block: int = MAX_BLOCK_MOVIES) -> DataFrame:
@@ -75,7 +76,7 @@ def shared_audience(pairs: DataFrame, min_shared: int = 1, max_block: int = MAX_
         movies = Scratch(pairs.sparkSession, "audience").keep(rows)
         n_entries = rows.agg(F.sum("n_users")).first()[0] or 0
     slots = pairs.join(movies, "movie_id").select("user_id", "slot")
-    counts = _count_slots(slots, n_slots, n_entries, max_block).where(F.col("n_both") >= min_shared)
+    counts = _count_slots(slots, n_slots, n_entries, max(1, min_shared), max_block)
 
     swapped = F.struct(F.col("other_slot").alias("slot"), F.col("slot").alias("other_slot"))
     both_ways = counts.select("n_both", F.inline(F.array(F.struct("slot", "other_slot"), swapped)))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 _SLOTS_PER_HORIZON = 100
 
 
+def _maxima(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*group).agg(*(F.max(name).alias(name) for name in rows.columns if name not in group))
+
+
 def best_in_lookback(
     probes: DataFrame, candidates: DataFrame, key: Sequence[str], time: str, value: str, horizon_s: int
 ) -> DataFrame:
@@ -21,27 +25,23 @@ def best_in_lookback(
     horizon = horizon_s * 1_000_000
     slot_length = horizon // _SLOTS_PER_HORIZON
     moment = F.unix_micros(time)
+    slot = F.col("_at") - F.pmod("_at", F.lit(slot_length))
 
-    asked = probes.withColumn("_at", moment)
+    asked = probes.select(*key, moment.alias("_at"), F.lit(True).alias("_is_asked"))
     arrivals = candidates.select(*key, moment.alias("_at"), F.col(value).alias("_from"))
     expiries = candidates.select(*key, (moment + horizon).alias("_at"), F.col(value).alias("_until"))
-    instants = (
-        asked.select(*key, "_at", F.lit(True).alias("_is_asked"))
-        .unionByName(arrivals, allowMissingColumns=True)
-        .unionByName(expiries, allowMissingColumns=True)
-        .groupBy(*key, "_at")
-        .agg(*(F.max(name).alias(name) for name in ("_is_asked", "_from", "_until")))
-        .withColumn("_slot", F.col("_at") - F.pmod("_at", F.lit(slot_length)))
-    )
+    happenings = asked.unionByName(arrivals, allowMissingColumns=True)
+
+    # What is valid throughout a slot enters it like a candidate that arrives at its very start.
+    slots = _maxima(happenings.withColumn("_at", slot), [*key, "_at"])
+    between = Window.partitionBy(*key).orderBy("_at").rangeBetween(slot_length - horizon, -slot_length)
+    carried = slots.withColumn("_from", F.max("_from").over(between)).where("_is_asked and _from is not null")
 
+    timeline = happenings.unionByName(expiries, allowMissingColumns=True)
+    instants = _maxima(timeline.unionByName(carried.drop("_is_asked"), allowMissingColumns=True), [*key, "_at"])
     in_slot = Window.partitionBy(*key, "_slot")
     arrived = F.max("_from").over(in_slot.orderBy("_at"))
     unexpired = F.max("_until").over(in_slot.orderBy(F.desc("_at")))
-    near = instants.withColumn("_near", F.greatest(arrived, unexpired)).where("_is_asked")
-
-    between = Window.partitionBy(*key).orderBy("_slot").rangeBetween(slot_length - horizon, -slot_length)
-    slots = instants.groupBy(*key, "_slot").agg(F.max("_from").alias("_best"), F.max("_is_asked").alias("_is_asked"))
-    far = slots.withColumn("_far", F.max("_best").over(between)).where("_is_asked and _far is not null")
-
-    answers = near.join(far, [*key, "_slot"], "left").select(*key, "_at", F.greatest("_near", "_far").alias(value))
-    return asked.join(answers.where(F.col(value).isNotNull()), [*key, "_at"]).select(*probes.columns, value)
+    answers = instants.withColumn("_slot", slot).withColumn(value, F.greatest(arrived, unexpired))
+    found = answers.where(F.col("_is_asked") & F.col(value).isNotNull())
+    return probes.withColumn("_at", moment).join(found, [*key, "_at"]).select(*probes.columns, value)

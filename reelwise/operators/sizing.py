@@ -11,7 +11,7 @@ _ENOUGH_BYTES_PER_CORE = 4 << 20
 
 
 def spread_if_small(rows: DataFrame, *key: str, n_bytes: int | None = None) -> DataFrame:
-    """Share a small input among the cores, by ``key`` if one is given, and return a large one as it is.
+    """Share a small input among the cores, by ``key`` if one is given, and leave a tiny or large one as it is.
 
     Spark sizes tasks by bytes, so a few megabytes of JSON or of vectors, which are costly per row, would be
     left to one or two cores. The size is the optimiser's estimate unless ``n_bytes`` gives it, as a stream has to.
@@ -19,9 +19,9 @@ def spread_if_small(rows: DataFrame, *key: str, n_bytes: int | None = None) -> D
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if n_bytes is None:
         n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if n_bytes >= cores * _ENOUGH_BYTES_PER_CORE:
+    if not _LEAST_BYTES_PER_TASK < n_bytes < cores * _ENOUGH_BYTES_PER_CORE:
         return rows
-    return rows.repartition(min(cores, math.ceil((n_bytes + 1) / _LEAST_BYTES_PER_TASK)), *key)
+    return rows.repartition(min(cores, math.ceil(n_bytes / _LEAST_BYTES_PER_TASK)), *key)
 
 
 def collect_if_few(rows: DataFrame, max_rows: int) -> pa.Table | None:

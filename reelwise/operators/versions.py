@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.times import DAY, period_number
+from reelwise.sources.scratch import Scratch
 
 
 def to_versions(observations: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
@@ -18,7 +19,7 @@ def to_versions(observations: DataFrame, key: Sequence[str], time: str, value: s
     seconds = observations.groupBy(*key, second.alias("valid_from")).agg(F.max(value).alias(value))
 
     in_day = Window.partitionBy(*key, "_day").orderBy("valid_from")
-    changes = (
+    changes = Scratch(observations.sparkSession, "versions").keep(
         seconds.withColumn("_day", period_number(F.col("valid_from"), DAY))
         .withColumn("_is_repeat", F.col(value).eqNullSafe(F.lag(value).over(in_day)))
         .where("not _is_repeat")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.functions.messages import RATE, TAG, encode_activity, rating_events, timed_events
+from reelwise.functions.messages import RATE, TAG, encode_activity, has_ids, rating_events, timed_events
 from reelwise.functions.ratings import on_scale
 from reelwise.functions.text import non_empty
 from reelwise.functions.times import DAY, HOUR, MINUTE, from_epoch_text, to_wire_time, utc_day
@@ -93,18 +93,12 @@ def rating_shifts(
 
 def rating_documents(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
     """One search document per rating of a catalogued movie and tag that its user gave it; a null tag if none."""
-    return (
-        ratings.join(tags, ["user_id", "movie_id"], "left")
-        .join(movies, "movie_id")
-        .select(
-            "user_id",
-            "movie_id",
-            F.col("title").alias("movie_name"),
-            F.col("rating").alias("rate"),
-            F.col("tag_text").alias("tag"),
-            "genres",
-            F.col("rated_at").alias("timestamp"),
-        )
+    # Spark cannot split the right side of an outer join, so one pair's countless tags would all land in one task.
+    pair, ratings = ["user_id", "movie_id"], ratings.where(has_ids())
+    untagged = ratings.join(tags.select(pair).distinct(), pair, "left_anti")
+    entries = ratings.join(tags, pair).unionByName(untagged, allowMissingColumns=True)
+    return entries.join(movies, "movie_id").selectExpr(
+        *pair, "title as movie_name", "rating as rate", "tag_text as tag", "genres", "rated_at as timestamp"
     )
 
 

@@ -43,6 +43,10 @@ SESSIONS = TableSpec(
 _VISITS = TableSpec("visits", VISIT_SCHEMA, key=("user_id", "slot", "movie_id", "msg_offset"))
 
 
+def _forgetting(events: DataFrame, forget_after: str | None) -> DataFrame:
+    return events.withWatermark("event_time", forget_after) if forget_after else events
+
+
 def track_genre_windows(
     activity: Topic,
     movies: DataFrame,
@@ -50,16 +54,14 @@ def track_genre_windows(
     run: StreamRun,
     window: str = "1 hour",
     slide: str | None = None,
-    max_lateness: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamJob:
     """Keep the count and mean of live ratings per genre and window of event time.
 
-    The state is one row per genre and window. ``max_lateness`` sets a watermark that frees old windows,
+    The state is one row per genre and window. ``forget_after`` sets a watermark that frees old windows,
     at the price of ignoring events that come later than that.
     """
-    ratings = rating_events(activity.subscribe(run.batch_limit))
-    if max_lateness:
-        ratings = ratings.withWatermark("event_time", max_lateness)
+    ratings = _forgetting(rating_events(activity.subscribe(run.batch_limit)), forget_after)
     windows = with_genre(ratings, movies).groupBy("genre", F.window("event_time", window, slide)).agg(*count_and_mean())
 
     def update(changed: DataFrame, _token: str) -> None:
@@ -76,10 +78,12 @@ def track_trending(
     slide: str = "6 hours",
     max_delay_s: int = DAY,
     k: int = 10,
+    forget_after: str | None = None,
 ) -> StreamJob:
     """Keep a chart of the most rated movies per sliding window, and set aside ratings that arrive too late.
 
-    Lateness is measured on each message, not by a watermark, so it does not depend on the batching.
+    Lateness is measured on each message, not by a watermark, so it does not depend on the batching. The
+    state is one row per window and movie; ``forget_after`` frees windows that far behind the newest event.
     """
     charts = tables.table(TRENDING)
 
@@ -94,7 +98,8 @@ def track_trending(
 
     ratings = rating_events(activity.subscribe(run.batch_limit))
     is_late = F.unix_micros("arrived_at") - F.unix_micros("event_time") > max_delay_s * 1_000_000
-    counts = ratings.where(~is_late).groupBy(F.window("event_time", window, slide), "movie_id").agg(*count_and_mean())
+    timely = _forgetting(ratings.where(~is_late), forget_after)
+    counts = timely.groupBy(F.window("event_time", window, slide), "movie_id").agg(*count_and_mean())
     counts = counts.selectExpr("window.start as window_start", "movie_id", "n_ratings", "avg_rating")
     late = judged(ratings.where(is_late), F.lit("late"))
     job = for_each_batch(counts, update_charts, run.part("charts"), output_mode="update")

@@ -115,9 +115,11 @@ def drop_redeliveries(activity: Topic, clean_log: StreamIndex, run: StreamRun) -
     """Append each distinct message text to a clean log once, however far apart its copies arrive.
 
     Spark's stateful de-duplication shuffles every copy, so tasks first drop the copies that they can see
-    themselves. A flood of one message then no longer lands on one task.
+    themselves. A flood of one message then no longer lands on one task. The state holds one SHA-256 digest
+    per distinct message, however long that is.
     """
     messages = activity.subscribe(run.batch_limit).where(F.col("msg_value").isNotNull())
-    distinct = messages.mapInArrow(_drop_copies_in_batch, MESSAGE_SCHEMA).dropDuplicates(["msg_value"])
+    thinned = messages.mapInArrow(_drop_copies_in_batch, MESSAGE_SCHEMA)
+    distinct = thinned.withColumn("digest", F.unhex(F.sha2("msg_value", 256))).dropDuplicates(["digest"])
     with state_on_disk(clean_log.spark):
         return start(clean_log.writer(distinct), run)

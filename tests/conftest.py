@@ -13,11 +13,12 @@ from tests import odd_rows
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a time zone far from UTC, on which no result may depend."""
+    """A session in a time zone far from UTC, on which no result may depend, that refuses joins without a key."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
