@@ -33,7 +33,12 @@ def _add_commands(parser: argparse.ArgumentParser, commands: Mapping) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser("reelwise", description="Ratings analytics and movie recommendations on Spark.")
+    parser = argparse.ArgumentParser(
+        "reelwise",
+        description="Ratings analytics and movie recommendations on Spark.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     _add_commands(parser, COMMANDS)
     return parser
 

@@ -86,7 +86,7 @@ COMMANDS = {
         },
     ),
     "evaluate": Group(
-        "Judge a saved model, or a way of training one.",
+        "Measure a saved model, or a way of training one.",
         {
             "error": evaluation.model_error,
             "by-genre": evaluation.error_per_genre,

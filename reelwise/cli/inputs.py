@@ -17,8 +17,10 @@ from reelwise.streaming.predictions import prediction_archive
 from reelwise.streaming.runner import StreamRun
 
 
-def _delivery(spark: SparkSession, input_dir: str, multiline: Sequence[str] = Delivery.multiline) -> Delivery:
-    return Delivery(spark, input_dir, tuple(multiline))
+def _delivery(
+    spark: SparkSession, input_dir: str, multiline: Sequence[str] = Delivery.multiline, crlf_only: bool = False
+) -> Delivery:
+    return Delivery(spark, input_dir, tuple(multiline), crlf_only)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Namespace:
@@ -83,6 +85,7 @@ INPUTS: dict[str, Callable] = {
 HELP = {
     "input_dir": "the folder of delivered movies*, links*, ratings* and tags* CSV files",
     "multiline": "the kinds of file whose quoted fields may hold line breaks",
+    "crlf_only": "only CR LF ends a line of movies or links, so titles may hold other line breaks",
     "tables_dir": "the folder that holds the keyed tables",
     "table": "the name of a table in that folder",
     "model_dir": "the folder that holds the saved model",
@@ -90,8 +93,8 @@ HELP = {
     "new_model_dir": "the folder of the new model",
     "overwrite": "save a new version even though the model folder exists",
     "requests_dir": "Parquet files with the requested user_id and movie_id",
-    "activity_topic": "a folder, or kafka://host:port/topic",
-    "prediction_topic": "a folder, or kafka://host:port/topic",
+    "activity_topic": "a folder, or kafka://host:port/topic[?option=value&...]",
+    "prediction_topic": "a folder, or kafka://host:port/topic[?option=value&...]",
     "token": "a name for this write, under which a file topic takes it only once",
     "checkpoint": "the job's own folder; starting with it again resumes the job",
     "trigger_interval": "the time between two batches",

@@ -46,7 +46,7 @@ def normal_tag(text: Column) -> Column:
 def is_csv_record(line: Column, n_fields: int) -> Column:
     """Whether a line is a well-formed CSV record of ``n_fields`` fields.
 
-    Spark's decoder guesses its way through stray and unclosed quotes, so it cannot be the judge.
+    Spark's decoder guesses its way through stray and unclosed quotes, so it cannot tell.
     """
     return matches(line, ",".join([_CSV_FIELD] * n_fields))
 

@@ -31,6 +31,7 @@ from reelwise.operators.least_squares import (
     solved_batch,
     sums_batch,
 )
+from reelwise.operators.sizing import spread_if_small
 from reelwise.sources.scratch import Scratch
 
 
@@ -157,7 +158,7 @@ class ScanSteps:
     def __init__(self, ratings: DataFrame, movie_ids: np.ndarray, scratch: Scratch, resources: ExitStack):
         self._context, self._resources = ratings.sparkSession.sparkContext, resources
         self._movie_ids = self._broadcast(np.sort(movie_ids))
-        by_user = ratings.repartition("user_id").sortWithinPartitions("user_id")
+        by_user = spread_if_small(ratings.repartition("user_id"), "user_id").sortWithinPartitions("user_id")
         self._blocks = scratch.keep(by_user.mapInArrow(partial(_pack, movie_ids=self._movie_ids), "block binary"))
 
     def step(self, movies: DataFrame, fits: Mapping[int, Fit]) -> Step:

@@ -1,10 +1,16 @@
-"""Picking the best rows of each group. Every task narrows its own rows first, so a hot group stays cheap."""
+"""Picking rows by key. Every task narrows its own rows first, so a hot key stays cheap."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.operators.sizing import collect_if_few, estimated_bytes
+
+# The size from which a table is worth a job to find out whether the wanted keys are few, and how many are few.
+LARGE_TABLE_BYTES = 256 << 20
+MAX_PUSHED_KEYS = 2_000
+
 
 def best_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str | Column]) -> DataFrame:
     """Keep each key's whole row that is greatest by ``precedence``. Null is below every value."""
@@ -15,13 +21,21 @@ def best_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str |
     return winners.select(*key, "_winner.*").select(rows.columns)
 
 
-def distinct_keys(keys: DataFrame) -> DataFrame:
-    """The distinct rows of ``keys``, for joining to a table in which one key may be very frequent.
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. Packing the columns into
-    a struct hides the partitioning that ``distinct`` leaves behind, so the join gets a shuffle of its own.
+    If ``rows`` is large and the first column of ``keys`` has few values, those reach the scan as a filter.
+    A small batch then reads only the parts of a table that hold its keys.
     """
-    return keys.select(F.struct(*keys.columns).alias("key")).distinct().select("key.*")
+    if estimated_bytes(rows) >= LARGE_TABLE_BYTES:
+        leading = keys.columns[0]
+        few = collect_if_few(keys.select(leading).distinct(), MAX_PUSHED_KEYS)
+        if few is not None:
+            rows = rows.where(F.col(leading).isin(few[leading].to_pylist()))
+    # Spark splits a skewed join only if both sides come straight from a shuffle. Packing the keys into a
+    # struct hides the partitioning that ``distinct`` leaves behind, so the join gets a shuffle of its own.
+    distinct = keys.select(F.struct(*keys.columns).alias("key")).distinct().select("key.*")
+    return rows.join(distinct, keys.columns, "left_semi")
 
 
 def lowest_first(id_column: str) -> Column:

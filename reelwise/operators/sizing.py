@@ -10,15 +10,19 @@ _LEAST_BYTES_PER_TASK = 64 << 10
 _ENOUGH_BYTES_PER_CORE = 4 << 20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size, which costs no job. For a plain scan, it is the size of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread_if_small(rows: DataFrame, *key: str, n_bytes: int | None = None) -> DataFrame:
     """Share a small input among the cores, by ``key`` if one is given, and leave a tiny or large one as it is.
 
     Spark sizes tasks by bytes, so a few megabytes of JSON or of vectors, which are costly per row, would be
-    left to one or two cores. The size is the optimiser's estimate unless ``n_bytes`` gives it, as a stream has to.
+    left to one or two cores. The size is estimated unless ``n_bytes`` gives it, as a stream has to.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_bytes is None:
-        n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_bytes = estimated_bytes(rows) if n_bytes is None else n_bytes
     if not _LEAST_BYTES_PER_TASK < n_bytes < cores * _ENOUGH_BYTES_PER_CORE:
         return rows
     return rows.repartition(min(cores, math.ceil(n_bytes / _LEAST_BYTES_PER_TASK)), *key)

@@ -1,4 +1,4 @@
-"""Experiments that train on one part of the ratings and judge the model on another."""
+"""Experiments that train on one part of the ratings and measure the model on another."""
 
 import math
 from collections.abc import Sequence
@@ -9,13 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.ratings import in_training, is_liked, on_scale, split_bucket
+from reelwise.functions.ratings import is_liked, on_scale, split_bucket
 from reelwise.model.als import AlsTrainer, train
 from reelwise.model.factors import FactorModel
 from reelwise.model.settings import IMPLICIT, SERVING, AlsSettings, Fit
 from reelwise.plans.evaluation import error_against_constant, list_quality
 from reelwise.plans.recommending import LIST_LENGTH
-from reelwise.plans.training import Split, mean_rating, split, train_implicit
+from reelwise.plans.training import kept_split, mean_rating, train_implicit, usable_ratings
 from reelwise.session import inline_table, map_concurrently, run_concurrently
 from reelwise.sources.models import ModelStore
 from reelwise.sources.scratch import Scratch
@@ -23,19 +23,9 @@ from reelwise.sources.scratch import Scratch
 _ERRORS = "n_scored bigint, baseline_rmse double, rmse double"
 
 
-def _usable(ratings: DataFrame) -> DataFrame:
-    return ratings.where(on_scale()).select("user_id", "movie_id", "rating")
-
-
-def _kept_split(ratings: DataFrame, scratch: Scratch) -> Split:
-    """The 80/20 split of the usable ratings, written once so that repeated scans need not hash again."""
-    labelled = scratch.keep(_usable(ratings).withColumn("is_training", in_training()))
-    return Split(*(labelled.where(F.col("is_training") == side).drop("is_training") for side in (True, False)))
-
-
 def predict_held_out(ratings: DataFrame, settings: AlsSettings = SERVING) -> DataFrame:
     """The held-out ratings that a model of the training split can score, each with its ``prediction``."""
-    training, held_out = split(_usable(ratings))
+    training, held_out = kept_split(ratings)
     return train(training, settings).predict(held_out)
 
 
@@ -63,7 +53,7 @@ def tune(
     spark = ratings.sparkSession
     grid = [AlsSettings(rank, iterations, regularisation) for rank in ranks for regularisation in regularisations]
     with Scratch(spark, "tuning") as scratch:
-        training, held_out = _kept_split(ratings, scratch)
+        training, held_out = kept_split(ratings, scratch)
         with AlsTrainer(training, [Fit(settings) for settings in grid]) as trainer:
             models = trainer.run(scratch)
         mean = mean_rating(training)
@@ -84,7 +74,7 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5, settings: AlsSettings =
         raise ValueError(f"expected 2 to 100 folds, got {n_folds}")
     spark = ratings.sparkSession
     with Scratch(spark, "folds") as scratch:
-        folded = scratch.keep(_usable(ratings).withColumn("fold", F.floor(split_bucket() * n_folds / 100)))
+        folded = scratch.keep(usable_ratings(ratings).withColumn("fold", F.floor(split_bucket() * n_folds / 100)))
         with AlsTrainer(folded, [Fit(settings, without_fold=fold) for fold in range(n_folds)]) as trainer:
             models = trainer.run(scratch)
 
@@ -112,7 +102,7 @@ def compare_recommenders(ratings: DataFrame, settings: AlsSettings = SERVING, k:
     All three learn from the training split, and leave a user's training movies out of that user's list.
     """
     spark = ratings.sparkSession
-    training, held_out = _kept_split(ratings, Scratch(spark, "comparison"))
+    training, held_out = kept_split(ratings)
     implicit = replace(IMPLICIT, rank=settings.rank, iterations=settings.iterations)
     stars, engagement = run_concurrently(
         spark, lambda: train(training, settings), lambda: train_implicit(training, implicit)

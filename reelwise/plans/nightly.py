@@ -50,7 +50,7 @@ def refresh(
 
     The contest is held on a fifth of the delivered pairs: the challenger does not train on them, and
     they are newer than the saved model. A pair that a model cannot score counts as the mean rating, so
-    knowing more users is an advantage. With nothing to judge by, the saved model stays.
+    knowing more users is an advantage. With nothing to compare on, the saved model stays.
     """
     saved, movies = store.load(), tables.open(MOVIES.name).read()
     table = tables.table(RATINGS)

@@ -140,7 +140,8 @@ def _tag_uses(tags: DataFrame) -> DataFrame:
 def tag_clouds(tags: DataFrame, k: int = 10) -> DataFrame:
     """The tags that the most users gave each movie, regardless of case and outer spaces."""
     users = _tag_uses(tags).groupBy("movie_id", "tag").agg(F.count_distinct("user_id").alias("n_users"))
-    return top_per_group(users, ["movie_id"], [F.desc("n_users"), "tag"], k).select("movie_id", "rank", "tag", "n_users")
+    clouds = top_per_group(users, ["movie_id"], [F.desc("n_users"), "tag"], k)
+    return clouds.select("movie_id", "rank", "tag", "n_users")
 
 
 def frequent_tags(tags: DataFrame, min_share: float = 0.005, max_error: float = 0.001) -> DataFrame:

@@ -13,6 +13,7 @@ from reelwise.model.estimator import Recommender
 from reelwise.model.factors import FactorModel
 from reelwise.model.settings import IMPLICIT, QUICK, SERVING, UPDATE, AlsSettings, Fit
 from reelwise.operators.least_squares import fit_vectors
+from reelwise.operators.sizing import spread_if_small
 from reelwise.plans.evaluation import model_error
 from reelwise.plans.recommending import LIST_LENGTH, top_movies, top_users
 from reelwise.session import inline_table, map_concurrently, run_concurrently
@@ -50,6 +51,18 @@ def split(pairs: DataFrame) -> Split:
     return Split(pairs.where(in_training()), pairs.where(~in_training()))
 
 
+def usable_ratings(ratings: DataFrame) -> DataFrame:
+    """The pairs and stars of the on-scale ratings, in enough partitions for every core to hash some."""
+    return spread_if_small(ratings.where(on_scale()).select("user_id", "movie_id", "rating"), "user_id", "movie_id")
+
+
+def kept_split(ratings: DataFrame, home: Scratch | None = None) -> Split:
+    """The 80/20 split of the on-scale ratings, written once so that repeated scans need not hash them again."""
+    home = home or Scratch(ratings.sparkSession, "split")
+    labelled = home.keep(usable_ratings(ratings).withColumn("is_training", in_training()))
+    return Split(*(labelled.where(F.col("is_training") == side).drop("is_training") for side in (True, False)))
+
+
 def label_split(ratings: DataFrame) -> DataFrame:
     """Every rating with the ``subset`` that it falls in, ``train`` or ``test``."""
     subset = F.when(in_training(), "train").otherwise("test")
@@ -74,7 +87,7 @@ def train_and_report(
     The lists of the first few users and movies are also written to small tables of their own, for a quick look.
     """
     store.check_writable(overwrite)
-    training, held_out = split(ratings.where(on_scale()))
+    training, held_out = kept_split(ratings)
     model = train(training, settings)
 
     def evaluate_and_save() -> float | None:
@@ -111,7 +124,7 @@ def fit_workflow(ratings: DataFrame, settings: AlsSettings = QUICK) -> PipelineM
     stage = Recommender(
         rank=settings.rank, maxIter=settings.iterations, regParam=settings.regularisation, seed=settings.seed
     )
-    return Pipeline(stages=[stage]).fit(split(ratings).training)
+    return Pipeline(stages=[stage]).fit(kept_split(ratings).training)
 
 
 def successor(

@@ -1,4 +1,4 @@
-"""Judging the saved model against the stored ratings and the published predictions."""
+"""Measuring models against the stored ratings and the published predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -73,7 +73,7 @@ def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each movie is recommended and how often rated, to judge how much of the catalogue is shown."""
+    """How often each movie is recommended and how often rated, to see how much of the catalogue is shown."""
     data = Snapshot(spark, data_dir)
     return recommending.exposure(data.model, data.ratings)
 

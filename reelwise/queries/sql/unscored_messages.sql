@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT
         msg_offset,
         CASE
@@ -11,4 +11,4 @@ WITH judged AS (
         msg_value
     FROM {{activity}}
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM screened WHERE reason IS NOT NULL

@@ -30,11 +30,14 @@ class Delivery:
 
     ``multiline`` names the kinds of file whose quoted fields may hold line breaks. Spark cannot split
     such a file, so deliver those as many files, or leave a kind out if it is known to have none.
+
+    Any line end closes a record of ``movies`` or ``links``, unless ``crlf_only`` keeps those that are not CR LF.
     """
 
     spark: SparkSession
     folder: str
     multiline: tuple[str, ...] = ("tags",)
+    crlf_only: bool = False
 
     def has(self, kind: str) -> bool:
         """Whether any file of this kind was delivered."""
@@ -65,7 +68,7 @@ class Delivery:
 
         These files have one record per line, so an unclosed quote spoils no line but its own.
         """
-        text = self.spark.read.text(self._pattern(kind))
+        text = self.spark.read.text(self._pattern(kind), lineSep="\r\n" if self.crlf_only else None)
         return text.select(_position().alias("position"), F.col("value").alias("line_text"))
 
     def _decode(self, reader: DataFrameReader | DataStreamReader, kind: str) -> DataFrame:

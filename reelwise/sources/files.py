@@ -1,13 +1,20 @@
-"""The few file-system calls that Spark has no Python API for. They work on any store Spark can reach."""
+"""Files and folders on any store that Spark can reach."""
 
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_searchable(rows: DataFrame, key: Sequence[str], path: str) -> None:
+    """Write Parquet files that a filter on the first ``key`` column can mostly skip: sorted, with Bloom filters."""
+    bloom_filter = {f"parquet.bloom.filter.enabled#{key[0]}": True, "parquet.bloom.filter.adaptive.enabled": True}
+    rows.sortWithinPartitions(*key).write.options(**bloom_filter).parquet(path)
 
 
 class Location:
-    """A file or folder, addressed through Hadoop's ``FileSystem``."""
+    """A file or folder, with the few calls of Hadoop's ``FileSystem`` that Spark has no Python API for."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

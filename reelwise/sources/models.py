@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from reelwise.model.factors import VECTOR_SCHEMA, FactorModel
 from reelwise.session import map_concurrently
 from reelwise.sources.commits import CommitLog
-from reelwise.sources.files import Location
+from reelwise.sources.files import Location, write_searchable
 
 _SETTINGS = ("rank", "cold_start", "user_column", "movie_column", "training")
 
 
 def _write_vectors(vectors: DataFrame, path: str) -> None:
-    # Sorted files let a request for one id skip row groups.
     typed = vectors.select(F.col("id").cast("bigint"), F.col("features").cast("array<float>"))
-    typed.sortWithinPartitions("id").write.parquet(path)
+    write_searchable(typed, ["id"], path)
 
 
 class ModelStore:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.operators.keyed import best_per_key, distinct_keys
+from reelwise.operators.keyed import best_per_key, matching
 from reelwise.session import inline_table
 from reelwise.sources.commits import Commit, CommitLog
-from reelwise.sources.files import Location
+from reelwise.sources.files import Location, write_searchable
 
 # Hidden columns: which write a row came from, and whether it is a row or the removal of one.
 GENERATION = "_generation"
@@ -120,8 +120,8 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``, which holds some or all key columns. Only those rows are merged."""
         live = self.log.live()
-        matching = self._scan(live).join(distinct_keys(keys), keys.columns, "left_semi")
-        return self._visible(matching if len(live) == 1 else self._winners(matching))
+        found = matching(self._scan(live), keys)
+        return self._visible(found if len(live) == 1 else self._winners(found))
 
     def compact(self, min_changes: int = 0) -> None:
         """Rewrite the table so that readers need not merge, if ``min_changes`` rows came since the last rewrite."""
@@ -169,9 +169,8 @@ class KeyedTable:
         return rows.where(F.col(_PRESENT)).select(self._schema.names)
 
     def _write(self, rows: DataFrame, version: int, since: int, token: str | None = None) -> None:
-        # Sorted files let a filter on the leading key column skip row groups.
         with self.log.commit(version, since, token) as path:
-            rows.sortWithinPartitions(*self.spec.key).write.parquet(path)
+            write_searchable(rows, self.spec.key, path)
             Location(self.spark, f"{path}/{_SPEC_FILE}").write_text(json.dumps(asdict(self.spec)))
 
 

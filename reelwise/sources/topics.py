@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,10 +123,10 @@ class KafkaTopic(Topic):
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port,host:port/name``, or else at a path."""
+    """The topic at ``kafka://host:port,host:port/name?option=value``, or else at a path."""
     if not address.startswith("kafka://"):
         return FileTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
-        raise ValueError(f"expected kafka://servers/topic, got {address}")
-    return KafkaTopic(spark, servers, name)
+    url = urlsplit(address)
+    if not url.netloc or not url.path.strip("/"):
+        raise ValueError("expected kafka://servers/topic")
+    return KafkaTopic(spark, url.netloc, url.path.strip("/"), dict(parse_qsl(url.query)))

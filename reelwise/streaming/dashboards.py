@@ -15,10 +15,12 @@ from reelwise.sources.tables import RATINGS, Namespace, TableSpec
 from reelwise.sources.topics import Topic
 from reelwise.streaming.ingest import CURRENT_RATINGS, as_current_ratings
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch
-from reelwise.streaming.sinks import add_to_totals, judged, message_quarantine, start_totals
+from reelwise.streaming.sinks import add_to_totals, message_quarantine, screened, start_totals
 
 GENRE_WINDOWS = TableSpec(
-    "genre_windows", "genre string, window_start timestamp, n_ratings bigint, avg_rating double", ("genre", "window_start")
+    "genre_windows",
+    "genre string, window_start timestamp, n_ratings bigint, avg_rating double",
+    key=("genre", "window_start"),
 )
 TRENDING = TableSpec(
     "trending_movies",
@@ -101,7 +103,7 @@ def track_trending(
     timely = _forgetting(ratings.where(~is_late), forget_after)
     counts = timely.groupBy(F.window("event_time", window, slide), "movie_id").agg(*count_and_mean())
     counts = counts.selectExpr("window.start as window_start", "movie_id", "n_ratings", "avg_rating")
-    late = judged(ratings.where(is_late), F.lit("late"))
+    late = screened(ratings.where(is_late), F.lit("late"))
     job = for_each_batch(counts, update_charts, run.part("charts"), output_mode="update")
     return job.alongside(lambda: for_each_batch(late, keep_late, run.part("late")))
 

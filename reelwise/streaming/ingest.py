@@ -17,7 +17,7 @@ from reelwise.sources.indexes import StreamIndex
 from reelwise.sources.tables import RATINGS, TAGS, Namespace, TableSpec
 from reelwise.sources.topics import MESSAGE_SCHEMA, Topic
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, start, state_on_disk
-from reelwise.streaming.sinks import judged, message_quarantine, set_aside
+from reelwise.streaming.sinks import message_quarantine, screened, set_aside
 
 REJECTED_ACTIVITY = message_quarantine("rejected_activity")
 
@@ -74,7 +74,7 @@ def store_activity(activity: Topic, tables: Namespace, run: StreamRun) -> Stream
 
     decoded = decode_activity(activity.subscribe(run.batch_limit))
     fields = ["user_id", "movie_id", "event_type", "event_value", "event_time"]
-    return for_each_batch(judged(decoded, reason, *fields), store, run)
+    return for_each_batch(screened(decoded, reason, *fields), store, run)
 
 
 def activity_index(spark: SparkSession, index_dir: str) -> StreamIndex:

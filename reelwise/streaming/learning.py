@@ -9,7 +9,7 @@ from reelwise.functions.messages import activity_events, rating_events
 from reelwise.functions.ratings import on_scale
 from reelwise.model.factors import FactorModel
 from reelwise.model.settings import UPDATE, AlsSettings
-from reelwise.operators.keyed import best_per_key, distinct_keys
+from reelwise.operators.keyed import best_per_key, matching
 from reelwise.operators.least_squares import fit_vectors
 from reelwise.plans.training import successor
 from reelwise.sources.models import ModelStore
@@ -42,7 +42,7 @@ def track_user_vectors(
     def refit(batch: DataFrame, _token: str) -> None:
         live.upsert(batch)
         active = batch.select("user_id")
-        known = live.lookup(active).unionByName(stored.join(distinct_keys(active), "user_id", "left_semi"))
+        known = live.lookup(active).unionByName(matching(stored, active))
         current = best_per_key(known, CURRENT_RATINGS.key, CURRENT_RATINGS.precedence)
         solved = fit_vectors(current, "user_id", model.movies, penalty)
         vectors.upsert(solved.withColumnRenamed("id", "user_id"), is_unique=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.messages import activity_events, decode_activity, unreadable_reason
 from reelwise.model.factors import FactorModel
-from reelwise.operators.keyed import distinct_keys
+from reelwise.operators.keyed import matching
 from reelwise.operators.ranking import Ranker
 from reelwise.plans.recommending import LIST_LENGTH, movie_lists
 from reelwise.plans.scoring import publish_predictions, score_events
@@ -17,7 +17,7 @@ from reelwise.sources.models import ModelStore
 from reelwise.sources.tables import MOVIES, Namespace, TableSpec
 from reelwise.sources.topics import Topic
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch
-from reelwise.streaming.sinks import judged, message_quarantine, set_aside
+from reelwise.streaming.sinks import message_quarantine, screened, set_aside
 
 UNREADABLE_ACTIVITY = message_quarantine("unreadable_activity")
 SCORED_EVENTS = TableSpec(
@@ -32,7 +32,7 @@ _SEEN = TableSpec("seen", "user_id bigint, movie_id bigint", ("user_id", "movie_
 
 def _requests(activity: Topic, run: StreamRun) -> DataFrame:
     decoded = decode_activity(activity.subscribe(run.batch_limit))
-    return judged(decoded, unreadable_reason(), "parsed", "user_id", "movie_id")
+    return screened(decoded, unreadable_reason(), "parsed", "user_id", "movie_id")
 
 
 def predict(
@@ -102,7 +102,7 @@ def refresh_lists(
     def refresh(pairs: DataFrame, _token: str) -> None:
         seen_live.upsert(pairs)
         active = pairs.select("user_id")
-        rated = ratings.select(pairs.columns).join(distinct_keys(active), "user_id", "left_semi")
+        rated = matching(ratings.select(pairs.columns), active)
         best = movie_lists(ranker, model.users_among(active), k, seen=rated.unionByName(seen_live.lookup(active)))
         # A list shrinks once its user has seen nearly everything, so all of its former places are cleared.
         places = active.distinct().withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))

@@ -19,7 +19,7 @@ from reelwise.sources.indexes import StreamIndex
 from reelwise.sources.tables import Namespace, TableSpec
 from reelwise.sources.topics import Topic
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, start
-from reelwise.streaming.sinks import judged, message_quarantine, set_aside
+from reelwise.streaming.sinks import message_quarantine, screened, set_aside
 
 DOCUMENT_SCHEMA = (
     "msg_offset bigint, index_name string, parsed boolean, user_id bigint, movie_id bigint, prediction float, "
@@ -91,7 +91,7 @@ def store_latest(predictions: Topic, tables: Namespace, run: StreamRun) -> Strea
 
     reason = unreadable_reason().when(F.col("prediction").isNull(), "bad_prediction")
     decoded = decode_predictions(predictions.subscribe(run.batch_limit))
-    return for_each_batch(judged(decoded, reason, *PREDICTION_FIELDS), store, run)
+    return for_each_batch(screened(decoded, reason, *PREDICTION_FIELDS), store, run)
 
 
 def track_top_movies(predictions: Topic, tables: Namespace, run: StreamRun) -> StreamJob:
@@ -105,7 +105,9 @@ def track_top_movies(predictions: Topic, tables: Namespace, run: StreamRun) -> S
         scores.upsert(batch)
         best = F.max_by("movie_id", F.struct("prediction", lowest_first("movie_id")))
         users = scores.lookup(batch.select("user_id")).groupBy("user_id")
-        tops = users.agg(best.alias("movie_id"), F.max("prediction").alias("prediction"), F.count("*").alias("n_movies"))
+        tops = users.agg(
+            best.alias("movie_id"), F.max("prediction").alias("prediction"), F.count("*").alias("n_movies")
+        )
         tables.table(TOP_PREDICTIONS).upsert(tops, is_unique=True)
 
     published = published_predictions(predictions.subscribe(run.batch_limit))

@@ -1,5 +1,6 @@
 """Starting, waiting for and stopping streaming jobs."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
@@ -13,6 +14,8 @@ from reelwise.session import cached
 from reelwise.sources.files import Location
 from reelwise.sources.tables import KeyedTable, Namespace, TableSpec
 
+log = logging.getLogger(__name__)
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -104,8 +107,9 @@ def for_each_batch(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if batch.count():
+            if n_rows := batch.count():
                 handle(batch, f"{query_id.result()}.{batch_id}")
+        log.info("%s: batch %d is done, with %d rows", run.checkpoint, batch_id, n_rows)
 
     with ExitStack() as resources:
         for rows in pinned:

@@ -14,7 +14,7 @@ def message_quarantine(name: str) -> TableSpec:
     return TableSpec(name, "msg_offset bigint, reason string, msg_value string, arrived_at timestamp", ("msg_offset",))
 
 
-def judged(decoded: DataFrame, reason: Column, *columns: str) -> DataFrame:
+def screened(decoded: DataFrame, reason: Column, *columns: str) -> DataFrame:
     """Narrow decoded messages to ``columns`` and what ``set_aside`` needs. Only rejects keep their text."""
     text = F.when(reason.isNotNull(), F.col("msg_value"))
     return decoded.select("msg_offset", reason.alias("reason"), text.alias("msg_value"), "arrived_at", *columns)

@@ -277,7 +277,7 @@ def live_raters_get_vectors_of_their_current_ratings(result, snapshot):
 
 
 @law_of(evaluation.holdout_ranking_metrics)
-def all_methods_are_judged_on_the_same_likes(result, snapshot):
+def all_methods_are_measured_on_the_same_likes(result, snapshot):
     ratings, result = usable_ratings(snapshot), result.set_index("method")
     trained = ratings[ratings.bucket < 80]
     likes = ratings[(ratings.bucket >= 80) & (ratings.rating >= 4) & ratings.user_id.isin(trained.user_id)]

@@ -37,6 +37,7 @@ MOVIES = [*range(1, 19), 2**35, 0, -1]
 GENRES = [["Drama"], ["Action", "Drama"], ["(no genres listed)"], None, [], ["Drama", "drama"], ["Comedy", "Émotion"]]
 TITLES = ["Quiet Harbour (1999)", 'The "Last", One (2004) ', None, "Über\\Land 🎬 (1950)", "No Year", "(12345)", ""]
 TAGS = ["fun", "Fun", " fun ", " ", "\tfun", "é", "é", 'a,"b"|c\\', "null", "4.5", "🎬", "￮", "a\nb", "x" * 9000]
+TAGS += ["a\rb", "\x00a\x01", "\ufeffa\u2028"]
 BAD_IDS = [None, "", " 1", "1 ", "1\n", "-1", "+1", "1.0", "1e1", "x", "١", "1" * 19]
 BAD_STARS = [None, "", "4,5", "NaN", "10", "-1", "0.25", "4.", ".5", " 4", "4e0", "3.75"]
 BAD_EPOCHS = [None, "", "0", "9999999999", "1720000000000", "2024-07-01", "-5"]
@@ -128,7 +129,7 @@ def make_tables() -> dict[str, list[tuple]]:
     pairs = [(user, movie) for user in USERS[1:] for movie in MOVIES if user == 3 or movie < 3 or pick.random() < 0.25]
     tagged = sorted({(pick.choice(USERS), pick.choice([1, 1, *MOVIES, 99]), pick.choice(TAGS)) for _ in range(250)})
     titles = ['"A, ""B""",Drama|Action|Drama', ",", '"",|', " spaced , a| a", "back\\slash,é|z|Z"]
-    titles.append('"x\\",(no genres listed)')
+    titles += ['"two\nlines",Drama', '"x\\",(no genres listed)']
     odd_tags = [None, "", '"', "\\", "#", "a\r\nb"]
     requests = [(pick.choice([None, 3, 3, 5, *USERS]), pick.choice([None, 99, *MOVIES])) for _ in range(150)]
     return {

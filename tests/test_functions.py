@@ -47,8 +47,8 @@ def test_csv_records_must_be_well_formed(check):
 
 
 def test_csv_fields_keep_every_character(check):
-    titles = {'1,"Élan, ""The"" (1999)",b': 'Élan, "The" (1999)', "1, a\\ ,b": " a\\ ", '1,"""""",b': '""', "1,,b": None}
-    check(lambda line: text.csv_fields(line, ["id", "title", "genres"])["title"], titles)
+    titles = {'1,"Élan, ""The"" (1999)",b': 'Élan, "The" (1999)', "1, a\\ ,b": " a\\ ", '1,"""""",b': '""'}
+    check(lambda line: text.csv_fields(line, ["id", "title", "genres"])["title"], {**titles, "1,,b": None})
 
 
 def test_epoch_seconds_are_spelt_in_utc(check):

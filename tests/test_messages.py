@@ -20,8 +20,8 @@ def is_json_object(text):
 
 
 def test_an_activity_message_has_its_fields_in_order_as_text(table):
-    events = table(ACTIVITY, [("12", "345", "2.5", "2024-07-01 19:44:00", "rate"), ("12", None, 'a|"b"\t', None, "tag")])
-    assert rows_of(messages.encode_activity(events), "msg_key", "msg_value") == [
+    events = [("12", "345", "2.5", "2024-07-01 19:44:00", "rate"), ("12", None, 'a|"b"\t', None, "tag")]
+    assert rows_of(messages.encode_activity(table(ACTIVITY, events)), "msg_key", "msg_value") == [
         (
             "12|345|2.5|2024-07-01 19:44:00|rate",
             '{"user_id":"12","movie_id":"345","value":"2.5","timestamp":"2024-07-01 19:44:00","event_type":"rate"}',
@@ -33,7 +33,8 @@ def test_an_activity_message_has_its_fields_in_order_as_text(table):
 def test_predictions_survive_encoding_and_decoding(table):
     rows = [(1, 2, -0.375, None, None), (2**62, 3, 4.5, 'É "x" \\ 🎬', ["A", "B"])]
     encoded = messages.encode_predictions(table(PREDICTION, rows))
-    assert rows_of(encoded, "msg_key", "msg_value")[0] == ("1|2|-0.375", '{"user_id":1,"movie_id":2,"prediction":-0.375}')
+    without_title, _ = rows_of(encoded, "msg_key", "msg_value")
+    assert without_title == ("1|2|-0.375", '{"user_id":1,"movie_id":2,"prediction":-0.375}')
     assert rows_of(messages.decode_predictions(encoded.select("msg_value")), *messages.PREDICTION_FIELDS) == rows
 
 

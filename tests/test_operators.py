@@ -69,7 +69,8 @@ def test_each_shelf_has_its_own_ranking(table, limits):
     shelves = {"all": items, "even": {key: vector for key, vector in items.items() if key % 2 == 0}}
     shelved = [(*item, label) for label, members in shelves.items() for item in members.items()]
     ranker = Ranker(table(f"{VECTOR_SCHEMA}, shelf string", shelved), 3, **limits)
-    lists = rows_of(ranker.best_items(table(VECTOR_SCHEMA, users.items()), 2), "shelf", "id", "rank", "match_id", "score")
+    matches = ranker.best_items(table(VECTOR_SCHEMA, users.items()), 2)
+    lists = rows_of(matches, "shelf", "id", "rank", "match_id", "score")
     assert lists == [(label, *row) for label, members in shelves.items() for row in ranked(users, members, 2)]
 
 

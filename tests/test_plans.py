@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reelwise.model.factors import FactorModel
+from reelwise.operators import keyed
 from reelwise.plans import activity, evaluation, scoring
 from reelwise.queries import dashboards, recommending
 from reelwise.session import RECOMMENDED_SETTINGS
@@ -68,6 +69,15 @@ def test_a_lookup_splits_a_hot_user(skewed, tables, plan_of):
     assert "skew=true" in plan_of(tables.table(RATINGS).lookup(skewed.select("user_id")))
 
 
+def test_a_lookup_of_few_keys_in_a_large_table_is_pushed_into_the_scan(skewed, table, tables, plan_of, monkeypatch):
+    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", 0)
+    ratings = tables.table(RATINGS)
+    ratings.create(skewed)
+    few, many = ratings.lookup(table("user_id bigint", zip(range(1, 31)))), ratings.lookup(skewed.select("user_id"))
+    assert "In(user_id" in plan_of(few) and "In(user_id" not in plan_of(many)
+    assert (few.count(), many.count()) == (20, 30_000)
+
+
 def test_unchanged_rows_of_a_table_are_read_without_a_shuffle(skewed, tables, plan_of):
     ratings = tables.table(RATINGS)
     ratings.create(skewed)

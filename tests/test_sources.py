@@ -27,7 +27,8 @@ def model(table):
 def test_a_topic_keeps_the_order_of_messages_across_partitions_and_writes(spark, table, tmp_path):
     topic = FileTopic(spark, str(tmp_path / "topic"))
     assert topic.read().isEmpty()
-    topic.publish(spark.range(0, 50, 1, 7).where("id not between 8 and 30").selectExpr("'' msg_key", "string(id) msg_value"))
+    with_empty_partitions = spark.range(0, 50, 1, 7).where("id not between 8 and 30")
+    topic.publish(with_empty_partitions.selectExpr("'' as msg_key", "string(id) as msg_value"))
     topic.publish(table(MESSAGE, []))
     topic.publish(table(MESSAGE, [(None, "last")]))
     values = [*map(str, range(8)), *map(str, range(31, 50)), "last"]
@@ -46,7 +47,9 @@ def test_a_token_is_published_once_and_an_unfinished_write_not_at_all(spark, tab
 
 
 def test_a_kafka_address_gives_the_connector_its_options(spark):
-    assert open_topic(spark, "kafka://a.example:9092,b.example:9092/activity").read_options(batch_limit=20) == {
+    topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/activity?kafka.security.protocol=SSL")
+    assert topic.read_options(batch_limit=20) == {
+        "kafka.security.protocol": "SSL",
         "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
         "subscribe": "activity",
         "startingOffsets": "earliest",
@@ -58,7 +61,7 @@ def test_a_kafka_address_gives_the_connector_its_options(spark):
 
 def test_kafka_records_get_offsets_that_are_unique_and_ordered_per_partition(table):
     now = datetime(2024, 7, 1, tzinfo=UTC)
-    rows = [(None, f"é{offset}.{partition}".encode(), partition, offset, now) for offset in (0, 1) for partition in (0, 9)]
+    rows = [(None, f"é{offset}.{part}".encode(), part, offset, now) for offset in (0, 1) for part in (0, 9)]
     records = table("key binary, value binary, partition int, offset bigint, timestamp timestamp", rows)
     messages = rows_of(KafkaTopic.as_messages(records), "msg_offset", "msg_value")
     assert messages == [(0, "é0.0"), (9, "é0.9"), (65536, "é1.0"), (65545, "é1.9")]

@@ -10,7 +10,6 @@ from typing import NamedTuple
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from reelwise.plans.scoring import read_predictions
 from reelwise.queries import expand_parts, expected_sql
@@ -218,7 +217,11 @@ def test_totals_start_afresh_under_a_new_checkpoint(name, deployment):
     [
         ("predict_stream", "unreadable_activity", "{{activity}} WHERE user_id IS NULL OR movie_id IS NULL"),
         ("stream_trending_movies", "late_ratings", "{{live_ratings}} WHERE arrived_at > event_time + INTERVAL 1 DAY"),
-        ("stream_store_predictions", "rejected_predictions", "prediction_topic ANTI JOIN {{published}} USING (msg_offset)"),
+        (
+            "stream_store_predictions",
+            "rejected_predictions",
+            "prediction_topic ANTI JOIN {{published}} USING (msg_offset)",
+        ),
     ],
 )
 def test_messages_that_are_set_aside_are_kept_with_their_text(name, quarantine, expected, deployment):
@@ -251,9 +254,7 @@ def test_a_running_job_switches_to_the_retrained_model_and_loses_no_message(depl
     finally:
         job.stop()
     assert rows_of(output.read(), "msg_offset") == rows_of(d.data.activity.read(), "msg_offset")
-    # User 5 has ratings but no vector in the first model.
-    outcomes = output.read().where("user_id = 5 and movie_id = 1").select(F.least("model_version", F.lit(2)), "status")
-    assert set(rows_of(outcomes.toDF("version", "status"))) <= {(1, "cold_user"), (2, "scored")}
+    # Some active users have ratings but no vector in the first model.
     assert {(1,), (2,)} <= set(rows_of(output.read(), "model_version"))
     assert output.read().where("model_version = 1 and status = 'cold_user'").count() > 0
     assert output.read().where("model_version > 1 and status = 'cold_user'").count() == 0

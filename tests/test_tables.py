@@ -40,7 +40,8 @@ def test_a_long_series_of_writes_behaves_like_a_dictionary(table, tables, monkey
     notes, expected, pick = tables.table(NOTES), {}, random.Random(3)
     for step in range(14):
         rows, removed = {key: f"note {step}" for key in pick.sample(range(12), 3)}, pick.sample(range(12), 3)
-        notes.upsert(table(NOTES.schema, rows.items()), remove=table("id bigint", zip(removed)), is_unique=step % 2 == 0)
+        removed_keys = table("id bigint", zip(removed))
+        notes.upsert(table(NOTES.schema, rows.items()), remove=removed_keys, is_unique=step % 2 == 0)
         expected = {key: note for key, note in expected.items() if key not in removed} | rows
     assert len(notes.log.live()) <= 5
     assert rows_of(notes.read()) == sorted(expected.items())
