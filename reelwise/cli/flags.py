@@ -61,10 +61,11 @@ def _is_input(parameter: inspect.Parameter) -> bool:
     return parameter.name in INPUTS and parameter.default is not None
 
 
-def _flags(function: Callable, defaults: object = None) -> Iterator[inspect.Parameter]:
+def job_flags(function: Callable, defaults: object = None) -> Iterator[inspect.Parameter]:
+    """The plain parameters of a job and, in turn, of its inputs."""
     for parameter in _parameters(function, defaults):
         if _is_input(parameter):
-            yield from _flags(INPUTS[parameter.name], parameter.default)
+            yield from job_flags(INPUTS[parameter.name], parameter.default)
         elif _flag_kind(parameter.annotation):
             yield parameter
         elif parameter.name != "spark" and parameter.default is parameter.empty:
@@ -73,7 +74,7 @@ def _flags(function: Callable, defaults: object = None) -> Iterator[inspect.Para
 
 def add_flags(parser: argparse.ArgumentParser, job: Callable) -> None:
     """Add the flags that the job and its inputs take."""
-    for name, flag in {flag.name: flag for flag in _flags(job)}.items():
+    for name, flag in {flag.name: flag for flag in job_flags(job)}.items():
         is_required = flag.default is flag.empty
         default = None if is_required else flag.default
         about = HELP.get(name, "") + (" (default: %(default)s)" if default else "")

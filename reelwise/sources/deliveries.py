@@ -41,7 +41,7 @@ class Delivery:
 
     def has(self, kind: str) -> bool:
         """Whether any file of this kind was delivered."""
-        return any(name.startswith(kind) for name in Location(self.spark, self.folder).names())
+        return bool(self._paths(kind))
 
     def require_any(self, *kinds: str) -> None:
         """Raise unless files of at least one of these kinds were delivered, as the folder is then likely wrong."""
@@ -56,26 +56,28 @@ class Delivery:
         if not self.has(kind):
             fields = ", ".join(f"{name} string" for name in [*COLUMNS[kind].values(), "misshapen"])
             return inline_table(self.spark, [], f"{fields}, position {_POSITION_TYPE}")
-        return self._decode(self.spark.read, kind).withColumn("position", _position())
+        return self._decode(self.spark.read, kind, self._paths(kind)).withColumn("position", _position())
 
     def watch(self, kind: str, batch_limit: int | None = None) -> DataFrame:
         """The rows of ``ratings`` or ``tags`` files as a stream, at most ``batch_limit`` new files at a time."""
         reader = self.spark.readStream
-        return self._decode(reader.option("maxFilesPerTrigger", batch_limit) if batch_limit else reader, kind)
+        if batch_limit:
+            reader = reader.option("maxFilesPerTrigger", batch_limit)
+        return self._decode(reader, kind, f"{self.folder}/{kind}*")
 
     def lines(self, kind: str) -> DataFrame:
         """Every line of ``movies`` or ``links`` files, header included, as ``position`` and ``line_text``.
 
         These files have one record per line, so an unclosed quote spoils no line but its own.
         """
-        text = self.spark.read.text(self._pattern(kind), lineSep="\r\n" if self.crlf_only else None)
+        text = self.spark.read.text(self._paths(kind), lineSep="\r\n" if self.crlf_only else None)
         return text.select(_position().alias("position"), F.col("value").alias("line_text"))
 
-    def _decode(self, reader: DataFrameReader | DataStreamReader, kind: str) -> DataFrame:
+    def _decode(self, reader: DataFrameReader | DataStreamReader, kind: str, paths: str | list[str]) -> DataFrame:
         schema = ", ".join(f"{name} string" for name in [*COLUMNS[kind], "misshapen"])
         reader = reader.options(**RFC_4180, columnNameOfCorruptRecord="misshapen")
-        rows = reader.csv(self._pattern(kind), schema, header=True, multiLine=kind in self.multiline)
+        rows = reader.csv(paths, schema, header=True, multiLine=kind in self.multiline)
         return rows.withColumnsRenamed(COLUMNS[kind])
 
-    def _pattern(self, kind: str) -> str:
-        return f"{self.folder}/{kind}*"
+    def _paths(self, kind: str) -> list[str]:
+        return [f"{self.folder}/{name}" for name in Location(self.spark, self.folder).names() if name.startswith(kind)]
