@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import dot
+from reelwise.operators.salting import hot_keys, salted_join
+from reelwise.operators.sizing import estimated_bytes
 
 VECTOR_SCHEMA = "id bigint, features array<float>"
 
 ColdStart = Literal["drop", "keep"]
 
+# By default, Spark broadcasts a table of up to this size, and hot ids then do no harm.
+SMALL_VECTOR_BYTES = 10 << 20
+
 
 def by_side(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Stack rows about users on rows about movies, under a first column ``side``."""
@@ -57,24 +62,26 @@ class FactorModel:
         users, movies = carried_over(newer.users, self.users), carried_over(newer.movies, self.movies)
         return replace(self, users=users, movies=movies, training=newer.training)
 
-    def score(self, pairs: DataFrame, cold_start: ColdStart = "drop") -> DataFrame:
+    def score(self, pairs: DataFrame, cold_start: ColdStart = "drop", find_hot_ids: bool = True) -> DataFrame:
         """Add the unclipped double ``score`` and the flags ``cold_user`` and ``cold_movie``. Repeats stay.
 
-        Neither join is hinted: Spark broadcasts a side that it measures to be small, and otherwise splits
-        the partitions of hot ids. Users come first, so that the larger shuffle carries the narrower rows.
+        Spark broadcasts a side whose vectors it measures to be small. For a larger side, ``pairs`` is first read
+        once to find and salt its hot ids. Where that costs too much, they can be left to adaptive execution.
         """
         how = {"drop": "inner", "keep": "left"}[cold_start]
-        users = self.users.select(F.col("id").alias(self.user_column), F.col("features").alias("_user"))
-        movies = self.movies.select(F.col("id").alias(self.movie_column), F.col("features").alias("_movie"))
-        return (
-            pairs.join(users, self.user_column, how)
-            .join(movies, self.movie_column, how)
-            .select(
-                *pairs.columns,
-                dot("_user", "_movie", self.rank).alias("score"),
-                F.col("_user").isNull().alias("cold_user"),
-                F.col("_movie").isNull().alias("cold_movie"),
-            )
+
+        def attach(rows: DataFrame, vectors: DataFrame, key: str, other_key: str, name: str) -> DataFrame:
+            needs_salt = find_hot_ids and not pairs.isStreaming and estimated_bytes(vectors) > SMALL_VECTOR_BYTES
+            keyed = vectors.select(F.col("id").alias(key), F.col("features").alias(name))
+            return salted_join(rows, keyed, key, how, hot_keys(pairs, key) if needs_salt else [], other_key)
+
+        # Users come first, so that the larger shuffle carries the narrower rows.
+        with_users = attach(pairs, self.users, self.user_column, self.movie_column, "_user")
+        return attach(with_users, self.movies, self.movie_column, self.user_column, "_movie").select(
+            *pairs.columns,
+            dot("_user", "_movie", self.rank).alias("score"),
+            F.col("_user").isNull().alias("cold_user"),
+            F.col("_movie").isNull().alias("cold_movie"),
         )
 
     def predict(self, pairs: DataFrame, cold_start: ColdStart | None = None) -> DataFrame:

@@ -145,7 +145,7 @@ def drift(model: FactorModel, prediction_log: DataFrame) -> DataFrame:
         .agg(F.max_by("prediction", "msg_offset").cast("float").alias("prediction"))
     )
     shift = F.abs(F.col("score") - F.col("prediction"))
-    movies = model.score(latest).groupBy("movie_id")
+    movies = model.score(latest, find_hot_ids=False).groupBy("movie_id")
     return movies.agg(
         F.count("*").alias("n_pairs"), F.avg(shift).alias("avg_abs_shift"), F.max(shift).alias("max_abs_shift")
     )

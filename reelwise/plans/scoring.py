@@ -62,7 +62,8 @@ def score_events(events: DataFrame, model: FactorModel, movies: DataFrame) -> Da
         .otherwise(SCORED)
     )
     prediction = F.when(status == SCORED, F.col("score").cast("float"))
-    checked = model.score(events, "keep").join(catalogued, "movie_id", "left")
+    # Looking for hot ids would decode the messages a second time, unless they are cached.
+    checked = model.score(events, "keep", find_hot_ids=events.is_cached).join(catalogued, "movie_id", "left")
     return checked.select(*events.columns, prediction.alias("prediction"), "title", "genres", status.alias("status"))
 
 

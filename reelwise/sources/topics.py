@@ -15,6 +15,9 @@ from reelwise.sources.files import Location
 
 MESSAGE_SCHEMA = "msg_offset bigint, msg_key string, msg_value string, arrived_at timestamp"
 
+# Similar messages compress to almost nothing, so files are cut by count for readers to share the decoding.
+_MESSAGES_PER_FILE = 200_000
+
 
 class Topic(ABC):
     """An append-only log of messages. ``msg_offset`` identifies a message and grows in log order."""
@@ -72,7 +75,8 @@ class FileTopic(Topic):
         pending = self._location / f"_pending-{uuid4().hex}"
         with numbered(messages.select("msg_key", "msg_value"), "msg_offset", last_offset + 1) as (rows, count):
             if count:
-                rows.withColumn("arrived_at", F.current_timestamp()).write.parquet(pending.path)
+                writer = rows.withColumn("arrived_at", F.current_timestamp()).write
+                writer.option("maxRecordsPerFile", _MESSAGES_PER_FILE).parquet(pending.path)
                 pending.rename(self._location / f"upto-{last_offset + count:019d}-{token or ''}")
 
     def _last_foreign_offset(self) -> int:

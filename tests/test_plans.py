@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelwise.model import factors
 from reelwise.model.factors import FactorModel
 from reelwise.operators import keyed
 from reelwise.plans import activity, evaluation, scoring
 from reelwise.queries import dashboards, recommending
 from reelwise.session import RECOMMENDED_SETTINGS
 from reelwise.sources.tables import RATINGS
+from tests.comparing import assert_same
 
 
 @pytest.fixture
@@ -56,6 +59,26 @@ def test_scoring_splits_both_a_hot_user_and_a_hot_movie(spark, skewed, plan_of):
         assert plan_of(result).count("skew=true") == 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("cold_start", ["drop", "keep"])
+def test_salting_evens_out_the_tasks_and_changes_no_score(spark, skewed, configure, monkeypatch, cold_start):
+    configure("spark.sql.adaptive.enabled", "false")
+    vectors = spark.range(20_000).selectExpr("id", "array(float(id), 2F) as features")
+    model = FactorModel(vectors, vectors, rank=2)
+    copies = spark.range(0, 16_000, 1, 16).selectExpr("if(id % 2 = 0, 7, null) as user_id", "7 as movie_id")
+    pairs = skewed.select(copies.columns).union(copies)
+    plain = model.score(pairs, cold_start)
+    monkeypatch.setattr(factors, "SMALL_VECTOR_BYTES", 0)
+    salted = model.score(pairs, cold_start)
+    assert_same(salted, plain)
+
+    def largest_share(rows):
+        sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+        return max(sizes) / sum(sizes)
+
+    assert largest_share(salted) < 0.1 < 0.25 < largest_share(plain)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_documents_split_a_pair_with_a_third_of_all_tags(spark, skewed, plan_of):
     tags = skewed.selectExpr("user_id", "if(user_id = 0, 0, movie_id) as movie_id", "md5(string(rated_at)) as tag_text")
