@@ -85,7 +85,7 @@ class AlsTrainer:
             for together in map(dict, batched(alike, self._fits_at_once)):
                 movies = reduce(DataFrame.unionByName, (self._first_movies(number, start) for number in together))
                 for iteration in range(iterations):
-                    movies = self.steps.step(movies, together).next_movies
+                    movies = self.steps.step(movies, together).next_movies()
                     log.info("iteration %d of %d for %d model(s)", iteration + 1, iterations, len(together))
                 models += self.finish(movies, together, home)
         return models
@@ -96,7 +96,7 @@ class AlsTrainer:
 
         def model_of(number: int) -> FactorModel:
             settings, own_movies = fits[number].settings, movies.where(F.col("fit") == number)
-            users = home.keep(_as_stored(self.steps.step(own_movies, {number: fits[number]}).users))
+            users = home.keep(_as_stored(self.steps.step(own_movies, {number: fits[number]}).users()))
             return FactorModel(users.drop("fit"), own_movies.drop("fit"), settings.rank, training=asdict(settings))
 
         return map_concurrently(self._spark, model_of, fits)

@@ -4,7 +4,7 @@ Vectors are rows of ``fit``, ``id`` and ``features``, where ``fit`` numbers the
 """
 
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
 from functools import partial, reduce
 from typing import NamedTuple
@@ -36,10 +36,10 @@ from reelwise.sources.scratch import Scratch
 
 
 class Step(NamedTuple):
-    """The best user vectors for some movie vectors, and the best movie vectors for those. Both are lazy."""
+    """How to get the best user vectors for some movie vectors, and the best movie vectors for those."""
 
-    users: DataFrame
-    next_movies: DataFrame
+    users: Callable[[], DataFrame]
+    next_movies: Callable[[], DataFrame]
 
 
 class JoinSteps:
@@ -52,20 +52,19 @@ class JoinSteps:
     def step(self, movies: DataFrame, fits: Mapping[int, Fit]) -> Step:
         """One iteration from a vector for every rated movie."""
         movies = self._scratch.keep(movies)
-        steps = [self._step_of(number, fit, movies.where(F.col("fit") == number)) for number, fit in fits.items()]
-        return Step(*(reduce(DataFrame.unionByName, side) for side in zip(*steps)))
 
-    def _step_of(self, number: int, fit: Fit, movies: DataFrame) -> Step:
-        settings, ratings = fit.settings, self._ratings.where(fit.sees())
+        def users() -> DataFrame:
+            return self._solve_side("user_id", movies, fits)
 
-        def solve_side(column: str, given: DataFrame) -> DataFrame:
-            gram = gram_matrix(given, settings.rank) if settings.unobserved_weight else None
-            return fit_vectors(ratings, column, given, settings.penalty(gram), number)
+        return Step(users, lambda: self._solve_side("movie_id", self._scratch.keep(users()), fits))
 
-        users = solve_side("user_id", movies)
-        if settings.unobserved_weight:
-            users = self._scratch.keep(users)
-        return Step(users, solve_side("movie_id", users))
+    def _solve_side(self, column: str, other_side: DataFrame, fits: Mapping[int, Fit]) -> DataFrame:
+        solved = []
+        for number, fit in fits.items():
+            settings, given = fit.settings, other_side.where(F.col("fit") == number)
+            gram = gram_matrix(given, settings.rank) if settings.unobserved_weight else None
+            solved.append(fit_vectors(self._ratings.where(fit.sees()), column, given, settings.penalty(gram), number))
+        return reduce(DataFrame.unionByName, solved)
 
 
 class _Block(NamedTuple):
@@ -165,10 +164,16 @@ class ScanSteps:
         """One iteration from a vector for every rated movie."""
         vectors = movies.select("fit", "id", "features").toArrow()
         shared = self._broadcast({number: self._matrix(vectors, number, fit) for number, fit in fits.items()})
-        users = self._blocks.mapInArrow(partial(_solve_users, fits=fits, movies=shared), SOLVED_SCHEMA)
-        sum_up = partial(_sum_for_movies, fits=fits, movies=shared, movie_ids=self._movie_ids)
-        penalties = {number: fit.settings.penalty() for number, fit in fits.items()}
-        return Step(users, solve_sums(self._blocks.mapInArrow(sum_up, SUMS_SCHEMA), penalties).where("n_ratings > 0"))
+
+        def users() -> DataFrame:
+            return self._blocks.mapInArrow(partial(_solve_users, fits=fits, movies=shared), SOLVED_SCHEMA)
+
+        def next_movies() -> DataFrame:
+            sum_up = partial(_sum_for_movies, fits=fits, movies=shared, movie_ids=self._movie_ids)
+            penalties = {number: fit.settings.penalty() for number, fit in fits.items()}
+            return solve_sums(self._blocks.mapInArrow(sum_up, SUMS_SCHEMA), penalties).where("n_ratings > 0")
+
+        return Step(users, next_movies)
 
     def _matrix(self, vectors: pa.Table, number: int, fit: Fit) -> np.ndarray:
         own, movie_ids, rank = vectors.filter(pc.field("fit") == number), self._movie_ids.value, fit.settings.rank

@@ -158,11 +158,12 @@ def continue_training(
         )
         with AlsTrainer(known, [Fit(settings)]) as trainer:
             stages = [known.withColumn("n_ratings", F.lit(1))]
-            next_movies = fit_vectors(known, "movie_id", model.users, settings.penalty())
-            for _ in range(iterations):
-                movies = next_movies
-                users, next_movies = trainer.steps.step(movies, trainer.fits)
-                stages.append(users)
+            movies = fit_vectors(known, "movie_id", model.users, settings.penalty())
+            for iteration in range(1, iterations + 1):
+                step = trainer.steps.step(movies, trainer.fits)
+                stages.append(step.users())
+                if iteration < iterations:
+                    movies = step.next_movies()
             errors = map_concurrently(spark, _training_error, stages)
             [refined] = trainer.finish(movies, trainer.fits, scratch)
         new_store.save(model.updated_by(refined))

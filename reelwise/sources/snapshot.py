@@ -60,12 +60,12 @@ class Snapshot:
     @property
     def activity(self) -> FileTopic:
         """The log of what users do."""
-        return FileTopic(self.spark, self._path("activity_topic"))
+        return FileTopic(self.spark, self._path("activity_topic"), is_complete=True)
 
     @property
     def predictions(self) -> FileTopic:
         """The log of published predictions."""
-        return FileTopic(self.spark, self._path("prediction_topic"))
+        return FileTopic(self.spark, self._path("prediction_topic"), is_complete=True)
 
     @property
     def model(self) -> FactorModel:

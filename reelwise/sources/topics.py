@@ -44,14 +44,17 @@ class FileTopic(Topic):
 
     Each write becomes visible at once by renaming its folder, and a token is published only once. That
     needs atomic renames, as on HDFS, and one writer at a time. ``batch_limit`` counts files.
+
+    A topic that ``is_complete`` will not grow, so its present size tells a stream how to share out the work.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, is_complete: bool = False):
         self._spark = spark
         self._location = Location(spark, path)
+        self._is_complete = is_complete
 
     def read(self) -> DataFrame:
-        if not self._location.exists():
+        if not self._is_complete and not self._location.exists():
             return inline_table(self._spark, [], MESSAGE_SCHEMA)
         return self._spark.read.schema(MESSAGE_SCHEMA).parquet(self._location.path, recursiveFileLookup=True)
 
@@ -63,9 +66,11 @@ class FileTopic(Topic):
             # Spark streams a single file only if it is named by a pattern.
             parent, slash, name = self._location.path.rpartition("/")
             stream = reader.parquet(f"{parent}{slash}{{{name}}}")
-            return spread_if_small(stream, "msg_offset", n_bytes=self._location.size())
-        self._location.make_folder()
-        return reader.parquet(self._location.path, recursiveFileLookup=True)
+        else:
+            if not self._is_complete:
+                self._location.make_folder()
+            stream = reader.parquet(self._location.path, recursiveFileLookup=True)
+        return spread_if_small(stream, "msg_offset", n_bytes=self._location.size()) if self._is_complete else stream
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         segments = [name.split("-", 2)[1:] for name in self._location.names() if name.startswith("upto-")]

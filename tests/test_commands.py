@@ -1,10 +1,12 @@
 """Every command runs to its end, given its required flags. Other tests check what the jobs compute."""
 
 import csv
+import inspect
 import re
 import shutil
 
 import pytest
+from pyspark.sql import DataFrame
 
 from reelwise.cli import main
 from reelwise.cli.commands import COMMANDS, Group
@@ -62,6 +64,8 @@ def statuses(request, spark, snapshots, tmp_path_factory):
         flags = {flag.name: flag.default is flag.empty for flag in job_flags(JOBS[command])}
         words = [f"--{name.replace('_', '-')}={VALUES.get(name, folder / name)}" for name in flags if flags[name]]
         words += [word for name, word in EXTRAS.items() if name in flags]
+        if inspect.signature(JOBS[command]).return_annotation is DataFrame:
+            words.append(f"--output={folder}/output")
         return main([*command.split(), *words])
 
     yield from start_cases(request, run)

@@ -65,7 +65,7 @@ def test_an_implicit_step_minimises_the_loss_over_all_pairs(ratings):
     touched = ratings.withColumn("rating", F.lit(1.0))
     model = train(touched, settings)
     with AlsTrainer(touched, [Fit(settings)]) as trainer:
-        refitted = trainer.steps.step(model.movies.withColumn("fit", F.lit(0)), trainer.fits).next_movies
+        refitted = trainer.steps.step(model.movies.withColumn("fit", F.lit(0)), trainer.fits).next_movies()
         _, next_movies = vectors_of(refitted)
     (user_ids, users), (movie_ids, movies) = vectors_of(model.users), vectors_of(model.movies)
     pairs = set(rows_of(ratings, "user_id", "movie_id"))
