@@ -145,6 +145,14 @@ def test_a_table_travels_out_and_back_through_a_data_source(spark, run, tables,
     assert_same(spark.read.parquet(f"{tmp_path}/shown"), tables.open("ratings").read())
 
 
+def test_an_import_quarantines_rows_without_a_key_and_makes_genres_a_set(run, tables, tmp_path):
+    rows = ['{"movie_id":"1","title":"T","genres":["B",null,"A","B"]}', '{"movie_id":"x","title":"U"}']
+    (tmp_path / "outside.json").write_text("\n".join(rows))
+    run("data import --tables-dir @/tables --table movies --data-source json --option path=@/outside.json")
+    assert rows_of(tables.open("movies").read()) == [(1, "T", ["A", "B"])]
+    assert rows_of(tables.open("rejected_movies").read()) == [(rows[1], "bad_movie_id", 1)]
+
+
 def test_a_wrong_folder_is_an_error_and_not_an_empty_result(run, capsys):
     run("report movie-trend --tables-dir @/nowhere", status=1)
     run("data load --input-dir @/nowhere --tables-dir @/tables", status=1)

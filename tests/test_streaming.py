@@ -1,9 +1,11 @@
 """Streaming jobs reach the same result however the log is batched, and whenever they are stopped."""
 
+import json
 import shutil
 import time
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,7 +19,7 @@ from reelwise.queries.catalogue import QUERIES
 from reelwise.sources.models import ModelStore
 from reelwise.sources.snapshot import Snapshot
 from reelwise.sources.tables import MOVIES, RATINGS, TAGS, KeyedTable, Namespace
-from reelwise.sources.topics import FileTopic
+from reelwise.sources.topics import MESSAGE_SCHEMA, FileTopic
 from reelwise.streaming import dashboards, ingest, learning, predicting, predictions
 from reelwise.streaming.runner import StreamRun
 from tests.background import start_cases
@@ -232,6 +234,19 @@ def test_messages_that_are_set_aside_are_kept_with_their_text(name, quarantine,
     assert_same(deployment.read(quarantine).select("msg_offset", "msg_value"), set_aside)
 
 
+def test_a_forgotten_window_keeps_its_row_and_ignores_later_events(deployment, table):
+    d = deployment
+    for offset, day in enumerate([1, 20, 21, 1]):
+        at = datetime(2024, 7, day, tzinfo=UTC)
+        event = {"user_id": 1, "movie_id": 1, "value": 4, "timestamp": f"{at:%Y-%m-%d %H:%M:%S}", "event_type": "rate"}
+        message = table(MESSAGE_SCHEMA, [(offset, None, json.dumps(event), at)])
+        message.write.parquet(f"{d.folder}/activity_topic/{offset}")
+    dashboards.track_genre_windows(d.activity, d.data.movies, d.tables, d.run, forget_after="2 days").wait()
+    assert rows_of(d.read("genre_windows"), "genre", "n_ratings") == [("Drama", 1)] * 3
+    dashboards.track_trending(d.activity, d.tables, d.run, forget_after="2 days").wait()
+    assert rows_of(d.read("trending_movies"), "n_ratings") == [(1,)] * 12
+
+
 def test_one_day_of_the_archive_can_be_read_alone(spark, deployment):
     deployment.deliver(0)
     JOBS["archive_predictions"].start(deployment).wait()
