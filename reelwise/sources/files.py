@@ -25,6 +25,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme and folder that a short path leaves to the session."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 

@@ -1,6 +1,6 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
-import tempfile
+import os
 from typing import Self
 from uuid import uuid4
 
@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.sources.files import TemporaryFolder
 
+# Names a scratch folder for sessions on a single machine that have no checkpoint folder. A cluster ignores it.
+LOCAL_SCRATCH_VARIABLE = "REELWISE_LOCAL_SCRATCH"
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse, which executors share too."""
     context = spark.sparkContext
-    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwise-"))
-    return context.getCheckpointDir()
+    is_local = context.master.partition("[")[0] == "local"
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or (is_local and os.environ.get(LOCAL_SCRATCH_VARIABLE))
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/reelwise-scratch"
+    )
 
 
 class Scratch:
@@ -36,8 +40,8 @@ class Scratch:
         """A path inside the folder."""
         return f"{self._folder.path}/{name}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute ``rows`` once into a Parquet table and return it as read back, free of its lineage."""
         path = self.path(uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
