@@ -1,7 +1,5 @@
 """Ready-made corpus jobs with production settings, over a folder with the tables documents and labels."""
 
-from importlib.resources import files
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +20,6 @@ MAX_BIT_DISTANCE = 4
 TRAINING_MIX = mixing.Mix(mixing.weigh_in_turn([5, 2, 1]), volume=1.5, max_copies=2)
 
 
-def expected_sql(name: str) -> str:
-    """DuckDB SQL for those columns of a job that SQL can state."""
-    return files(__package__).joinpath("sql", f"{name}.sql").read_text()
-
-
 def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
     """A whole table of the folder. Text is costly per byte, so even a small table is shared among the cores."""
     return spread_if_small(spark.read.parquet(f"{sf_dir}/{name}.parquet"))
