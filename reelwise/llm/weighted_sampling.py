@@ -10,7 +10,11 @@ from random import Random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.llm.columns import bind, indexes, whole_text, words
+from reelwise.llm.columns import bind, constant_array, indexes, whole_text, words
+
+# Samples are drawn in bands of so many columns. One row per sample would spend most of the time finding its group,
+# and one column per sample would outgrow the code that Spark can compile.
+_BAND = 16
 
 
 def signatures(
@@ -25,11 +29,16 @@ def signatures(
     text = whole_text()
     carried = F.struct(*(name for name in carry if name.lower() != "signature"))
     bags = docs.select(carried.alias("carried"), F.xxhash64(text).alias("text"), _bag(text, term_words).alias("bag"))
-    terms = bags.select("carried", "text", F.posexplode_outer("bag")).select("carried", "text", "pos", "col.*")
+    terms = bags.select("carried", "text", F.posexplode_outer("bag"))
+    banded = terms.withColumn("band", F.explode(constant_array(range(0, n_samples, _BAND), "int")))
+    rehashed = banded.withColumns({"term": F.xxhash64("col.term", "band"), "weight": F.col("col.weight")})
+
     salts = Random(seed)
-    winners = (F.expr(f"hash(max({_priority(salts)}))") for _ in range(n_samples))
-    sampled = terms.groupBy("carried", "text").agg(
-        F.array(*winners).alias("signature"), F.count_if(F.col("pos") == 0).cast("int").alias("n_rows")
+    winners = F.array(*(F.expr(f"hash(max({_priority(salts)}))") for _ in range(_BAND))).alias("winners")
+    bands = rehashed.groupBy("carried", "text", "band").agg(winners, F.count_if(F.col("pos") == 0).alias("n_rows"))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("band", "winners")))["winners"])
+    sampled = bands.groupBy("carried", "text").agg(
+        F.slice(in_order, 1, n_samples).alias("signature"), F.max("n_rows").cast("int").alias("n_rows")
     )
     return sampled.select("carried.*", F.explode(F.array_repeat("signature", "n_rows")).alias("signature"))
 

@@ -11,7 +11,8 @@ from tests.llm.samples import odd_documents, write_corpus
 def corpora(snapshots, tmp_path_factory):
     """Folders of documents and labels by name: a realistic one, a small one full of odd rows, and an empty one."""
     odd = write_corpus(tmp_path_factory.mktemp("odd-corpus"), odd_documents())
-    return {"typical": snapshots["typical"], "odd": odd, "empty": write_corpus(tmp_path_factory.mktemp("no-corpus"), [])}
+    empty = write_corpus(tmp_path_factory.mktemp("no-corpus"), [])
+    return {"typical": snapshots["typical"], "odd": odd, "empty": empty}
 
 
 @pytest.fixture

@@ -30,8 +30,10 @@ def junk(seed: int, n_words: int) -> str:
 
 def odd_documents() -> list[tuple]:
     """Rows with nulls in every column, blank and very long texts, ties, repeated rows and repeated ids."""
-    texts = [None, "", " \t\r\n\x0b\x0c", "one", "Two Words", "a b c", "A  B\nC", "É é 漢字 🎬 x", "﻿x\x00y"]
-    texts += ["<|endoftext|> it's ~ done", "x" * 9000, "la " * 3000, prose(1, 12_000), "same line\n" * 30 + prose(2, 40)]
+    texts = [None, "", " \t\r\n\x0b\x0c", "one", "Two Words", "a b c", "A  B\nC"]
+    texts += ["É\u00a0é 漢字 🎬\u2028x", "\ufeffx\x00y"]
+    texts += ["<|endoftext|> it's ~ done", "x" * 9000, "la " * 3000, prose(1, 12_000)]
+    texts += ["same line\n" * 30 + prose(2, 40)]
     texts += [f"🎬 {prose(3, 30)} ann.lee@mail.example.org, 192.0.2.7 or +1 (202) 555-0143 {prose(4, 30)}"]
     texts += [prose(5, 900), prose(5, 900) + " more", prose(5, 900).replace("ba", "BA")]
     texts += [junk(seed, 90) for seed in range(30)] + [prose(seed, 20 + 3 * seed) for seed in range(10, 110)]

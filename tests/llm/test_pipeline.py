@@ -59,7 +59,8 @@ def check_mixed(mixed, docs):
 @pytest.mark.parametrize("data", ["typical", "odd", "empty"])
 def test_every_stage_takes_effect_and_none_is_repeated(data, work_dirs, spark, corpora, request, monkeypatch):
     work_dir = work_dirs[request.node.name].result()
-    stored = [pq.read_table(CommitLog(spark, f"{work_dir}/{name}").live()[0].path) for name, _ in corpus_pipeline.STAGES]
+    logs = [CommitLog(spark, f"{work_dir}/{name}") for name, _ in corpus_pipeline.STAGES]
+    stored = [pq.read_table(log.live()[0].path) for log in logs]
     assert [tuple(table.column_names) for table in stored[:-1]] == [COLUMNS] * 4
     kept, distinct, redacted, mixed, packed = (table.to_pylist() for table in stored)
     check_filtered(kept, read_rows(corpora[data]), read_rows(corpora[data], "labels"))

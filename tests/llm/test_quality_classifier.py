@@ -40,7 +40,8 @@ def test_numpy_and_sql_agree_with_a_walk_down_each_tree(chessboard, table):
 
 
 def test_statistics_of_a_small_text():
-    empty, small = (dict(zip(STATISTICS, row, strict=True)) for row in describe(pa.array(["", "Ab ab!\nAb ab!\n🎬🎬🎬 1"])))
+    rows = describe(pa.array(["", "Ab ab!\nAb ab!\n🎬🎬🎬 1"]))
+    empty, small = (dict(zip(STATISTICS, row, strict=True)) for row in rows)
     assert set(empty.values()) == {0}
     expected = {"upper_share": 2 / 19, "symbol_share": 3 / 19, "top_word_share": 1 / 3, "repeated_line_share": 1 / 3}
     assert {name: small[name] for name in expected} == pytest.approx(expected)

@@ -31,7 +31,8 @@ def test_odd_documents_are_counted_as_the_library_counts_them(odd_docs, tokenize
 
 
 def test_batches_count_once_in_any_order(spark, table, ledger, tmp_path):
-    a, b, c = (table(COUNTS, [row]) for row in [("s", "en", "v1", 5, 9), ("s", None, "v1", 7, 8), ("t", "de", "v1", 1, 1)])
+    rows = [("s", "en", "v1", 5, 9), ("s", None, "v1", 7, 8), ("t", "de", "v1", 1, 1)]
+    a, b, c = (table(COUNTS, [row]) for row in rows)
     moved = table(COUNTS, [("s", "fr", "v2", 6, None)])
     batches = {"late delete": deletes(c), "insert": inserts(a.union(b).union(c)), "revision": revisions(b, moved)}
     assert [ledger.apply(name, changes) for name, changes in batches.items()] == [True] * 3

@@ -11,8 +11,8 @@ from reelwise.llm import tokenizing
 from reelwise.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from reelwise.llm.tokenizing import SharedTokenizer, tokenizer_path
 
-PARTS = [*"    \n\n\t\r.,;:!?'~-19", "a", "The", "'s", "'ll", "é", "é", "ΑΣ", "İ", "漢", "🎬", " ", " "]
-PARTS += ["\x00", "\x1c", "\x85", "̸", "<|endoftext|>", "<|startoftext|>"]
+PARTS = [*"    \n\n\t\r.,;:!?'~-19", "a", "The", "'s", "'ll", "é", "e\u0301", "ΑΣ", "İ", "漢", "🎬", "\u00a0", "\u2028"]
+PARTS += ["\x00", "\x1c", "\x85", "\u0338", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = ["".join(random.Random(seed).choices(PARTS, k=seed % 40)) for seed in range(3000)]
 
 
