@@ -51,6 +51,23 @@ def is_csv_record(line: Column, n_fields: int) -> Column:
     return matches(line, ",".join([_CSV_FIELD] * n_fields))
 
 
+def csv_records(content: Column, n_fields: int) -> Column:
+    """Cut a whole file into well-formed records, which may span lines, and the single lines that begin none."""
+    record = ",".join([_CSV_FIELD] * n_fields)
+    return F.regexp_extract_all(content, F.lit(rf"\G(?:\A\uFEFF)?+(?!\z)({record}|[^\r\n]*+)(?:\r\n|[\r\n]|\z)"))
+
+
+def to_csv_line(*fields: Column) -> Column:
+    """Join fields into a record, quoting only those that need it. Null is empty."""
+
+    def spelt(field: Column) -> Column:
+        text = F.coalesce(field.cast("string"), F.lit(""))
+        quoted = F.format_string('"%s"', F.replace(text, F.lit('"'), F.lit('""')))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(spelt, fields))
+
+
 def csv_fields(line: Column, names: Sequence[str]) -> Column:
     """Decode a well-formed CSV record into a struct of text fields. Empty fields become null."""
     return F.from_csv(line, ", ".join(f"{name} string" for name in names), RFC_4180)

@@ -24,13 +24,13 @@ _LEAST_SPREAD = 0.25
 def activity_messages(rating_records: DataFrame, tag_records: DataFrame) -> DataFrame:
     """Turn rating and tag records, batch or streaming, into messages.
 
-    Only stray header rows are left out. The log tells what was delivered, so nothing is validated here.
+    Only headers and blank lines are left out. The log tells what was delivered, so nothing is validated here.
     """
     ratings = rating_records.withColumnRenamed("rating", "value").withColumn("event_type", F.lit(RATE))
     tags = tag_records.withColumnRenamed("tag_text", "value").withColumn("event_type", F.lit(TAG))
     events = (
         ratings.unionByName(tags)
-        .where(~F.col("user_id").eqNullSafe("userId"))
+        .where(~F.col("user_id").eqNullSafe("userId") & ~F.col("misshapen").eqNullSafe(""))
         .withColumns({name: non_empty(F.col(name)) for name in ("user_id", "movie_id", "value")})
         .withColumn("timestamp", to_wire_time(from_epoch_text(F.col("epoch_s"))))
     )

@@ -74,6 +74,15 @@ def parse_links(lines: DataFrame) -> DataFrame:
     return _parse_lines(lines, imdb_id=to_id, tmdb_id=to_id)
 
 
+def parse_links_as_written(lines: DataFrame) -> DataFrame:
+    """Decode lines of ``movieId,imdbId,tmdbId``, keeping the outside ids as text with their leading zeros."""
+
+    def digits(text: Column) -> Column:
+        return F.when(to_id(text).isNotNull(), text)
+
+    return _parse_lines(lines, imdb_id=digits, tmdb_id=digits)
+
+
 def parse_ratings(records: DataFrame) -> DataFrame:
     """Type rating records. The star scale is left to the jobs that read the table."""
     rating, rated_at = to_decimal(F.col("rating"), "float"), from_epoch_text(F.col("epoch_s"))
@@ -131,8 +140,8 @@ def load_files(delivery: Delivery, tables: Namespace, spec: TableSpec) -> LoadCo
 def load_delivery(delivery: Delivery, tables: Namespace) -> DataFrame:
     """Load a folder of CSV files into the four tables, creating those that are absent, and account for every row.
 
-    Per table, ``n_read`` counts the input rows, ``n_rejected`` those in quarantine, ``n_superseded`` those
-    that lost to another delivered row with their key, and ``n_stored`` the rows of the table afterwards.
+    Per table, ``n_read`` counts all lines or records, ``n_rejected`` those in quarantine, headers among them,
+    ``n_superseded`` those that lost to another delivered row with their key, and ``n_stored`` the table's rows.
     """
     delivery.require_any(*(spec.name for spec in DATASET))
 

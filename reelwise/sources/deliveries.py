@@ -1,4 +1,4 @@
-"""Folders of delivered CSV files. Everything is read as text; the loaders decide what is valid."""
+"""Folders of delivered CSV files. Every line is read, as text; the loaders decide what is valid."""
 
 from dataclasses import dataclass
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reelwise.functions.text import RFC_4180
+from reelwise.functions.text import csv_fields, csv_records, is_csv_record, matches
 from reelwise.session import inline_table
 from reelwise.sources.files import Location
 
@@ -16,8 +16,6 @@ COLUMNS = {
     "tags": {"userId": "user_id", "movieId": "movie_id", "tag": "tag_text", "timestamp": "epoch_s"},
 }
 
-_POSITION_TYPE = "struct<file_path: string, file_block_start: bigint, row: bigint>"
-
 
 def _position() -> Column:
     """A value that orders rows as they stand in their files, however Spark splits those."""
@@ -28,15 +26,16 @@ def _position() -> Column:
 class Delivery:
     """A folder of UTF-8 files, or subfolders of them, named ``ratings*``, ``tags*``, ``movies*`` and ``links*``.
 
-    ``multiline`` names the kinds of file whose quoted fields may hold line breaks. Spark cannot split
-    such a file, so deliver those as many files, or leave a kind out if it is known to have none.
+    A record is one line, so a large file is shared among tasks. ``multiline`` names the kinds of file, ratings or
+    tags, whose quoted fields may hold line breaks. A task reads such a file whole, so deliver those as many files.
+    Either way, an unclosed quote spoils no line but its own.
 
     Any line end closes a record of ``movies`` or ``links``, unless ``crlf_only`` keeps those that are not CR LF.
     """
 
     spark: SparkSession
     folder: str
-    multiline: tuple[str, ...] = ("tags",)
+    multiline: tuple[str, ...] = ()
     crlf_only: bool = False
 
     def has(self, kind: str) -> bool:
@@ -49,35 +48,48 @@ class Delivery:
             raise FileNotFoundError(f"{self.folder} holds no files of {' or '.join(kinds)}")
 
     def records(self, kind: str) -> DataFrame:
-        """The rows below the header of ``ratings`` or ``tags`` files; none if there are no such files.
+        """Every row of ``ratings`` or ``tags`` files, headers and blank lines included; none without such files.
 
-        ``misshapen`` holds the text of a row with too few or too many fields, and ``position`` its place.
+        ``misshapen`` holds the text of a row that is no well-formed record, and ``position`` a hash of its place.
+        A header may be missing, but one that names the columns in another order stops the job.
         """
         if not self.has(kind):
             fields = ", ".join(f"{name} string" for name in [*COLUMNS[kind].values(), "misshapen"])
-            return inline_table(self.spark, [], f"{fields}, position {_POSITION_TYPE}")
-        return self._decode(self.spark.read, kind, self._paths(kind)).withColumn("position", _position())
+            return inline_table(self.spark, [], f"{fields}, position bigint")
+        return self._decode(self.spark.read, kind, self._paths(kind), F.xxhash64(_position()))
 
     def watch(self, kind: str, batch_limit: int | None = None) -> DataFrame:
         """The rows of ``ratings`` or ``tags`` files as a stream, at most ``batch_limit`` new files at a time."""
         reader = self.spark.readStream
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
-        return self._decode(reader, kind, f"{self.folder}/{kind}*")
+        return self._decode(reader, kind, f"{self.folder}/{kind}*", position=F.lit(0)).drop("position")
 
     def lines(self, kind: str) -> DataFrame:
-        """Every line of ``movies`` or ``links`` files, header included, as ``position`` and ``line_text``.
-
-        These files have one record per line, so an unclosed quote spoils no line but its own.
-        """
+        """Every line of ``movies`` or ``links`` files, header included, as ``position`` and ``line_text``."""
         text = self.spark.read.text(self._paths(kind), lineSep="\r\n" if self.crlf_only else None)
         return text.select(_position().alias("position"), F.col("value").alias("line_text"))
 
-    def _decode(self, reader: DataFrameReader | DataStreamReader, kind: str, paths: str | list[str]) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in [*COLUMNS[kind], "misshapen"])
-        reader = reader.options(**RFC_4180, columnNameOfCorruptRecord="misshapen")
-        rows = reader.csv(paths, schema, header=True, multiLine=kind in self.multiline)
-        return rows.withColumnsRenamed(COLUMNS[kind])
+    def _decode(
+        self, reader: DataFrameReader | DataStreamReader, kind: str, paths: str | list[str], position: Column
+    ) -> DataFrame:
+        names, line = list(COLUMNS[kind].values()), F.col("value")
+        rows = reader.text(paths, wholetext=kind in self.multiline).select(line, position.alias("position"))
+        if kind in self.multiline:
+            rows = rows.select("position", F.posexplode(csv_records(line, len(names))).alias("row", "value"))
+            rows = rows.withColumn("position", F.xxhash64("position", "row"))
+        complaint = F.format_string(f"expected the header {','.join(COLUMNS[kind])}, got %s", line)
+        checked = F.when(_is_reordered_header(line, kind), F.raise_error(complaint)).otherwise(line)
+        misshapen = F.when(~is_csv_record(line, len(names)), line)
+        # A generator keeps the optimiser from decoding the line anew for every field.
+        decoded = rows.withColumn("fields", F.explode_outer(F.array(csv_fields(checked, names))))
+        return decoded.select("fields.*", misshapen.alias("misshapen"), "position")
 
     def _paths(self, kind: str) -> list[str]:
         return [f"{self.folder}/{name}" for name in Location(self.spark, self.folder).names() if name.startswith(kind)]
+
+
+def _is_reordered_header(line: Column, kind: str) -> Column:
+    """Whether a line holds the names of the columns, in any usual spelling, but not in their order."""
+    names = [f'"?(?i:{name.replace("Id", "_?id")})"?' for name in COLUMNS[kind]]
+    return matches(line, ",".join([f"(?:{'|'.join(names)})"] * len(names))) & ~matches(line, ",".join(names))
