@@ -26,27 +26,43 @@ PREDICTION_SCHEMA = "user_id: bigint, movie_id: bigint, prediction: double, titl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# An activity field whose value is a bare JSON number. Inside a string, the quotes around the name would be escaped.
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_BARE_NUMBER = rf'([{{,]\s*+"(?:{"|".join(ACTIVITY_FIELDS)})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
 
-def _with_json_object(messages: DataFrame, schema: str) -> DataFrame:
-    """Add ``body``: the fields of ``msg_value``, or null unless the whole text is one valid JSON object.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the first
-    item of a list whose second item, which states its length, is reached only if nothing stands between.
+def _with_json_object(messages: DataFrame, text: Column, schema: str) -> DataFrame:
+    """Add ``body``: the fields of ``text``, or null unless the whole of it is one valid JSON object.
+
+    ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the first of two items
+    of a list. The second is reached only if nothing stands between, and holds a hash that no message can foresee.
     """
-    n_bytes = F.octet_length("msg_value")
-    wrapped = F.concat(F.lit('{"items":['), "msg_value", F.lit(',{"_bytes":'), n_bytes, F.lit("}]}"))
+    marker = F.xxhash64("msg_value")
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), marker, F.lit("}]}"))
 
     def parse(item_schema: str) -> Column:
         return F.from_json(wrapped, f"items array<struct<{item_schema}>>, error string", _STRICT_JSON)
 
     def body(parsed: Column) -> Column:
-        complete = F.get(parsed["items"], 1)["_bytes"] == n_bytes
+        complete = (F.size(parsed["items"]) == 2) & (F.get(parsed["items"], 1)["_end"] == marker)
         # An error is either broken JSON or a field of another type. Parsing without types tells which.
-        valid = parsed["error"].isNull() | parse("_bytes: string")["error"].isNull()
+        valid = parsed["error"].isNull() | parse("_end: string")["error"].isNull()
         return F.when(complete & valid, F.get(parsed["items"], 0))
 
     # A generator keeps the optimiser from copying the parse into every filter on its result.
-    return messages.withColumn("body", F.explode(F.transform(F.array(parse(f"{schema}, _bytes: int")), body)))
+    return messages.withColumn("body", F.explode(F.transform(F.array(parse(f"{schema}, _end: bigint")), body)))
+
+
+def partition_of(n_partitions: int) -> Column:
+    """The partition for a message. All that name the same user and movie get the same one, whatever their key."""
+    ids = F.from_json("msg_value", "user_id string, movie_id string")
+
+    def hashed(named: Column) -> Column:
+        user_id, movie_id = (named[name].try_cast("bigint") for name in ("user_id", "movie_id"))
+        return F.when(user_id.isNotNull() & movie_id.isNotNull(), F.xxhash64(user_id, movie_id))
+
+    spread = F.coalesce(F.transform(F.array(ids), hashed)[0], F.xxhash64("msg_key", "msg_value"))
+    return F.pmod(spread, F.lit(n_partitions)).cast("int")
 
 
 def _encode(rows: DataFrame, key_fields: Sequence[str], value_fields: Sequence[str]) -> DataFrame:
@@ -67,10 +83,11 @@ def encode_predictions(predictions: DataFrame) -> DataFrame:
 def decode_activity(messages: DataFrame) -> DataFrame:
     """Add ``parsed``, ``user_id``, ``movie_id``, ``event_type``, ``event_value`` and ``event_time``.
 
-    Every message keeps its row. A missing or unreadable field is null and leaves the others intact.
+    Every message keeps its row. A missing or unreadable field is null and leaves the others intact. Bare numbers
+    are quoted first, as Spark would otherwise spell them anew.
     """
-    body = F.col("body")
-    return _with_json_object(messages, ACTIVITY_SCHEMA).select(
+    body, quoted = F.col("body"), F.regexp_replace("msg_value", _BARE_NUMBER, '$1"$2"')
+    return _with_json_object(messages, quoted, ACTIVITY_SCHEMA).select(
         *messages.columns,
         body.isNotNull().alias("parsed"),
         to_id(body["user_id"]).alias("user_id"),
@@ -84,7 +101,8 @@ def decode_activity(messages: DataFrame) -> DataFrame:
 def decode_predictions(messages: DataFrame) -> DataFrame:
     """Add ``parsed``, ``user_id``, ``movie_id``, ``prediction`` (a double), ``title`` and ``genres``.
 
-    Every message keeps its row. A field that is missing or of another JSON type is null.
+    Every message keeps its row. A field that is missing or of another JSON type is null, and so is a prediction
+    beyond the range of the 32-bit floats in which predictions are stored.
     """
     body = F.col("body")
     is_finite = F.abs(body["prediction"].cast("float")) < float("inf")
@@ -93,7 +111,7 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
     genres = body["genres"].try_cast("array<string>")
     has_no_nulls = F.size(F.array_compact(genres)) == F.size(genres)
     is_text_list = has_no_nulls & F.schema_of_variant(body["genres"]).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return _with_json_object(messages, PREDICTION_SCHEMA).select(
+    return _with_json_object(messages, F.col("msg_value"), PREDICTION_SCHEMA).select(
         *messages.columns,
         body.isNotNull().alias("parsed"),
         body["user_id"].alias("user_id"),

@@ -57,6 +57,26 @@ def test_a_bad_activity_field_leaves_the_others_intact(table):
     assert rows_of(decoded) == [(True, 7, None, "tag", "4.5", None)]
 
 
+def test_bare_numbers_are_read_as_they_were_written(table):
+    expected = {
+        '{"user_id":7,"value":4.50}': (7, "4.50"),
+        '{ "value" : 0.0001 , "user_id" : 0 }': (0, "0.0001"),
+        '{"user_id":-0,"value":4e0}': (None, "4e0"),
+        '{"user_id":7E0,"value":"a,\\"value\\":1.0,"}': (None, 'a,"value":1.0,'),
+        '{"user_id":07,"value":4}': (None, None),
+        '{"user_id":7,"value":4.}': (None, None),
+    }
+    decoded = messages.decode_activity(table("msg_value string", zip(expected)))
+    assert {row.msg_value: (row.user_id, row.event_value) for row in decoded.collect()} == expected
+
+
+def test_a_message_cannot_pass_for_complete_by_imitating_the_end_marker(table):
+    whole = '{"user_id":"1","movie_id":"2"}'
+    [(marker,)] = rows_of(table("text string", [(whole,)]).selectExpr("xxhash64(text) as hash"))
+    texts = [whole + ',{"_bytes":44}', f'{whole},{{"_end":{marker}}}', f'{whole},{{"_end":{marker}}}]}}']
+    assert rows_of(messages.decode_activity(table("msg_value string", zip(texts))), "parsed") == [(False,)] * 3
+
+
 @pytest.mark.parametrize(
     ("field", "values"),
     {
