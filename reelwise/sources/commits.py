@@ -2,16 +2,26 @@
 
 Each write goes to a folder of its own and counts only once an empty marker file names it. Nothing is
 renamed, overwritten or deleted, so a stop in mid-write harms nothing and readers are never disturbed.
+
+A write also leaves a small manifest of what is live. Readers and writers need only the newest one, so their
+work does not grow with the age of the folder.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from reelwise.sources.files import Location
+from reelwise.sources.files import Location, NumberedFolder
+
+_MANIFEST_FILE = "_manifest.json"
+
+# A stream replays only its last batch, so a few tokens are enough to recognise one.
+_TOKENS_KEPT = 64
 
 
 class Commit(NamedTuple):
@@ -24,51 +34,60 @@ class Commit(NamedTuple):
     path: str
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """What holds after a write: the names of the live writes, the latest tokens and the numbers that writers noted."""
+
+    live: Sequence[str] = ()
+    tokens: Sequence[str] = ()
+    notes: Mapping[str, int] = field(default_factory=dict)
+
+
 class CommitLog:
     """The numbered writes to one folder. It expects one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Location(spark, path)
-        self._markers = self.folder / "commits"
+        self._markers = NumberedFolder(self.folder / "commits")
 
     def history(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        commits = []
-        for name in self._markers.names():
-            version, since, _attempt, token = name.split("-", 3)
-            commits.append(Commit(int(version), int(since), token, name, self._data_path(name)))
-        return commits
+        return [self._parse(name) for name in self._markers.newest_first()][::-1]
+
+    def manifest(self) -> Manifest:
+        """The manifest of the latest write."""
+        if (name := next(self._markers.newest_first(), None)) is None:
+            return Manifest()
+        return Manifest(**json.loads((self.folder / f"data/{name}/{_MANIFEST_FILE}").read_text()))
 
     def live(self) -> list[Commit]:
         """The writes that no later one stands for, oldest first."""
-        live: list[Commit] = []
-        for commit in self.history():
-            live = [*(older for older in live if older.version < commit.since), commit]
-        return live
+        return [self._parse(name) for name in self.manifest().live]
 
     def version(self) -> int:
         """The number of the latest write; 0 before the first."""
-        return max((commit.version for commit in self.history()), default=0)
+        return next((self._parse(name).version for name in self._markers.newest_first()), 0)
 
     def obsolete_paths(self) -> list[str]:
-        """Data folders and markers that new readers no longer need, for a retention job to remove in its own time.
-
-        The marker with the latest token is not among them: by it, a stream knows a replayed batch.
-        """
-        history = self.history()
-        obsolete = set(history) - set(self.live())
-        needed = [commit for commit in history if commit.token][-1:]
-        markers = [f"{self._markers.path}/{commit.name}" for commit in obsolete if commit not in needed]
-        return sorted([*markers, *(commit.path for commit in obsolete)])
+        """Data folders and markers that new readers no longer need, for a retention job to remove in its own time."""
+        live = self.live()
+        obsolete = [commit for commit in self.history() if commit not in live and commit.version < live[-1].version]
+        return sorted(path for commit in obsolete for path in (self._markers.place(commit.name).path, commit.path))
 
     @contextmanager
-    def commit(self, version: int, since: int, token: str | None = None) -> Iterator[str]:
+    def commit(self, version: int, since: int, token: str | None = None, **notes: int) -> Iterator[str]:
         """Give a new path to write to, and publish it if the block ends without an error."""
-        name = f"{version:010d}-{since:010d}-{uuid4().hex[:12]}-{token or ''}"
-        yield self._data_path(name)
-        if self.version() >= version:
+        own = self._parse(f"{version:010d}-{since:010d}-{uuid4().hex[:12]}-{token or ''}")
+        yield own.path
+        earlier = self.manifest()
+        if earlier.live and self._parse(earlier.live[-1]).version >= version:
             raise RuntimeError(f"another job has written to {self.folder.path} in the meantime")
-        (self._markers / name).write_text("")
-
-    def _data_path(self, name: str) -> str:
-        return f"{self.folder.path}/data/{name}"
+        live = [*(name for name in earlier.live if self._parse(name).version < since), own.name]
+        tokens = [*earlier.tokens, token][-_TOKENS_KEPT:] if token else earlier.tokens
+        manifest = Manifest(live, tokens, {**earlier.notes, **notes})
+        (self.folder / f"data/{own.name}/{_MANIFEST_FILE}").write_text(json.dumps(asdict(manifest)))
+        self._markers.place(own.name).write_text("")
+
+    def _parse(self, name: str) -> Commit:
+        version, since, _attempt, token = name.split("-", 3)
+        return Commit(int(version), int(since), token, name, f"{self.folder.path}/data/{name}")

@@ -1,6 +1,7 @@
 """Files and folders on any store that Spark can reach."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from uuid import uuid4
 
@@ -65,10 +66,35 @@ class Location:
 
     def rename(self, target: "Location") -> None:
         """Give the location a name that must not be taken yet."""
+        self._fs.mkdirs(target._hadoop_path.getParent())
         if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
 
+class NumberedFolder:
+    """Files or folders whose names start with a ten-digit number and a hyphen, filed a hundred to a subfolder.
+
+    The newest is found by listing a few short folders, however many there are.
+    """
+
+    def __init__(self, root: Location):
+        self._root = root
+
+    def place(self, name: str) -> Location:
+        """Where the entry belongs: number 42 in the root, 142 in ``n1/n01`` and 12,342 in ``n2/n01/n23``."""
+        levels = re.findall("..", re.sub("^(00)*", "", name[:8]))
+        subfolders = [f"n{part}" for part in (len(levels), *levels)] if levels else []
+        return self._root / "/".join([*subfolders, name])
+
+    def newest_first(self) -> Iterator[str]:
+        """The names of the entries. A subfolder is listed only when its turn comes."""
+        for name in reversed(self._root.names()):
+            if re.fullmatch("n[0-9]{1,2}", name):
+                yield from NumberedFolder(self._root / name).newest_first()
+            elif re.match("[0-9]{10}-", name):
+                yield name
+
+
 class TemporaryFolder(Location):
     """A new folder that lasts until it is removed or the application ends. Nothing else is ever deleted."""
 

@@ -40,8 +40,8 @@ class Scratch:
         """A path inside the folder."""
         return f"{self._folder.path}/{name}"
 
-    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None, split_by: str | None = None) -> DataFrame:
         """Compute ``rows`` once into a Parquet table and return it as read back, free of its lineage."""
         path = self.path(uuid4().hex)
-        rows.write.parquet(path, compression=compression)
+        rows.write.parquet(path, compression=compression, partitionBy=split_by)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

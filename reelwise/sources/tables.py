@@ -70,8 +70,8 @@ class KeyedTable:
         return self.log.version() > 0
 
     def has_applied(self, token: str) -> bool:
-        """Whether an upsert under this token has finished."""
-        return any(commit.token == token for commit in self.log.history())
+        """Whether one of the latest upserts with a token had this one."""
+        return token in self.log.manifest().tokens
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Start the table empty or from rows that are unique by key. An existing table is left as it is."""
@@ -81,33 +81,37 @@ class KeyedTable:
     def replace(self, rows: DataFrame | None) -> None:
         """Swap the whole content for rows that are unique by key, or for none."""
         version = self.log.version() + 1
-        self._write(self._scan([]) if rows is None else self._stamp(rows, version), version, since=1)
+        self._write(self._scan([]) if rows is None else self._stamp(rows, version), version, 1, last_load=version)
 
     def upsert(
         self,
         rows: DataFrame,
         *,
         remove: DataFrame | None = None,
-        generation: int | None = None,
+        is_live: bool = False,
         token: str | None = None,
         is_unique: bool = False,
     ) -> None:
         """Merge rows into the table.
 
         Keys in ``remove`` are dropped unless ``rows`` brings them again. Each upsert is a newer generation
-        than the last, unless several name the same ``generation`` so that their order does not matter.
-        A ``token`` labels the write for ``has_applied``. ``is_unique`` promises that no key is in ``rows``
+        than the last, except that all ``is_live`` ones in a row share one, so that their order does not matter.
+        A ``token`` makes a repeat of the write do nothing. ``is_unique`` promises that no key is in ``rows``
         twice, which saves a shuffle.
         """
+        if token and self.has_applied(token):
+            return
         self._merge_small_writes()
         version = self.log.version() + 1
-        changes = self._stamp(rows, generation or version)
+        last_load = self.log.manifest().notes.get("last_load", 0) if is_live else version
+        generation = last_load + 1 if is_live else version
+        changes = self._stamp(rows, generation)
         if remove is not None:
             if self.spec.precedence != (GENERATION,):
                 raise ValueError("rows can be removed only from a table in which the last write wins")
-            removals = remove.select(*self.spec.key, F.lit(generation or version).alias(GENERATION))
+            removals = remove.select(*self.spec.key, F.lit(generation).alias(GENERATION))
             changes = changes.unionByName(removals.withColumn(_PRESENT, F.lit(False)), allowMissingColumns=True)
-        self._write(changes if is_unique else self._winners(changes), version, since=version, token=token)
+        self._write(changes if is_unique else self._winners(changes), version, version, token, last_load=last_load)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
@@ -168,8 +172,8 @@ class KeyedTable:
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(_PRESENT)).select(self._schema.names)
 
-    def _write(self, rows: DataFrame, version: int, since: int, token: str | None = None) -> None:
-        with self.log.commit(version, since, token) as path:
+    def _write(self, rows: DataFrame, version: int, since: int, token: str | None = None, **notes: int) -> None:
+        with self.log.commit(version, since, token, **notes) as path:
             write_searchable(rows, self.spec.key, path)
             Location(self.spark, f"{path}/{_SPEC_FILE}").write_text(json.dumps(asdict(self.spec)))
 

@@ -1,22 +1,24 @@
 """Message topics, kept in Parquet files or in Kafka. Jobs see the same four columns from either."""
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.functions.messages import partition_of
 from reelwise.operators.numbering import numbered
 from reelwise.operators.sizing import spread_if_small
 from reelwise.session import inline_table
-from reelwise.sources.files import Location
+from reelwise.sources.files import Location, NumberedFolder
 
 MESSAGE_SCHEMA = "msg_offset bigint, msg_key string, msg_value string, arrived_at timestamp"
 
 # Similar messages compress to almost nothing, so files are cut by count for readers to share the decoding.
-_MESSAGES_PER_FILE = 200_000
+MESSAGES_PER_FILE = 200_000
 
 
 class Topic(ABC):
@@ -43,14 +45,18 @@ class FileTopic(Topic):
     """A topic in a folder of Parquet files, or in a single file that is only read.
 
     Each write becomes visible at once by renaming its folder, and a token is published only once. That
-    needs atomic renames, as on HDFS, and one writer at a time. ``batch_limit`` counts files.
+    needs atomic renames, as on HDFS, and one writer at a time. ``batch_limit`` counts files, each of
+    which is written with at most ``messages_per_file``.
 
     A topic that ``is_complete`` will not grow, so its present size tells a stream how to share out the work.
     """
 
-    def __init__(self, spark: SparkSession, path: str, is_complete: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, is_complete: bool = False, messages_per_file: int = MESSAGES_PER_FILE
+    ):
         self._spark = spark
         self._location = Location(spark, path)
+        self._messages_per_file = messages_per_file
         self._is_complete = is_complete
 
     def read(self) -> DataFrame:
@@ -73,16 +79,28 @@ class FileTopic(Topic):
         return spread_if_small(stream, "msg_offset", n_bytes=self._location.size()) if self._is_complete else stream
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        segments = [name.split("-", 2)[1:] for name in self._location.names() if name.startswith("upto-")]
-        if any(token == published for _, published in segments):
+        if token and self._has_published(token):
             return
-        last_offset = int(segments[-1][0]) if segments else self._last_foreign_offset()
+        number, last_offset, _ = next(self._segments(), None) or (0, self._last_foreign_offset(), "")
         pending = self._location / f"_pending-{uuid4().hex}"
         with numbered(messages.select("msg_key", "msg_value"), "msg_offset", last_offset + 1) as (rows, count):
             if count:
                 writer = rows.withColumn("arrived_at", F.current_timestamp()).write
-                writer.option("maxRecordsPerFile", _MESSAGES_PER_FILE).parquet(pending.path)
-                pending.rename(self._location / f"upto-{last_offset + count:019d}-{token or ''}")
+                writer.option("maxRecordsPerFile", self._messages_per_file).parquet(pending.path)
+                name = f"{number + 1:010d}-upto-{last_offset + count}-{token or ''}"
+                pending.rename(NumberedFolder(self._location).place(name))
+
+    def _segments(self) -> Iterator[tuple[int, int, str]]:
+        """The number, last offset and token of each write, newest first."""
+        for name in NumberedFolder(self._location).newest_first():
+            if parts := re.fullmatch("([0-9]+)-upto-([0-9]+)-(.*)", name):
+                yield int(parts[1]), int(parts[2]), parts[3]
+
+    def _has_published(self, token: str) -> bool:
+        """A stream's tokens are ``writer.batch``. It repeats only its latest, so the search ends there."""
+        writer = token.rpartition(".")[0] if re.fullmatch(r"[0-9a-f-]{36}\.[0-9]+", token) else None
+        tokens = (published for *_, published in self._segments())
+        return token == next((found for found in tokens if found == token or found.rpartition(".")[0] == writer), None)
 
     def _last_foreign_offset(self) -> int:
         """Where to count on in a folder that something else has filled."""
@@ -95,14 +113,25 @@ class KafkaTopic(Topic):
     """A Kafka topic, through Spark's ``spark-sql-kafka`` connector.
 
     Kafka knows no tokens, so a retried write repeats messages. ``batch_limit`` counts messages.
+
+    Kafka keeps order only within a partition, and a message's key changes with its score. Writers therefore choose
+    the partition themselves, from the user and movie, and must be told the topic's ``n_partitions``.
     """
 
     # A record's partition fills the low bits of msg_offset, which is thus unique and ordered per partition.
     PARTITION_BITS = 16
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        name: str,
+        options: Mapping[str, str] | None = None,
+        n_partitions: int | None = None,
+    ):
         self._spark = spark
         self._name = name
+        self._n_partitions = n_partitions
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read(self) -> DataFrame:
@@ -112,8 +141,14 @@ class KafkaTopic(Topic):
         return self.as_messages(self._spark.readStream.load(format="kafka", **self.read_options(batch_limit)))
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.save(format="kafka", mode="append", topic=self._name, **self._options)
+        self.as_records(messages).write.save(format="kafka", mode="append", topic=self._name, **self._options)
+
+    def as_records(self, messages: DataFrame) -> DataFrame:
+        """What the broker is sent: ``partition``, ``key`` and ``value``."""
+        if not self._n_partitions:
+            raise ValueError(f"to publish to {self._name}, add ?partitions=N to its address")
+        partition = partition_of(self._n_partitions).alias("partition")
+        return messages.select(partition, F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
     def read_options(self, batch_limit: int | None = None) -> dict[str, str]:
         """The connector options for reading from the start of the log."""
@@ -132,10 +167,13 @@ class KafkaTopic(Topic):
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port,host:port/name?option=value``, or else at a path."""
+    """The topic at ``kafka://host:port,host:port/name?partitions=N&option=value`` or ``path?messages_per_file=N``."""
     if not address.startswith("kafka://"):
-        return FileTopic(spark, address)
+        path, _, per_file = address.partition("?messages_per_file=")
+        return FileTopic(spark, path, messages_per_file=int(per_file or MESSAGES_PER_FILE))
     url = urlsplit(address)
     if not url.netloc or not url.path.strip("/"):
         raise ValueError("expected kafka://servers/topic")
-    return KafkaTopic(spark, url.netloc, url.path.strip("/"), dict(parse_qsl(url.query)))
+    options = dict(parse_qsl(url.query))
+    n_partitions = int(options.pop("partitions", 0))
+    return KafkaTopic(spark, url.netloc, url.path.strip("/"), options, n_partitions)

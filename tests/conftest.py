@@ -12,11 +12,14 @@ from tests import odd_rows
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a time zone far from UTC, on which no result may depend, that refuses joins without a key."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
@@ -32,6 +35,8 @@ def spark():
 @pytest.fixture(scope="session")
 def snapshots(tmp_path_factory):
     """Snapshot folders by name: a realistic one, a small one full of odd rows, and one without any rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     odd_rows.write_snapshot(odd, odd_rows.make_tables())
     odd_rows.write_snapshot(empty, {})

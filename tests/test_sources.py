@@ -4,14 +4,18 @@ from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reelwise.functions.messages import encode_predictions, published_predictions
 from reelwise.model.factors import VECTOR_SCHEMA, FactorModel
-from reelwise.sources.files import Location
+from reelwise.sources.commits import CommitLog
+from reelwise.sources.files import Location, NumberedFolder
 from reelwise.sources.models import ModelStore
-from reelwise.sources.scratch import Scratch, shared_root
+from reelwise.sources.scratch import LOCAL_SCRATCH_VARIABLE, Scratch, shared_root
 from reelwise.sources.topics import FileTopic, KafkaTopic, open_topic
 from tests.comparing import rows_of
 
@@ -67,6 +71,52 @@ def test_kafka_records_get_offsets_that_are_unique_and_ordered_per_partition(tab
     assert messages == [(0, "é0.0"), (9, "é0.9"), (65536, "é1.0"), (65545, "é1.9")]
 
 
+def test_a_rescored_pair_keeps_its_kafka_partition_so_the_later_score_wins(spark):
+    scores = spark.range(400).selectExpr(
+        "id as sent", "id % 100 as user_id", "7L as movie_id", "float(400 - id) as prediction", "'T' as title"
+    )
+    messages = encode_predictions(scores.withColumn("genres", F.array(F.lit("A"))))
+    records = open_topic(spark, "kafka://a.example:9092/predictions?partitions=2").as_records(messages)
+    assert records.columns == ["partition", "key", "value"]
+    assert rows_of(records, "key", "value") == rows_of(messages, "msg_key", "msg_value")
+    assert rows_of(records.select("partition").distinct()) == [(0,), (1,)]
+
+    # As on a broker, each partition counts on its own, and one is far ahead of the other.
+    in_order = Window.partitionBy("partition").orderBy("sent")
+    offset = F.row_number().over(in_order) + 1000 * F.col("partition")
+    stored = records.join(messages, records.value == messages.msg_value).withColumn("offset", offset.cast("bigint"))
+    read = published_predictions(KafkaTopic.as_messages(stored.withColumn("timestamp", F.current_timestamp())))
+    latest = read.groupBy("user_id").agg(F.max_by("prediction", "msg_offset"))
+    assert rows_of(latest) == [(user, 100.0 - user) for user in range(100)]
+    with pytest.raises(ValueError, match="partitions=N"):
+        open_topic(spark, "kafka://a.example:9092/predictions").as_records(messages)
+
+
+def test_a_file_topic_takes_its_file_size_from_its_address(spark, tmp_path):
+    topic = open_topic(spark, f"{tmp_path}/topic?messages_per_file=20")
+    topic.publish(spark.range(0, 50, 1, 1).selectExpr("'' as msg_key", "string(id) as msg_value"))
+    assert rows_of(topic.read().groupBy("_metadata.file_name").count(), "count") == [(10,), (20,), (20,)]
+
+
+def test_the_listing_for_a_write_does_not_grow_with_the_history(spark, table, tmp_path, monkeypatch):
+    log, writer = CommitLog(spark, str(tmp_path / "log")), uuid4()
+    topic, segments = FileTopic(spark, f"{tmp_path}/topic"), NumberedFolder(Location(spark, f"{tmp_path}/topic"))
+    versions = [*range(1, 300, 7), 9_999, 10_000, 1_000_001]
+    for version in versions:
+        Path(segments.place(f"{version:010d}-upto-{version}-{writer}.{version}").path).mkdir(parents=True)
+        with log.commit(version, since=1, token=f"batch {version}"):
+            pass
+    assert [commit.version for commit in log.history()] == versions
+
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listed.extend(names(folder)) or names(folder))
+    with log.commit(1_000_002, since=1_000_002):
+        topic.publish(table(MESSAGE, [("k", "v")]), f"{writer}.1000002")
+    assert [commit.version for commit in log.live()] == [1_000_001, 1_000_002]
+    assert not [name for name in listed if name[:10].isdigit() and 100 <= int(name[:10]) < 1_000_000]
+    assert rows_of(topic.read(), "msg_offset") == [(1_000_002,)]
+
+
 def test_a_model_comes_back_with_its_vectors_and_settings(spark, model, tmp_path):
     ModelStore(spark, str(tmp_path / "model")).save(model)
     loaded = ModelStore(spark, str(tmp_path / "model")).load()
@@ -105,8 +155,14 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert root.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:/s"})) == "hdfs:/s"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=cluster, conf={}))
+def test_a_cluster_never_gets_a_folder_of_one_machine(monkeypatch):
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/local")
+
+    def root_of(master, **settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": "hdfs:/w", **settings}
+        return shared_root(SimpleNamespace(sparkContext=context, conf=conf))
+
+    assert {root_of(master, **{"spark.checkpoint.dir": "hdfs:/s"}) for master in ("yarn", "local[2]")} == {"hdfs:/s"}
+    assert {root_of(master) for master in ("yarn", "local-cluster[2,1,1024]")} == {"hdfs:/w/reelwise-scratch"}
+    assert root_of("local[2]") == "/local"

@@ -1,6 +1,7 @@
 """Keyed tables: who wins a key, and what is left after a write that fails."""
 
 import random
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -91,7 +92,10 @@ def test_obsolete_paths_spare_the_live_rows_and_the_last_token(table, tables):
     obsolete = [Path(path) for path in notes.log.obsolete_paths()]
     assert all(path.exists() for path in obsolete)
     kinds = [(path.parent.name, path.name.rpartition("-")[2]) for path in obsolete]
-    assert kinds == [("commits", "first"), ("data", "first"), ("data", "second")]
+    assert kinds == [("commits", "first"), ("commits", "second"), ("data", "first"), ("data", "second")]
+    for path in obsolete:
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert notes.has_applied("second") and rows_of(notes.read()) == [(1, "second")]
 
 
 def test_a_table_can_be_opened_by_name_once_it_exists(tables):
