@@ -6,7 +6,6 @@ large data in MapReduce", 2012). Neighbours that one curve separates, another ke
 are cut by count, so unlike hash buckets they cannot grow, however many vectors crowd into one spot.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,13 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import divided, length
-from reelwise.operators.arrays import sorted_vectors, split_by, to_matrix
+from reelwise.operators.arrays import sorted_vectors, to_matrix
 from reelwise.operators.keyed import top_per_group
+from reelwise.operators.numbering import numbered
 from reelwise.operators.ranking import best_matches
 from reelwise.operators.sizing import spread_if_small
+from reelwise.sources.scratch import Scratch
 
-_ROWS_PER_TASK = 1_000_000
-_MAX_CURVES = 10
+# At rank 10, this finds about nine in ten true neighbours among half a million vectors. Each further
+# fourfold of vectors calls for one more curve.
+CURVES = 7
 
 
 def unit_vectors(vectors: DataFrame, rank: int) -> DataFrame:
@@ -34,14 +36,6 @@ def _to_units(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _curves_needed(n_stretches: int) -> int:
-    """Enough curves to find about nine in ten true neighbours at rank 10.
-
-    Four times the stretches call for one more curve, until a stretch is enclosed on all sides and loses no more.
-    """
-    return 1 if n_stretches < 2 else min(_MAX_CURVES, 2 + round(math.log(n_stretches, 4)))
-
-
 def _curve_places(units: np.ndarray, seed: tuple[int, int]) -> pa.Array:
     """Each vector's place on one curve: the bits of its 16-bit coordinates, interleaved from the top."""
     random = np.random.default_rng(seed)
@@ -53,29 +47,16 @@ def _curve_places(units: np.ndarray, seed: tuple[int, int]) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * rank), count, [None, places]).cast(pa.binary())
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Cut each curve into runs of ``size`` rows. The last run takes the remainder, so that none is tiny."""
-    for _, on_curve in split_by(batches, "curve"):
-        pending: list[pa.RecordBatch] = []
-        for batch in on_curve:
-            rows = pa.Table.from_batches([*pending, batch])
-            while len(rows) >= 2 * size:
-                yield rows[:size]
-                rows = rows[size:]
-            pending = rows.to_batches()
-        yield pa.Table.from_batches(pending)
-
-
 def approximate_neighbours(
-    vectors: DataFrame, rank: int, k: int, curves: int | None = None, stretch: int = 1024, seed: int = 42
+    vectors: DataFrame, rank: int, k: int, curves: int = CURVES, stretch: int = 1024, seed: int = 42
 ) -> DataFrame:
     """For each non-zero vector, ``k`` others as ``id``, ``rank``, ``match_id`` and their true cosine ``score``.
 
-    More ``curves`` or a longer ``stretch`` find more of the true neighbours, at a cost in proportion.
+    More ``curves`` or a longer ``stretch`` find more of the true neighbours, at a cost in proportion. Stretches
+    are counted off along the whole curve, so the result does not depend on the cluster. The last one takes the
+    remainder, so that none is tiny.
     """
     vectors = vectors.where(length("features", rank) > 0).select("id", F.col("features").cast("array<float>"))
-    count = vectors.count()
-    curves = curves or _curves_needed(count // stretch)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,20 +65,20 @@ def approximate_neighbours(
                 labelled = batch.append_column("curve", pa.repeat(curve, len(batch)))
                 yield labelled.append_column("place", _curve_places(units, (seed, curve)))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _stretches(batches, stretch):
-            ids, matrix = sorted_vectors(rows)
-            units = _to_units(matrix)
-            found = best_matches(units, ids, units, k, banned=(ids, np.arange(len(ids))))
-            yield pa.record_batch({"id": ids[found.rows], "match_id": found.ids, "score": found.scores})
+    def search(rows: pa.Table) -> pa.Table:
+        ids, matrix = sorted_vectors(rows)
+        units = _to_units(matrix)
+        found = best_matches(units, ids, units, k, banned=(ids, np.arange(len(ids))))
+        return pa.table({"id": ids[found.rows], "match_id": found.ids, "score": found.scores})
 
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(cores, count * curves // stretch), math.ceil(count * curves / _ROWS_PER_TASK))
     schema = "id bigint, features array<float>, curve bigint, place binary"
-    placed = spread_if_small(vectors, "id").mapInArrow(place, schema)
-    # The id lets equal vectors be split among tasks.
-    order = ["curve", "place", "id"]
-    in_order = placed.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    found = in_order.mapInArrow(search, "id bigint, match_id bigint, score double").repartition("id")
-    distinct = found.groupBy("id", "match_id").agg(F.max("score").alias("score"))
+    with Scratch(vectors.sparkSession, "curves") as scratch:
+        placed = scratch.keep(spread_if_small(vectors, "id").mapInArrow(place, schema))
+        # The id lets equal vectors be split among tasks.
+        with numbered(placed.orderBy("curve", "place", "id").drop("place"), "number", start=0) as (rows, n_placed):
+            count = max(1, n_placed // curves)
+            nth = F.least(F.expr(f"number % {count} div {stretch}"), F.lit(max(0, count // stretch - 1)))
+            cut = Scratch(vectors.sparkSession, "stretches").keep(rows.withColumn("number", nth))
+    found = cut.groupBy("curve", "number").applyInArrow(search, "id bigint, match_id bigint, score double")
+    distinct = found.repartition("id").groupBy("id", "match_id").agg(F.max("score").alias("score"))
     return top_per_group(distinct, ["id"], [F.desc("score"), "match_id"], k).select("id", "rank", "match_id", "score")

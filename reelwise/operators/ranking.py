@@ -6,7 +6,8 @@ are cut into blocks of bounded size, and the winners of each pair of blocks are
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ MAX_BROADCAST_VALUES = 4_000_000
 BLOCK_VALUES = 500_000
 
 _SCORES_IN_CACHE = 1 << 17
+_OUTERMOST_ITEMS = 128
 _MATCH_SCHEMA = "id bigint, shelf string, rank int, match_id bigint, score double"
 
 Shelf = tuple[str, np.ndarray, np.ndarray]
@@ -97,6 +99,42 @@ def best_matches(
     return _joined(parts)
 
 
+def pruned_matches(
+    queries: np.ndarray,
+    ids: np.ndarray,
+    candidates: np.ndarray,
+    k: int,
+    decimals: int | None = None,
+    banned: tuple[np.ndarray, np.ndarray] | None = None,
+) -> Matches:
+    """The same as ``best_matches``, without scoring the candidates that a bound rules out for a query.
+
+    No candidate beats the score of the candidates' centre by more than its distance from that centre times the
+    query's length (after Teflioudi et al., "LEMP", SIGMOD 2015). The outermost few give each query a k-th score to
+    beat, and thus the distance below which it need not look.
+    """
+    if banned or decimals is not None or len(ids) <= max(k, _OUTERMOST_ITEMS):
+        return best_matches(queries, ids, candidates, k, decimals, banned)
+    centre = candidates.mean(axis=0)
+    distances = np.linalg.norm(candidates - centre, axis=1)
+    inwards = np.argsort(-distances)
+    to_beat = np.partition(queries @ candidates[inwards[: max(k, _OUTERMOST_ITEMS)]].T, -k, axis=1)[:, -k]
+    lengths = np.linalg.norm(queries, axis=1).clip(min=1e-300)
+    # The allowance keeps every candidate that could tie once scores are rounded to 32 bits.
+    allowance = 1e-6 * (distances.max() + np.linalg.norm(centre))
+    n_needed = np.searchsorted(-distances[inwards], allowance - (to_beat - queries @ centre) / lengths, "right")
+    # Queries that need about as many candidates are scored together.
+    depths = np.ceil(1.25 ** np.ceil(np.log(n_needed + 1) / np.log(1.25))).astype(int)
+    parts = []
+    for depth in np.unique(depths):
+        rows, kept = np.flatnonzero(depths == depth), np.sort(inwards[:depth])
+        found = best_matches(queries[rows], ids[kept], candidates[kept], k)
+        parts.append(found._replace(rows=rows[found.rows]))
+    matches = _joined(parts)
+    order = np.argsort(matches.rows, kind="stable")
+    return Matches(*(array[order] for array in matches))
+
+
 def _as_batch(query_ids: np.ndarray, shelf: str, matches: Matches) -> pa.RecordBatch:
     return pa.record_batch(
         {
@@ -115,14 +153,14 @@ def _shelves(items: pa.Table) -> list[Shelf]:
 
 
 def _rank_shelves(
-    queries: pa.RecordBatch, shelves: list[Shelf], k: int, decimals: int | None
+    queries: pa.RecordBatch, shelves: list[Shelf], search: Callable[..., Matches]
 ) -> Iterator[pa.RecordBatch]:
     if not len(queries):
         return
     query_ids, matrix = queries["id"].to_numpy(), to_matrix(queries["features"])
     banned = to_ragged(queries["banned"]) if "banned" in queries.column_names else None
     for label, ids, candidates in shelves:
-        yield _as_batch(query_ids, label, best_matches(matrix, ids, candidates, k, decimals, banned))
+        yield _as_batch(query_ids, label, search(matrix, ids, candidates, banned=banned))
 
 
 def _block_of(id_column: str, n_blocks: int) -> Column:
@@ -144,7 +182,8 @@ class Ranker:
     ``shelf`` label, under which each shelf gets its own ranking and an id need be unique only on its shelf.
 
     Results have ``id``, ``shelf``, ``rank``, ``match_id`` and a double ``score``. Scores are compared as
-    32-bit floats, or to ``decimals`` places if given, and ties go to the lower ``match_id``.
+    32-bit floats, or to ``decimals`` places if given, and ties go to the lower ``match_id``. ``prune`` changes
+    no result, but saves most of the scoring where a few items lie far from the rest.
     """
 
     def __init__(
@@ -154,7 +193,9 @@ class Ranker:
         decimals: int | None = None,
         max_broadcast_values: int = MAX_BROADCAST_VALUES,
         block_values: int = BLOCK_VALUES,
+        prune: bool = False,
     ):
+        self._search = partial(pruned_matches if prune else best_matches, decimals=decimals)
         self._items = _shelved(items)
         self._decimals = decimals
         self._block_rows = max(1, block_values // rank)
@@ -163,7 +204,7 @@ class Ranker:
 
     def best_items(self, users: DataFrame, k: int, exclude: DataFrame | None = None) -> DataFrame:
         """Each user's ``k`` best items, other than the (``id``, ``match_id``) pairs in ``exclude``."""
-        shared, decimals = self._shared, self._decimals
+        shared, search = self._shared, partial(self._search, k=k)
         users = users.select("id", "features")
         if exclude is not None:
             # Only items can be banned, so a user's bans never outnumber the items of a broadcast or a block.
@@ -174,7 +215,7 @@ class Ranker:
 
         def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _rank_shelves(batch, shared.value, k, decimals)
+                yield from _rank_shelves(batch, shared.value, search)
 
         users = spread_if_small(users, "id")
         if exclude is not None:
@@ -202,14 +243,14 @@ class Ranker:
     def _by_blocks(
         self, queries: DataFrame, candidates: DataFrame, k: int, exclude: DataFrame | None = None
     ) -> DataFrame:
-        decimals = self._decimals
+        search = partial(self._search, k=k)
         n_query_blocks, n_candidate_blocks = (
             max(1, math.ceil(side.count() / self._block_rows)) for side in (queries, candidates)
         )
 
         def rank(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
             shelves = _shelves(candidate_block)
-            found = [part for rows in query_block.to_batches() for part in _rank_shelves(rows, shelves, k, decimals)]
+            found = [part for rows in query_block.to_batches() for part in _rank_shelves(rows, shelves, search)]
             return pa.Table.from_batches(found) if found else pa.table({})
 
         queries = queries.withColumn("query_block", _block_of("id", n_query_blocks))
@@ -224,7 +265,7 @@ class Ranker:
         tiles = queries.groupBy(*tile).cogroup(candidates.groupBy(*tile))
         return self._merged(tiles.applyInArrow(rank, _MATCH_SCHEMA), k)
 
-    def _merged(self, partial: DataFrame, k: int) -> DataFrame:
+    def _merged(self, winners: DataFrame, k: int) -> DataFrame:
         compared = F.col("score").cast("float") if self._decimals is None else F.round("score", self._decimals)
-        best = top_per_group(partial, ["id", "shelf"], [compared.desc(), "match_id"], k)
-        return best.select(partial.columns)
+        best = top_per_group(winners, ["id", "shelf"], [compared.desc(), "match_id"], k)
+        return best.select(winners.columns)

@@ -24,14 +24,19 @@ def hot_keys(rows: DataFrame, key: str, min_share: float = 0.01) -> list:
     return [row.value for row in leaders[1:] if row.n >= max(_LEAST_SAMPLED_ROWS, min_share * leaders[0].n)]
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence, deal_by: str) -> DataFrame:
-    """An inner or left join that shares the rows of each ``hot`` key among tasks, by their ``deal_by`` column."""
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence, deal_by: str, also: Sequence[str] = ()
+) -> DataFrame:
+    """An inner or left join that shares the rows of each ``hot`` key among tasks, by their ``deal_by`` column.
+
+    The columns in ``also`` must agree too.
+    """
     if not hot:
-        return rows.join(table, key, how)
+        return rows.join(table, [key, *also], how)
     n_salts = 8 * rows.sparkSession.sparkContext.defaultParallelism
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
     # The partition tells equal rows apart. Unlike a random salt, this one is the same when a task is run again.
     salt = F.when(is_hot, F.pmod(F.xxhash64(F.spark_partition_id(), deal_by), F.lit(n_salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt.cast("int"))
-    return salted.join(table.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+    return salted.join(table.withColumn("_salt", every_salt), [key, *also, "_salt"], how).drop("_salt")

@@ -1,7 +1,5 @@
 """Ranked lists. Every list counts its ``rank`` from 1, best first, and gives ties to the lower id."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +8,10 @@ from reelwise.functions.vectors import dot
 from reelwise.model.factors import FactorModel
 from reelwise.operators.cooccurrence import shared_audience
 from reelwise.operators.keyed import top_per_group
-from reelwise.operators.neighbours import approximate_neighbours, unit_vectors
+from reelwise.operators.neighbours import CURVES, approximate_neighbours, unit_vectors
 from reelwise.operators.ranking import Ranker
+from reelwise.operators.salting import hot_keys, salted_join
+from reelwise.sources.scratch import Scratch
 from reelwise.sources.tables import Namespace, TableSpec
 
 LIST_LENGTH = 10
@@ -20,6 +20,11 @@ SIMILARITY_DECIMALS = 9
 RECOMMENDATIONS = TableSpec(
     "recommendations", "user_id bigint, rank int, movie_id bigint, title string, score float", ("user_id", "rank")
 )
+CO_LIKE_LISTS = TableSpec(
+    "co_like_recommendations",
+    "user_id bigint, rank int, movie_id bigint, title string, score double, n_liked bigint",
+    key=("user_id", "rank"),
+)
 
 
 def movie_lists(ranker: Ranker, user_vectors: DataFrame, k: int, seen: DataFrame | None = None) -> DataFrame:
@@ -128,25 +133,9 @@ def best_per_genre(model: FactorModel, movies: DataFrame) -> DataFrame:
     return matches.selectExpr("id as user_id", "shelf as genre", "match_id as movie_id", "float(score) as score")
 
 
-def near_top_movies(
-    model: FactorModel,
-    k: int = LIST_LENGTH,
-    max_miss_rate: float = 0.02,
-    panel_sizes: Sequence[int] = (2_000, 16_000, 128_000),
-) -> DataFrame:
-    """Near-best lists for all users, from scoring only the movies that made the exact lists of a user panel.
-
-    The share of panel entries that no other panellist has estimates how many true entries any other user
-    loses. The panel grows until that is at most ``max_miss_rate``; failing that, the lists are exact.
-    """
-    exact = Ranker(model.movies, model.rank)
-    for size in panel_sizes:
-        panel = model.users.orderBy(F.xxhash64("id"), "id").limit(size)
-        listed = movie_lists(exact, panel, k).groupBy("movie_id").count().toArrow()
-        counts = listed["count"].to_numpy()
-        if (counts == 1).sum() <= max_miss_rate * counts.sum():
-            return top_movies(model, k, movies=model.movies.sparkSession.createDataFrame(listed))
-    return movie_lists(exact, model.users, k)
+def near_top_movies(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
+    """The best lists for all users, from scoring for each only the movies that a bound cannot rule out."""
+    return movie_lists(Ranker(model.movies, model.rank, prune=True), model.users, k)
 
 
 def exposure(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -170,15 +159,40 @@ def nearest_movies(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     return matches.selectExpr("id as movie_id", "rank", "match_id as similar_movie_id", "score as similarity")
 
 
-def near_users(model: FactorModel, k: int = 5, curves: int | None = None) -> DataFrame:
+def near_users(model: FactorModel, k: int = 5, curves: int = CURVES) -> DataFrame:
     """Taste neighbours for every user. Similarities are exact; that no closer user exists is only likely."""
     matches = approximate_neighbours(model.users, model.rank, k, curves)
     return matches.selectExpr("id as user_id", "rank", "match_id as similar_user_id", "score as similarity")
 
 
-def liked_together(ratings: DataFrame, k: int = LIST_LENGTH, min_shared: int = 2) -> DataFrame:
-    """For each movie, those whose fans overlap most with its own by the Jaccard index. Needs no model."""
+def liked_together(
+    ratings: DataFrame, k: int = LIST_LENGTH, min_shared: int = 2, movies: DataFrame | None = None
+) -> DataFrame:
+    """For each movie, those whose fans overlap most with its own by the Jaccard index. Needs no model.
+
+    ``movies`` narrows what may be a neighbour.
+    """
     shared = shared_audience(ratings.where(is_liked()).select("user_id", "movie_id"), min_shared)
+    if movies is not None:
+        shared = shared.join(movies.selectExpr("movie_id as other_movie_id"), "other_movie_id", "left_semi")
     measured = shared.withColumn("jaccard", F.expr("n_both / (n_users + n_other_users - n_both)"))
     best = top_per_group(measured, ["movie_id"], [F.desc("jaccard"), "other_movie_id"], k)
     return best.select("movie_id", "rank", "other_movie_id", "n_both", "jaccard")
+
+
+def publish_co_like_lists(
+    ratings: DataFrame, movies: DataFrame, tables: Namespace, k: int = LIST_LENGTH, n_neighbours: int = 10
+) -> None:
+    """Replace a table of personal lists that need no model: the unrated neighbours of the movies that a user likes.
+
+    A movie's score is the sum of its similarities to the liked movies that have it among their ``n_neighbours``.
+    """
+    pair, likes = ["user_id", "movie_id"], ratings.where(is_liked()).select("user_id", "movie_id")
+    with Scratch(ratings.sparkSession, "neighbours") as scratch:
+        neighbours = scratch.keep(liked_together(ratings, n_neighbours, movies=movies))
+        reached = salted_join(likes, neighbours, "movie_id", "inner", hot_keys(likes, "movie_id"), "user_id")
+        candidates = reached.groupBy("user_id", F.col("other_movie_id").alias("movie_id"))
+        scored = candidates.agg(F.sum("jaccard").alias("score"), F.count("*").alias("n_liked"))
+        order = [F.round("score", SIMILARITY_DECIMALS).desc(), "movie_id"]
+        best = top_per_group(scored.join(ratings, pair, "left_anti"), ["user_id"], order, k)
+        tables.table(CO_LIKE_LISTS).replace(best.join(movies, "movie_id"))
