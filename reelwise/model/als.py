@@ -20,7 +20,6 @@ from reelwise.model.factors import FactorModel
 from reelwise.model.settings import QUICK, AlsSettings, Fit
 from reelwise.model.steps import JoinSteps, ScanSteps
 from reelwise.operators.sizing import collect_if_few
-from reelwise.session import map_concurrently
 from reelwise.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -50,7 +49,7 @@ class AlsTrainer:
         self.fits = dict(enumerate(fits))
         fold = "smallint(fold) as fold" if "fold" in ratings.columns else "smallint(0) as fold"
         ratings = ratings.selectExpr("bigint(user_id)", "bigint(movie_id)", "float(rating)", fold)
-        means = F.array(*(F.avg(F.when(fit.sees(), F.col("rating"))) for fit in fits))
+        means = F.array(*(F.avg(F.when(fit.sees(), fit.rating())) for fit in fits))
         rated = ratings.groupBy(F.col("movie_id").alias("id")).agg(means.alias("means"))
         capacity = max_task_moments // (max(fit.settings.rank for fit in fits) + 1) ** 2
         few_movies = collect_if_few(rated, capacity)
@@ -93,13 +92,14 @@ class AlsTrainer:
     def finish(self, movies: DataFrame, fits: Mapping[int, Fit], home: Scratch) -> list[FactorModel]:
         """Per fit, the model of these movie vectors and the user vectors that suit them best."""
         movies = home.keep(_as_stored(movies))
+        # One pass solves the users of all fits. Each fit then gets files of its own, which are all that it reads.
+        users = home.keep(_as_stored(self.steps.step(movies, fits).users()), split_by="fit" if len(fits) > 1 else None)
 
-        def model_of(number: int) -> FactorModel:
-            settings, own_movies = fits[number].settings, movies.where(F.col("fit") == number)
-            users = home.keep(_as_stored(self.steps.step(own_movies, {number: fits[number]}).users()))
-            return FactorModel(users.drop("fit"), own_movies.drop("fit"), settings.rank, training=asdict(settings))
+        def model_of(number: int, settings: AlsSettings) -> FactorModel:
+            sides = (side.where(F.col("fit") == number).drop("fit") for side in (users, movies))
+            return FactorModel(*sides, settings.rank, training=asdict(settings))
 
-        return map_concurrently(self._spark, model_of, fits)
+        return [model_of(number, fit.settings) for number, fit in fits.items()]
 
     def _first_movies(self, number: int, start: FactorModel | None) -> DataFrame:
         """Unless ``start`` knows better: the mean rating, then values near zero that depend on the id and the seed."""

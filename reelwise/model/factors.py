@@ -19,6 +19,9 @@ ColdStart = Literal["drop", "keep"]
 # By default, Spark broadcasts a table of up to this size, and hot ids then do no harm.
 SMALL_VECTOR_BYTES = 10 << 20
 
+# One task would get through a batch of up to this size sooner than a search for its hot ids.
+SMALL_BATCH_BYTES = 32 << 20
+
 
 def by_side(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Stack rows about users on rows about movies, under a first column ``side``."""
@@ -41,6 +44,7 @@ class FactorModel:
     user_column: str = "user_id"
     movie_column: str = "movie_id"
     training: Mapping[str, Any] = field(default_factory=dict)
+    find_hot_ids: bool = field(default=True, repr=False)
 
     @classmethod
     def from_mllib(cls, model: ALSModel) -> Self:
@@ -62,16 +66,29 @@ class FactorModel:
         users, movies = carried_over(newer.users, self.users), carried_over(newer.movies, self.movies)
         return replace(self, users=users, movies=movies, training=newer.training)
 
-    def score(self, pairs: DataFrame, cold_start: ColdStart = "drop", find_hot_ids: bool = True) -> DataFrame:
+    def arranged(self) -> Self:
+        """The same model with its users partitioned and sorted by id. Once cached, they never move for a join."""
+        if estimated_bytes(self.users) <= SMALL_VECTOR_BYTES:
+            return self
+        n_partitions = int(self.users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return replace(self, users=self.users.repartition(n_partitions, "id").sortWithinPartitions("id"))
+
+    def for_batch(self, batch: DataFrame) -> Self:
+        """An ``arranged`` model narrowed to the users of a batch. Each id is looked up once, however hot it is."""
+        if estimated_bytes(self.users) <= SMALL_VECTOR_BYTES:
+            return self
+        return replace(self, users=self.users_among(batch), find_hot_ids=estimated_bytes(batch) > SMALL_BATCH_BYTES)
+
+    def score(self, pairs: DataFrame, cold_start: ColdStart = "drop") -> DataFrame:
         """Add the unclipped double ``score`` and the flags ``cold_user`` and ``cold_movie``. Repeats stay.
 
         Spark broadcasts a side whose vectors it measures to be small. For a larger side, ``pairs`` is first read
-        once to find and salt its hot ids. Where that costs too much, they can be left to adaptive execution.
+        once to find and salt its hot ids. A model without ``find_hot_ids`` leaves them to adaptive execution.
         """
         how = {"drop": "inner", "keep": "left"}[cold_start]
 
         def attach(rows: DataFrame, vectors: DataFrame, key: str, other_key: str, name: str) -> DataFrame:
-            needs_salt = find_hot_ids and not pairs.isStreaming and estimated_bytes(vectors) > SMALL_VECTOR_BYTES
+            needs_salt = self.find_hot_ids and not pairs.isStreaming and estimated_bytes(vectors) > SMALL_VECTOR_BYTES
             keyed = vectors.select(F.col("id").alias(key), F.col("features").alias(name))
             return salted_join(rows, keyed, key, how, hot_keys(pairs, key) if needs_salt else [], other_key)
 

@@ -35,10 +35,18 @@ class AlsSettings:
 
 
 class Fit(NamedTuple):
-    """One of several models to train together: its settings, and the fold of ratings that it must not see."""
+    """One of several models to train together: its settings, and the fold of ratings that it must not see.
+
+    One that ``ignores_stars`` takes every rating for a 1, and so learns what users engage with.
+    """
 
     settings: AlsSettings
     without_fold: int | None = None
+    ignores_stars: bool = False
+
+    def rating(self) -> Column:
+        """What this model is to predict for a rated pair."""
+        return F.lit(1.0).cast("float") if self.ignores_stars else F.col("rating")
 
     def sees(self) -> Column:
         """Whether a rating's ``fold`` is one that this model learns from."""

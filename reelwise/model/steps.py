@@ -63,7 +63,8 @@ class JoinSteps:
         for number, fit in fits.items():
             settings, given = fit.settings, other_side.where(F.col("fit") == number)
             gram = gram_matrix(given, settings.rank) if settings.unobserved_weight else None
-            solved.append(fit_vectors(self._ratings.where(fit.sees()), column, given, settings.penalty(gram), number))
+            seen = self._ratings.where(fit.sees()).withColumn("rating", fit.rating())
+            solved.append(fit_vectors(seen, column, given, settings.penalty(gram), number))
         return reduce(DataFrame.unionByName, solved)
 
 
@@ -78,7 +79,8 @@ class _Block(NamedTuple):
 
     def seen_by(self, fit: Fit) -> Observations:
         kept = slice(None) if fit.without_fold is None else self.folds != fit.without_fold
-        return Observations(self.user_rows[kept], self.movie_rows[kept], self.ratings[kept])
+        ratings = np.ones_like(self.ratings) if fit.ignores_stars else self.ratings
+        return Observations(self.user_rows[kept], self.movie_rows[kept], ratings[kept])
 
 
 def _pack(batches: Iterator[pa.RecordBatch], movie_ids: Broadcast) -> Iterator[pa.RecordBatch]:

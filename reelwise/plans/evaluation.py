@@ -1,6 +1,9 @@
 """How good a model is. Only ratings on the star scale count, and an error is the score minus the rating."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +11,9 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.messages import published_predictions
 from reelwise.functions.ratings import half_stars, in_training, is_liked, on_scale, root_mean_square
+from reelwise.functions.vectors import dot
 from reelwise.model.factors import ColdStart, FactorModel
+from reelwise.operators.salting import hot_keys, salted_join
 from reelwise.plans.rating_reports import with_genre
 from reelwise.plans.recommending import LIST_LENGTH, top_movies
 from reelwise.session import inline_table
@@ -37,13 +42,24 @@ def model_error(model: FactorModel, ratings: DataFrame) -> DataFrame:
     )
 
 
-def error_against_constant(model: FactorModel, ratings: DataFrame, constant: float | None) -> DataFrame:
-    """One row: the model's ``rmse``, next to that of always predicting ``constant`` for the same ratings."""
-    return _errors(model, ratings).agg(
-        F.count("*").alias("n_scored"),
-        root_mean_square(F.lit(constant).cast("double") - F.col("rating")).alias("baseline_rmse"),
-        root_mean_square(F.col("error")).alias("rmse"),
-    )
+def errors_of_fits(models: Sequence[FactorModel], held_out: DataFrame) -> list[tuple[int, float | None, float | None]]:
+    """Per model, how many ratings it scores, the error of predicting their ``constant``, and its own error.
+
+    Each row of ``held_out`` names by ``fit`` the model that it tests, so one pass measures them all.
+    """
+
+    def attach(rows: DataFrame, side: str, other_key: str) -> DataFrame:
+        key = f"{side}_id"
+        vectors = (getattr(model, f"{side}s").select(F.lit(fit), "id", "features") for fit, model in enumerate(models))
+        stacked = reduce(DataFrame.union, vectors).toDF("fit", key, f"_{side}")
+        return salted_join(rows, stacked, key, "inner", hot_keys(held_out, key), other_key, also=["fit"])
+
+    ranks = sorted({model.rank for model in models})
+    score = F.coalesce(*(F.when(F.size("_user") == rank, dot("_user", "_movie", rank)) for rank in ranks))
+    scored = attach(attach(held_out, "user", "movie_id"), "movie", "user_id")
+    errors = (root_mean_square(guess - F.col("rating")) for guess in (F.col("constant").cast("double"), score))
+    found = {fit: tuple(figures) for fit, *figures in scored.groupBy("fit").agg(F.count("*"), *errors).collect()}
+    return [found.get(fit, (0, None, None)) for fit in range(len(models))]
 
 
 def error_against_model(model: FactorModel, rival: FactorModel, ratings: DataFrame, cold_score: float) -> DataFrame:
@@ -145,7 +161,7 @@ def drift(model: FactorModel, prediction_log: DataFrame) -> DataFrame:
         .agg(F.max_by("prediction", "msg_offset").cast("float").alias("prediction"))
     )
     shift = F.abs(F.col("score") - F.col("prediction"))
-    movies = model.score(latest, find_hot_ids=False).groupBy("movie_id")
+    movies = replace(model, find_hot_ids=False).score(latest).groupBy("movie_id")
     return movies.agg(
         F.count("*").alias("n_pairs"), F.avg(shift).alias("avg_abs_shift"), F.max(shift).alias("max_abs_shift")
     )

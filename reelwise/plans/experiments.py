@@ -1,6 +1,7 @@
 """Experiments that train on one part of the ratings and measure the model on another."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -13,10 +14,10 @@ from reelwise.functions.ratings import is_liked, on_scale, split_bucket
 from reelwise.model.als import AlsTrainer, train
 from reelwise.model.factors import FactorModel
 from reelwise.model.settings import IMPLICIT, SERVING, AlsSettings, Fit
-from reelwise.plans.evaluation import error_against_constant, list_quality
+from reelwise.plans.evaluation import errors_of_fits, list_quality
 from reelwise.plans.recommending import LIST_LENGTH
-from reelwise.plans.training import kept_split, mean_rating, train_implicit, usable_ratings
-from reelwise.session import inline_table, map_concurrently, run_concurrently
+from reelwise.plans.training import kept_split, mean_rating, usable_ratings
+from reelwise.session import inline_table
 from reelwise.sources.models import ModelStore
 from reelwise.sources.scratch import Scratch
 
@@ -56,10 +57,11 @@ def tune(
         training, held_out = kept_split(ratings, scratch)
         with AlsTrainer(training, [Fit(settings) for settings in grid]) as trainer:
             models = trainer.run(scratch)
-        mean = mean_rating(training)
-        errors = map_concurrently(spark, lambda model: error_against_constant(model, held_out, mean).first(), models)
-        best = min(range(len(grid)), key=lambda i: math.inf if errors[i].rmse is None else errors[i].rmse)
-        store.save(models[best].noting(holdout_rmse=errors[best].rmse), overwrite)
+        every_fit = F.explode(F.lit(list(range(len(grid))))).alias("fit")
+        errors = errors_of_fits(models, held_out.select("*", F.lit(mean_rating(training)).alias("constant"), every_fit))
+        rmses = [rmse for *_, rmse in errors]
+        best = min(range(len(grid)), key=lambda i: math.inf if rmses[i] is None else rmses[i])
+        store.save(models[best].noting(holdout_rmse=rmses[best]), overwrite)
 
     rows = [(i + 1, settings.rank, settings.regularisation, *errors[i], i == best) for i, settings in enumerate(grid)]
     return inline_table(spark, rows, f"setting int, model_rank int, regularisation double, {_ERRORS}, is_best boolean")
@@ -77,14 +79,14 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5, settings: AlsSettings =
         folded = scratch.keep(usable_ratings(ratings).withColumn("fold", F.floor(split_bucket() * n_folds / 100)))
         with AlsTrainer(folded, [Fit(settings, without_fold=fold) for fold in range(n_folds)]) as trainer:
             models = trainer.run(scratch)
-
-        def validate(fold: int) -> tuple:
-            is_held_out = F.col("fold") == fold
-            sizes = [F.count_if(~is_held_out), F.count_if(is_held_out)]
-            n_train, n_test, mean = folded.agg(*sizes, F.avg(F.when(~is_held_out, F.col("rating")))).first()
-            return fold, n_train, n_test, *error_against_constant(models[fold], folded.where(is_held_out), mean).first()
-
-        rows = map_concurrently(spark, validate, range(n_folds))
+        n_test, stars = Counter(), Counter()
+        for fold, count, total in folded.groupBy("fold").agg(F.count("*"), F.sum("rating")).collect():
+            n_test[fold], stars[fold] = count, total
+        n_train = [n_test.total() - n_test[fold] for fold in range(n_folds)]
+        means = F.lit([(stars.total() - stars[fold]) / max(n_train[fold], 1) for fold in range(n_folds)])
+        tested = folded.withColumns({"fit": F.col("fold").cast("int"), "constant": means[F.col("fold")]})
+        errors = errors_of_fits(models, tested)
+    rows = [(fold, n_train[fold], n_test[fold], *errors[fold]) for fold in range(n_folds)]
     return inline_table(spark, rows, f"fold int, n_train bigint, n_test bigint, {_ERRORS}")
 
 
@@ -104,9 +106,8 @@ def compare_recommenders(ratings: DataFrame, settings: AlsSettings = SERVING, k:
     spark = ratings.sparkSession
     training, held_out = kept_split(ratings)
     implicit = replace(IMPLICIT, rank=settings.rank, iterations=settings.iterations)
-    stars, engagement = run_concurrently(
-        spark, lambda: train(training, settings), lambda: train_implicit(training, implicit)
-    )
+    with AlsTrainer(training, [Fit(settings), Fit(implicit, ignores_stars=True)]) as trainer:
+        stars, engagement = trainer.run(Scratch(spark, "models"))
     models = {"stars": stars, "engagement": engagement, "popularity": _popularity_model(training, stars.users)}
     reports = [
         list_quality(model, held_out, k, seen=training).select(F.lit(method).alias("method"), "*")

@@ -6,18 +6,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.ratings import in_training, on_scale
 from reelwise.functions.vectors import mean_vector
-from reelwise.model.als import train
 from reelwise.model.factors import FactorModel
-from reelwise.model.settings import SERVING, AlsSettings
-from reelwise.plans.evaluation import error_against_model
-from reelwise.plans.loading import load_table, parse_ratings
-from reelwise.plans.recommending import publish_lists
-from reelwise.plans.training import fold_in, mean_rating
+from reelwise.model.settings import UPDATE, AlsSettings
+from reelwise.plans.loading import load_table, parse_ratings, preview_rating_load
+from reelwise.plans.promotion import challenge
+from reelwise.plans.recommending import RECOMMENDATIONS, top_movies
+from reelwise.session import inline_table
 from reelwise.sources.models import ModelStore
 from reelwise.sources.scratch import Scratch
-from reelwise.sources.tables import MOVIES, RATINGS, Namespace
+from reelwise.sources.tables import MAX_BROADCAST_KEYS, MOVIES, RATINGS, Namespace
+
+NIGHTLY_LISTS = replace(RECOMMENDATIONS, schema=f"{RECOMMENDATIONS.schema}, source string")
 
 
 class Refresh(NamedTuple):
@@ -29,44 +29,36 @@ class Refresh(NamedTuple):
     model_version: int
 
 
-def _covering(model: FactorModel, ratings: DataFrame, former: FactorModel, regularisation: float) -> FactorModel:
-    """Extend a model to every rater and every user of the ``former`` one, so that nobody loses their list.
-
-    Users with usable ratings are folded in. The rest get the mean vector, and so what pleases on average.
-    """
-    model, _ = fold_in(model, ratings, "user", regularisation)
-    average = model.users.agg(mean_vector("features", model.rank)).first()[0]
-    if None in average:
-        return model
-    everyone = ratings.selectExpr("user_id as id").union(former.users.select("id")).distinct()
-    rest = everyone.join(model.users, "id", "left_anti").withColumn("features", F.lit(average).cast("array<float>"))
-    return replace(model, users=model.users.unionByName(rest))
-
-
-def refresh(
-    rating_records: DataFrame, tables: Namespace, store: ModelStore, settings: AlsSettings = SERVING
-) -> Refresh:
+def refresh(rating_records: DataFrame, tables: Namespace, store: ModelStore, settings: AlsSettings = UPDATE) -> Refresh:
     """Merge delivered ratings, train a challenger, promote it if it is better, and replace all recommendations.
 
-    The contest is held on a fifth of the delivered pairs: the challenger does not train on them, and
-    they are newer than the saved model. A pair that a model cannot score counts as the mean rating, so
-    knowing more users is an advantage. With nothing to compare on, the saved model stays.
+    The contest is held on pairs that the load changed, which the saved model cannot have seen. If there are none,
+    as when the same delivery comes again, the saved model stays. Every rater and every user of the model gets a
+    list. Its ``source`` is ``model``, or ``average`` for a user without any usable rating.
     """
     saved, movies = store.load(), tables.open(MOVIES.name).read()
     table = tables.table(RATINGS)
+    changes = preview_rating_load(rating_records, table.read()).where(F.col("action").isin("insert", "update"))
     load_table(parse_ratings(rating_records), tables, RATINGS)
-    contested = table.last_write().where(~in_training()).select(*RATINGS.key)
-    table.compact()
-    ratings = table.read()
-    training = ratings.where(on_scale()).join(contested, list(RATINGS.key), "left_anti")
+    table.compact(min_changes=MAX_BROADCAST_KEYS)
 
     with Scratch(tables.spark, "challenger") as scratch:
-        challenger = train(training, settings, scratch)
-        contest = error_against_model(challenger, saved, table.lookup(contested), mean_rating(training))
-        new_rmse, saved_rmse = contest.first()
-        promoted = None not in (new_rmse, saved_rmse) and new_rmse < saved_rmse
-        if promoted:
-            store.save(challenger.noting(holdout_rmse=new_rmse), overwrite=True)
+        contest = challenge(saved, table.read(), changes, settings, scratch)
+        if contest.promoted:
+            store.save(contest.model, overwrite=True)
+        served = store.load() if contest.promoted else contest.model
+        tables.table(NIGHTLY_LISTS).replace(_lists_for_all(served, contest.ratings, movies))
+    return Refresh(contest.new_rmse, contest.saved_rmse, contest.promoted, store.version())
 
-    publish_lists(_covering(store.load(), ratings, saved, settings.regularisation), ratings, movies, tables)
-    return Refresh(new_rmse, saved_rmse, promoted, store.version())
+
+def _lists_for_all(model: FactorModel, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Raters without a vector get the mean one, and so what pleases on average."""
+    [average] = model.users.agg(mean_vector("features", model.rank)).first()
+    strangers = ratings.selectExpr("user_id as id").distinct().join(model.users, "id", "left_anti")
+    if None in average:
+        strangers = inline_table(ratings.sparkSession, [], "id bigint")
+    stand_ins = strangers.withColumn("features", F.lit(average).cast("array<float>"))
+    everyone = replace(model, users=model.users.select("id", "features").unionByName(stand_ins))
+    lists = top_movies(everyone, movies=movies, seen=ratings).join(movies, "movie_id")
+    sources = strangers.selectExpr("id as user_id", "'average' as source")
+    return lists.join(sources, "user_id", "left").fillna("model", ["source"])

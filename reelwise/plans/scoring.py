@@ -8,9 +8,11 @@ from reelwise.functions.messages import (
     decode_activity,
     decode_predictions,
     encode_predictions,
+    has_ids,
     unreadable_reason,
 )
 from reelwise.model.factors import FactorModel
+from reelwise.sources.scratch import Scratch
 from reelwise.sources.topics import Topic
 
 SCORED = "scored"
@@ -51,23 +53,29 @@ def score_events(events: DataFrame, model: FactorModel, movies: DataFrame) -> Da
     """Keep every decoded activity message, adding ``prediction``, ``title``, ``genres`` and a ``status``.
 
     That is ``scored``, or else the first reason why there is no prediction: ``malformed``, ``bad_id``,
-    ``cold_user``, ``cold_movie`` or ``uncatalogued``.
+    ``cold_user``, ``cold_movie`` or ``uncatalogued``. Messages without ids go around the joins, so ``events`` is
+    read more than once and should be cached or stored.
     """
     catalogued = movies.select("movie_id", "title", "genres", F.lit(True).alias("is_catalogued"))
     status = (
-        unreadable_reason()
-        .when(F.col("cold_user"), "cold_user")
+        F.when(F.col("cold_user"), "cold_user")
         .when(F.col("cold_movie"), "cold_movie")
         .when(F.col("is_catalogued").isNull(), "uncatalogued")
         .otherwise(SCORED)
     )
     prediction = F.when(status == SCORED, F.col("score").cast("float"))
-    # Looking for hot ids would decode the messages a second time, unless they are cached.
-    checked = model.score(events, "keep", find_hot_ids=events.is_cached).join(catalogued, "movie_id", "left")
-    return checked.select(*events.columns, prediction.alias("prediction"), "title", "genres", status.alias("status"))
+    checked = model.score(events.where(has_ids()), "keep").join(catalogued, "movie_id", "left")
+    scored = checked.select(*events.columns, prediction.alias("prediction"), "title", "genres", status.alias("status"))
+    unreadable = events.where(~has_ids()).withColumn("status", unreadable_reason())
+    return scored.unionByName(unreadable, allowMissingColumns=True)
 
 
 def explain_unscored(activity_log: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
-    """The activity messages that get no prediction, each with the first reason that applies."""
-    unscored = score_events(decode_activity(activity_log), model, movies).where(F.col("status") != SCORED)
-    return unscored.selectExpr("msg_offset", "status as reason", "msg_value")
+    """The activity messages that get no prediction, each with the first reason that applies.
+
+    Only ids go through the joins, where hot ones are salted. The texts are fetched afterwards, by their offsets.
+    """
+    decoded = decode_activity(activity_log).select("msg_offset", "parsed", "user_id", "movie_id")
+    events = Scratch(activity_log.sparkSession, "events").keep(decoded)
+    unscored = score_events(events, model, movies).where(F.col("status") != SCORED)
+    return unscored.join(activity_log, "msg_offset").selectExpr("msg_offset", "status as reason", "msg_value")

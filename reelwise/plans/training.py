@@ -172,7 +172,11 @@ def continue_training(
 
 
 def fold_in(
-    model: FactorModel, ratings: DataFrame, side: Side = "user", regularisation: float = 0.01
+    model: FactorModel,
+    ratings: DataFrame,
+    side: Side = "user",
+    regularisation: float = 0.01,
+    home: Scratch | None = None,
 ) -> tuple[FactorModel, DataFrame]:
     """Give unknown users, or movies, the vectors that best suit those of the other side, changing nothing else.
 
@@ -182,7 +186,7 @@ def fold_in(
     own, given = {"user": (model.users, model.movies), "movie": (model.movies, model.users)}[side]
     unknown = ratings.where(on_scale()).join(own.select(F.col("id").alias(column)), column, "left_anti")
     penalty = AlsSettings(model.rank, regularisation=regularisation).penalty()
-    solved = Scratch(ratings.sparkSession, "fold-in").keep(fit_vectors(unknown, column, given, penalty))
+    solved = (home or Scratch(ratings.sparkSession, "fold-in")).keep(fit_vectors(unknown, column, given, penalty))
     extended = own.select("id", "features").unionByName(solved.select("id", F.col("features").cast("array<float>")))
     return replace(model, **{f"{side}s": extended}), solved.select(F.col("id").alias(column), "n_ratings", "features")
 

@@ -9,7 +9,7 @@ from reelwise.model.biases import fit_biases
 from reelwise.model.factors import by_side
 from reelwise.model.segments import taste_segments
 from reelwise.plans import experiments, nightly, training
-from reelwise.plans.recommending import RECOMMENDATIONS, nested
+from reelwise.plans.recommending import nested
 from reelwise.queries.workspace import Workspace
 from reelwise.sources.snapshot import Snapshot
 from reelwise.sources.tables import MOVIES, RATINGS, TableSpec
@@ -118,7 +118,7 @@ def retrain_and_publish_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Snapshot(spark, data_dir), Workspace(spark)
     work.start_with({RATINGS: data.ratings, MOVIES: data.movies}, data.model)
     outcome = nightly.refresh(data.rating_records, work.tables, work.models)
-    return work.read(RECOMMENDATIONS).withColumns(
+    return work.read(nightly.NIGHTLY_LISTS).withColumns(
         {
             "model_version": F.lit(outcome.model_version),
             "promoted": F.lit(outcome.promoted),

@@ -23,7 +23,8 @@ def run_from_files(delivery: Delivery, work_dir: str, settings: AlsSettings = QU
     """Load, train, publish the activity, score it as a stream and archive the predictions, all under ``work_dir``.
 
     Every stage can be repeated or knows that it is done, so after a stop the same call finishes the work.
-    Returns what the archive then holds: per user and movie, ``n_documents`` and their ``prediction``.
+    Returns what the archive then holds: per user and movie, ``n_documents`` and their ``prediction``, which
+    would be null if they disagreed.
     """
     spark = delivery.spark
     tables, store = Namespace(spark, f"{work_dir}/tables"), ModelStore(spark, f"{work_dir}/model")
@@ -41,4 +42,5 @@ def run_from_files(delivery: Delivery, work_dir: str, settings: AlsSettings = QU
     archive_messages(predictions, archive, run.part("archive")).wait()
 
     pairs = archive.read().groupBy("user_id", "movie_id")
-    return pairs.agg(F.count("*").alias("n_documents"), F.max("prediction").alias("prediction"))
+    agreed = F.when(F.min("prediction") == F.max("prediction"), F.max("prediction"))
+    return pairs.agg(F.count("*").alias("n_documents"), agreed.alias("prediction"))
