@@ -1,57 +1,55 @@
-"""Grouping a user's events into sessions, which end wherever more than ``gap_s`` seconds lie between two.
+"""Grouping a user's events into sessions, which end wherever more than a given gap lies between two.
 
-Time is cut into slots of ``gap_s`` seconds. Events in one slot always share a session, and a session has an
-event in every slot that it spans. Only one row per slot is therefore put in order: with half-hour slots, at
-most 17,568 a year for a user, however many events they have.
+A session is remembered as its *visits*: one NumPy record per movie, with ``user_id``, ``movie_id``, ``n_events``
+and the whole session's ``first_us`` and ``last_us`` in microseconds. A lone event is a visit too, so visits merge
+in any order and grouping, and a user with countless events has no more visits than sessions times movies.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from reelwise.functions.times import period_number
-
-VISIT_SCHEMA = (
-    "user_id bigint, slot bigint, movie_id bigint, msg_offset bigint, "
-    "n_events bigint, first_at timestamp, last_at timestamp"
-)
-
-
-def to_visits(events: DataFrame, gap_s: int) -> DataFrame:
-    """Reduce timed events to *visits*: one row per user, slot and movie, known by its lowest ``msg_offset``."""
-    return events.groupBy("user_id", period_number(F.col("event_time"), gap_s).alias("slot"), "movie_id").agg(
-        F.min("msg_offset").alias("msg_offset"),
-        F.count("*").alias("n_events"),
-        F.min("event_time").alias("first_at"),
-        F.max("event_time").alias("last_at"),
-    )
-
-
-def to_sessions(visits: DataFrame, gap_s: int) -> DataFrame:
-    """The sessions of these visits, with their first and last time and their numbers of events and movies."""
-    slots = visits.groupBy("user_id", "slot").agg(F.min("first_at").alias("first"), F.max("last_at").alias("last"))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    opened = slots.withColumn("opening", F.when(pause <= gap_s * 1_000_000, None).otherwise(F.col("first")))
-    starts = opened.select("user_id", "slot", F.max("opening").over(in_order).alias("session_start"))
-    return (
-        visits.join(starts, ["user_id", "slot"])
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("last_at").alias("session_end"),
-            F.sum("n_events").alias("n_events"),
-            F.count_distinct("movie_id").alias("n_movies"),
-        )
-    )
-
-
-def with_slots(sessions: DataFrame, gap_s: int) -> DataFrame:
-    """Repeat each session for every ``slot`` that it spans."""
-    first, last = (period_number(F.col(name), gap_s) for name in ("session_start", "session_end"))
-    return sessions.withColumn("slot", F.explode(F.sequence(first, last)))
-
-
-def sessions_near(sessions: DataFrame, visits: DataFrame, gap_s: int) -> DataFrame:
-    """The sessions that new visits could extend or join: those in the same or a neighbouring slot."""
-    slot = F.col("slot")
-    around = visits.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-    return with_slots(sessions, gap_s).join(around, ["user_id", "slot"], "left_semi").drop("slot").distinct()
+import numpy as np
+from pyspark.sql import DataFrame
+
+_SESSION = np.dtype([(name, "<i8") for name in ("user_id", "first_us", "last_us", "n_events", "n_movies")])
+
+
+def as_visits(events: DataFrame) -> DataFrame:
+    """Each timed event as a visit of its own."""
+    times = [f"unix_micros(event_time) as {name}" for name in ("first_us", "last_us")]
+    return events.selectExpr("user_id", "movie_id", "1L as n_events", *times)
+
+
+def merge_visits(visits: np.ndarray, gap_s: int) -> np.ndarray:
+    """Join the sessions that lie at most ``gap_s`` seconds apart. The result is sorted by user and time."""
+    visits = visits[np.lexsort((visits["first_us"], visits["user_id"]))]
+    # With the ends sorted on their own, a session closes where an end is followed by a pause before the next start.
+    ends = visits["last_us"][np.lexsort((visits["last_us"], visits["user_id"]))]
+    opens = _changes(visits["user_id"])
+    opens[1:] |= visits["first_us"][1:] - ends[:-1] > gap_s * 1_000_000
+    sessions = np.cumsum(opens) - 1
+    visits["first_us"], visits["last_us"] = visits["first_us"][opens][sessions], ends[np.roll(opens, -1)][sessions]
+
+    visits = visits[np.lexsort((visits["movie_id"], sessions))]
+    firsts = np.flatnonzero(opens | _changes(visits["movie_id"]))
+    merged = visits[firsts]
+    merged["n_events"] = np.add.reduceat(visits["n_events"], firsts)
+    return merged
+
+
+def changed_sessions(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From merged visits before and after a batch, the sessions that are gone and those that are new."""
+    old, new = _sessions(before), _sessions(after)
+    return np.array(list(old - new), _SESSION), np.array(list(new - old), _SESSION)
+
+
+def _sessions(visits: np.ndarray) -> set[tuple]:
+    if not len(visits):
+        return set()
+    firsts = np.flatnonzero(_changes(visits["user_id"]) | _changes(visits["first_us"]))
+    counts = np.add.reduceat(visits["n_events"], firsts), np.diff(firsts, append=len(visits))
+    return set(zip(*(visits[name][firsts] for name in ("user_id", "first_us", "last_us")), *counts, strict=True))
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it. The first does."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs

@@ -1,21 +1,23 @@
 """Live dashboard tables. Each batch rewrites only the rows that it changes, and late events still count."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.messages import rating_events, timed_events
-from reelwise.functions.ratings import on_scale
 from reelwise.functions.times import DAY, MINUTE, utc_day
 from reelwise.model.factors import FactorModel
 from reelwise.operators.keyed import best_per_key, top_per_group
-from reelwise.operators.sessions import VISIT_SCHEMA, sessions_near, to_sessions, to_visits, with_slots
+from reelwise.operators.sessions import as_visits, changed_sessions, merge_visits
 from reelwise.plans.rating_reports import count_and_mean, with_genre
-from reelwise.session import cached
 from reelwise.sources.tables import RATINGS, Namespace, TableSpec
 from reelwise.sources.topics import Topic
-from reelwise.streaming.ingest import CURRENT_RATINGS, as_current_ratings
-from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch
-from reelwise.streaming.sinks import add_to_totals, message_quarantine, screened, start_totals
+from reelwise.streaming.ingest import keep_current_ratings, stored_and_live_ratings
+from reelwise.streaming.memory import Rows, remember
+from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, for_each_update
+from reelwise.streaming.sinks import add_to_totals, message_quarantine, reset_at_first_start, screened
 
 GENRE_WINDOWS = TableSpec(
     "genre_windows",
@@ -42,7 +44,6 @@ SESSIONS = TableSpec(
     "user_id bigint, session_start timestamp, session_end timestamp, n_events bigint, n_movies bigint",
     key=("user_id", "session_start"),
 )
-_VISITS = TableSpec("visits", VISIT_SCHEMA, key=("user_id", "slot", "movie_id", "msg_offset"))
 
 
 def _forgetting(events: DataFrame, forget_after: str | None) -> DataFrame:
@@ -69,7 +70,7 @@ def track_genre_windows(
     def update(changed: DataFrame, _token: str) -> None:
         tables.table(GENRE_WINDOWS).upsert(changed.withColumn("window_start", F.col("window.start")), is_unique=True)
 
-    return for_each_batch(windows, update, run, pinned=[movies], output_mode="update")
+    return for_each_update(windows, update, run, pinned=[movies])
 
 
 def track_trending(
@@ -104,21 +105,20 @@ def track_trending(
     counts = timely.groupBy(F.window("event_time", window, slide), "movie_id").agg(*count_and_mean())
     counts = counts.selectExpr("window.start as window_start", "movie_id", "n_ratings", "avg_rating")
     late = screened(ratings.where(is_late), F.lit("late"))
-    job = for_each_batch(counts, update_charts, run.part("charts"), output_mode="update")
+    job = for_each_update(counts, update_charts, run.part("charts"))
     return job.alongside(lambda: for_each_batch(late, keep_late, run.part("late")))
 
 
 def track_model_error(activity: Topic, model: FactorModel, tables: Namespace, run: StreamRun) -> StreamJob:
     """Keep, per day of event time, how many live ratings the model can score and how far off it is."""
-    days = tables.table(DAILY_ERROR)
+    days, model = tables.table(DAILY_ERROR), model.arranged()
     derived = {
         "rmse": F.sqrt(F.try_divide("squared_error", "n_scored")),
         "mae": F.try_divide("absolute_error", "n_scored"),
     }
 
     def update(batch: DataFrame, token: str) -> None:
-        # Counting the events apart leaves an inner join, for which a small batch is sent to the vectors.
-        errors = model.score(batch).selectExpr(
+        errors = model.for_batch(batch).score(batch).selectExpr(
             "event_day",
             "1 as n_scored",
             "pow(score - rating, 2) as squared_error",
@@ -127,8 +127,7 @@ def track_model_error(activity: Topic, model: FactorModel, tables: Namespace, ru
         events = batch.selectExpr("event_day", "1 as n_events", "0 as n_scored")
         add_to_totals(days, events.unionByName(errors, allowMissingColumns=True), derived, token)
 
-    if run.is_first_start(tables.spark) and days.exists():
-        days.replace(None)
+    reset_at_first_start(days, run)
     ratings = rating_events(activity.subscribe(run.batch_limit))
     dated = ratings.select("user_id", "movie_id", "rating", utc_day(F.col("event_time")).alias("event_day"))
     return for_each_batch(dated, update, run, pinned=[model.users, model.movies])
@@ -140,40 +139,34 @@ def track_movie_ratings(activity: Topic, ratings: DataFrame, tables: Namespace,
     A batch takes the old rating of each pair that it touches out of the totals and puts the new one in,
     so a popular movie is never recounted.
     """
-    current, totals = run.state_table(tables.spark, CURRENT_RATINGS), tables.table(MOVIE_RATINGS)
-    derived = {"avg_rating": F.col("stars") / F.col("n_ratings")}
+    totals = tables.table(MOVIE_RATINGS)
 
-    def amounts(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.selectExpr("movie_id", f"{sign} as n_ratings", f"{sign} * double(rating) as stars")
+    def replaced(before: Rows, after: Rows, arrived: Rows) -> tuple[Rows, Rows]:
+        """The ratings of the cell's touched movies, before and after. Those that did not change cancel out."""
+        return tuple(rows[np.isin(rows["movie_id"], arrived["movie_id"])] for rows in (before, after))
 
-    def update(batch: DataFrame, token: str) -> None:
-        with cached(current.lookup(batch.select(*RATINGS.key))) as old:
-            new = best_per_key(old.unionByName(batch), RATINGS.key, CURRENT_RATINGS.precedence)
-            # The totals go first: once the pairs are stored, a replay could no longer tell what changed.
-            add_to_totals(totals, amounts(new, 1).unionByName(amounts(old, -1)), derived, token)
-        current.upsert(batch)
+    def update(changes: DataFrame, token: str) -> None:
+        amounts = changes.selectExpr("movie_id", "sign as n_ratings", "sign * double(rating) as stars")
+        add_to_totals(totals, amounts, {"avg_rating": F.col("stars") / F.col("n_ratings")}, token)
 
-    if not current.exists():
-        stored = ratings.where(on_scale())
-        start_totals(totals, amounts(stored, 1), derived)
-        current.create(stored.withColumn("is_live", F.lit(False)))
-    return for_each_batch(as_current_ratings(rating_events(activity.subscribe(run.batch_limit))), update, run)
+    reset_at_first_start(totals, run)
+    stream, cell = stored_and_live_ratings(activity, ratings, run, cell_by=RATINGS.key)
+    changes = remember(stream, cell, keep_current_ratings, replaced)
+    return for_each_update(changes.select("movie_id", "rating", "sign"), update, run)
 
 
 def track_sessions(activity: Topic, tables: Namespace, run: StreamRun, gap_s: int = 30 * MINUTE) -> StreamJob:
     """Keep every user's sessions, open ones included. A pause of more than ``gap_s`` seconds ends a session.
 
-    A late event can join two sessions of any age. A batch rebuilds just the sessions that lie next to its events.
+    A late event can join two sessions of any age. A batch reads only its own users' state, and writes only the
+    sessions that change.
     """
-    visits, sessions = run.state_table(tables.spark, _VISITS), tables.table(SESSIONS)
-
-    def update(batch: DataFrame, _token: str) -> None:
-        visits.upsert(to_visits(batch, gap_s), is_unique=True)
-        new = visits.last_write().select("user_id", "slot")
-        with cached(sessions_near(sessions.lookup(new.select("user_id")), new, gap_s)) as reached:
-            slots = new.unionByName(with_slots(reached, gap_s).select(new.columns))
-            with cached(visits.lookup(slots)) as affected:
-                sessions.upsert(to_sessions(affected, gap_s), remove=reached, is_unique=True)
-
-    timed = timed_events(activity.subscribe(run.batch_limit))
-    return for_each_batch(timed.select("user_id", "msg_offset", "movie_id", "event_time"), update, run)
+
+    def update(changes: DataFrame, _token: str) -> None:
+        times = {"session_start": F.timestamp_micros("first_us"), "session_end": F.timestamp_micros("last_us")}
+        gone, new = (changes.withColumns(times).where(F.col("sign") == sign) for sign in (-1, 1))
+        tables.table(SESSIONS).upsert(new, remove=gone)
+
+    visits, merge = as_visits(timed_events(activity.subscribe(run.batch_limit))), partial(merge_visits, gap_s=gap_s)
+    changes = remember(visits, F.col("user_id"), merge, lambda before, after, _: changed_sessions(before, after))
+    return for_each_update(changes, update, run)

@@ -1,34 +1,30 @@
 """Moving activity as it arrives: from files to the log, and from the log to tables and the search index."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.functions.messages import RATE, TAG, activity_events, decode_activity, unreadable_reason
+from reelwise.functions.messages import RATE, TAG, activity_events, decode_activity, rating_events, unreadable_reason
+from reelwise.functions.ratings import on_scale
 from reelwise.functions.text import non_empty, to_decimal
 from reelwise.functions.times import utc_day
 from reelwise.plans.activity import activity_messages
 from reelwise.session import run_concurrently
 from reelwise.sources.deliveries import Delivery
 from reelwise.sources.indexes import StreamIndex
-from reelwise.sources.tables import RATINGS, TAGS, Namespace, TableSpec
+from reelwise.sources.tables import RATINGS, TAGS, Namespace
 from reelwise.sources.topics import MESSAGE_SCHEMA, Topic
+from reelwise.streaming.memory import greatest_per_key, seeded
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, start, state_on_disk
 from reelwise.streaming.sinks import message_quarantine, screened, set_aside
 
 REJECTED_ACTIVITY = message_quarantine("rejected_activity")
 
-# All live events share one generation, above that of any file load. At equal times they thus beat
-# loaded rows, and compete with each other by value, whichever batch they come in.
-LIVE_GENERATION = 1 << 62
-
 # How jobs remember each pair's on-scale rating: the latest wins, then a live over a stored one, then the highest.
-CURRENT_RATINGS = TableSpec(
-    "current_ratings", f"{RATINGS.schema}, is_live boolean", RATINGS.key, precedence=("rated_at", "is_live", "rating")
-)
+keep_current_ratings = greatest_per_key(RATINGS.key, ["rated_us", "is_live", "rating"])
 
 
 def as_ratings(events: DataFrame) -> DataFrame:
@@ -37,9 +33,17 @@ def as_ratings(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_type") == RATE).select("user_id", "movie_id", rating, rated_at)
 
 
-def as_current_ratings(rated: DataFrame) -> DataFrame:
-    """On-scale rating events as rows of ``CURRENT_RATINGS``."""
-    return rated.selectExpr("user_id", "movie_id", "float(rating)", "event_time as rated_at", "true as is_live")
+def stored_and_live_ratings(
+    activity: Topic, ratings: DataFrame, run: StreamRun, cell_by: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """The on-scale ratings of a table and then of the log as one stream for ``keep_current_ratings``, and its cell."""
+
+    def plain(rows: DataFrame, time: str, is_live: bool) -> DataFrame:
+        rated_us = F.coalesce(F.unix_micros(time), F.lit(-(1 << 63))).alias("rated_us")
+        return rows.select(*RATINGS.key, F.col("rating").cast("float"), rated_us, F.lit(is_live).alias("is_live"))
+
+    live = plain(rating_events(activity.subscribe(run.batch_limit)), "event_time", is_live=True)
+    return seeded(live, plain(ratings.where(on_scale()), "rated_at", is_live=False), run, cell_by)
 
 
 def as_tags(events: DataFrame) -> DataFrame:
@@ -55,7 +59,11 @@ def publish_new_files(delivery: Delivery, activity: Topic, run: StreamRun) -> St
 
 
 def store_activity(activity: Topic, tables: Namespace, run: StreamRun) -> StreamJob:
-    """Upsert rate events into the ratings table and tag events into the tags table; quarantine the rest."""
+    """Upsert rate events into the ratings table and tag events into the tags table; quarantine the rest.
+
+    At equal times, an event beats the loads before it and loses to those after it. Events between two loads compete
+    by value, whichever batch they come in.
+    """
     reason = (
         unreadable_reason()
         .when(F.col("event_type") == RATE, None)
@@ -63,13 +71,13 @@ def store_activity(activity: Topic, tables: Namespace, run: StreamRun) -> Stream
         .when(non_empty(F.col("event_value")).isNull(), "empty_tag")
     )
 
-    def store(batch: DataFrame, _token: str) -> None:
+    def store(batch: DataFrame, token: str) -> None:
         events = batch.where(F.col("reason").isNull())
         run_concurrently(
             tables.spark,
             lambda: set_aside(batch, tables.table(REJECTED_ACTIVITY)),
-            lambda: tables.table(RATINGS).upsert(as_ratings(events), generation=LIVE_GENERATION),
-            lambda: tables.table(TAGS).upsert(as_tags(events), generation=LIVE_GENERATION),
+            lambda: tables.table(RATINGS).upsert(as_ratings(events), is_live=True, token=token),
+            lambda: tables.table(TAGS).upsert(as_tags(events), is_live=True, token=token),
         )
 
     decoded = decode_activity(activity.subscribe(run.batch_limit))

@@ -2,23 +2,23 @@
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelwise.functions.messages import activity_events, rating_events
-from reelwise.functions.ratings import on_scale
+from reelwise.functions.messages import activity_events
 from reelwise.model.factors import FactorModel
 from reelwise.model.settings import UPDATE, AlsSettings
-from reelwise.operators.keyed import best_per_key, matching
 from reelwise.operators.least_squares import fit_vectors
-from reelwise.plans.training import successor
+from reelwise.plans.promotion import challenge
+from reelwise.plans.training import fold_in
 from reelwise.sources.models import ModelStore
 from reelwise.sources.scratch import Scratch
 from reelwise.sources.tables import MAX_BROADCAST_KEYS, RATINGS, Namespace, TableSpec
 from reelwise.sources.topics import Topic
-from reelwise.streaming.ingest import CURRENT_RATINGS, LIVE_GENERATION, as_current_ratings, as_ratings
+from reelwise.streaming.ingest import as_ratings, keep_current_ratings, stored_and_live_ratings
+from reelwise.streaming.memory import Rows, remember
 from reelwise.streaming.predicting import score_with_latest_model
-from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch
+from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, for_each_update
 
 LIVE_VECTORS = TableSpec("live_vectors", "user_id bigint, n_ratings bigint, features array<double>", ("user_id",))
 
@@ -33,38 +33,54 @@ def track_user_vectors(
 ) -> StreamJob:
     """Refit the vector of each user who rates, from their stored and live ratings, with the movie vectors fixed.
 
-    A new user thus has a vector one batch after their first rating, long before the next training.
+    A new user thus has a vector one batch after their first rating, long before the next training. The job
+    remembers each pair's current rating, starting from ``ratings`` at its first start.
     """
-    live, vectors = run.state_table(tables.spark, CURRENT_RATINGS), tables.table(LIVE_VECTORS)
-    stored = ratings.where(on_scale()).withColumn("is_live", F.lit(False))
     penalty = AlsSettings(model.rank, regularisation=regularisation).penalty()
 
-    def refit(batch: DataFrame, _token: str) -> None:
-        live.upsert(batch)
-        active = batch.select("user_id")
-        known = live.lookup(active).unionByName(matching(stored, active))
-        current = best_per_key(known, CURRENT_RATINGS.key, CURRENT_RATINGS.precedence)
+    def of_active_users(before: Rows, after: Rows, arrived: Rows) -> tuple[Rows, Rows]:
+        return before[:0], after[np.isin(after["user_id"], arrived["user_id"][arrived["is_live"]])]
+
+    def refit(current: DataFrame, _token: str) -> None:
         solved = fit_vectors(current, "user_id", model.movies, penalty)
-        vectors.upsert(solved.withColumnRenamed("id", "user_id"), is_unique=True)
+        tables.table(LIVE_VECTORS).upsert(solved.withColumnRenamed("id", "user_id"), is_unique=True)
 
-    rows = as_current_ratings(rating_events(activity.subscribe(run.batch_limit)))
-    return for_each_batch(rows, refit, run, pinned=[model.movies])
+    stream, cell = stored_and_live_ratings(activity, ratings, run, cell_by=["user_id"])
+    current = remember(stream, cell, keep_current_ratings, of_active_users).select(*RATINGS.key, "rating")
+    return for_each_update(current, refit, run, pinned=[model.movies])
 
 
 def retrain_on_new_ratings(
-    activity: Topic, store: ModelStore, tables: Namespace, run: StreamRun, settings: AlsSettings = UPDATE
+    activity: Topic,
+    store: ModelStore,
+    tables: Namespace,
+    run: StreamRun,
+    settings: AlsSettings = UPDATE,
+    retrain_share: float = 0.01,
 ) -> StreamJob:
-    """At each trigger that brings ratings, store them, train on from the current model and save the next version."""
+    """Store each trigger's ratings and save the next model, which is never one that predicts worse than the last.
+
+    A challenger is trained once the new ratings amount to ``retrain_share`` of the table, and serves only if it wins
+    on ratings that neither model has seen. In between, new users are merely folded in.
+    """
     ratings = tables.table(RATINGS)
 
     def retrain(batch: DataFrame, token: str) -> None:
         current = store.load()
         if current.training.get("batch") == token:
             return
-        ratings.upsert(batch, generation=LIVE_GENERATION)
-        ratings.compact(min_changes=MAX_BROADCAST_KEYS)
+        ratings.upsert(batch, is_live=True, token=token)
+        n_new, n_known = current.training.get("n_new", 0) + batch.count(), current.training.get("n_known", 0)
         with Scratch(tables.spark, "retraining") as scratch:
-            store.save(successor(current, ratings.read(), settings, scratch).noting(batch=token), overwrite=True)
+            if n_new < retrain_share * n_known:
+                model, _ = fold_in(current, ratings.last_write(), "user", settings.regularisation, scratch)
+            else:
+                ratings.compact(min_changes=MAX_BROADCAST_KEYS)
+                stored = ratings.read()
+                changed = stored.join(batch, [*RATINGS.key, "rated_at"], "left_semi")
+                contest = challenge(current, stored, changed, settings, scratch)
+                model, n_new, n_known = contest.model, 0, contest.ratings.count()
+            store.save(model.noting(batch=token, n_new=n_new, n_known=n_known), overwrite=True)
 
     return for_each_batch(as_ratings(activity_events(activity.subscribe(run.batch_limit))), retrain, run)
 
@@ -76,8 +92,9 @@ def serve_and_retrain(
     run: StreamRun,
     retrain_interval: str = "1 hour",
     settings: AlsSettings = UPDATE,
+    retrain_share: float = 0.01,
 ) -> StreamJob:
     """Score and retrain as two queries that meet only in the model store, so training never holds scoring up."""
     training = replace(run.part("training"), trigger_interval=retrain_interval, batch_limit=None)
     serving = score_with_latest_model(activity, store, tables, run.part("serving"))
-    return serving.alongside(lambda: retrain_on_new_ratings(activity, store, tables, training, settings))
+    return serving.alongside(lambda: retrain_on_new_ratings(activity, store, tables, training, settings, retrain_share))

@@ -1,14 +1,12 @@
 """Scoring live activity with a model."""
 
 from contextlib import ExitStack
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.messages import activity_events, decode_activity, unreadable_reason
 from reelwise.model.factors import FactorModel
-from reelwise.operators.keyed import matching
 from reelwise.operators.ranking import Ranker
 from reelwise.plans.recommending import LIST_LENGTH, movie_lists
 from reelwise.plans.scoring import publish_predictions, score_events
@@ -16,7 +14,8 @@ from reelwise.session import cached
 from reelwise.sources.models import ModelStore
 from reelwise.sources.tables import MOVIES, Namespace, TableSpec
 from reelwise.sources.topics import Topic
-from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch
+from reelwise.streaming.memory import seeded
+from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, for_each_update
 from reelwise.streaming.sinks import message_quarantine, screened, set_aside
 
 UNREADABLE_ACTIVITY = message_quarantine("unreadable_activity")
@@ -27,7 +26,6 @@ SCORED_EVENTS = TableSpec(
     key=("msg_offset",),
 )
 LIVE_LISTS = TableSpec("live_lists", "user_id bigint, rank int, movie_id bigint, score float", ("user_id", "rank"))
-_SEEN = TableSpec("seen", "user_id bigint, movie_id bigint", ("user_id", "movie_id"))
 
 
 def _requests(activity: Topic, run: StreamRun) -> DataFrame:
@@ -43,25 +41,28 @@ def predict(
     Only an event's ids matter, so tags are scored like ratings and repeats are scored again. The model
     and the catalogue are held as they are for the whole run.
     """
+    model = model.arranged()
 
     def score(batch: DataFrame, token: str) -> None:
-        publish_predictions(set_aside(batch, tables.table(UNREADABLE_ACTIVITY)), model, movies, predictions, token)
+        pairs = set_aside(batch, tables.table(UNREADABLE_ACTIVITY))
+        publish_predictions(pairs, model.for_batch(pairs), movies, predictions, token)
 
     return for_each_batch(_requests(activity, run), score, run, pinned=[model.users, model.movies, movies])
 
 
 class _CurrentModel(ExitStack):
-    """Keeps a store's current model cached, and lets go of it when a newer one appears."""
+    """Keeps a model cached: at first the one that was current at the start, and then always the newest."""
 
     def __init__(self, store: ModelStore):
         super().__init__()
-        self._store = store
+        self._store, self._first_version = store, store.version()
         self.version: int | None = None
 
     def get(self) -> FactorModel:
-        if (version := self._store.version()) != self.version:
+        version = self._first_version if self.version is None else self._store.version()
+        if version != self.version:
             self.close()
-            self._model, self.version = self._store.load(version), version
+            self._model, self.version = self._store.load(version).arranged(), version
             self.enter_context(cached(self._model.users))
             self.enter_context(cached(self._model.movies))
         return self._model
@@ -82,8 +83,7 @@ def score_with_latest_model(activity: Topic, store: ModelStore, tables: Namespac
             return
         model = current.get()
         set_aside(batch, tables.table(UNREADABLE_ACTIVITY))
-        # An outer join would shuffle all user vectors in every batch, so the few that it needs are picked first.
-        scored = score_events(batch, replace(model, users=model.users_among(batch)), movies)
+        scored = score_events(batch, model.for_batch(batch), movies)
         versions = {"model_version": F.lit(current.version), "catalogue_version": F.lit(catalogue_version)}
         output.upsert(scored.withColumns(versions), token=token, is_unique=True)
 
@@ -95,18 +95,22 @@ def score_with_latest_model(activity: Topic, store: ModelStore, tables: Namespac
 def refresh_lists(
     activity: Topic, model: FactorModel, ratings: DataFrame, tables: Namespace, run: StreamRun, k: int = LIST_LENGTH
 ) -> StreamJob:
-    """Replace the list of each user who acts, leaving out the movies of their ratings and of all their events."""
-    ranker = Ranker(model.movies, model.rank)
-    seen_live, lists = run.state_table(tables.spark, _SEEN), tables.table(LIVE_LISTS)
-
-    def refresh(pairs: DataFrame, _token: str) -> None:
-        seen_live.upsert(pairs)
-        active = pairs.select("user_id")
-        rated = matching(ratings.select(pairs.columns), active)
-        best = movie_lists(ranker, model.users_among(active), k, seen=rated.unionByName(seen_live.lookup(active)))
+    """Replace the list of each user who acts, leaving out the movies of their ratings and of all their events.
+
+    The state is each user's set of seen movies among the model's, starting from ``ratings`` at the job's first start.
+    """
+    model, pair = model.arranged(), ["user_id", "movie_id"]
+    ranker, lists = Ranker(model.movies, model.rank), tables.table(LIVE_LISTS)
+
+    def refresh(active: DataFrame, _token: str) -> None:
+        seen = active.select("user_id", F.explode("seen").alias("movie_id"))
+        best = movie_lists(ranker, model.users_among(active), k, seen)
         # A list shrinks once its user has seen nearly everything, so all of its former places are cleared.
-        places = active.distinct().withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
+        places = active.select("user_id", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank"))
         lists.upsert(best, remove=places if lists.exists() else None, is_unique=True)
 
-    events = activity_events(activity.subscribe(run.batch_limit)).select("user_id", "movie_id")
-    return for_each_batch(events, refresh, run, pinned=[model.users, model.movies])
+    events = activity_events(activity.subscribe(run.batch_limit)).select(*pair, F.lit(True).alias("is_live"))
+    stream, _ = seeded(events, ratings.select(*pair, F.lit(False).alias("is_live")), run, ["user_id"])
+    listable = stream.join(model.movies.selectExpr("id as movie_id", "id"), "movie_id", "left")
+    users = listable.groupBy("user_id").agg(F.collect_set("id").alias("seen"), F.bool_or("is_live").alias("is_active"))
+    return for_each_update(users.where("is_active"), refresh, run, pinned=[model.users, model.movies])

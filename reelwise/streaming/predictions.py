@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.messages import (
     PREDICTION_FIELDS,
     decode_predictions,
+    partition_of,
     published_predictions,
     rating_events,
     unreadable_reason,
@@ -16,9 +17,11 @@ from reelwise.operators.lookback import best_in_lookback
 from reelwise.session import cached
 from reelwise.sources.connectors import Connector
 from reelwise.sources.indexes import StreamIndex
+from reelwise.sources.partitioned import PartitionedLog
 from reelwise.sources.tables import Namespace, TableSpec
 from reelwise.sources.topics import Topic
-from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, start
+from reelwise.streaming.memory import greatest_per_key, remember
+from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, for_each_update, start
 from reelwise.streaming.sinks import message_quarantine, screened, set_aside
 
 DOCUMENT_SCHEMA = (
@@ -43,12 +46,6 @@ FEEDBACK = TableSpec(
     key=("rating_offset",),
     precedence=("prediction_offset",),
 )
-_CURRENT_SCORES = TableSpec(
-    "current_scores",
-    "user_id bigint, movie_id bigint, prediction double, msg_offset bigint",
-    key=("user_id", "movie_id"),
-    precedence=("msg_offset",),
-)
 _RECENT = TableSpec(
     "recent_messages",
     "period bigint, user_id bigint, movie_id bigint, is_rating boolean, msg_offset bigint, "
@@ -97,21 +94,32 @@ def store_latest(predictions: Topic, tables: Namespace, run: StreamRun) -> Strea
 def track_top_movies(predictions: Topic, tables: Namespace, run: StreamRun) -> StreamJob:
     """Keep each user's movie with the highest current prediction.
 
-    A lower new score can unseat the top movie, so every pair's current score is remembered.
+    A lower new score can unseat the top movie, so each user's current scores are remembered: at most one per movie.
     """
-    scores = run.state_table(tables.spark, _CURRENT_SCORES)
 
-    def update(batch: DataFrame, _token: str) -> None:
-        scores.upsert(batch)
+    def update(scores: DataFrame, _token: str) -> None:
         best = F.max_by("movie_id", F.struct("prediction", lowest_first("movie_id")))
-        users = scores.lookup(batch.select("user_id")).groupBy("user_id")
-        tops = users.agg(
+        tops = scores.groupBy("user_id").agg(
             best.alias("movie_id"), F.max("prediction").alias("prediction"), F.count("*").alias("n_movies")
         )
         tables.table(TOP_PREDICTIONS).upsert(tops, is_unique=True)
 
-    published = published_predictions(predictions.subscribe(run.batch_limit))
-    return for_each_batch(published.select("user_id", "movie_id", "prediction", "msg_offset"), update, run)
+    pair = ["user_id", "movie_id"]
+    published = published_predictions(predictions.subscribe(run.batch_limit)).select(*pair, "prediction", "msg_offset")
+    latest = greatest_per_key(pair, ["msg_offset"])
+    of_active_users = remember(published, F.col("user_id"), latest, lambda before, after, _: (before[:0], after))
+    return for_each_update(of_active_users, update, run)
+
+
+def publish_partitioned(predictions: Topic, partitioned_log: PartitionedLog, run: StreamRun) -> StreamJob:
+    """Pass every prediction message on, unchanged, to a log in which all messages of a pair share a partition.
+
+    Parallel readers, one per partition, thus each meet a pair's latest score last. A batch takes all that has
+    arrived, so the order of the log's files does not matter.
+    """
+    partition = partition_of(partitioned_log.n_partitions).alias("partition_no")
+    records = predictions.subscribe().select("msg_offset", partition, "msg_key", "msg_value")
+    return for_each_batch(records, partitioned_log.append, run)
 
 
 def _match_ratings(messages: DataFrame, horizon_s: int) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
+from threading import Event, RLock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelwise.session import cached
@@ -16,8 +18,14 @@ from reelwise.sources.tables import KeyedTable, Namespace, TableSpec
 
 log = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB, with only a batch's changes written to the checkpoint.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_CHANGING_SETTINGS = RLock()
 
 
 @dataclass(frozen=True)
@@ -38,6 +46,11 @@ class StreamRun:
         """Where Spark keeps the query's offsets and state."""
         return f"{self.checkpoint}/progress"
 
+    def interval_seconds(self, spark: SparkSession) -> float:
+        """The trigger interval as a number."""
+        later = F.timestamp_seconds(F.lit(0)) + F.lit(self.trigger_interval).cast("interval")
+        return spark.range(1).select(F.unix_micros(later)).first()[0] / 1e6
+
     def part(self, name: str) -> Self:
         """The same settings for one of several queries, each of which needs a checkpoint of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
@@ -53,10 +66,11 @@ class StreamRun:
 
 @dataclass
 class StreamJob:
-    """Running queries, and the cached data that they hold until they stop."""
+    """Running queries, and the cached data that they hold until they stop. A long batch can watch ``stopping``."""
 
     queries: list[StreamingQuery]
     resources: ExitStack = field(default_factory=ExitStack)
+    stopping: Event = field(default_factory=Event)
 
     def alongside(self, start_other: Callable[[], "StreamJob"]) -> Self:
         """Start another job that is to be waited for and stopped with this one."""
@@ -80,6 +94,7 @@ class StreamJob:
 
     def stop(self) -> None:
         """Stop now. A batch in progress is done again at the next start."""
+        self.stopping.set()
         with self.resources:
             for query in self.queries:
                 query.stop()
@@ -123,8 +138,17 @@ def for_each_batch(
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started in this block keep their state in RocksDB, off the heap, unless the session names a store."""
-    with ExitStack() as undo:
-        if spark.conf.get(_STATE_STORE, None) is None:
-            spark.conf.set(_STATE_STORE, _ROCKS_DB)
-            undo.callback(spark.conf.unset, _STATE_STORE)
+    with _CHANGING_SETTINGS, ExitStack() as undo:
+        for name, value in _STATE_ON_DISK.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
         yield
+
+
+def for_each_update(
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], run: StreamRun, pinned: Sequence[DataFrame] = ()
+) -> StreamJob:
+    """As ``for_each_batch``, for a stream with state. That is kept on disk, and a batch holds only what changed."""
+    with state_on_disk(stream.sparkSession):
+        return for_each_batch(stream, handle, run, pinned, output_mode="update")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.session import cached
 from reelwise.sources.tables import KeyedTable, TableSpec
+from reelwise.streaming.runner import StreamRun
 
 
 def message_quarantine(name: str) -> TableSpec:
@@ -33,9 +34,10 @@ def _summed(amounts: DataFrame, table: KeyedTable) -> DataFrame:
     return amounts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in amounts.columns if name not in key))
 
 
-def start_totals(table: KeyedTable, amounts: DataFrame, derived: Mapping[str, Column]) -> None:
-    """Replace whatever the table holds by the sums of ``amounts`` per key and the columns ``derived`` from them."""
-    table.replace(_summed(amounts, table).withColumns(dict(derived)))
+def reset_at_first_start(totals: KeyedTable, run: StreamRun) -> None:
+    """Empty a table of sums if the log is about to be read from its start, so that nothing counts twice."""
+    if run.is_first_start(totals.spark) and totals.exists():
+        totals.replace(None)
 
 
 def add_to_totals(table: KeyedTable, amounts: DataFrame, derived: Mapping[str, Column], token: str) -> None:

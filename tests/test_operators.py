@@ -17,9 +17,10 @@ from reelwise.operators.cooccurrence import shared_audience
 from reelwise.operators.lookback import best_in_lookback
 from reelwise.operators.neighbours import approximate_neighbours
 from reelwise.operators.ranking import Ranker
+from reelwise.operators.sessions import changed_sessions, merge_visits
 from reelwise.operators.sizing import collect_if_few
 from reelwise.operators.versions import to_versions
-from tests.comparing import rows_of
+from tests.comparing import assert_same, rows_of
 
 RANKER_PATHS = pytest.mark.parametrize(
     "limits", [{}, {"max_broadcast_values": 0, "block_values": 30}], ids=["broadcast", "blocks"]
@@ -98,6 +99,46 @@ def test_neighbours_are_found_although_a_third_of_the_vectors_are_equal(table):
     assert is_good[found.id >= 2000].mean() >= 0.8
 
 
+def test_neighbours_do_not_depend_on_the_parallelism(table, configure):
+    rows = table(VECTOR_SCHEMA, enumerate(np.random.default_rng(3).normal(size=(1500, 10)).tolist()))
+    on_few_tasks = approximate_neighbours(rows, 10, 3, curves=2, stretch=100).toArrow()
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 13)
+    assert_same(approximate_neighbours(rows.repartition(5), 10, 3, curves=2, stretch=100), on_few_tasks)
+
+
+def test_pruning_changes_no_list_and_finds_the_movies_of_a_small_niche(table):
+    pick = np.random.default_rng(4)
+    movies = np.round(pick.normal(size=(1000, 4)) * pick.lognormal(size=(1000, 1))) * [1, 1, 1, 0]
+    users = np.round(pick.normal(size=(3000, 4))) * [1, 1, 1, 0]
+    movies[-5:], users[-3:] = [0, 0, 0, 0.25], [0, 0, 0, 1]
+    items, queries = (table(VECTOR_SCHEMA, enumerate(side.tolist())) for side in (movies, users))
+    pruned = Ranker(items, 4, prune=True).best_items(queries, 5)
+    assert_same(pruned, Ranker(items, 4).best_items(queries, 5))
+    assert rows_of(pruned.where("id = 2999"), "match_id") == [(movie,) for movie in range(995, 1000)]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(1, 2), st.integers(1, 3), st.integers(-20, 20)), min_size=1)))
+def test_sessions_are_the_same_however_their_events_are_batched(batches):
+    visit = [(name, "<i8") for name in ("user_id", "movie_id", "n_events", "first_us", "last_us")]
+    memory, sessions = np.zeros(0, visit), set()
+    for batch in batches:
+        events = np.array([(user, movie, 1, second * 10**6, second * 10**6) for user, movie, second in batch], visit)
+        merged = merge_visits(np.concatenate([memory, merge_visits(events, gap_s=3)]), gap_s=3)
+        gone, new = changed_sessions(memory, merged)
+        memory, sessions = merged, sessions - set(gone.tolist()) | set(new.tolist())
+
+    runs = []
+    for user, second, movie in sorted((user, second, movie) for batch in batches for user, movie, second in batch):
+        if not runs or runs[-1][-1][0] != user or second - runs[-1][-1][1] > 3:
+            runs.append([])
+        runs[-1].append((user, second, movie))
+    assert sessions == {
+        (run[0][0], run[0][1] * 10**6, run[-1][1] * 10**6, len(run), len({movie for *_, movie in run})) for run in runs
+    }
+
+
 def test_the_lookback_join_includes_both_limits_and_finds_the_greatest(table):
     pick, horizon = random.Random(10), 300
     probes = [(number, pick.randrange(3), pick.randrange(-600, 2500)) for number in range(400)]
