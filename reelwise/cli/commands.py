@@ -17,13 +17,14 @@ from reelwise.plans import (
     prediction_reports,
     rating_reports,
     recommending,
+    release,
     scoring,
     training,
     upkeep,
 )
 from reelwise.queries.catalogue import QUERIES
 from reelwise.session import inline_table
-from reelwise.streaming import dashboards, ingest, learning, predicting, predictions
+from reelwise.streaming import backlog, dashboards, ingest, learning, predicting, predictions
 from reelwise.system import run_from_files
 
 
@@ -69,6 +70,7 @@ COMMANDS = {
             "show": upkeep.read_table,
             "import": upkeep.import_table,
             "export": upkeep.export_table,
+            "release": release.release_dataset,
             "compact": upkeep.compact_table,
         },
     ),
@@ -122,6 +124,7 @@ COMMANDS = {
             "similar-movies": recommending.nearest_movies,
             "similar-users": recommending.near_users,
             "liked-together": recommending.liked_together,
+            "from-co-likes": recommending.publish_co_like_lists,
         },
     ),
     "score": Group(
@@ -160,6 +163,7 @@ COMMANDS = {
         "Run a streaming job.",
         {
             "predict": predicting.predict,
+            "drain": backlog.drain,
             "serve": predicting.score_with_latest_model,
             "serve-and-retrain": learning.serve_and_retrain,
             "user-vectors": learning.track_user_vectors,
@@ -170,6 +174,7 @@ COMMANDS = {
             "deduplicate": ingest.drop_redeliveries,
             "archive": predictions.archive_messages,
             "forward": predictions.forward_messages,
+            "partition": predictions.publish_partitioned,
             "store-predictions": predictions.store_latest,
             "top-movies": predictions.track_top_movies,
             "feedback": predictions.match_feedback,

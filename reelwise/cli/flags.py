@@ -73,9 +73,10 @@ def job_flags(function: Callable, defaults: object = None) -> Iterator[inspect.P
 
 
 def add_flags(parser: argparse.ArgumentParser, job: Callable) -> None:
-    """Add the flags that the job and its inputs take."""
+    """Add the flags that the job and its inputs take. One is required if any of them cannot do without it."""
+    required = {flag.name for flag in job_flags(job) if flag.default is flag.empty}
     for name, flag in {flag.name: flag for flag in job_flags(job)}.items():
-        is_required = flag.default is flag.empty
+        is_required = name in required
         default = None if is_required else flag.default
         about = HELP.get(name, "") + (" (default: %(default)s)" if default else "")
         option = "--" + name.replace("_", "-")

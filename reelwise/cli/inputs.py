@@ -10,7 +10,8 @@ from reelwise.plans.training import distinct_interactions
 from reelwise.sources.connectors import Connector
 from reelwise.sources.deliveries import Delivery
 from reelwise.sources.models import ModelStore
-from reelwise.sources.tables import Namespace
+from reelwise.sources.partitioned import PartitionedLog
+from reelwise.sources.tables import MOVIES, RATINGS, Namespace, TableSpec
 from reelwise.sources.topics import Topic, open_topic
 from reelwise.streaming.ingest import activity_index, message_log
 from reelwise.streaming.predictions import prediction_archive
@@ -27,6 +28,36 @@ def _tables(spark: SparkSession, tables_dir: str) -> Namespace:
     return Namespace(spark, tables_dir)
 
 
+def _ratings(
+    spark: SparkSession,
+    tables_dir: str | None = None,
+    ratings_source: str | None = None,
+    ratings_option: Mapping[str, str] | None = None,
+    ratings_rename: Mapping[str, str] | None = None,
+) -> DataFrame:
+    if ratings_source:
+        return Connector(spark, ratings_source, ratings_option or {}).read_as(RATINGS, ratings_rename)
+    return _own_table(spark, tables_dir, RATINGS)
+
+
+def _movies(
+    spark: SparkSession,
+    tables_dir: str | None = None,
+    movies_source: str | None = None,
+    movies_option: Mapping[str, str] | None = None,
+    movies_rename: Mapping[str, str] | None = None,
+) -> DataFrame:
+    if movies_source:
+        return Connector(spark, movies_source, movies_option or {}).read_as(MOVIES, movies_rename)
+    return _own_table(spark, tables_dir, MOVIES)
+
+
+def _own_table(spark: SparkSession, tables_dir: str | None, spec: TableSpec) -> DataFrame:
+    if tables_dir is None:
+        raise ValueError(f"expected --tables-dir or --{spec.name}-source")
+    return Namespace(spark, tables_dir).open(spec.name).read()
+
+
 def _store(spark: SparkSession, model_dir: str) -> ModelStore:
     return ModelStore(spark, model_dir)
 
@@ -58,10 +89,11 @@ def _connector(spark: SparkSession, data_source: str, option: Mapping[str, str]
 INPUTS: dict[str, Callable] = {
     "delivery": _delivery,
     "rating_records": lambda delivery: delivery.records("ratings"),
+    "link_lines": lambda delivery: delivery.lines("links"),
     "tables": _tables,
-    "movies": lambda tables: tables.open("movies").read(),
+    "movies": _movies,
     "links": lambda tables: tables.open("links").read(),
-    "ratings": lambda tables: tables.open("ratings").read(),
+    "ratings": _ratings,
     "tags": lambda tables: tables.open("tags").read(),
     "interactions": distinct_interactions,
     "store": _store,
@@ -79,6 +111,7 @@ INPUTS: dict[str, Callable] = {
     "archive": prediction_archive,
     "index": activity_index,
     "clean_log": message_log,
+    "partitioned_log": PartitionedLog,
     "connector": _connector,
 }
 
@@ -87,14 +120,21 @@ HELP = {
     "multiline": "the kinds of file whose quoted fields may hold line breaks",
     "crlf_only": "only CR LF ends a line of movies or links, so titles may hold other line breaks",
     "tables_dir": "the folder that holds the keyed tables",
+    "ratings_source": "a Spark data source to read the ratings from in place, instead of the keyed table",
+    "ratings_option": "an option of that data source; may be repeated",
+    "ratings_rename": "OLD=NEW for one of its columns; may be repeated",
+    "movies_source": "a Spark data source to read the catalogue from in place, instead of the keyed table",
+    "movies_option": "an option of that data source; may be repeated",
+    "movies_rename": "OLD=NEW for one of its columns; may be repeated",
+    "release_dir": "a new folder for the four CSV files",
     "table": "the name of a table in that folder",
     "model_dir": "the folder that holds the saved model",
     "model_version": "an earlier version to use instead of the current one",
     "new_model_dir": "the folder of the new model",
     "overwrite": "save a new version even though the model folder exists",
     "requests_dir": "Parquet files with the requested user_id and movie_id",
-    "activity_topic": "a folder, or kafka://host:port/topic[?option=value&...]",
-    "prediction_topic": "a folder, or kafka://host:port/topic[?option=value&...]",
+    "activity_topic": "FOLDER[?messages_per_file=N], or kafka://host:port/topic[?partitions=N&option=value]",
+    "prediction_topic": "FOLDER[?messages_per_file=N], or kafka://host:port/topic[?partitions=N&option=value]",
     "token": "a name for this write, under which a file topic takes it only once",
     "checkpoint": "the job's own folder; starting with it again resumes the job",
     "trigger_interval": "the time between two batches",

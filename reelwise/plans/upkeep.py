@@ -5,12 +5,11 @@ from collections.abc import Mapping
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelwise.model.factors import FactorModel
 from reelwise.plans.loading import LoadCounts, load_table, verdict
 from reelwise.session import inline_table
-from reelwise.sources.connectors import Connector
+from reelwise.sources.connectors import Connector, conformed
 from reelwise.sources.models import ModelStore
 from reelwise.sources.tables import DATASET, Namespace
 
@@ -26,9 +25,7 @@ def import_table(
     if spec is None:
         raise ValueError(f"expected one of {[spec.name for spec in DATASET]}, got {table}")
     rows = connector.read().withColumnsRenamed(dict(rename or {}))
-    typed = {field.name: rows[field.name].try_cast(field.dataType) for field in StructType.fromDDL(spec.schema)}
-    if "genres" in typed:
-        typed["genres"] = F.sort_array(F.array_distinct(F.array_compact(typed["genres"])))
+    typed = conformed(rows, spec)
     reason = F.coalesce(*(F.when(typed[name].isNull(), f"bad_{name}") for name in spec.key))
     columns = [column.alias(name) for name, column in typed.items()]
     return load_table(rows.select(*columns, *verdict(reason, F.to_json(F.struct(rows["*"])))), tables, spec)

@@ -1,12 +1,15 @@
 """The streaming jobs, each run over the snapshot's logs from the start until it has caught up."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.plans.scoring import read_predictions
 from reelwise.queries.workspace import Workspace
+from reelwise.sources.partitioned import PartitionedLog
 from reelwise.sources.snapshot import Snapshot
-from reelwise.sources.tables import RATINGS, TAGS
-from reelwise.streaming import dashboards, ingest, learning, predicting, predictions
+from reelwise.sources.tables import MOVIES, RATINGS, TAGS
+from reelwise.streaming import backlog, dashboards, ingest, learning, predicting, predictions
 
 
 def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +123,19 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Snapshot(spark, data_dir), Workspace(spark)
     dashboards.track_sessions(data.activity, work.tables, work.run).wait()
     return work.read(dashboards.SESSIONS)
+
+
+def publish_partitioned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction log as records in eight partitions, in which each pair's messages stay in order."""
+    data, work = Snapshot(spark, data_dir), Workspace(spark)
+    log = PartitionedLog(spark, work.path("partitioned"), n_partitions=8)
+    predictions.publish_partitioned(data.predictions, log, work.run).wait()
+    return log.read()
+
+
+def stream_drain_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of working off the whole activity log in ten batches."""
+    data, work = Snapshot(spark, data_dir), Workspace(spark)
+    tenth = max(1, math.ceil(data.activity.read().count() / 10))
+    backlog.drain(data.activity, data.model, data.outside(MOVIES), work.topic, work.tables, work.run, tenth).wait()
+    return work.read(backlog.LEDGER).drop("wave")

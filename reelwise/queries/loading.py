@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.plans import loading
+from reelwise.plans import loading, release
 from reelwise.queries.workspace import Workspace
 from reelwise.sources.snapshot import Snapshot
 from reelwise.sources.tables import LINKS, MOVIES, RATINGS, TAGS
@@ -47,3 +47,10 @@ def movie_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     links = loading.accepted(loading.parse_links(data.link_lines))
     return loading.audit_movie_ids(data.ratings, data.tags, data.movies, links, data.model)
+
+
+def export_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the four CSV files in which the active users' ratings and tags are released."""
+    data, folder = Snapshot(spark, data_dir), Workspace(spark).path("release")
+    release.release_dataset(data.ratings, data.tags, data.movies, data.link_lines, folder)
+    return release.read_release(spark, folder)

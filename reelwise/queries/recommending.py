@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.plans import loading, recommending
 from reelwise.queries.workspace import Workspace
 from reelwise.sources.snapshot import Snapshot
+from reelwise.sources.tables import MOVIES, RATINGS
 
 
 def recommend_one_user(spark: SparkSession, data_dir: str, user_id: int = 3) -> DataFrame:
@@ -68,7 +69,7 @@ def best_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly exact top tens for all users, from scoring only a shortlist of the movies."""
+    """Top tens for all users, without scoring the movies that cannot reach a user's list."""
     return recommending.near_top_movies(Snapshot(spark, data_dir).model)
 
 
@@ -91,3 +92,10 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the ten whose fans overlap most with its own."""
     return recommending.liked_together(Snapshot(spark, data_dir).ratings)
+
+
+def recommend_from_co_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten best unrated movies by what the fans of their liked movies also like, without any model."""
+    data, work = Snapshot(spark, data_dir), Workspace(spark)
+    recommending.publish_co_like_lists(data.outside(RATINGS), data.outside(MOVIES), work.tables)
+    return work.read(recommending.CO_LIKE_LISTS)

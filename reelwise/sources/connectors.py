@@ -3,8 +3,20 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from reelwise.sources.tables import TableSpec
+
+
+def conformed(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """An outside table's columns in the types of ``spec``. What does not convert is null, and genres become a set."""
+    typed = {column.name: rows[column.name].try_cast(column.dataType) for column in StructType.fromDDL(spec.schema)}
+    if "genres" in typed:
+        typed["genres"] = F.sort_array(F.array_distinct(F.array_compact(typed["genres"])))
+    return typed
 
 
 @dataclass(frozen=True)
@@ -20,6 +32,12 @@ class Connector:
         """All rows of the source."""
         return self.spark.read.format(self.format).options(**self.options).load()
 
+    def read_as(self, spec: TableSpec, rename: Mapping[str, str] | None = None) -> DataFrame:
+        """The source in place of one of our tables, without a copy. It must hold each key once; null keys drop out."""
+        rows = self.read().withColumnsRenamed(dict(rename or {}))
+        typed = conformed(rows, spec)
+        return rows.select(*(column.alias(name) for name, column in typed.items())).dropna(subset=spec.key)
+
     def write(self, rows: DataFrame) -> None:
         """Append rows, which a store with primary keys takes as an upsert."""
         rows.write.format(self.format).options(**self.options).mode("append").save()

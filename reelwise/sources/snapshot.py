@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.model.factors import VECTOR_SCHEMA, FactorModel
-from reelwise.sources.tables import MOVIES, RATINGS, TAGS
+from reelwise.sources.connectors import Connector
+from reelwise.sources.tables import MOVIES, RATINGS, TAGS, TableSpec
 from reelwise.sources.topics import FileTopic
 
 _LINES_SCHEMA = "line_no bigint, line_text string"
@@ -78,6 +79,10 @@ class Snapshot:
         """Unlabelled pairs that are waiting for a score."""
         return self._read("score_requests", "user_id bigint, movie_id bigint")
 
+    def outside(self, spec: TableSpec) -> DataFrame:
+        """The ratings or the catalogue, read the way that a table of an outside system is."""
+        return Connector(self.spark, "parquet", {"path": self._path(spec.name)}).read_as(spec)
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 

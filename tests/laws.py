@@ -286,6 +286,13 @@ def all_methods_are_measured_on_the_same_likes(result, snapshot):
     charts = popular_lists(trained, (trained.rating >= 4).groupby(trained.movie_id).sum())
     assert result.n_hits["popularity"] == len(charts & bag(likes, PAIR))
     assert len(trained) < ENOUGH_RATINGS or result.n_hits["engagement"] >= 0.6 * result.n_hits["popularity"]
+    np.testing.assert_allclose(result.precision_at_10, result.n_hits / (10 * result.n_users))
+    if len(likes):
+        # A hit adds between a tenth and all of one user's share, which depends on how many movies they like.
+        most_liked, means = likes.user_id.value_counts().max(), result[["recall_at_10", "ndcg_at_10"]]
+        assert means.le(10 * result.precision_at_10 + 1e-12, axis=0).all(axis=None)
+        assert means.ge(result.precision_at_10 / most_liked, axis=0).all(axis=None)
+        assert result.n_hits["stars"] > 0
 
 
 @law_of(evaluation.recommendation_churn)
@@ -341,8 +348,13 @@ def segments_are_tight_and_complete(result, snapshot):
 @law_of(training.retrain_and_publish_lists)
 def everyone_gets_unseen_titled_movies(result, snapshot):
     rated = frame("SELECT DISTINCT user_id, movie_id FROM (FROM ratings UNION FROM {{delivered_ratings}})", snapshot)
-    offered, seen = set(result.movie_id), rated.groupby("user_id").movie_id.agg(set).to_dict()
-    everyone = {*seen, *saved_vectors(snapshot)[0].index}
+    (users, movies), seen = saved_vectors(snapshot), rated.groupby("user_id").movie_id.agg(set).to_dict()
+    # Whichever model wins, it can offer at least the catalogued movies of the saved one.
+    offered = set(movies.index) & set(frame("SELECT movie_id FROM movies", snapshot).movie_id) | set(result.movie_id)
+    everyone = {*seen, *users.index}
+    by_score = result.sort_values(["user_id", "score", "movie_id"], ascending=[True, False, True])
+    assert by_score.index.equals(result.sort_values(["user_id", "rank"]).index)
+    assert not set(result.user_id[result.source != "model"]) & set(users.index)
     lengths = {user: min(10, len(offered - seen.get(user, set()))) for user in everyone}
     check_lists(result, "user_id", "movie_id", lengths)
     assert not bag(result, PAIR) & bag(rated, PAIR)
@@ -352,6 +364,19 @@ def everyone_gets_unseen_titled_movies(result, snapshot):
     assert (result.model_version == 1 + result.promoted).all()
 
 
+@law_of(live.publish_partitioned_predictions)
+def every_pair_stays_in_one_partition_and_in_order(result, snapshot):
+    fields = ["msg_offset", "msg_key", "msg_value"]
+    assert bag(result, fields) == bag(frame("SELECT * FROM prediction_topic", snapshot), fields)
+    assert result.partition_no.between(0, 7).all()
+    for _, records in result.sort_values("msg_offset").groupby("partition_no"):
+        assert records.send_position.tolist() == list(range(1, len(records) + 1))
+    named = "SELECT msg_offset, user_id || '|' || movie_id AS pair FROM {{prediction_messages}} WHERE pair IS NOT NULL"
+    pairs = result.merge(frame(named, snapshot)).drop_duplicates(["pair", "partition_no"])
+    assert pairs.pair.is_unique
+    assert len(pairs) < 3000 or pairs.partition_no.value_counts().max() <= 0.2 * len(pairs)
+
+
 @law_of(recommending.approx_top_movies)
 def most_entries_are_among_the_true_best(result, snapshot):
     users, movies = saved_vectors(snapshot)

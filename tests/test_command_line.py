@@ -11,8 +11,11 @@ from reelwise import system
 from reelwise.cli import build_parser, main
 from reelwise.cli.commands import COMMANDS, Group
 from reelwise.model.factors import VECTOR_SCHEMA, FactorModel
+from reelwise.plans.loading import load_files
+from reelwise.plans.scoring import read_predictions
 from reelwise.sources.deliveries import Delivery
 from reelwise.sources.models import ModelStore
+from reelwise.sources.tables import MOVIES
 from reelwise.sources.topics import FileTopic
 from tests.comparing import assert_same, rows_of
 
@@ -34,6 +37,7 @@ def run(spark, tmp_path):
         (tmp_path / "files" / name).write_bytes(text.encode())
 
     def run_command(command, status=0):
+        command = command.replace("--input-dir @/files", "--multiline tags --input-dir @/files")
         assert main([word.replace("@", str(tmp_path)) for word in shlex.split(command)]) == status
 
     return run_command
@@ -62,14 +66,15 @@ def test_a_load_accounts_for_every_row_and_can_be_repeated(spark, run, tables, t
         assert rows_of(spark.read.parquet(f"{tmp_path}/{report}")) == [
             ("links", 2, 1, 0, 1),
             ("movies", 7, 3, 1, 3),
-            ("ratings", len(RATED) + 3, 2, 1, len(RATED)),
-            ("tags", 2, 1, 0, 1),
+            ("ratings", len(RATED) + 4, 3, 1, len(RATED)),
+            ("tags", 3, 2, 0, 1),
         ]
     assert rows_of(tables.open("movies").read()) == [(1, "New", ["A"]), (2, 'Élan, "The"', ["A", "B"]), (3, None, None)]
     assert rows_of(tables.open("links").read()) == [(1, 42, None)]
     assert rows_of(tables.open("tags").read()) == [(1, 2, 'two\nlines, "quoted" \\', 7)]
     assert rows_of(tables.open("rejected_ratings").read()) == [
         ("1,2,4", "misshapen", 1),
+        ('{"user_id":"userId","movie_id":"movieId","rating":"rating","epoch_s":"timestamp"}', "bad_user_id", 1),
         ('{"user_id":"x","movie_id":"1","rating":"4","epoch_s":"5"}', "bad_user_id", 1),
     ]
 
@@ -116,7 +121,7 @@ def test_a_restarted_watcher_publishes_only_new_files(spark, run, tmp_path):
 def test_the_whole_system_finishes_without_duplicates_after_a_stop(spark, run, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(system, "archive_messages", lambda *_: 1 / 0)
-        system.run_from_files(Delivery(spark, f"{tmp_path}/files"), f"{tmp_path}/system")
+        system.run_from_files(Delivery(spark, f"{tmp_path}/files", multiline=("tags",)), f"{tmp_path}/system")
     run("run-all --input-dir @/files --work-dir @/system --output @/result")
     pairs = rows_of(spark.read.parquet(f"{tmp_path}/result"), "user_id", "movie_id", "n_documents")
     assert pairs == expected_documents(spark, f"{tmp_path}/system/model")
@@ -128,7 +133,7 @@ def test_the_nightly_refresh_serves_the_better_model(spark, run, table, tables,
     movies = table(VECTOR_SCHEMA, [(movie, [movie + 1.0]) for movie in (1, 2, 3)])
     store = ModelStore(spark, f"{tmp_path}/model")
     store.save(FactorModel(users, movies, 1))
-    run("data load --input-dir @/files --tables-dir @/tables")
+    load_files(Delivery(spark, f"{tmp_path}/files"), tables, MOVIES)
     run("nightly --input-dir @/files --tables-dir @/tables --model-dir @/model --iterations 2")
     assert store.version() == version
     unrated = [(user, movie) for user in range(1, 31) for movie in (1, 2, 3) if (user, movie) not in RATED]
@@ -145,6 +150,20 @@ def test_a_table_travels_out_and_back_through_a_data_source(spark, run, tables,
     assert_same(spark.read.parquet(f"{tmp_path}/shown"), tables.open("ratings").read())
 
 
+def test_training_and_live_scoring_read_outside_tables_in_place(spark, run, table, tmp_path):
+    rows = [(str(user), movie, movie + 1.0, None) for user, movie in RATED]
+    table("user_id string, movie_id int, rating double, timestamp timestamp", rows).write.orc(f"{tmp_path}/outside")
+    (tmp_path / "movies.json").write_text('{"movie_id":2,"title":"T","genres":["B","A"]}')
+    own = "--tables-dir @/tables --model-dir @/model"
+    run(f"model train {own} --ratings-source orc --ratings-option path=@/outside --ratings-rename timestamp=rated_at")
+    run("data backfill --input-dir @/files --activity-topic @/activity")
+    live = "--activity-topic @/activity --prediction-topic @/predictions --until-caught-up --checkpoint @/state"
+    run(f"stream predict {own} {live} --movies-source json --movies-option path=@/movies.json")
+    published = read_predictions(FileTopic(spark, f"{tmp_path}/predictions"))
+    assert rows_of(published.select("movie_id", "title", "genres").distinct()) == [(2, "T", ["A", "B"])]
+    assert not {"ratings", "movies"} & {path.name for path in (tmp_path / "tables").iterdir()}
+
+
 def test_an_import_quarantines_rows_without_a_key_and_makes_genres_a_set(run, tables, tmp_path):
     rows = ['{"movie_id":"1","title":"T","genres":["B",null,"A","B"]}', '{"movie_id":"x","title":"U"}']
     (tmp_path / "outside.json").write_text("\n".join(rows))

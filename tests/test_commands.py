@@ -32,7 +32,12 @@ VALUES = {
     "table": "ratings",
     "data_source": "noop",
 }
-EXTRAS = {"until_caught_up": "--until-caught-up", "iterations": "--iterations=1", "overwrite": "--overwrite"}
+EXTRAS = {
+    "until_caught_up": "--until-caught-up",
+    "iterations": "--iterations=1",
+    "overwrite": "--overwrite",
+    "max_messages": "--max-messages=300",
+}
 
 
 def write_files(folder):
@@ -61,7 +66,8 @@ def statuses(request, spark, snapshots, tmp_path_factory):
         folder = shutil.copytree(original, copies / re.sub(r"\W", "_", command))
         if command == "evaluate churn":
             shutil.copytree(folder / "model_dir", folder / "new_model_dir")
-        flags = {flag.name: flag.default is flag.empty for flag in job_flags(JOBS[command])}
+        taken = job_flags(JOBS[command])
+        flags = {flag.name: flag.default is flag.empty or flag.name == "tables_dir" for flag in taken}
         words = [f"--{name.replace('_', '-')}={VALUES.get(name, folder / name)}" for name in flags if flags[name]]
         words += [word for name, word in EXTRAS.items() if name in flags]
         if inspect.signature(JOBS[command]).return_annotation is DataFrame:

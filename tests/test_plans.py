@@ -10,11 +10,16 @@ from reelwise.model.factors import FactorModel
 from reelwise.operators import keyed
 from reelwise.plans import activity, evaluation, scoring
 from reelwise.queries import dashboards, recommending
-from reelwise.session import RECOMMENDED_SETTINGS
+from reelwise.session import RECOMMENDED_SETTINGS, cached
 from reelwise.sources.tables import RATINGS
 from tests.comparing import assert_same
 
 
+def largest_share(rows):
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture
 def plan_of(capsys, configure):
     """Runs a DataFrame and gives the plan that Spark finally chose."""
@@ -71,12 +76,34 @@ def test_salting_evens_out_the_tasks_and_changes_no_score(spark, skewed, configu
     monkeypatch.setattr(factors, "SMALL_VECTOR_BYTES", 0)
     salted = model.score(pairs, cold_start)
     assert_same(salted, plain)
+    assert largest_share(salted) < 0.1 < 0.25 < largest_share(plain)
 
-    def largest_share(rows):
-        sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
-        return max(sizes) / sum(sizes)
 
-    assert largest_share(salted) < 0.1 < 0.25 < largest_share(plain)
+@pytest.mark.usefixtures("as_if_large")
+def test_a_batch_is_scored_without_moving_the_cached_vectors(spark, skewed, plan_of, monkeypatch):
+    monkeypatch.setattr(factors, "SMALL_VECTOR_BYTES", 0)
+    vectors = spark.range(30_000).selectExpr("id", "array(1F, 2F) as features")
+    model = FactorModel(vectors, vectors, rank=2).arranged()
+    with cached(model.users):
+        model.users.count()
+        above_vectors, found, _ = plan_of(model.for_batch(skewed).users).partition("InMemoryTableScan")
+        assert found and "Join" in above_vectors and not re.search("Exchange|Sort ", above_vectors)
+        assert model.for_batch(skewed).score(skewed).count() == 30_000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_unscored_messages_split_a_hot_user_and_route_unreadable_ones_around(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(factors, "SMALL_VECTOR_BYTES", 0)
+    text = "if(id % 3 = 0, 'unreadable', to_json(named_struct('user_id', if(id % 3 = 1, 7, id), 'movie_id', id)))"
+    log = spark.range(0, 30_000, 1, 8).selectExpr("id as msg_offset", f"{text} as msg_value")
+    vectors = spark.range(100, 30_000).selectExpr("id", "array(1F) as features")
+    movies = spark.range(30_000).selectExpr("id as movie_id", "'T' as title", "array('A') as genres")
+    joins, join = [], factors.salted_join
+    monkeypatch.setattr(factors, "salted_join", lambda *given: joins.append(join(*given)) or joins[-1])
+    unscored = scoring.explain_unscored(log, FactorModel(vectors, vectors, rank=1), movies)
+    assert dict(unscored.groupBy("reason").count().collect()) == {"malformed": 10_000, "cold_user": 10_033}
+    assert joins[0].count() == 20_000 and max(map(largest_share, [*joins, unscored])) < 0.1
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -1,6 +1,7 @@
 """Streaming jobs reach the same result however the log is batched, and whenever they are stopped."""
 
 import json
+import math
 import shutil
 import time
 from collections.abc import Callable
@@ -13,14 +14,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelwise.plans import loading
 from reelwise.plans.scoring import read_predictions
 from reelwise.queries import expand_parts, expected_sql
 from reelwise.queries.catalogue import QUERIES
 from reelwise.sources.models import ModelStore
+from reelwise.sources.partitioned import PartitionedLog
 from reelwise.sources.snapshot import Snapshot
 from reelwise.sources.tables import MOVIES, RATINGS, TAGS, KeyedTable, Namespace
 from reelwise.sources.topics import MESSAGE_SCHEMA, FileTopic
-from reelwise.streaming import dashboards, ingest, learning, predicting, predictions
+from reelwise.streaming import backlog, dashboards, ingest, learning, predicting, predictions
 from reelwise.streaming.runner import StreamRun
 from tests.background import start_cases
 from tests.comparing import assert_same, rows_of, run_sql
@@ -181,7 +184,7 @@ def test_batching_disorder_and_replay_do_not_change_the_result(name, interrupted
 @pytest.mark.parametrize(
     ("name", "failing_table"),
     [
-        ("stream_current_movie_ratings", "current_ratings"),
+        ("stream_current_movie_ratings", "movie_ratings"),
         ("stream_user_sessions", "sessions"),
         ("stream_prediction_feedback", "recent_messages"),
     ],
@@ -247,6 +250,75 @@ def test_a_forgotten_window_keeps_its_row_and_ignores_later_events(deployment, t
     assert rows_of(d.read("trending_movies"), "n_ratings") == [(1,)] * 12
 
 
+def test_at_equal_times_the_later_of_a_stream_and_a_load_wins(deployment, table):
+    d, ratings = deployment, deployment.tables.table(RATINGS)
+
+    def stream(*stars):
+        for value in stars:
+            event = {"user_id": 1, "movie_id": 2, "value": value, "timestamp": "1970-01-01 00:00:09"}
+            message = json.dumps(event | {"event_type": "rate"})
+            d.activity.publish(table("msg_key string, msg_value string", [(None, message)]))
+        ingest.store_activity(d.activity, d.tables, d.run).wait()
+        return ratings.read().first().rating
+
+    assert stream(4) == 4
+    records = table("user_id string, movie_id string, rating string, epoch_s string", [("1", "2", "3", "9")])
+    assert loading.preview_rating_load(records, ratings.read()).first().action == "update"
+    loading.load_table(loading.parse_ratings(records), d.tables, RATINGS)
+    d.forget_last_commit()
+    assert stream() == 3
+    assert stream(2, 1) == 2
+
+
+def test_a_backlog_is_cut_by_count_whatever_its_files_and_resumes_in_the_middle(deployment, monkeypatch):
+    d, upsert = deployment, KeyedTable.upsert
+    tenth = math.ceil(d.data.activity.read().count() / 10)
+
+    def drain():
+        backlog.drain(d.activity, d.data.model, d.data.movies, d.output, d.tables, d.run, tenth).wait()
+
+    def upsert_or_fail(table, *rows, **options):
+        if table.log.version() == 3:
+            raise OSError("the store is away")
+        upsert(table, *rows, **options)
+
+    d.deliver(2, 0, 1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the store is away"):
+        patch.setattr(KeyedTable, "upsert", upsert_or_fail)
+        drain()
+    drain()
+    d.forget_last_commit()
+    drain()
+    assert_same(d.read("backlog_ledger").drop("wave"), run_sql(expected_sql("stream_drain_backlog"), d.data.folder))
+    check_result("predict_stream", d)
+
+
+def test_a_paced_backlog_waits_between_batches_and_can_be_stopped(deployment):
+    d, ledger = deployment, deployment.tables.table(backlog.LEDGER)
+    d.deliver(0)
+    run = StreamRun(d.run.checkpoint, trigger_interval="10 minutes")
+    job = backlog.drain(d.activity, d.data.model, d.data.movies, d.output, d.tables, run)
+    try:
+        wait_until(ledger.exists)
+        time.sleep(3)
+    finally:
+        job.stop()
+    assert rows_of(ledger.read(), "batch_no", "n_messages") == [(1, 20)]
+
+
+def test_partitioned_records_resume_in_order_and_refuse_an_overtaken_message(spark, deployment):
+    d, log = deployment, PartitionedLog(spark, f"{deployment.folder}/partitioned")
+    for part, condition in enumerate(["msg_offset < 300", "msg_offset >= 300"]):
+        d.data.predictions.read().where(condition).repartition(3).write.parquet(f"{d.folder}/prediction_topic/{part}")
+        predictions.publish_partitioned(d.published, log, d.run).wait()
+        d.forget_last_commit()
+    d.deliver(0)
+    with pytest.raises(StreamingQueryException, match="comes after a later one"):
+        predictions.publish_partitioned(d.published, log, d.run).wait()
+    LAWS[QUERIES["publish_partitioned_predictions"]](log.read().toArrow().to_pandas(), d.data.folder)
+    assert [row.send_position for row in log.read_partition(3, after_position=2).take(2)] == [3, 4]
+
+
 def test_one_day_of_the_archive_can_be_read_alone(spark, deployment):
     deployment.deliver(0)
     JOBS["archive_predictions"].start(deployment).wait()
