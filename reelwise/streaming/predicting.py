@@ -102,7 +102,8 @@ def refresh_lists(
     model, pair = model.arranged(), ["user_id", "movie_id"]
     ranker, lists = Ranker(model.movies, model.rank), tables.table(LIVE_LISTS)
 
-    def refresh(active: DataFrame, _token: str) -> None:
+    def refresh(batch: DataFrame, _token: str) -> None:
+        active = batch.select("user.*")
         seen = active.select("user_id", F.explode("seen").alias("movie_id"))
         best = movie_lists(ranker, model.users_among(active), k, seen)
         # A list shrinks once its user has seen nearly everything, so all of its former places are cleared.
@@ -113,4 +114,6 @@ def refresh_lists(
     stream, _ = seeded(events, ratings.select(*pair, F.lit(False).alias("is_live")), run, ["user_id"])
     listable = stream.join(model.movies.selectExpr("id as movie_id", "id"), "movie_id", "left")
     users = listable.groupBy("user_id").agg(F.collect_set("id").alias("seen"), F.bool_or("is_live").alias("is_active"))
-    return for_each_update(users.where("is_active"), refresh, run, pinned=[model.users, model.movies])
+    # A batch that is known to be partitioned by one of its columns misses its cache when it is joined to itself.
+    packed = users.where("is_active").select(F.struct("user_id", "seen").alias("user"))
+    return for_each_update(packed, refresh, run, pinned=[model.users, model.movies])
