@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences, in five stages that each read what the one before has stored."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm import mixing, packing, pii, quality_classifier, queries, simhash
 from reelwise.operators.sizing import spread_if_small
+from reelwise.session import build_session
 from reelwise.sources.commits import CommitLog
 from reelwise.sources.scratch import Scratch
 
@@ -66,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
                 stage(spark, spread_if_small(spark.read.parquet(path)), sf_dir).write.parquet(target)
         path = log.live()[-1].path
     return spark.read.parquet(path)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row of token ids per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--work-dir", required=True, help="the folder for the stages; using it again resumes the run")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    given = parser.parse_args()
+    packing.assemble(run(build_session("corpus pipeline"), given.data_dir, given.work_dir)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
