@@ -140,6 +140,8 @@ HELP = {
     "trigger_interval": "the time between two batches",
     "batch_limit": "the most files, or Kafka messages, in one batch",
     "until_caught_up": "work through what has arrived, then end",
+    "expected_rows": "roughly how many ratings, scores or visits a stateful job will come to remember",
+    "max_messages": "the messages in one batch",
     "data_source": "the name of a Spark data source, such as json or jdbc",
     "option": "an option of the data source; may be repeated",
     "rename": "OLD=NEW for a column; may be repeated",

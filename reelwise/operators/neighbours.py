@@ -72,13 +72,12 @@ def approximate_neighbours(
         return pa.table({"id": ids[found.rows], "match_id": found.ids, "score": found.scores})
 
     schema = "id bigint, features array<float>, curve bigint, place binary"
-    with Scratch(vectors.sparkSession, "curves") as scratch:
-        placed = scratch.keep(spread_if_small(vectors, "id").mapInArrow(place, schema))
-        # The id lets equal vectors be split among tasks.
-        with numbered(placed.orderBy("curve", "place", "id").drop("place"), "number", start=0) as (rows, n_placed):
-            count = max(1, n_placed // curves)
-            nth = F.least(F.expr(f"number % {count} div {stretch}"), F.lit(max(0, count // stretch - 1)))
-            cut = Scratch(vectors.sparkSession, "stretches").keep(rows.withColumn("number", nth))
+    # The id lets equal vectors be split among tasks.
+    in_order = spread_if_small(vectors, "id").mapInArrow(place, schema).orderBy("curve", "place", "id")
+    with numbered(in_order.drop("place"), "number", start=0) as (rows, n_placed):
+        count = max(1, n_placed // curves)
+        nth = F.least(F.expr(f"number % {count} div {stretch}"), F.lit(max(0, count // stretch - 1)))
+        cut = Scratch(vectors.sparkSession, "stretches").keep(rows.withColumn("number", nth))
     found = cut.groupBy("curve", "number").applyInArrow(search, "id bigint, match_id bigint, score double")
     distinct = found.repartition("id").groupBy("id", "match_id").agg(F.max("score").alias("score"))
     return top_per_group(distinct, ["id"], [F.desc("score"), "match_id"], k).select("id", "rank", "match_id", "score")

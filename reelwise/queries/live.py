@@ -1,6 +1,7 @@
 """The streaming jobs, each run over the snapshot's logs from the start until it has caught up."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +66,8 @@ def stream_store_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_movie_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's top movie by their current predictions, as those are published and revised."""
     data, work = Snapshot(spark, data_dir), Workspace(spark)
-    predictions.track_top_movies(data.predictions, work.tables, work.run).wait()
+    run = replace(work.run, expected_rows=data.predictions.read().count())
+    predictions.track_top_movies(data.predictions, work.tables, run).wait()
     return work.read(predictions.TOP_PREDICTIONS)
 
 
@@ -121,7 +123,8 @@ def stream_current_movie_ratings(spark: SparkSession, data_dir: str) -> DataFram
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live activity grouped into sessions, which end after more than 30 minutes of silence."""
     data, work = Snapshot(spark, data_dir), Workspace(spark)
-    dashboards.track_sessions(data.activity, work.tables, work.run).wait()
+    run = replace(work.run, expected_rows=data.activity.read().count())
+    dashboards.track_sessions(data.activity, work.tables, run).wait()
     return work.read(dashboards.SESSIONS)
 
 

@@ -15,7 +15,7 @@ from reelwise.plans.rating_reports import count_and_mean, with_genre
 from reelwise.sources.tables import RATINGS, Namespace, TableSpec
 from reelwise.sources.topics import Topic
 from reelwise.streaming.ingest import keep_current_ratings, stored_and_live_ratings
-from reelwise.streaming.memory import Rows, remember
+from reelwise.streaming.memory import Rows, cell_of, remember
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, for_each_update
 from reelwise.streaming.sinks import add_to_totals, message_quarantine, reset_at_first_start, screened
 
@@ -168,5 +168,6 @@ def track_sessions(activity: Topic, tables: Namespace, run: StreamRun, gap_s: in
         tables.table(SESSIONS).upsert(new, remove=gone)
 
     visits, merge = as_visits(timed_events(activity.subscribe(run.batch_limit))), partial(merge_visits, gap_s=gap_s)
-    changes = remember(visits, F.col("user_id"), merge, lambda before, after, _: changed_sessions(before, after))
+    cell = cell_of(tables.spark, run, ["user_id"])
+    changes = remember(visits, cell, merge, lambda before, after, _: changed_sessions(before, after))
     return for_each_update(changes, update, run)

@@ -17,7 +17,7 @@ from reelwise.sources.deliveries import Delivery
 from reelwise.sources.indexes import StreamIndex
 from reelwise.sources.tables import RATINGS, TAGS, Namespace
 from reelwise.sources.topics import MESSAGE_SCHEMA, Topic
-from reelwise.streaming.memory import greatest_per_key, seeded
+from reelwise.streaming.memory import cell_of, greatest_per_key, seeded
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, start, state_on_disk
 from reelwise.streaming.sinks import message_quarantine, screened, set_aside
 
@@ -43,7 +43,8 @@ def stored_and_live_ratings(
         return rows.select(*RATINGS.key, F.col("rating").cast("float"), rated_us, F.lit(is_live).alias("is_live"))
 
     live = plain(rating_events(activity.subscribe(run.batch_limit)), "event_time", is_live=True)
-    return seeded(live, plain(ratings.where(on_scale()), "rated_at", is_live=False), run, cell_by)
+    stored = plain(ratings.where(on_scale()), "rated_at", is_live=False)
+    return seeded(live, stored, run), cell_of(ratings.sparkSession, run, cell_by, seed=ratings)
 
 
 def as_tags(events: DataFrame) -> DataFrame:

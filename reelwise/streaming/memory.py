@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -24,9 +24,9 @@ _NUMPY_TYPES = {"bigint": "<i8", "double": "<f8", "float": "<f4", "boolean": "?"
 _SPARK_TYPES = {np.dtype(code): name for name, code in _NUMPY_TYPES.items()}
 _REPORT_COLUMNS = pd.Index(["withdrawn", "stated"])
 
-# A seeded memory starts with about so many rows in a cell, and with at least so many cells.
-_ROWS_PER_CELL = 256
-_MIN_CELLS = 2048
+# A memory of a known size has about so many rows in a cell, and at least so many cells.
+_ROWS_PER_CELL = 512
+_MIN_CELLS = 256
 
 
 def remember(
@@ -93,18 +93,28 @@ def greatest_per_key(key: Sequence[str], precedence: Sequence[str]) -> Callable[
     return reduce
 
 
-def seeded(stream: DataFrame, seed: DataFrame, run: StreamRun, cell_by: Sequence[str]) -> tuple[DataFrame, Column]:
-    """The stream with the ``seed`` rows in its first batch, and a cell for ``remember`` that suits their number.
+def seeded(stream: DataFrame, seed: DataFrame, run: StreamRun) -> DataFrame:
+    """The stream with the ``seed`` rows in its first batch.
 
-    The seed is copied to the checkpoint at the job's first start, and never read again afterwards. If the memory
-    comes to hold a hundred times the seed, start the job under a new checkpoint to get more cells.
+    They are copied to the checkpoint at the job's first start, and never read again afterwards.
     """
-    spark = stream.sparkSession
-    log = CommitLog(spark, f"{run.checkpoint}/seed")
+    log = CommitLog(stream.sparkSession, f"{run.checkpoint}/seed")
     if not log.version():
         with log.commit(version=1, since=1) as path:
             seed.write.parquet(path)
-    path = log.live()[0].path
-    n_cells = max(_MIN_CELLS, math.ceil(spark.read.schema(seed.schema).parquet(path).count() / _ROWS_PER_CELL))
-    whole = spark.readStream.schema(seed.schema).parquet(path).unionByName(stream)
-    return whole, F.pmod(F.xxhash64(*cell_by), F.lit(n_cells))
+    return stream.sparkSession.readStream.schema(seed.schema).parquet(log.live()[0].path).unionByName(stream)
+
+
+def cell_of(spark: SparkSession, run: StreamRun, key: Sequence[str], seed: DataFrame | None = None) -> Column:
+    """The cell of a key, among as many as suit the run's ``expected_rows`` or else the size of the ``seed``.
+
+    Without either, every key gets a cell of its own, which suits any size but costs more per key. The number is
+    settled at the job's first start. If the memory outgrows it a hundredfold, start anew under another checkpoint.
+    """
+    log = CommitLog(spark, f"{run.checkpoint}/cells")
+    if not log.version():
+        n_rows = run.expected_rows or (seed is not None and seed.count())
+        n_cells = max(_MIN_CELLS, math.ceil(n_rows / _ROWS_PER_CELL)) if n_rows else 1 << 62
+        with log.commit(version=1, since=1, n_cells=n_cells):
+            pass
+    return F.pmod(F.xxhash64(*key), F.lit(log.manifest().notes["n_cells"]))

@@ -111,7 +111,7 @@ def refresh_lists(
         lists.upsert(best, remove=places if lists.exists() else None, is_unique=True)
 
     events = activity_events(activity.subscribe(run.batch_limit)).select(*pair, F.lit(True).alias("is_live"))
-    stream, _ = seeded(events, ratings.select(*pair, F.lit(False).alias("is_live")), run, ["user_id"])
+    stream = seeded(events, ratings.select(*pair, F.lit(False).alias("is_live")), run)
     listable = stream.join(model.movies.selectExpr("id as movie_id", "id"), "movie_id", "left")
     users = listable.groupBy("user_id").agg(F.collect_set("id").alias("seen"), F.bool_or("is_live").alias("is_active"))
     # A batch that is known to be partitioned by one of its columns misses its cache when it is joined to itself.

@@ -1,5 +1,6 @@
 """Consumers of the prediction log: the archive, the serving tables and the feedback join."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from reelwise.sources.indexes import StreamIndex
 from reelwise.sources.partitioned import PartitionedLog
 from reelwise.sources.tables import Namespace, TableSpec
 from reelwise.sources.topics import Topic
-from reelwise.streaming.memory import greatest_per_key, remember
+from reelwise.streaming.memory import Rows, cell_of, greatest_per_key, remember
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, for_each_update, start
 from reelwise.streaming.sinks import message_quarantine, screened, set_aside
 
@@ -97,6 +98,9 @@ def track_top_movies(predictions: Topic, tables: Namespace, run: StreamRun) -> S
     A lower new score can unseat the top movie, so each user's current scores are remembered: at most one per movie.
     """
 
+    def of_active_users(before: Rows, after: Rows, arrived: Rows) -> tuple[Rows, Rows]:
+        return before[:0], after[np.isin(after["user_id"], arrived["user_id"])]
+
     def update(scores: DataFrame, _token: str) -> None:
         best = F.max_by("movie_id", F.struct("prediction", lowest_first("movie_id")))
         tops = scores.groupBy("user_id").agg(
@@ -106,9 +110,8 @@ def track_top_movies(predictions: Topic, tables: Namespace, run: StreamRun) -> S
 
     pair = ["user_id", "movie_id"]
     published = published_predictions(predictions.subscribe(run.batch_limit)).select(*pair, "prediction", "msg_offset")
-    latest = greatest_per_key(pair, ["msg_offset"])
-    of_active_users = remember(published, F.col("user_id"), latest, lambda before, after, _: (before[:0], after))
-    return for_each_update(of_active_users, update, run)
+    cell, latest = cell_of(tables.spark, run, ["user_id"]), greatest_per_key(pair, ["msg_offset"])
+    return for_each_update(remember(published, cell, latest, of_active_users), update, run)
 
 
 def publish_partitioned(predictions: Topic, partitioned_log: PartitionedLog, run: StreamRun) -> StreamJob:

@@ -33,13 +33,15 @@ class StreamRun:
     """How a job runs. Starting it again with the same ``checkpoint`` folder resumes it.
 
     ``batch_limit`` caps a batch in the source's own unit: files, or messages for Kafka. With
-    ``until_caught_up``, the job works through what has arrived and then ends by itself.
+    ``until_caught_up``, the job works through what has arrived and then ends by itself. ``expected_rows``
+    tells a job that remembers ratings, scores or visits roughly how many it will come to hold.
     """
 
     checkpoint: str
     trigger_interval: str = "5 seconds"
     batch_limit: int | None = None
     until_caught_up: bool = False
+    expected_rows: int | None = None
 
     @property
     def progress_folder(self) -> str:
