@@ -9,6 +9,7 @@ choice of two of those. Tasks intersect lists that are still long with the next
 lost, and a task sends on only a spanning forest of the links that it finds.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, repeat
 
@@ -24,9 +25,10 @@ from reelwise.llm.frames import keep, salted_lookup, spare_name
 
 _SEED = 42
 
-# Lists up to this length are tallied as they are. Tasks gather this many postings before they search them.
+# Lists up to this length are tallied as they are. Tasks handle this many postings, or pairs, at once.
 _SHORT_LIST = 32
 _POSTINGS_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 20
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -145,8 +147,12 @@ class _Linker:
     def search(self, lists: np.ndarray, members: np.ndarray, last_bytes: np.ndarray, n_key_bytes: int) -> None:
         """Search sorted lists whose members share ``n_key_bytes`` bytes, the last at position ``last_bytes``."""
         _, lists, sizes = np.unique(lists, return_inverse=True, return_counts=True)
-        is_long = (sizes > _SHORT_LIST)[lists] & (n_key_bytes < self._min_shared)
-        self._tally(lists[~is_long], members[~is_long])
+        is_long = (sizes > _SHORT_LIST)[lists]
+        self._search_short(lists[~is_long], members[~is_long])
+        if n_key_bytes == self._min_shared:
+            for crowd in np.split(members[is_long], np.cumsum(sizes[sizes > _SHORT_LIST]))[:-1]:
+                self._search_crowd(crowd)
+            return
         for position in range(self._max_distance + n_key_bytes + 1):
             if len(chosen := np.flatnonzero(is_long & (last_bytes < position))):
                 narrower = lists[chosen] << 8 | self._prints[members[chosen]] >> 8 * position & 0xFF
@@ -159,21 +165,37 @@ class _Linker:
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.record_batch({"a": self._prints[linked], "b": self._prints[roots[linked]]})
 
-    def _tally(self, lists: np.ndarray, members: np.ndarray) -> None:
+    def _search_short(self, lists: np.ndarray, members: np.ndarray) -> None:
         """Hold every posting against the one ``gap`` places on in its list, for ever wider gaps."""
-        prints, ends = self._prints[members].view(np.uint64), np.searchsorted(lists, lists, "right")
-        active, gap = np.arange(len(lists)), 1
-        while len(active := active[active + gap < ends[active]]):
-            differences = prints[active] ^ prints[active + gap]
-            n_shared = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
-            retained = np.flatnonzero(n_shared >= self._min_shared)
-            verified = active[retained[np.bitwise_count(differences[retained]) <= self._max_distance]]
-            self._unite(members[verified], members[verified + gap])
-            gap += 1
-            if gap >= _SHORT_LIST and gap.bit_count() == 1:
-                # A list that has become one tree has nothing more to tell. This ends crowds of near copies early.
-                roots = self._roots(members)
-                active = active[np.isin(lists[active], lists[roots != roots[ends - 1]])]
+        ends, active = np.searchsorted(lists, lists, "right"), np.arange(len(lists))
+        for gap in range(1, _SHORT_LIST):
+            if not len(active := active[active + gap < ends[active]]):
+                return
+            self._tally(members[active], members[active + gap])
+
+    def _search_crowd(self, members: np.ndarray) -> None:
+        """Search a list that no further byte can narrow, as a crowd of near copies leaves.
+
+        Most of a crowd soon hangs in one tree, within which pairs have nothing more to tell. Only the postings outside
+        it are held against the others.
+        """
+        members = np.sort(members)
+        self._search_short(np.zeros(len(members), int), members)
+        while len(members) > 1:
+            _, trees, sizes = np.unique(self._roots(members), return_inverse=True, return_counts=True)
+            if not len(outside := np.flatnonzero(trees != sizes.argmax())):
+                return
+            probes = outside[:: math.ceil(len(outside) * len(members) / _PAIRS_AT_ONCE)]
+            self._tally(*np.broadcast_arrays(members[probes, None], members))
+            members = np.delete(members, probes)
+
+    def _tally(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Count the bytes that each pair shares, and link the pairs with enough whose bit distance holds too."""
+        differences = (self._prints[left] ^ self._prints[right]).ravel().view(np.uint64)
+        n_shared = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
+        retained = np.flatnonzero(n_shared >= self._min_shared)
+        verified = retained[np.bitwise_count(differences[retained]) <= self._max_distance]
+        self._unite(left.flat[verified], right.flat[verified])
 
     def _unite(self, left: np.ndarray, right: np.ndarray) -> None:
         while len(left):
