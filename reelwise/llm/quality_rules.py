@@ -61,6 +61,14 @@ def apply_rules(docs: DataFrame, carry: Sequence[str] = ("doc_id",), rules: Sequ
     return judge(measured, limits(sketch_measures(measured, rules), rules), rules)
 
 
+def drop_failing(docs: DataFrame, group_limits: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The documents, with their own columns and no others, that pass limits which were set beforehand."""
+    whole = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
+    # The generator keeps the optimiser from copying the counting into the filter.
+    measured = whole.select("row", "lang", "source", F.inline_outer(F.array(_counts(whole_text()))))
+    return judge(measured, group_limits, rules).where("kept").select("row.*")
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Add counts over the whole text, all 0 for a null or blank one.
 

@@ -41,3 +41,10 @@ def test_a_flood_of_copies_does_not_narrow_the_limits(table):
 
 def test_measuring_leaves_other_columns_alone(odd_docs):
     assert {row[name] for row in quality_rules.measure(odd_docs).collect() for name in CLASHING} == {"extra"}
+
+
+def test_filtering_by_stored_limits_keeps_the_same_whole_rows(odd_docs):
+    judged = quality_rules.apply_rules(odd_docs)
+    kept = quality_rules.drop_failing(odd_docs, quality_rules.limits(quality_rules.sketch_measures(judged)))
+    assert kept.columns == odd_docs.columns
+    assert rows_of(kept, "doc_id") == rows_of(judged.where("kept"), "doc_id")
