@@ -1,6 +1,6 @@
 """A bias model: rating = overall mean + the user's generosity + the movie's quality."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import on_scale
@@ -31,20 +31,29 @@ def fit_biases(
         bias = F.sum(F.col("residual") - F.col("bias")) / (F.count("*") + damping)
         return rows.groupBy(side).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
 
-    def refit_users(movies: DataFrame) -> DataFrame:
+    def with_biases(movies: DataFrame) -> DataFrame:
         biases = movies.select("movie_id", "bias")
-        return refit(residuals.join(F.broadcast(biases) if few_movies else biases, "movie_id"), "user_id")
+        return residuals.join(F.broadcast(biases) if few_movies else biases, "movie_id")
+
+    def with_user_biases(movies: DataFrame) -> DataFrame:
+        if not few_movies:
+            # Written out, the biases get a shuffle of their own, which lets Spark split a hot user's rows.
+            return residuals.join(scratch.keep(refit(with_biases(movies), "user_id")), "user_id")
+        of_user = Window.partitionBy("user_id")
+        unexplained = F.sum(F.col("residual") - F.col("bias")).over(of_user)
+        return with_biases(movies).withColumn("bias", unexplained / (F.count("*").over(of_user) + damping))
+
+    def refit_movies(rows: DataFrame) -> DataFrame:
+        movies = refit(rows, "movie_id")
+        return ratings.sparkSession.createDataFrame(movies.toArrow()) if few_movies else scratch.keep(movies)
 
     def adjusted(biases: DataFrame, side: str) -> DataFrame:
         return biases.select(F.col(side).alias("id"), "n_ratings", (F.col("bias") + mean).alias("adjusted_mean"))
 
     scratch = Scratch(ratings.sparkSession, "biases")
     with cached(residuals):
-        movies = scratch.keep(refit(residuals.withColumn("bias", F.lit(0.0)), "movie_id"))
+        movies = refit_movies(residuals.withColumn("bias", F.lit(0.0)))
         for _ in range(iterations - 1):
-            users = refit_users(movies).select("user_id", "bias")
-            # Written out, the biases get a shuffle of their own, which lets Spark split a hot user's rows.
-            users = users.hint("merge") if few_movies else scratch.keep(users)
-            movies = scratch.keep(refit(residuals.join(users, "user_id"), "movie_id"))
-        users = scratch.keep(refit_users(movies))
+            movies = refit_movies(with_user_biases(movies))
+        users = scratch.keep(refit(with_biases(movies), "user_id"))
     return by_side(adjusted(users, "user_id"), adjusted(movies, "movie_id"))

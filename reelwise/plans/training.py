@@ -87,8 +87,6 @@ def train_and_report(
     The lists of the first few users and movies are also written to small tables of their own, for a quick look.
     """
     store.check_writable(overwrite)
-    training, held_out = kept_split(ratings)
-    model = train(training, settings)
 
     def evaluate_and_save() -> float | None:
         rmse = model_error(model, held_out).first().rmse
@@ -100,12 +98,15 @@ def train_and_report(
         first_ids = [row.id for row in owners.select("id").orderBy("id").take(n_previews)]
         tables.table(preview).replace(tables.table(spec).read().where(F.col(spec.key[0]).isin(first_ids)))
 
-    rmse, *_ = run_concurrently(
-        ratings.sparkSession,
-        evaluate_and_save,
-        lambda: publish(top_movies(model), model.users, TOP_MOVIES, TOP_MOVIES_PREVIEW),
-        lambda: publish(top_users(model), model.movies, TOP_USERS, TOP_USERS_PREVIEW),
-    )
+    with Scratch(ratings.sparkSession, "split") as scratch:
+        training, held_out = kept_split(ratings, scratch)
+        model = train(training, settings)
+        rmse, *_ = run_concurrently(
+            ratings.sparkSession,
+            evaluate_and_save,
+            lambda: publish(top_movies(model), model.users, TOP_MOVIES, TOP_MOVIES_PREVIEW),
+            lambda: publish(top_users(model), model.movies, TOP_USERS, TOP_USERS_PREVIEW),
+        )
     return TrainingRun(model, rmse)
 
 
@@ -124,7 +125,8 @@ def fit_workflow(ratings: DataFrame, settings: AlsSettings = QUICK) -> PipelineM
     stage = Recommender(
         rank=settings.rank, maxIter=settings.iterations, regParam=settings.regularisation, seed=settings.seed
     )
-    return Pipeline(stages=[stage]).fit(kept_split(ratings).training)
+    with Scratch(ratings.sparkSession, "split") as scratch:
+        return Pipeline(stages=[stage]).fit(kept_split(ratings, scratch).training)
 
 
 def successor(

@@ -45,6 +45,7 @@ class PartitionedLog:
                 n_sent = manifest.notes.get(f"n_sent_{number}", 0)
                 shifts[number] = n_sent - n_before
                 notes |= {f"n_sent_{number}": n_sent + count, f"last_offset_{number}": last}
+            # Only the newest counts are live, which keeps the manifest small. Readers go by the whole history.
             version = self._log.version() + 1
             with (
                 self._log.commit(version, since=1, token=token, **notes) as path,

@@ -53,7 +53,7 @@ def drain(
             return scored.agg(F.count("*"), F.avg("prediction")).first()
 
     def work_off(wave: DataFrame, token: str) -> None:
-        latest = ledger.read().orderBy(F.desc("batch_no")).first()
+        latest = ledger.last_write().orderBy(F.desc("batch_no")).first()
         with Scratch(spark, "backlog") as scratch:
             with numbered(wave.orderBy("msg_offset"), "place", start=0) as (rows, n_messages):
                 queue = scratch.keep(rows)
