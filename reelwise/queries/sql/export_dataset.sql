@@ -22,7 +22,9 @@ WITH rated AS (
         [movie_id::VARCHAR, title, if(len(genres) > 0, array_to_string(genres, '|'), '(no genres listed)')]
     FROM released
     UNION ALL
-    SELECT 'links.csv', 1, movie_id, '', [movie_id::VARCHAR, link[2], link[3]] FROM released
+    SELECT 'links.csv', 1, movie_id, '',
+        [movie_id::VARCHAR, regexp_extract(link[2], '^[0-9]{1,18}$'), regexp_extract(link[3], '^[0-9]{1,18}$')]
+    FROM released
     UNION ALL
     SELECT file_name, 0, 0, '', string_split(header, ',') FROM (VALUES
         ('ratings.csv', 'userId,movieId,rating,timestamp'), ('tags.csv', 'userId,movieId,tag,timestamp'),
