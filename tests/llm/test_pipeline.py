@@ -25,6 +25,12 @@ def work_dirs(request, spark, corpora, tmp_path_factory):
     yield from start_cases(request, run)
 
 
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, corpora):
+    docs = spark.read.parquet(f"{corpora['odd']}/documents.parquet")
+    yield from start_cases(request, lambda stage, check: stage(spark, docs, corpora["odd"]).toArrow().to_pylist())
+
+
 def check_filtered(kept, docs, labels):
     assert bag(kept, *COLUMNS) <= bag(docs, *COLUMNS)
     kept_ids = {doc["doc_id"] for doc in kept}
@@ -72,3 +78,16 @@ def test_every_stage_takes_effect_and_none_is_repeated(data, work_dirs, spark, c
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, corpora[data], work_dir).count() == len(packed)
+
+
+@pytest.mark.parametrize(
+    ("stage", "check"),
+    [
+        (corpus_pipeline.drop_near_duplicates, check_deduplicated),
+        (corpus_pipeline.redact_personal_data, check_redacted),
+        (corpus_pipeline.mix_sources, check_mixed),
+        (corpus_pipeline.pack_sequences, check_packing),
+    ],
+)
+def test_a_later_stage_copes_with_rows_that_no_earlier_one_has_cleaned(stage, check, on_odd_rows, corpora, request):
+    check(on_odd_rows[request.node.name].result(), read_rows(corpora["odd"]))
