@@ -24,23 +24,25 @@ def signatures(
 
     A term is ``term_words`` consecutive lower-cased words. A shorter text is a single term, so null, empty and
     blank texts share one signature, as equal texts do. Repeated rows stay repeated. Terms are counted within
-    their row and sampled before the shuffle, which moves one signature per document however long it is.
+    their row and sampled before any shuffle, so only a document's winners move, however long it is. Nothing moves
+    if the rows are partitioned by a carried column.
     """
-    text = whole_text()
-    carried = F.struct(*(name for name in carry if name.lower() != "signature"))
-    bags = docs.select(carried.alias("carried"), F.xxhash64(text).alias("text"), _bag(text, term_words).alias("bag"))
-    terms = bags.select("carried", "text", F.posexplode_outer("bag"))
+    text, names = whole_text(), [name for name in carry if name.lower() != "signature"]
+    carried = [f"carried_{number}" for number in range(len(names))]
+    document = [*carried, "text_hash"]
+    bags = docs.select(*names, F.xxhash64(text), _bag(text, term_words)).toDF(*document, "bag")
+    terms = bags.select(*document, F.posexplode_outer("bag"))
     banded = terms.withColumn("band", F.explode(constant_array(range(0, n_samples, _BAND), "int")))
     rehashed = banded.withColumns({"term": F.xxhash64("col.term", "band"), "weight": F.col("col.weight")})
 
     salts = Random(seed)
     winners = F.array(*(F.expr(f"hash(max({_priority(salts)}))") for _ in range(_BAND))).alias("winners")
-    bands = rehashed.groupBy("carried", "text", "band").agg(winners, F.count_if(F.col("pos") == 0).alias("n_rows"))
+    bands = rehashed.groupBy(*document, "band").agg(winners, F.count_if(F.col("pos") == 0).alias("n_rows"))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("band", "winners")))["winners"])
-    sampled = bands.groupBy("carried", "text").agg(
+    sampled = bands.groupBy(*document).agg(
         F.slice(in_order, 1, n_samples).alias("signature"), F.max("n_rows").cast("int").alias("n_rows")
     )
-    return sampled.select("carried.*", F.explode(F.array_repeat("signature", "n_rows")).alias("signature"))
+    return sampled.select(*carried, F.explode(F.array_repeat("signature", "n_rows"))).toDF(*names, "signature")
 
 
 def similarity(signature: Column, other: Column) -> Column:
