@@ -60,13 +60,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep exactly one row of each group: that with the smallest id, null last, and of rows that tie any one."""
-    digest = F.xxhash64("text").alias("digest")
-    members = _members(docs.select("doc_id", "text", digest), shingle_words, max_distance)
+    # The cast gives the struct the type that it has once stored. Otherwise the join would cast it, and shuffle again.
+    id_and_text = F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, digest: bigint>")
+    members = _members(docs.select("doc_id", "text", id_and_text.alias("identity")), shingle_words, max_distance)
     identity, chosen = spare_name(docs, "identity"), spare_name(docs, "chosen")
-    first = F.min_by(F.struct("doc_id", "digest"), F.struct(F.isnull("doc_id"), "doc_id", "digest"))
+    first = F.min_by("identity", F.struct(F.isnull("doc_id"), "identity"))
     keepers = members.groupBy("root").agg(first.alias(chosen)).select(chosen)
     # The join reuses the partitioning that dropping repeated rows leaves, so the texts are shuffled once.
-    distinct = docs.withColumn(identity, F.struct("doc_id", digest)).dropDuplicates([identity])
+    distinct = docs.withColumn(identity, id_and_text).dropDuplicates([identity])
     return distinct.join(keepers, F.col(identity) == F.col(chosen)).drop(identity, chosen)
 
 

@@ -48,8 +48,12 @@ def test_a_long_chain_and_a_large_star_each_become_one_component(table):
     assert rows_of(smallest_reachable(table("a bigint, b bigint", links))) == expected
 
 
-def test_one_whole_row_of_each_group_stays(odd_docs):
-    kept = drop_near_duplicates(odd_docs).collect()
+def test_one_whole_row_of_each_group_stays_and_texts_are_shuffled_once(odd_docs, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    distinct = drop_near_duplicates(odd_docs)
+    distinct.explain()
+    assert capsys.readouterr().out.partition("FileScan")[0].count("Exchange") == 1
+    kept = distinct.collect()
     n_groups = len(set(plain.components([plain.simhash(doc[1]) for doc in odd_documents()], 4)))
     assert len(kept) == len(set(plain.components([plain.simhash(row.text) for row in kept], 4))) == n_groups
     assert {row[name] for row in kept for name in CLASHING} == {"extra"}
