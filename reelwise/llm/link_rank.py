@@ -4,6 +4,8 @@ Trust flows from trusted seeds along links, since good hosts seldom link to bad
 Distrust flows from blocked seeds against them, since linking to a bad host is a choice (Krishnan and Raj, 2006).
 """
 
+from itertools import count, islice
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,28 @@ _STEPS_PER_CHECKPOINT = 5
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, n_steps: int = 10, links_per_task: int = 100_000
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 0.02,
+    max_steps: int | None = None,
+    links_per_task: int = 100_000,
 ) -> DataFrame:
-    """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches in ``n_steps`` links.
+    """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches before the scores settle.
 
     ``links`` has ``host`` and ``linked_host``; ``seeds`` has ``host`` and ``is_trusted``. Repeated rows count once,
     and rows with a null and links of a host to itself not at all. In each step, a host passes ``damping`` of its score
     on in equal parts, and a seed gets ``1 - damping`` anew. Every seed thus brings in a mass of 1, and scores mean the
     same in a graph of any size. A host without links passes nothing on.
 
+    The scores have settled when five steps raise none by more than ``tolerance`` of itself, or of a seed's restart if
+    that is more. Every host is held to this, so a small link farm is followed up in a graph of any size.
+
     Both scores travel in one table, with a join and a partial sum per step. A host with more than ``links_per_task``
     links has them dealt into lanes, which different tasks serve.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("scores settle only with a damping from 0 to below 1 and a positive tolerance")
     pairs = links.select("host", "linked_host").where(F.col("host") != F.col("linked_host")).distinct()
     both_ways = F.array(_edge(True, "host", "linked_host"), _edge(False, "linked_host", "host"))
     edges, sender = keep(pairs.select(F.inline(both_ways))), ["is_trusted", "host"]
@@ -38,14 +50,20 @@ def propagate(
     laned = edges.withColumn("lane", F.when(is_hub, F.pmod(F.hash("receiver"), F.lit(n_lanes))).otherwise(0))
     every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hub, n_lanes - 1).otherwise(0)))
 
-    scores = fixed
-    for step in range(1, n_steps + 1):
+    is_rising = F.col("score") - F.zeroifnull("before") > tolerance * F.greatest("score", F.lit(1 - damping))
+    scores = stored = fixed
+    for step in islice(count(1), max_steps):
         sending = scores.where(F.col("score") > 0).withColumn("lane", every_lane).join(laned, [*sender, "lane"])
         share = damping * F.col("score") / F.col("degree")
         received = sending.select("is_trusted", F.col("receiver").alias("host"), share.alias("score"))
-        scores = _totals(received.unionByName(fixed, allowMissingColumns=True))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = keep(scores)
+        parts = received.unionByName(fixed, allowMissingColumns=True)
+        if step % _STEPS_PER_CHECKPOINT:
+            scores = _totals(parts)
+            continue
+        parts = parts.unionByName(stored.select(*sender, F.col("score").alias("before")), allowMissingColumns=True)
+        scores = stored = keep(_totals(parts, F.max("before").alias("before")))
+        if stored.where(is_rising).isEmpty():
+            break
 
     def total(is_counted: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(is_counted, F.col("score"))))
@@ -59,8 +77,9 @@ def _edge(is_trusted: bool, sender: str, receiver: str) -> Column:
     return F.struct(F.lit(is_trusted).alias("is_trusted"), *ends)
 
 
-def _totals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("is_trusted", "host").agg(F.sum("score").alias("score"), F.max("degree").alias("degree"))
+def _totals(parts: DataFrame, *more: Column) -> DataFrame:
+    hosts = parts.groupBy("is_trusted", "host")
+    return hosts.agg(F.sum("score").alias("score"), F.max("degree").alias("degree"), *more)
 
 
 def _is_hub(degrees: DataFrame, min_degree: int, max_hubs: int = 1000) -> Column:

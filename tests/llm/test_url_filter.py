@@ -10,6 +10,7 @@ from tests.comparing import rows_of
 from tests.llm import plain
 
 RULES = [UrlRule("block", "bad.test"), UrlRule("allow", "ok.bad.test", "/en/"), UrlRule("allow", "good.test")]
+LINKS = "host string, linked_host string"
 
 
 def page(*hosts):
@@ -42,7 +43,7 @@ def test_scores_equal_plain_power_iteration_although_a_hub_is_split(table):
     links = [(f"h{pick.choice([0, pick.randrange(60)])}", f"h{pick.randrange(70)}") for _ in range(200)]
     links += [(None, "h1"), ("h1", None), ("h2", "h2")]
     seeds = table("host string, is_trusted boolean", [("h0", True), ("h0", True), ("alone", True), ("h9", False)])
-    scores = propagate(table("host string, linked_host string", links), seeds, n_steps=6, links_per_task=10).collect()
+    scores = propagate(table(LINKS, links), seeds, max_steps=6, links_per_task=10).collect()
     trust = plain.personalised_rank(links, ["h0", "alone"], 0.85, 6)
     distrust = plain.personalised_rank([link[::-1] for link in links], ["h9"], 0.85, 6)
     assert {row.host: row[1:] for row in scores} == {
@@ -50,6 +51,20 @@ def test_scores_equal_plain_power_iteration_although_a_hub_is_split(table):
     }
 
 
+def test_a_ring_settles_although_most_seeds_have_no_links(table):
+    ring = [("a", "b"), ("b", "c"), ("c", "a")]
+    seeds = table("host string, is_trusted boolean", [("a", False), *((f"alone{n}", False) for n in range(1000))])
+    scores = dict(propagate(table(LINKS, ring), seeds).select("host", "distrust").collect())
+    for host, n_links in [("a", 0), ("c", 1), ("b", 2)]:
+        assert scores[host] == pytest.approx(0.15 * 0.85**n_links / (1 - 0.85**3), rel=0.02)
+
+
+@pytest.mark.parametrize("setting", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_settings_under_which_scores_never_settle_are_refused(table, setting):
+    with pytest.raises(ValueError, match="settle"):
+        propagate(table(LINKS, []), table("host string, is_trusted boolean", []), **setting)
+
+
 def test_hosts_without_a_rule_are_judged_by_their_links(table):
     sites = {
         "good.test": (page("vouched.test"), "allow"),
