@@ -47,12 +47,15 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 class SharedTokenizer:
     """A tokenizer file that is read once and broadcast, so executors need no copy of it on their disks.
 
-    ``version`` is the file's name and a digest of its content.
+    A special token that is spelled out in a text, such as ``<|endoftext|>``, gets its special id. ``special_as_text``
+    encodes it as ordinary text instead, so that no document can forge a control token. ``version`` is the file's name,
+    a digest of its content and that choice.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        definition = Path(path).read_bytes()
-        self.version = f"{Path(path).stem}@{hashlib.sha256(definition).hexdigest()[:12]}"
+    def __init__(self, spark: SparkSession, path: str, special_as_text: bool = False):
+        definition, variant = Path(path).read_bytes(), "+text" if special_as_text else ""
+        self.version = f"{Path(path).stem}@{hashlib.sha256(definition).hexdigest()[:12]}{variant}"
+        self._special_as_text = special_as_text
         self._definition = spark.sparkContext.broadcast(zlib.compress(definition, 1))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -60,7 +63,7 @@ class SharedTokenizer:
 
         No text may be null. No special tokens are added, except ``end_id`` after each text if it is given.
         """
-        encoder = _encoder(self._definition.value)
+        encoder = _encoder(self._definition.value, self._special_as_text)
         ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
         firsts = np.unique(ends // _BYTES_AT_ONCE, return_index=True)[1]
         for first, stop in pairwise([*firsts, len(texts)]):
@@ -75,17 +78,18 @@ def as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> "_WordEncoder":
+def _encoder(definition: bytes, special_as_text: bool) -> "_WordEncoder":
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _WordEncoder(zlib.decompress(definition).decode())
+    return _WordEncoder(zlib.decompress(definition).decode(), special_as_text)
 
 
 class _WordEncoder:
     """A tokenizer with a memory of words. One whose tokens may span two words is given whole texts instead."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._mark = self._tokenizer.encode(f" {_MARK}", add_special_tokens=False)

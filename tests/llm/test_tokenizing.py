@@ -34,6 +34,17 @@ def test_random_texts_get_the_librarys_ids_even_with_little_memory(spark, file_n
         assert encoded(shared, texts) == expected(tokenizer_path(file_name), texts)
 
 
+@pytest.mark.parametrize("file_name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_special_tokens_in_a_text_can_be_kept_as_text(spark, file_name):
+    path = tokenizer_path(file_name)
+    whole, shared = Tokenizer.from_file(path), SharedTokenizer(spark, path, special_as_text=True)
+    whole.encode_special_tokens = True
+    found = encoded(shared, TEXTS)
+    assert found == [encoding.ids for encoding in whole.encode_batch(TEXTS, add_special_tokens=False)]
+    assert not any(whole.token_to_id("<|endoftext|>") in ids for ids in found)
+    assert shared.version != SharedTokenizer(spark, path).version
+
+
 @pytest.mark.parametrize(
     ("part", "step"),
     [("normalizer", normalizers.Prepend("_")), ("pre_tokenizer", pre_tokenizers.ByteLevel(add_prefix_space=True))],
