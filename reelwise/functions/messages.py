@@ -4,14 +4,14 @@ A message has a ``msg_value``, which is a JSON object, and a ``msg_key``, which
 fields with pipes. Pipes inside a field are not escaped, so keys spread load but are never parsed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import on_scale
 from reelwise.functions.text import to_decimal, to_id
-from reelwise.functions.times import from_wire_time
+from reelwise.functions.times import from_wire_time, wire_times_in
 
 # The fields of each message in wire order, and the two kinds of activity.
 ACTIVITY_FIELDS = ("user_id", "movie_id", "value", "timestamp", "event_type")
@@ -122,6 +122,15 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
     )
 
 
+def may_have_event_time(condition: Callable[[Column], Column]) -> Column:
+    """A filter that needs no decoding, and passes at least the messages whose event time meets ``condition``.
+
+    The time stands in the text as it is, unless a Unicode escape hides some of its characters.
+    """
+    text = F.col("msg_value")
+    return text.contains("\\u00") | F.exists(wire_times_in(text), condition)
+
+
 def has_ids() -> Column:
     """Whether a row names both a user and a movie."""
     return F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()

@@ -23,6 +23,11 @@ def from_wire_time(text: Column) -> Column:
     return F.when(matches(text, _WIRE_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp_ltz"))
 
 
+def wire_times_in(text: Column) -> Column:
+    """All times that stand anywhere in a text as messages spell them; null for one that the calendar lacks."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_WIRE_TIME), 0), from_wire_time)
+
+
 def to_wire_time(instant: Column) -> Column:
     """Spell an instant as messages do, to the second."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

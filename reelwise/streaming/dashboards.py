@@ -3,10 +3,10 @@
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.messages import rating_events, timed_events
+from reelwise.functions.messages import may_have_event_time, rating_events, timed_events
 from reelwise.functions.times import DAY, MINUTE, utc_day
 from reelwise.model.factors import FactorModel
 from reelwise.operators.keyed import best_per_key, top_per_group
@@ -87,6 +87,7 @@ def track_trending(
 
     Lateness is measured on each message, not by a watermark, so it does not depend on the batching. The
     state is one row per window and movie; ``forget_after`` frees windows that far behind the newest event.
+    The late ratings are kept by a second query, which has no state and decodes only the messages that look late.
     """
     charts = tables.table(TRENDING)
 
@@ -99,12 +100,15 @@ def track_trending(
     def keep_late(batch: DataFrame, _token: str) -> None:
         tables.table(LATE_RATINGS).upsert(batch)
 
-    ratings = rating_events(activity.subscribe(run.batch_limit))
-    is_late = F.unix_micros("arrived_at") - F.unix_micros("event_time") > max_delay_s * 1_000_000
-    timely = _forgetting(ratings.where(~is_late), forget_after)
+    def is_late(event_time: Column | str) -> Column:
+        return F.unix_micros("arrived_at") - F.unix_micros(event_time) > max_delay_s * 1_000_000
+
+    messages = activity.subscribe(run.batch_limit)
+    timely = _forgetting(rating_events(messages).where(~is_late("event_time")), forget_after)
     counts = timely.groupBy(F.window("event_time", window, slide), "movie_id").agg(*count_and_mean())
     counts = counts.selectExpr("window.start as window_start", "movie_id", "n_ratings", "avg_rating")
-    late = screened(ratings.where(is_late), F.lit("late"))
+    suspects = rating_events(messages.where(may_have_event_time(is_late)))
+    late = screened(suspects.where(is_late("event_time")), F.lit("late"))
     job = for_each_update(counts, update_charts, run.part("charts"))
     return job.alongside(lambda: for_each_batch(late, keep_late, run.part("late")))
 

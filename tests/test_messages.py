@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelwise.functions import messages
 from tests.comparing import rows_of
@@ -91,3 +92,20 @@ def test_a_prediction_field_of_another_type_is_null(table, field, values):
     texts = [json.dumps({**good, field: value}) for value in values]
     decoded = messages.decode_predictions(table("msg_value string", zip(texts))).select(*good)
     assert [row.asDict() for row in decoded.collect()] == [{**good, field: None}] * len(values)
+
+
+def test_old_events_are_found_without_decoding_however_their_time_is_spelled(table):
+    old = [
+        '{"timestamp":"2020-01-01 00:00:00"}',
+        r'{"timestamp":"2020-01-01\u002000:00:00"}',
+        '{"value":"2024-02-30 00:00:00 2024-07-01 00:00:00", "timestamp" : "2020-01-01 00:00:00"}',
+    ]
+    others = ['{"timestamp":"2024-07-01 00:00:00"}', '{"timestamp":"2020-02-30 00:00:00"}', "{}", "", None]
+    log = table("msg_value string", zip([*old, *others]))
+
+    def is_old(instant):
+        return F.year(instant) < 2024
+
+    decoded = messages.decode_activity(log).where(is_old("event_time"))
+    assert rows_of(log.where(messages.may_have_event_time(is_old))) == rows_of(decoded, "msg_value")
+    assert decoded.count() == len(old)
