@@ -1,10 +1,10 @@
 """How good a model is. Only ratings on the star scale count, and an error is the score minus the rating."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from reelwise.functions.vectors import dot
 from reelwise.model.factors import ColdStart, FactorModel
 from reelwise.operators.salting import hot_keys, salted_join
 from reelwise.plans.rating_reports import with_genre
-from reelwise.plans.recommending import LIST_LENGTH, top_movies
+from reelwise.plans.recommending import LIST_LENGTH, top_movies, top_movies_by_method
 from reelwise.session import inline_table
 
 # The fewest ratings of a user in each band of activity.
@@ -117,26 +117,39 @@ def list_quality(
 
     Pairs in ``seen``, such as those that the model was trained on, are left out of the lists.
     """
-    liked = ratings.where(is_liked()).select("user_id", "movie_id")
-    hits = top_movies(model, k, users=liked, seen=seen).join(liked, ["user_id", "movie_id"], "left_semi")
-    gain = F.sum(1 / F.log2(F.col("rank") + 1))
-    gains = hits.groupBy("user_id").agg(F.count("*").alias("n_hits"), gain.alias("gain"))
-    users = (
-        liked.groupBy("user_id")
-        .agg(F.count("*").alias("n_liked"))
-        .join(model.users.selectExpr("id as user_id"), "user_id", "left_semi")
-        .join(gains, "user_id", "left")
-        .fillna(0, ["n_hits", "gain"])
-    )
+    return list_quality_by_method({"model": model}, ratings, k, seen).drop("method")
+
+
+def list_quality_by_method(
+    models: Mapping[str, FactorModel], ratings: DataFrame, k: int = LIST_LENGTH, seen: DataFrame | None = None
+) -> DataFrame:
+    """The row of ``list_quality`` for each named ``method``, from one pass over the users whom all the models know."""
     best_gains = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1))))
     best_gain = F.element_at(best_gains, F.least("n_liked", F.lit(k)).cast("int"))
-    return users.agg(
-        F.count("*").alias("n_users"),
-        F.coalesce(F.sum("n_hits"), F.lit(0)).alias("n_hits"),
-        F.avg(F.col("n_hits") / k).alias(f"precision_at_{k}"),
-        F.avg(F.col("n_hits") / F.col("n_liked")).alias(f"recall_at_{k}"),
-        F.avg(F.col("gain") / best_gain).alias(f"ndcg_at_{k}"),
-    )
+
+    def found_by(method: str) -> Column:
+        gain = F.when(F.col("method") == method, 1 / F.log2(F.col("rank") + 1))
+        return F.struct(F.count(gain).alias("n_hits"), F.sum(gain).alias("gain"))
+
+    def figures(place: int, method: str) -> Column:
+        n_hits, gain = (F.zeroifnull(F.col("found")[place][name]) for name in ("n_hits", "gain"))
+        return F.struct(
+            F.lit(method).alias("method"),
+            F.count("*").alias("n_users"),
+            F.zeroifnull(F.sum(n_hits)).alias("n_hits"),
+            F.avg(n_hits / k).alias(f"precision_at_{k}"),
+            F.avg(n_hits / F.col("n_liked")).alias(f"recall_at_{k}"),
+            F.avg(gain / best_gain).alias(f"ndcg_at_{k}"),
+        )
+
+    liked = ratings.where(is_liked()).select("user_id", "movie_id")
+    hits = top_movies_by_method(models, liked, k, seen).join(liked, ["user_id", "movie_id"], "left_semi")
+    found = hits.groupBy("user_id").agg(F.array(*map(found_by, models)).alias("found"))
+    users = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
+    for model in models.values():
+        users = users.join(model.users.selectExpr("id as user_id"), "user_id", "left_semi")
+    report = users.join(found, "user_id", "left").agg(F.array(*starmap(figures, enumerate(models))).alias("methods"))
+    return report.select(F.inline("methods"))
 
 
 def list_churn(model: FactorModel, new_model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:

@@ -5,7 +5,6 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from reelwise.functions.ratings import is_liked, on_scale, split_bucket
 from reelwise.model.als import AlsTrainer, train
 from reelwise.model.factors import FactorModel
 from reelwise.model.settings import IMPLICIT, SERVING, AlsSettings, Fit
-from reelwise.plans.evaluation import errors_of_fits, list_quality
+from reelwise.plans.evaluation import errors_of_fits, list_quality_by_method
 from reelwise.plans.recommending import LIST_LENGTH
 from reelwise.plans.training import kept_split, mean_rating, usable_ratings
 from reelwise.session import inline_table
@@ -109,8 +108,4 @@ def compare_recommenders(ratings: DataFrame, settings: AlsSettings = SERVING, k:
     with AlsTrainer(training, [Fit(settings), Fit(implicit, ignores_stars=True)]) as trainer:
         stars, engagement = trainer.run(Scratch(spark, "models"))
     models = {"stars": stars, "engagement": engagement, "popularity": _popularity_model(training, stars.users)}
-    reports = [
-        list_quality(model, held_out, k, seen=training).select(F.lit(method).alias("method"), "*")
-        for method, model in models.items()
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    return list_quality_by_method(models, held_out, k, seen=training)

@@ -1,5 +1,8 @@
 """Ranked lists. Every list counts its ``rank`` from 1, best first, and gives ties to the lower id."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from reelwise.operators.keyed import top_per_group
 from reelwise.operators.neighbours import CURVES, approximate_neighbours, unit_vectors
 from reelwise.operators.ranking import Ranker
 from reelwise.operators.salting import hot_keys, salted_join
+from reelwise.operators.sizing import spread_if_small
 from reelwise.sources.scratch import Scratch
 from reelwise.sources.tables import Namespace, TableSpec
 
@@ -26,12 +30,17 @@ CO_LIKE_LISTS = TableSpec(
     key=("user_id", "rank"),
 )
 
+_LIST_COLUMNS = ("id as user_id", "rank", "match_id as movie_id", "float(score) as score")
+
+
+def _as_bans(seen: DataFrame | None) -> DataFrame | None:
+    return None if seen is None else seen.selectExpr("user_id as id", "movie_id as match_id")
+
 
 def movie_lists(ranker: Ranker, user_vectors: DataFrame, k: int, seen: DataFrame | None = None) -> DataFrame:
     """A ranker's best movies outside the ``seen`` pairs, as ``user_id``, ``rank``, ``movie_id`` and ``score``."""
-    exclude = None if seen is None else seen.selectExpr("user_id as id", "movie_id as match_id")
-    matches = ranker.best_items(user_vectors, k, exclude)
-    return matches.selectExpr("id as user_id", "rank", "match_id as movie_id", "float(score) as score")
+    matches = ranker.best_items(user_vectors, k, _as_bans(seen))
+    return matches.selectExpr(*_LIST_COLUMNS)
 
 
 def nested(lists: DataFrame, owner: str) -> DataFrame:
@@ -56,6 +65,27 @@ def top_movies(
     return movie_lists(ranker, model.users if users is None else model.users_among(users), k, seen)
 
 
+def top_movies_by_method(
+    models: Mapping[str, FactorModel], users: DataFrame, k: int = LIST_LENGTH, seen: DataFrame | None = None
+) -> DataFrame:
+    """Each model's lists under its name as ``method``, for those ``users`` whom all the models know.
+
+    A user's vectors are joined end to end, and each model's movies are padded with zeros and put on a shelf of their
+    own. One pass thus makes all the lists, and ``seen`` is grouped once.
+    """
+    rank, start, shelves = sum(model.rank for model in models.values()), 0, []
+    vectors = spread_if_small(users.select(F.col("user_id").alias("id")), "id").distinct()
+    for method, model in models.items():
+        before, after = (F.array_repeat(F.lit(0.0), n_zeros) for n_zeros in (start, rank - start - model.rank))
+        padded = F.concat(before, "features", after).alias("features")
+        shelves.append(model.movies.select("id", padded, F.lit(method).alias("shelf")))
+        vectors = vectors.join(model.users.select("id", F.col("features").alias(f"from_{start}")), "id")
+        start += model.rank
+    joined = vectors.select("id", F.concat(*vectors.columns[1:]).alias("features"))
+    matches = Ranker(reduce(DataFrame.unionByName, shelves), rank).best_items(joined, k, _as_bans(seen))
+    return matches.selectExpr("shelf as method", *_LIST_COLUMNS)
+
+
 def top_users(model: FactorModel, k: int = LIST_LENGTH, movies: DataFrame | None = None) -> DataFrame:
     """The highest-scoring users for every movie of the model, or only for those in ``movies``."""
     ranker = Ranker(model.movies if movies is None else model.movies_among(movies), model.rank)

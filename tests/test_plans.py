@@ -9,6 +9,7 @@ from reelwise.model import factors
 from reelwise.model.factors import FactorModel
 from reelwise.operators import keyed
 from reelwise.plans import activity, evaluation, scoring
+from reelwise.plans.recommending import top_movies, top_movies_by_method
 from reelwise.queries import dashboards, recommending
 from reelwise.session import RECOMMENDED_SETTINGS, cached
 from reelwise.sources.tables import RATINGS
@@ -119,6 +120,20 @@ def test_a_lookup_splits_a_hot_user(skewed, tables, plan_of):
     assert "skew=true" in plan_of(tables.table(RATINGS).lookup(skewed.select("user_id")))
 
 
+def test_several_models_get_their_own_lists_from_one_pass(spark, plan_of):
+    def vectors(n_ids, rank):
+        values = (F.pmod(F.xxhash64("id", F.lit(rank), F.lit(n_ids + at)), F.lit(9)) - 4 for at in range(rank))
+        return spark.range(n_ids).select("id", F.array(*values).cast("array<float>").alias("features"))
+
+    models = {str(rank): FactorModel(vectors(20 + rank, rank), vectors(9 + rank, rank), rank) for rank in (3, 1, 2)}
+    seen = spark.range(5, 30).selectExpr("id as user_id", "id % 7 as movie_id")
+    lists = top_movies_by_method(models, users=seen, k=4, seen=seen)
+    assert plan_of(lists).count("MapInArrow") == 1
+    for method, model in models.items():
+        alone = top_movies(model, 4, users=seen.where("user_id <= 20"), seen=seen)
+        assert_same(lists.where(F.col("method") == method).drop("method"), alone)
+
+
 def test_a_lookup_of_few_keys_in_a_large_table_is_pushed_into_the_scan(skewed, table, tables, plan_of, monkeypatch):
     monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", 0)
     ratings = tables.table(RATINGS)
