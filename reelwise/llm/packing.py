@@ -6,13 +6,14 @@ and so are sequences with the same room left, so one search serves a whole run o
 corpus is thus worked out from at most ``capacity`` counts, and Spark then gives every piece its own slot in it.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.columns import bind, whole_text
@@ -20,6 +21,8 @@ from reelwise.llm.frames import keep, spare_name, with_fields, with_totals_befor
 from reelwise.llm.tokenizing import SharedTokenizer, as_binary
 from reelwise.session import inline_table
 
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
+
 
 class Run(NamedTuple):
     """Pieces of one length, from the one ranked ``first_rank`` on, that go into consecutive sequences.
@@ -57,21 +60,22 @@ def cut_pieces(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, capacit
 def place(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, ``piece`` and ``length`` from 1 to ``capacity``.
 
-    Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their slots in the order of
-    ``doc_id`` and ``piece``, so the result does not depend on the partitioning. Repeated rows get a slot each.
+    Sequences are numbered from 0 and filled without gaps. Pieces of equal length are ranked by ``doc_id`` and
+    ``piece``, so the result does not depend on the partitioning. Repeated rows get a slot each. Neighbours in that
+    order get slots far apart, lest a model learn to copy an upsampled document from its twin in the same sequence.
     """
     row = spare_name(pieces, "row")
     stored = keep(pieces.withColumn(row, F.monotonically_increasing_id()))
     counts = dict(stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
-    schema = f"length bigint, runs array<struct<{', '.join(f'{field}: bigint' for field in Run._fields)}>>"
-    plan = inline_table(pieces.sparkSession, best_fit_decreasing(counts, capacity).items(), schema)
+    plan = _plan_table(pieces.sparkSession, counts, capacity)
 
     order = ["doc_id", "piece", row]
     ranked = with_totals_before(stored.select("length", *order), ["length"], order, rank=F.lit(1))
     slot = spare_name(stored, "slot")
-    slots = ranked.join(F.broadcast(plan), "length").select(row, _slot().alias(slot))
+    scattered = (F.col("rank").cast("decimal(17, 0)") * F.col("stride") % F.col("n_pieces")).cast("bigint")
+    slots = ranked.join(F.broadcast(plan), "length").withColumn("rank", scattered).select(row, _slot().alias(slot))
     # The narrow slots are hashed, and the token ids stream past them unsorted.
     return with_fields(stored.join(slots.hint("shuffle_hash"), row), F.col(slot)).drop(row, slot)
 
@@ -146,6 +150,22 @@ class OpenSequences:
             self._most_room[node] = max(self._most_room[2 * node : 2 * node + 2])
 
 
+def _plan_table(spark: SparkSession, counts: Mapping[int, int], capacity: int) -> DataFrame:
+    """For each ``length``: its ``n_pieces``, the ``stride`` that scatters them, and their ``runs``."""
+    run = ", ".join(f"{field}: bigint" for field in Run._fields)
+    plan = best_fit_decreasing(counts, capacity)
+    rows = [(length, counts[length], _stride(counts[length]), runs) for length, runs in plan.items()]
+    return inline_table(spark, rows, f"length bigint, n_pieces bigint, stride bigint, runs array<struct<{run}>>")
+
+
+def _stride(n_slots: int) -> int:
+    """A step that visits every slot of a ring once. Near the golden section, any few steps in a row land far apart."""
+    stride = round(n_slots * _GOLDEN_SECTION)
+    while math.gcd(stride, n_slots) > 1:
+        stride += 1
+    return stride
+
+
 def _slot() -> Column:
     """The sequence and offset of the piece with this ``rank`` among the ``runs`` of its ``length``."""
 

@@ -52,3 +52,10 @@ def test_assembled_sequences_hold_every_document_whole(table, tokenizer):
         parts = np.split(np.frombuffer(row.token_ids, "<u4"), np.cumsum(row.lengths)[:-1])
         unpacked |= {doc_id: part.tolist() for doc_id, part in zip(row.doc_ids, parts, strict=True)}
     assert unpacked == {doc_id: [*plain.token_ids(BYTE_TOKENIZER, text), 0] for doc_id, text in enumerate(texts)}
+
+
+def test_copies_of_a_document_go_to_different_sequences(spark):
+    pieces = spark.range(3000).selectExpr("id div 3 as doc_id", "0 as piece", "10 + id div 3 % 4 as length")
+    placed = packing.place(pieces, capacity=100).collect()
+    assert len({(row.sequence_id, row.offset) for row in placed}) == 3000
+    assert len({(row.sequence_id, row.doc_id) for row in placed}) == 3000
