@@ -47,6 +47,7 @@ RULES = (
     Rule("capitals", "n_capitals", "n_letters", 0.1),
     Rule("repeated_lines", "n_dup_lines", "n_lines", 0.12),
     Rule("repeated_phrases", "n_repeat_words", "n_words", 0.07),
+    Rule("doubled_words", "n_doubled_words", "n_words", 0.1),
 )
 
 
@@ -73,7 +74,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Add counts over the whole text, all 0 for a null or blank one.
 
     They are n_words, word_chars, n_symbols, n_letters, n_capitals, n_lines (with a word), n_dup_lines (equal to
-    an earlier one) and n_repeat_words (in a five-word phrase that the text has more than once).
+    an earlier one), n_repeat_words (in a five-word phrase that the text has more than once) and n_doubled_words
+    (equal to the word before).
     """
     return with_fields(docs, _counts(whole_text()))
 
@@ -151,6 +153,7 @@ def _counts(text: Column) -> Column:
             "n_letters": count_characters(whole, r"[\p{L}\p{M}]"),
             "n_capitals": count_characters(whole, r"\p{Lu}"),
             "n_lines": F.size(lines),
+            "n_doubled_words": F.size(F.filter(all_words, lambda word, at: word == F.get(all_words, at - 1))),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 

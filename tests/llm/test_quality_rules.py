@@ -48,3 +48,12 @@ def test_filtering_by_stored_limits_keeps_the_same_whole_rows(odd_docs):
     kept = quality_rules.drop_failing(odd_docs, quality_rules.limits(quality_rules.sketch_measures(judged)))
     assert kept.columns == odd_docs.columns
     assert rows_of(kept, "doc_id") == rows_of(judged.where("kept"), "doc_id")
+
+
+def test_a_text_that_says_every_word_twice_fails_although_no_phrase_repeats(table):
+    # Made-up texts: one that is spoilt on purpose, and one in which a word is doubled for good reason.
+    stutter = " ".join(f"{word} {word}" for word in prose(0, 30).split())
+    texts = [stutter, f"{prose(1, 12)} had had", *(prose(seed, 60) for seed in range(2, 200))]
+    judged = quality_rules.apply_rules(table(DOCUMENTS, [(at, text, "en", "news") for at, text in enumerate(texts)]))
+    failing = judged.where("not kept").select("doc_id", "base_failed", "n_doubled_words", "failed_rules")
+    assert [tuple(row) for row in failing.collect()] == [(0, False, 30, ["doubled_words"])]
