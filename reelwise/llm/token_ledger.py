@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.columns import whole_text
+from reelwise.llm.frames import lookup
 from reelwise.llm.tokenizing import SharedTokenizer
 from reelwise.session import inline_table
 from reelwise.sources.commits import Commit, CommitLog
@@ -59,6 +60,20 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
     return deletes(before).unionByName(inserts(after))
 
 
+def changes_between(before: DataFrame, after: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+    """The changes that lead from one state of a corpus to the next, for a corpus that keeps no log of its own.
+
+    Rows are compared by id, source, language and a hash of the text, with null equal to null and repeats counted.
+    Only those that differ are tokenized, and equal states give no changes.
+    """
+    identity = F.struct("doc_id", "source", "lang", F.xxhash64("text").alias("digest"))
+    old, new = (docs.select("doc_id", "source", "lang", "text") for docs in (before, after))
+    both = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    unbalanced = both.groupBy(identity.alias("key")).agg(F.sum("sign").alias("value")).where(F.col("value") != 0)
+    changed = lookup(both, identity, unbalanced, "balance", deal_by=F.spark_partition_id()).dropna(subset="balance")
+    return revisions(*(count_tokens(changed.where(F.col("sign") == sign), tokenizer) for sign in (-1, 1)))
+
+
 class TokenLedger:
     """Totals in a folder, with the ids of the batches that they include. It expects one writer at a time.
 

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.llm import frames
 from reelwise.llm.queries import BYTE_TOKENIZER
-from reelwise.llm.token_ledger import TokenLedger, count_tokens, deletes, inserts, revisions
+from reelwise.llm.token_ledger import TokenLedger, changes_between, count_tokens, deletes, inserts, revisions
 from tests.comparing import rows_of
 from tests.llm import plain
-from tests.llm.samples import odd_documents
+from tests.llm.samples import DOCUMENTS, odd_documents
 
 COUNTS = "source string, lang string, tokenizer string, n_tokens bigint, n_bytes bigint"
 
@@ -49,3 +50,16 @@ def test_a_batch_that_fails_leaves_no_trace_and_can_be_retried(spark, table, led
     assert ledger.batches().isEmpty()
     assert ledger.apply("only", inserts(counts))
     assert rows_of(ledger.totals("lang")) == [("en", 1, 5, 9)]
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
+def test_only_what_differs_between_two_states_is_recounted(table, tokenizer, ledger, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    same, twice = [(1, "stays as it is", "en", "s"), (None, None, None, None)], (2, "said twice", "en", "s")
+    before = table(DOCUMENTS, [*same, twice, twice, (3, "short", "en", "s"), (4, "moves", None, "s")])
+    after = table(DOCUMENTS, [*same, twice, (3, "a longer text", "en", "s"), (4, "moves", "de", "s"), (5, "", "", "t")])
+    changes = changes_between(before, after, tokenizer)
+    assert sorted(row.n_documents for row in changes.collect()) == [-1] * 4 + [1] * 4
+    ledger.apply("start", inserts(count_tokens(before, tokenizer)).unionByName(changes))
+    ledger.apply("end", deletes(count_tokens(after, tokenizer)))
+    assert ledger.totals().isEmpty()
