@@ -56,21 +56,28 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces; ``packing.assemble`` joins them up.
 
-    Each stage is written as Parquet to ``work_dir``, where a second run skips the stages that are complete. Without
-    one, they go to the checkpoint folder until the application ends. Other columns than those of documents are
-    dropped, and no documents give no pieces.
+    Each stage is written as Parquet to ``work_dir``, where a second run skips the stages that are complete, unless
+    the files of documents or labels have changed since. Without one, they go to the checkpoint folder until the
+    application ends. Other columns than those of documents are dropped, and no documents give no pieces.
     """
     work_dir = work_dir or Scratch(spark, "corpus-pipeline").path("stages")
     path = f"{sf_dir}/documents.parquet"
+    inputs = _digest_of_listing(spark, path, f"{sf_dir}/labels.parquet")
     for name, stage in STAGES:
         log = CommitLog(spark, f"{work_dir}/{name}")
-        if not log.version():
-            with log.commit(version=1, since=1) as target:
+        if log.manifest().notes.get("inputs") != inputs:
+            with log.commit(log.version() + 1, since=1, inputs=inputs) as target:
                 stage(spark, spread_if_small(spark.read.parquet(path)), sf_dir).write.parquet(target)
         path = log.live()[-1].path
     return spark.read.parquet(path)
 
 
+def _digest_of_listing(spark: SparkSession, *paths: str) -> int:
+    """A number that changes when a file at or below the paths comes, goes or is rewritten. No file is opened."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.select(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def main() -> None:
     """Run the pipeline from the command line, and write one row of token ids per training sequence."""
     parser = argparse.ArgumentParser(description=__doc__)
