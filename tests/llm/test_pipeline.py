@@ -10,6 +10,7 @@ from reelwise.sources.commits import CommitLog
 from tests.background import start_cases
 from tests.llm import plain
 from tests.llm.laws import bag, check_packing, read_rows, training_targets
+from tests.llm.samples import prose, write_corpus
 
 COLUMNS = corpus_pipeline.DOCUMENT_COLUMNS
 
@@ -91,3 +92,17 @@ def test_every_stage_takes_effect_and_none_is_repeated(data, work_dirs, spark, c
 )
 def test_a_later_stage_copes_with_rows_that_no_earlier_one_has_cleaned(stage, check, on_odd_rows, corpora, request):
     check(on_odd_rows[request.node.name].result(), read_rows(corpora["odd"]))
+
+
+def test_stored_stages_serve_only_the_input_that_they_were_made_from(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def pass_on(spark, docs, sf_dir):
+        calls.append(docs.count())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", pass_on), ("second", pass_on)])
+    for n_documents in (2, 3):
+        folder = write_corpus(tmp_path, [(seed, prose(seed, 20), "en", "web") for seed in range(n_documents)])
+        assert [corpus_pipeline.run(spark, folder, f"{tmp_path}/work").count() for _ in range(2)] == [n_documents] * 2
+    assert calls == [2, 2, 3, 3]
