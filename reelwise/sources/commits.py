@@ -11,6 +11,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -54,11 +55,19 @@ class CommitLog:
         """Every finished write, oldest first."""
         return [self._parse(name) for name in self._markers.newest_first()][::-1]
 
+    def find(self, version: int) -> Commit | None:
+        """The finished write with this number. Older ones are not listed."""
+        not_newer = (commit for commit in map(self._parse, self._markers.newest_first()) if commit.version <= version)
+        found = next(not_newer, None)
+        return found if found and found.version == version else None
+
     def manifest(self) -> Manifest:
-        """The manifest of the latest write."""
+        """The manifest of the latest write. In a folder from before there were manifests, the markers stand in."""
         if (name := next(self._markers.newest_first(), None)) is None:
             return Manifest()
-        return Manifest(**json.loads((self.folder / f"data/{name}/{_MANIFEST_FILE}").read_text()))
+        if (stored := self.folder / f"data/{name}/{_MANIFEST_FILE}").exists():
+            return Manifest(**json.loads(stored.read_text()))
+        return reduce(self._after, self.history(), Manifest())
 
     def live(self) -> list[Commit]:
         """The writes that no later one stands for, oldest first."""
@@ -82,12 +91,15 @@ class CommitLog:
         earlier = self.manifest()
         if earlier.live and self._parse(earlier.live[-1]).version >= version:
             raise RuntimeError(f"another job has written to {self.folder.path} in the meantime")
-        live = [*(name for name in earlier.live if self._parse(name).version < since), own.name]
-        tokens = [*earlier.tokens, token][-_TOKENS_KEPT:] if token else earlier.tokens
-        manifest = Manifest(live, tokens, {**earlier.notes, **notes})
+        manifest = self._after(earlier, own, **notes)
         (self.folder / f"data/{own.name}/{_MANIFEST_FILE}").write_text(json.dumps(asdict(manifest)))
         self._markers.place(own.name).write_text("")
 
+    def _after(self, earlier: Manifest, commit: Commit, **notes: int) -> Manifest:
+        live = [*(name for name in earlier.live if self._parse(name).version < commit.since), commit.name]
+        tokens = [*earlier.tokens, commit.token][-_TOKENS_KEPT:] if commit.token else earlier.tokens
+        return Manifest(live, tokens, {**earlier.notes, **notes})
+
     def _parse(self, name: str) -> Commit:
         version, since, _attempt, token = name.split("-", 3)
         return Commit(int(version), int(since), token, name, f"{self.folder.path}/data/{name}")

@@ -50,10 +50,8 @@ class ModelStore:
 
     def load(self, version: int | None = None) -> FactorModel:
         """The current model, or the one with the given version."""
-        paths = {commit.version: commit.path for commit in self._log.history()}
-        path = paths.get(version or max(paths, default=0))
-        if path is None:
+        if (commit := self._log.find(version or self.version())) is None:
             raise FileNotFoundError(f"{self._log.folder.path} holds no complete model of that version")
-        settings = json.loads(Location(self._spark, f"{path}/settings.json").read_text())
+        settings = json.loads(Location(self._spark, f"{commit.path}/settings.json").read_text())
         reader = self._spark.read.schema(VECTOR_SCHEMA)
-        return FactorModel(reader.parquet(f"{path}/users"), reader.parquet(f"{path}/movies"), **settings)
+        return FactorModel(reader.parquet(f"{commit.path}/users"), reader.parquet(f"{commit.path}/movies"), **settings)

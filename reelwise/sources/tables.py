@@ -103,7 +103,7 @@ class KeyedTable:
             return
         self._merge_small_writes()
         version = self.log.version() + 1
-        last_load = self.log.manifest().notes.get("last_load", 0) if is_live else version
+        last_load = self.log.manifest().notes.get("last_load", version - 1) if is_live else version
         generation = last_load + 1 if is_live else version
         changes = self._stamp(rows, generation)
         if remove is not None:

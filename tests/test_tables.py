@@ -104,3 +104,18 @@ def test_a_table_can_be_opened_by_name_once_it_exists(tables):
     assert tables.table(RATINGS).read().isEmpty()
     tables.table(RATINGS).create()
     assert tables.open("ratings").spec == RATINGS
+
+
+def test_a_table_from_before_there_were_manifests_is_read_and_written_on(table, tables):
+    notes = tables.table(NOTES)
+    notes.create(table(NOTES.schema, [(9, "replaced")]))
+    notes.replace(table(NOTES.schema, [(1, "old"), (2, "old")]))
+    notes.upsert(table(NOTES.schema, [(2, "loaded")]), token="batch.1")
+    for commit in notes.log.history():
+        Path(commit.path, "_manifest.json").unlink()
+
+    assert rows_of(tables.open("notes").read()) == [(1, "old"), (2, "loaded")]
+    notes.upsert(table(NOTES.schema, [(1, "replayed")]), token="batch.1")
+    notes.upsert(table(NOTES.schema, [(2, "live")]), is_live=True)
+    assert rows_of(notes.read()) == [(1, "old"), (2, "live")]
+    assert [notes.log.find(version) for version in range(6)] == [None, *notes.log.history(), None]
