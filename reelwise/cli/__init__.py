@@ -13,6 +13,8 @@ from reelwise.cli.flags import add_flags, call
 from reelwise.session import build_session
 from reelwise.streaming.runner import StreamJob
 
+_PROGRAM = Group(about="Ratings analytics and movie recommendations on Spark.", commands=COMMANDS)
+
 
 def _add_commands(parser: argparse.ArgumentParser, commands: Mapping) -> None:
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -31,15 +33,15 @@ def _add_commands(parser: argparse.ArgumentParser, commands: Mapping) -> None:
             command.add_argument("--show", type=int, default=20, help="the rows to print (default: %(default)s)")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def build_parser(program: Group = _PROGRAM, name: str = "reelwise") -> argparse.ArgumentParser:
+    """The parser of all commands of a program."""
     parser = argparse.ArgumentParser(
-        "reelwise",
-        description="Ratings analytics and movie recommendations on Spark.",
+        name,
+        description=program.about,
         epilog="@FILE stands for the arguments in that file, one per line.",
         fromfile_prefix_chars="@",
     )
-    _add_commands(parser, COMMANDS)
+    _add_commands(parser, program.commands)
     return parser
 
 
@@ -54,14 +56,14 @@ def _deliver(result: object, given: argparse.Namespace) -> None:
         print(result)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    given = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, program: Group = _PROGRAM, name: str = "reelwise") -> int:
+    """Run one command of a program and return its exit status."""
+    given = build_parser(program, name).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelwise").setLevel(logging.INFO)
     try:
-        _deliver(call(given.job, build_session(f"reelwise {given.job.__name__}"), given), given)
+        _deliver(call(given.job, build_session(f"{name} {given.job.__name__}"), given), given)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
-        print(f"reelwise: {error}", file=sys.stderr)
+        print(f"{name}: {error}", file=sys.stderr)
         return 1
     return 0
