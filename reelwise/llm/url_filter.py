@@ -45,21 +45,32 @@ class UrlPolicy:
     distrust_ratio: float = 4.0
 
 
-def judge_pages(pages: DataFrame, policy: UrlPolicy, links: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, policy: UrlPolicy, links: DataFrame | None = None, listed: DataFrame | None = None
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust`` to rows with a ``url``.
 
-    The links are those in the pages' ``html`` unless others are given. A url that is null or lacks ``://`` has an
-    empty host and path, and is allowed. Repeated pages stay repeated and weigh no more than one.
+    The links are those in the pages' ``html`` unless others are given. ``listed`` holds any number of further seeds
+    as ``host`` and ``is_trusted``. A url that is null or lacks ``://`` has an empty host and path, and is allowed.
+    Repeated pages stay repeated and weigh no more than one.
+
+    ``host`` and ``rule`` describe the url as it is written. Where no rule fits that, the verdict is that of the same
+    path on the ``bare_host``, so that a port or a user name does not get a page past the filter.
     """
-    ruled = with_rules(pages, policy.rules)
-    hosts = judge_hosts(host_links(pages) if links is None else links, seed_hosts(ruled, policy), policy)
+    site = bare_host(F.col("host"))
+    by_rule = F.coalesce("verdict", _best_rule(site, F.col("path"), policy.rules)["verdict"])
+    ruled = with_rules(pages, policy.rules).withColumn("verdict", by_rule)
+    seeds = seed_hosts(ruled.withColumn("host", site), policy)
+    if listed is not None:
+        seeds = seeds.union(listed.select(ascii_lower(F.col("host")), "is_trusted"))
+    hosts = judge_hosts(host_links(pages) if links is None else links, seeds, policy)
     table = hosts.select(F.col("host").alias("key"), F.struct("trust", "distrust", "verdict").alias("value"))
     name = spare_name(ruled, "of_host")
     of_host = F.col(name)
     verdict = F.coalesce("verdict", of_host["verdict"], F.lit("allow")).alias("verdict")
     added = F.struct(verdict, *(F.zeroifnull(of_host[score]).alias(score) for score in ("trust", "distrust")))
     deal_by = F.hash("url", F.spark_partition_id())
-    return with_fields(lookup(ruled, F.col("host"), table, name, deal_by), added).drop(name)
+    return with_fields(lookup(ruled, site, table, name, deal_by), added).drop(name)
 
 
 def with_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -74,6 +85,11 @@ def host_of(url: Column) -> Column:
     return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 1))
 
 
+def bare_host(host: Column) -> Column:
+    """The host without a user name, a port or a final dot, none of which makes it another site."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"(?:\.?:[0-9]*+|\.)\z", "")
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """``host`` and ``linked_host`` for the anchors in each page's ``html``. Relative links and null pages give none."""
     named = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST)))
@@ -92,11 +108,12 @@ def judge_hosts(links: DataFrame, seeds: DataFrame, policy: UrlPolicy) -> DataFr
     """``trust``, ``distrust`` and ``verdict`` for every seed and every ``host`` that a seed reaches.
 
     Linked hosts that are blocked by name are seeds too, even if none of their pages was crawled. A host that is
-    given as both kinds of seed counts as blocked.
+    given as both kinds of seed counts as blocked. Every name stands for its ``bare_host``.
     """
-    links = keep(links.select("host", "linked_host").distinct())
+    host, linked_host = (bare_host(F.col(name)).alias(name) for name in ("host", "linked_host"))
+    links = keep(links.select(host, linked_host).distinct())
     linked = links.select(F.col("linked_host").alias("host"), F.lit(False).alias("is_trusted"))
-    all_seeds = seeds.select("host", "is_trusted").union(linked.where(_is_blocked_by_name(policy)))
+    all_seeds = seeds.select(host, "is_trusted").union(linked.where(_is_blocked_by_name(policy)))
     seeds = keep(all_seeds.dropna().groupBy("host").agg(F.bool_and("is_trusted").alias("is_trusted")))
     limit = F.greatest(F.lit(policy.min_distrust), policy.distrust_ratio * F.col("trust"))
     verdict = F.when(F.coalesce("is_trusted", F.col("distrust") < limit), "allow").otherwise("block")

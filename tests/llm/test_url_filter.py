@@ -81,3 +81,21 @@ def test_hosts_without_a_rule_are_judged_by_their_links(table):
     judged = judge_pages(pages, UrlPolicy(RULES)).collect()
     assert len(judged) == 17
     assert [(row.url, row.verdict) for row in judged] == [(row.url, row.wanted) for row in judged]
+
+
+def test_listed_seeds_count_and_other_spellings_of_a_host_share_its_verdict(table):
+    sites = {
+        "http://bad.test:8080/": (None, "block"),
+        "http://good.test@bad.test./": (None, "block"),
+        "http://bad.test@good.test/": (None, "allow"),
+        "http://ok.bad.test:443/en/": (None, "allow"),
+        "http://listed.test.:80/": (None, "block"),
+        "http://farm.test:81/": (page("listed.test:443"), "block"),
+        "http://farm.test/": (None, "block"),
+        "http://[2001:db8::1]:80/": (None, "allow"),
+    }
+    pages = table("url string, html string", [(url, html) for url, (html, _) in sites.items()])
+    listed = table("host string, is_trusted boolean", [("Listed.test", False), (None, False), ("farm.test", None)])
+    judged = judge_pages(pages, UrlPolicy(RULES), listed=listed).collect()
+    assert {row.url: row.verdict for row in judged} == {url: verdict for url, (_, verdict) in sites.items()}
+    assert {row.rule for row in judged} == {None}
