@@ -6,6 +6,7 @@ four base kinds are always chosen.
 """
 
 import codecs
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,6 +33,16 @@ class Detector:
     intercept: float
     thresholds: tuple[float, ...]
 
+    def to_json(self) -> str:
+        return json.dumps([self.forest.to_json(), self.slope, self.intercept, dict(zip(KINDS, self.thresholds))])
+
+    @classmethod
+    def from_json(cls, text: str) -> "Detector":
+        forest, slope, intercept, thresholds = json.loads(text)
+        if tuple(thresholds) != KINDS:
+            raise ValueError("the detector was fitted for other kinds of span; fit it again")
+        return cls(Forest.from_json(forest), slope, intercept, tuple(thresholds.values()))
+
 
 def fit_detector(examples: DataFrame, precision: float = 0.97, max_candidates: int = 50_000) -> Detector:
     """Fit a detector on at most ``max_candidates`` of the spans proposed in ``examples``, picked by a hash.
