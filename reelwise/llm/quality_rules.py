@@ -22,6 +22,9 @@ MAX_REPEAT_PERCENT = 20
 _PHRASE_WORDS = 5
 _SYMBOLS = "[#*$%&|<>]"
 
+# All of a word but a to z. Little of a Latin text is left, so one pass finds it and the classes are counted in that.
+_UNUSUAL = r"[^a-z \t\n\x0B\f\r]+"
+
 
 class Rule(NamedTuple):
     """A ratio of two counts, and the sides on which it is limited.
@@ -143,15 +146,16 @@ def judge(measured: DataFrame, group_limits: DataFrame, rules: Sequence[Rule] =
 
 def _counts(text: Column) -> Column:
     def counted(parts: Column) -> Column:
-        whole, all_words, lines = parts["text"], parts["words"], parts["lines"]
+        unusual, all_words, lines = parts["unusual"], parts["words"], parts["lines"]
+        word_chars = F.length(F.concat_ws("", all_words))
         counts = {
             "n_words": F.size(all_words),
-            "word_chars": F.length(F.concat_ws("", all_words)),
-            "n_symbols": count_characters(whole, _SYMBOLS),
+            "word_chars": word_chars,
+            "n_symbols": count_characters(unusual, _SYMBOLS),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(all_words),
-            "n_letters": count_characters(whole, r"[\p{L}\p{M}]"),
-            "n_capitals": count_characters(whole, r"\p{Lu}"),
+            "n_letters": word_chars - count_characters(unusual, r"[^\p{L}\p{M}]"),
+            "n_capitals": count_characters(unusual, r"\p{Lu}"),
             "n_lines": F.size(lines),
             "n_doubled_words": F.size(F.filter(all_words, lambda word, at: word == F.get(all_words, at - 1))),
         }
@@ -159,7 +163,8 @@ def _counts(text: Column) -> Column:
 
     def split(whole: Column) -> Column:
         lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-        return F.struct(whole.alias("text"), words(whole).alias("words"), lines.alias("lines"))
+        unusual = F.concat_ws("", F.regexp_extract_all(whole, F.lit(_UNUSUAL), 0))
+        return F.struct(unusual.alias("unusual"), words(whole).alias("words"), lines.alias("lines"))
 
     return bind(bind(text, split), counted)
 
@@ -167,8 +172,9 @@ def _counts(text: Column) -> Column:
 def _repeat_words(all_words: Column) -> Column:
     """How many words lie in a phrase that occurs again. Sorting brings equal phrases together."""
 
-    def phrase_at(first: Column) -> Column:
-        return F.concat_ws(" ", *(all_words[first + k] for k in range(_PHRASE_WORDS)))
+    def placed(start: Column) -> Column:
+        phrase = F.concat_ws(" ", *(all_words[start + k] for k in range(_PHRASE_WORDS)))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -180,9 +186,33 @@ def _repeat_words(all_words: Column) -> Column:
         fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_PHRASE_WORDS)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    def count(phrases: Column) -> Column:
-        placed = F.transform(phrases, lambda phrase, at: F.struct(phrase.alias("phrase"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(phrases)) < F.size(phrases)
-        return F.when(has_repeats, bind(bind(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    return bind(bind(F.sort_array(F.transform(_suspect_starts(all_words), placed)), repeated_starts), covered)
+
+
+def _suspect_starts(all_words: Column) -> Column:
+    """Where the phrases start whose first four words hash like another's. No other phrase needs to be spelled out."""
+
+    def without_last(items: Column, count: int) -> Column:
+        return F.slice(items, 1, F.greatest(F.size(items) - count, F.lit(0)))
+
+    def twice_as_wide(hashes: Column, width: int) -> Column:
+        def joined(run: Column, following: Column) -> Column:
+            return F.shiftleft(run, width).bitwiseXOR(following)
+
+        return F.zip_with(without_last(hashes, width), F.slice(hashes, width + 1, F.size(hashes)), joined)
+
+    def with_twins(ordered: Column) -> Column:
+        def hashes_like(entry: Column, at: Column) -> Column:
+            return F.shiftright(entry.bitwiseXOR(F.get(ordered, at)), 32) == 0
+
+        twins = F.filter(ordered, lambda entry, at: hashes_like(entry, at - 1) | hashes_like(entry, at + 1))
+        return F.transform(twins, lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+    def suspects(hashes: Column) -> Column:
+        hash_and_start = F.transform(hashes, lambda value, at: F.shiftleft(value.cast("bigint"), 32).bitwiseOR(at))
+        has_twins = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_twins, bind(F.sort_array(hash_and_start), with_twins)).otherwise(F.array())
 
-    return bind(F.transform(indexes(F.size(all_words) - _PHRASE_WORDS + 1), phrase_at), count)
+    of_words = F.transform(without_last(all_words, 1), lambda word: F.hash(word))
+    of_pairs = bind(of_words, lambda hashes: twice_as_wide(hashes, 1))
+    return bind(bind(of_pairs, lambda hashes: twice_as_wide(hashes, 2)), suspects)

@@ -1,5 +1,7 @@
 """Quantile sketches, and limits that follow each group's own habits."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,3 +59,13 @@ def test_a_text_that_says_every_word_twice_fails_although_no_phrase_repeats(tabl
     judged = quality_rules.apply_rules(table(DOCUMENTS, [(at, text, "en", "news") for at, text in enumerate(texts)]))
     failing = judged.where("not kept").select("doc_id", "base_failed", "n_doubled_words", "failed_rules")
     assert [tuple(row) for row in failing.collect()] == [(0, False, 30, ["doubled_words"])]
+
+
+def test_counts_equal_plain_ones_where_many_phrases_differ_only_in_their_last_word(table):
+    texts = [" ".join(random.Random(seed).choices(["a", "É#", "漢1"], k=seed % 40)) for seed in range(400)]
+    for row in quality_rules.measure(table("text string", zip(texts))).collect():
+        words = row.text.split()
+        phrases = [words[start : start + 5] for start in range(len(words) - 4)]
+        repeated = {start + k for start, phrase in enumerate(phrases) if phrases.count(phrase) > 1 for k in range(5)}
+        assert (row.n_repeat_words, row.n_letters) == (len(repeated), len(words))
+        assert row.n_capitals == row.n_symbols == words.count("É#")
