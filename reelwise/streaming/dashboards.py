@@ -15,7 +15,7 @@ from reelwise.plans.rating_reports import count_and_mean, with_genre
 from reelwise.sources.tables import RATINGS, Namespace, TableSpec
 from reelwise.sources.topics import Topic
 from reelwise.streaming.ingest import keep_current_ratings, stored_and_live_ratings
-from reelwise.streaming.memory import Rows, cell_of, remember
+from reelwise.streaming.memory import Rows, cell_of, for_each_report, remember
 from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, for_each_update
 from reelwise.streaming.sinks import add_to_totals, message_quarantine, reset_at_first_start, screened
 
@@ -156,7 +156,7 @@ def track_movie_ratings(activity: Topic, ratings: DataFrame, tables: Namespace,
     reset_at_first_start(totals, run)
     stream, cell = stored_and_live_ratings(activity, ratings, run, cell_by=RATINGS.key)
     changes = remember(stream, cell, keep_current_ratings, replaced)
-    return for_each_update(changes.select("movie_id", "rating", "sign"), update, run)
+    return for_each_report(changes.select("movie_id", "rating", "sign"), update, run)
 
 
 def track_sessions(activity: Topic, tables: Namespace, run: StreamRun, gap_s: int = 30 * MINUTE) -> StreamJob:
@@ -174,4 +174,4 @@ def track_sessions(activity: Topic, tables: Namespace, run: StreamRun, gap_s: in
     visits, merge = as_visits(timed_events(activity.subscribe(run.batch_limit))), partial(merge_visits, gap_s=gap_s)
     cell = cell_of(tables.spark, run, ["user_id"])
     changes = remember(visits, cell, merge, lambda before, after, _: changed_sessions(before, after))
-    return for_each_update(changes, update, run)
+    return for_each_report(changes, update, run)

@@ -16,9 +16,9 @@ from reelwise.sources.scratch import Scratch
 from reelwise.sources.tables import MAX_BROADCAST_KEYS, RATINGS, Namespace, TableSpec
 from reelwise.sources.topics import Topic
 from reelwise.streaming.ingest import as_ratings, keep_current_ratings, stored_and_live_ratings
-from reelwise.streaming.memory import Rows, remember
+from reelwise.streaming.memory import Rows, for_each_report, greatest_per_key, remember
 from reelwise.streaming.predicting import score_with_latest_model
-from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, for_each_update
+from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch
 
 LIVE_VECTORS = TableSpec("live_vectors", "user_id bigint, n_ratings bigint, features array<double>", ("user_id",))
 
@@ -46,8 +46,10 @@ def track_user_vectors(
         tables.table(LIVE_VECTORS).upsert(solved.withColumnRenamed("id", "user_id"), is_unique=True)
 
     stream, cell = stored_and_live_ratings(activity, ratings, run, cell_by=["user_id"])
-    current = remember(stream, cell, keep_current_ratings, of_active_users).select(*RATINGS.key, "rating")
-    return for_each_update(current, refit, run, pinned=[model.movies])
+    # A live rating shows that its user is active even if it loses to a stored one of the same batch.
+    thin = greatest_per_key([*RATINGS.key, "is_live"], ["rated_us", "rating"])
+    current = remember(stream, cell, keep_current_ratings, of_active_users, thin).select(*RATINGS.key, "rating")
+    return for_each_report(current, refit, run, pinned=[model.movies])
 
 
 def retrain_on_new_ratings(

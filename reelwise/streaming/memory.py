@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from reelwise.operators.arrays import in_chunks
 from reelwise.sources.commits import CommitLog
-from reelwise.streaming.runner import StreamRun
+from reelwise.streaming.runner import StreamJob, StreamRun, arrow_batches_within, for_each_update
 
 # Rows are NumPy records with the fields of the stream, none of which may be null, and ``cell``.
 type Rows = np.ndarray
@@ -28,27 +29,35 @@ _REPORT_COLUMNS = pd.Index(["withdrawn", "stated"])
 _ROWS_PER_CELL = 256
 _MIN_CELLS = 256
 
+# A Python worker holds each cell's state and report until an Arrow batch is full, and a whole cell counts as one row.
+_CELLS_AT_ONCE = 256
+_ROWS_PACKED_AT_ONCE = 1 << 14
+
 
 def remember(
     stream: DataFrame,
     cell: Column,
     reduce: Callable[[Rows], Rows],
     report: Callable[[Rows, Rows, Rows], tuple[Rows, Rows]],
+    thin: Callable[[Rows], Rows] | None = None,
 ) -> DataFrame:
     """Merge each batch into the memory, and give the rows that ``report`` makes of it, with a ``sign``.
 
     ``reduce`` merges rows, and must come to the same result however they are divided. For each touched cell,
     ``report`` gets the rows before, the rows after and those that arrived. It returns what is withdrawn (sign -1)
-    and what is stated (sign 1). Start the query in update mode, with its state on disk.
+    and what is stated (sign 1). Start the query with ``for_each_report``.
+
+    Arriving rows may be merged on their way. If ``report`` needs some that ``reduce`` drops, give a gentler ``thin``.
     """
+    thin = thin or reduce
     rows = stream.withColumn("cell", cell.cast("bigint"))
     row_type = np.dtype([(name, _NUMPY_TYPES[kind]) for name, kind in rows.dtypes])
     nothing = np.zeros(0, row_type)
     report_type = report(nothing, nothing, nothing)[1].dtype
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            reduced = reduce(np.rec.fromarrays(list(map(np.asarray, batch.columns)), row_type).view(np.ndarray))
+        for chunk in in_chunks(batches, _ROWS_PACKED_AT_ONCE):
+            reduced = thin(np.rec.fromarrays(list(map(np.asarray, chunk.columns)), row_type).view(np.ndarray))
             ordered = reduced[np.argsort(reduced["cell"], kind="stable")]
             cells, firsts = np.unique(ordered["cell"], return_index=True)
             yield pa.record_batch({"cell": cells, "rows": [own.tobytes() for own in np.split(ordered, firsts[1:])]})
@@ -57,7 +66,7 @@ def remember(
         before, arrived = np.frombuffer(state.get[0], row_type) if state.exists else nothing, nothing
         for part in parts:
             more = np.frombuffer(b"".join(part["rows"]), row_type)
-            arrived = reduce(np.concatenate([arrived, more])) if len(arrived) else more
+            arrived = thin(np.concatenate([arrived, more])) if len(arrived) else more
         after = reduce(np.concatenate([before, arrived]) if len(before) else arrived)
         state.update((after.tobytes(),))
         reported = np.array([[side.tobytes() for side in report(before, after, arrived)]], object)
@@ -81,6 +90,14 @@ def remember(
     return reports.mapInArrow(unpack, ", ".join([*fields, "sign bigint"]))
 
 
+def for_each_report(
+    reports: DataFrame, handle: Callable[[DataFrame, str], None], run: StreamRun, pinned: Sequence[DataFrame] = ()
+) -> StreamJob:
+    """As ``for_each_update``, for rows from ``remember``. A task holds few cells at a time, however many it touches."""
+    with arrow_batches_within(reports.sparkSession, _CELLS_AT_ONCE):
+        return for_each_update(reports, handle, run, pinned)
+
+
 def greatest_per_key(key: Sequence[str], precedence: Sequence[str]) -> Callable[[Rows], Rows]:
     """A ``reduce`` that keeps of each key the row that is greatest by ``precedence``."""
 

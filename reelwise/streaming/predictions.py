@@ -21,8 +21,8 @@ from reelwise.sources.indexes import StreamIndex
 from reelwise.sources.partitioned import PartitionedLog
 from reelwise.sources.tables import Namespace, TableSpec
 from reelwise.sources.topics import Topic
-from reelwise.streaming.memory import Rows, cell_of, greatest_per_key, remember
-from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, for_each_update, start
+from reelwise.streaming.memory import Rows, cell_of, for_each_report, greatest_per_key, remember
+from reelwise.streaming.runner import StreamJob, StreamRun, for_each_batch, start
 from reelwise.streaming.sinks import message_quarantine, screened, set_aside
 
 DOCUMENT_SCHEMA = (
@@ -111,7 +111,7 @@ def track_top_movies(predictions: Topic, tables: Namespace, run: StreamRun) -> S
     pair = ["user_id", "movie_id"]
     published = published_predictions(predictions.subscribe(run.batch_limit)).select(*pair, "prediction", "msg_offset")
     cell, latest = cell_of(tables.spark, run, ["user_id"]), greatest_per_key(pair, ["msg_offset"])
-    return for_each_update(remember(published, cell, latest, of_active_users), update, run)
+    return for_each_report(remember(published, cell, latest, of_active_users), update, run)
 
 
 def publish_partitioned(predictions: Topic, partitioned_log: PartitionedLog, run: StreamRun) -> StreamJob:

@@ -1,5 +1,8 @@
 """A trigger of a stateful stream reads what its batch touches, not the history."""
 
+import gc
+
+import pandas as pd
 import pytest
 
 from reelwise.model.factors import FactorModel
@@ -9,6 +12,7 @@ from reelwise.streaming import dashboards, learning, memory, predicting, predict
 from reelwise.streaming.runner import StreamRun
 from tests.background import start_cases
 
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_USERS = 2100
 MESSAGE = (
     "to_json(named_struct('user_id', id, 'movie_id', 1, 'value', 4, 'prediction', 4, "
@@ -57,3 +61,47 @@ def test_a_batch_of_a_tenth_of_the_users_reads_about_a_tenth_of_the_state(name,
     assert second.numInputRows == BATCH_USERS and touched.numRowsUpdated <= BATCH_USERS
     assert 0 < touched.customMetrics["rocksdbGetCount"] < 0.25 * whole.customMetrics["rocksdbGetCount"]
     assert not (folder / "run" / "tables").exists()
+
+
+@pytest.mark.parametrize("session_batch_rows", [None, "50000"])
+def test_a_task_holds_few_of_its_cells_at_a_time(session_batch_rows, spark, tables, configure, monkeypatch, tmp_path):
+    n_users, counts, calls, merge = 2000, tmp_path / "counts", [], learning.keep_current_ratings
+
+    def merge_and_count_frames(rows):
+        calls.append(len(rows))
+        if len(calls) % 100 == 0:
+            gc.collect()
+            with counts.open("a") as file:
+                print(sum(type(held) is pd.DataFrame for held in gc.get_objects()), file=file)
+        return merge(rows)
+
+    monkeypatch.setattr(learning, "keep_current_ratings", merge_and_count_frames)
+    monkeypatch.setattr(memory, "_ROWS_PER_CELL", 1)
+    configure("spark.sql.shuffle.partitions", "1")
+    if session_batch_rows:
+        configure(ARROW_BATCH_ROWS, session_batch_rows)
+    everyone, log = spark.range(n_users), FileTopic(spark, f"{tmp_path}/log")
+    log.publish(everyone.selectExpr("'' as msg_key", f"{MESSAGE} as msg_value"))
+    vectors = spark.range(3).selectExpr("id", "array(1F) as features")
+    ratings = everyone.selectExpr("id as user_id", "2L movie_id", "3F rating", "timestamp_seconds(0) rated_at")
+    run = StreamRun(f"{tmp_path}/run", until_caught_up=True)
+    learning.track_user_vectors(log, FactorModel(vectors, vectors, 1), ratings, tables, run).wait()
+
+    # A cell that waits to be sent on is two frames: its report and its state.
+    assert max(map(int, counts.read_text().split())) < 600
+    solved = tables.table(learning.LIVE_VECTORS).read().orderBy("user_id").collect()
+    assert [tuple(row) for row in solved] == [(user, 2, [pytest.approx(7 / 2.2)]) for user in range(n_users)]
+    assert spark.conf.get(ARROW_BATCH_ROWS, None) == session_batch_rows
+
+
+def test_an_outdated_live_rating_brings_a_vector_though_its_cell_spans_batches(spark, tables, configure, tmp_path):
+    configure(ARROW_BATCH_ROWS, "1")
+    everyone, log = spark.range(5), FileTopic(spark, f"{tmp_path}/log")
+    log.publish(everyone.where("id < 3").selectExpr("'' as msg_key", f"{MESSAGE} as msg_value"))
+    vectors = everyone.selectExpr("id", "array(1F) as features")
+    ratings = everyone.selectExpr("id as user_id", "1L movie_id", "3F rating", "timestamp'2025-01-01' rated_at")
+    run = StreamRun(f"{tmp_path}/run", until_caught_up=True)
+    learning.track_user_vectors(log, FactorModel(vectors, vectors, 1), ratings, tables, run).wait()
+
+    solved = tables.table(learning.LIVE_VECTORS).read().orderBy("user_id").collect()
+    assert [tuple(row) for row in solved] == [(user, 1, [pytest.approx(3 / 1.1)]) for user in range(3)]
