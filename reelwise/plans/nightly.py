@@ -6,13 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.ratings import in_training
 from reelwise.functions.vectors import mean_vector
 from reelwise.model.factors import FactorModel
 from reelwise.model.settings import UPDATE, AlsSettings
+from reelwise.operators.keyed import with_unknown_id
 from reelwise.plans.loading import load_table, parse_ratings, preview_rating_load
 from reelwise.plans.promotion import challenge
 from reelwise.plans.recommending import RECOMMENDATIONS, top_movies
-from reelwise.session import inline_table
 from reelwise.sources.models import ModelStore
 from reelwise.sources.scratch import Scratch
 from reelwise.sources.tables import MAX_BROADCAST_KEYS, MOVIES, RATINGS, Namespace
@@ -38,7 +39,9 @@ def refresh(rating_records: DataFrame, tables: Namespace, store: ModelStore, set
     """
     saved, movies = store.load(), tables.open(MOVIES.name).read()
     table = tables.table(RATINGS)
-    changes = preview_rating_load(rating_records, table.read()).where(F.col("action").isin("insert", "update"))
+    # The contest asks only about held-out pairs. Spark does not carry that filter over to the stored side by itself.
+    preview = preview_rating_load(rating_records, table.read().where(~in_training())).where(~in_training())
+    changes = preview.where(F.col("action").isin("insert", "update"))
     load_table(parse_ratings(rating_records), tables, RATINGS)
     table.compact(min_changes=MAX_BROADCAST_KEYS)
 
@@ -47,18 +50,21 @@ def refresh(rating_records: DataFrame, tables: Namespace, store: ModelStore, set
         if contest.promoted:
             store.save(contest.model, overwrite=True)
         served = store.load() if contest.promoted else contest.model
-        tables.table(NIGHTLY_LISTS).replace(_lists_for_all(served, contest.ratings, movies))
+        tables.table(NIGHTLY_LISTS).replace(_lists_for_all(served, contest.ratings, movies, scratch))
     return Refresh(contest.new_rmse, contest.saved_rmse, contest.promoted, store.version())
 
 
-def _lists_for_all(model: FactorModel, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Raters without a vector get the mean one, and so what pleases on average."""
+def _lists_for_all(model: FactorModel, ratings: DataFrame, movies: DataFrame, home: Scratch) -> DataFrame:
+    """Raters without a vector get the mean one, and so what pleases on average.
+
+    Each kind of list is labelled as it is made, so that the lists need no join by user.
+    """
+    lists = top_movies(model, movies=movies, seen=ratings).withColumn("source", F.lit("model"))
     [average] = model.users.agg(mean_vector("features", model.rank)).first()
-    strangers = ratings.selectExpr("user_id as id").distinct().join(model.users, "id", "left_anti")
-    if None in average:
-        strangers = inline_table(ratings.sparkSession, [], "id bigint")
-    stand_ins = strangers.withColumn("features", F.lit(average).cast("array<float>"))
-    everyone = replace(model, users=model.users.select("id", "features").unionByName(stand_ins))
-    lists = top_movies(everyone, movies=movies, seen=ratings).join(movies, "movie_id")
-    sources = strangers.selectExpr("id as user_id", "'average' as source")
-    return lists.join(sources, "user_id", "left").fillna("model", ["source"])
+    if None not in average:
+        of_strangers = home.keep(with_unknown_id(ratings.select(*RATINGS.key), "user_id", model.users, home))
+        strangers = of_strangers.selectExpr("user_id as id").distinct()
+        stand_ins = replace(model, users=strangers.withColumn("features", F.lit(average).cast("array<float>")))
+        general = top_movies(stand_ins, movies=movies, seen=of_strangers)
+        lists = lists.unionByName(general.withColumn("source", F.lit("average")))
+    return lists.join(movies, "movie_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.ratings import in_training, on_scale
 from reelwise.model.factors import FactorModel
 from reelwise.model.settings import AlsSettings
+from reelwise.operators.keyed import flag_matches
 from reelwise.plans.evaluation import error_against_model
 from reelwise.plans.training import fold_in, mean_rating, successor
 from reelwise.sources.scratch import Scratch
@@ -34,8 +35,8 @@ def challenge(
     are folded in. It lasts as long as ``home``.
     """
     key = list(RATINGS.key)
-    contested = changed.select(key).distinct().where(~in_training()).withColumn("is_contested", F.lit(True))
-    marked = home.keep(ratings.select(*key, "rating").join(contested, key, "left").fillna(False, ["is_contested"]))
+    contested = home.keep(changed.select(key).distinct().where(~in_training()))
+    marked = home.keep(flag_matches(ratings.select(*key, "rating"), contested, "is_contested"))
     training, held_out = (marked.where(on_scale() & (F.col("is_contested") == side)) for side in (False, True))
 
     winner, new_rmse, saved_rmse = saved, None, None

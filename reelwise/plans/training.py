@@ -12,6 +12,7 @@ from reelwise.model.als import AlsTrainer, train
 from reelwise.model.estimator import Recommender
 from reelwise.model.factors import FactorModel
 from reelwise.model.settings import IMPLICIT, QUICK, SERVING, UPDATE, AlsSettings, Fit
+from reelwise.operators.keyed import with_unknown_id
 from reelwise.operators.least_squares import fit_vectors
 from reelwise.operators.sizing import spread_if_small
 from reelwise.plans.evaluation import model_error
@@ -186,9 +187,10 @@ def fold_in(
     """
     column = f"{side}_id"
     own, given = {"user": (model.users, model.movies), "movie": (model.movies, model.users)}[side]
-    unknown = ratings.where(on_scale()).join(own.select(F.col("id").alias(column)), column, "left_anti")
+    home = home or Scratch(ratings.sparkSession, "fold-in")
+    unknown = with_unknown_id(ratings.where(on_scale()), column, own, home)
     penalty = AlsSettings(model.rank, regularisation=regularisation).penalty()
-    solved = (home or Scratch(ratings.sparkSession, "fold-in")).keep(fit_vectors(unknown, column, given, penalty))
+    solved = home.keep(fit_vectors(unknown, column, given, penalty))
     extended = own.select("id", "features").unionByName(solved.select("id", F.col("features").cast("array<float>")))
     return replace(model, **{f"{side}s": extended}), solved.select(F.col("id").alias(column), "n_ratings", "features")
 
