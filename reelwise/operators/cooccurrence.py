Hold less in each task of recommend_from_co_likes

Symptom: recommend_from_co_likes spills to disk on large ratings tables, because its tasks' hash tables and sorts grow with the input.
Evidence: Rows were multiplied and summed before the shuffle, where they hardly combine. With 5M ratings, 2M likes became 13.1M shuffled candidates, and the anti join's tasks held 369 MB; copying the shared-fan grids into hash tables took 193 MB.
Fix: Shuffle first, into as many tasks as the row counts call for, and sum afterwards. Ratings move once by user and meet their neighbours there, and rated movies drop out in the same sum. Neighbour tables too large to broadcast take the salted join and a range shuffle. Grid cells, which co_liked_movies uses too, go straight into their shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1310 -> 747 s, shuffle 6.22 -> 0.93 GB, spill 2.10 -> 0.00 GB, read 0.98 -> 1.00 GB, longest task 29 -> 5 s, peak JVM execution memory of a task 873 -> 338 MB; at 6 GB of input CPU 5230 -> 3521 s, shuffle 36.71 -> 5.10 GB, spill 12.45 -> 0.00 GB, read 5.95 -> 5.90 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 1208 -> 470 MB; with hot keys, at 1 GB of input CPU 1175 -> 929 s, shuffle 6.22 -> 0.93 GB, spill 2.10 -> 0.00 GB, read 0.98 -> 1.00 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 873 -> 338 MB.

@@ -22,6 +22,7 @@ from reelwise.sources.scratch import Scratch
 MAX_BLOCK_MOVIES = 4096
 
 _ENTRIES_PER_TASK = 4_000_000
+_SUMS_PER_TASK = 250_000
 _INCREMENTS_AT_ONCE = 1 << 21
 
 
@@ -62,7 +63,12 @@ def _count_slots(slots: DataFrame, n_slots: int, n_entries: int, min_shared: int
 
     salted = tiles.withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(n_salts))).drop("user_id")
     cells = salted.groupBy("left_block", "right_block", "salt").applyInArrow(count, "slot long, other_slot long, n int")
-    return cells.groupBy("slot", "other_slot").agg(F.sum("n").alias("n_both")).where(F.col("n_both") >= min_shared)
+    # A grid gives each cell once, so summing before the shuffle would only copy it into a far larger hash table.
+    pair = ["slot", "other_slot"]
+    if n_salts == 1:
+        return cells.repartition(*pair).selectExpr(*pair, "bigint(n) as n_both")
+    dealt = cells.repartition(max(n_salts, math.ceil(math.comb(n_slots, 2) / _SUMS_PER_TASK)), *pair)
+    return dealt.groupBy(*pair).agg(F.sum("n").alias("n_both")).where(F.col("n_both") >= min_shared)
 
 
 def shared_audience(pairs: DataFrame, min_shared: int = 1, max_block: int = MAX_BLOCK_MOVIES) -> DataFrame:

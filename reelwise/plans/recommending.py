@@ -1,5 +1,6 @@
 """Ranked lists. Every list counts its ``rank`` from 1, best first, and gives ties to the lower id."""
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -21,6 +22,10 @@ from reelwise.sources.tables import Namespace, TableSpec
 LIST_LENGTH = 10
 SIMILARITY_DECIMALS = 9
 
+# The rows that one task sums into scores, and the most pairs of a movie and its neighbour that are broadcast.
+REACHED_PER_TASK = 500_000
+MAX_BROADCAST_NEIGHBOURS = 500_000
+
 RECOMMENDATIONS = TableSpec(
     "recommendations", "user_id bigint, rank int, movie_id bigint, title string, score float", ("user_id", "rank")
 )
@@ -210,6 +215,33 @@ def liked_together(
     return best.select("movie_id", "rank", "other_movie_id", "n_both", "jaccard")
 
 
+def _reached_movies(ratings: DataFrame, neighbours: DataFrame, n_neighbours: int) -> DataFrame:
+    """The movies that ratings lead to, in partitions of bounded size that keep a user's rows for one movie together.
+
+    A like leads to each neighbour of its movie, with their ``jaccard``. Any rating of a movie that is itself a
+    neighbour leads to that movie, marked ``is_rated``.
+    """
+    rated = ratings.select("user_id", "movie_id", is_liked().alias("is_liked"))
+    itself = neighbours.selectExpr("other_movie_id as movie_id", "other_movie_id").distinct()
+    links, hot = neighbours.unionByName(itself, allowMissingColumns=True), hot_keys(rated, "movie_id")
+    n_ratings, n_likes = rated.agg(F.count("*"), F.count_if("is_liked")).first()
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil((n_ratings + n_likes * n_neighbours) / REACHED_PER_TASK))
+
+    def follow(rows: DataFrame, table: DataFrame) -> DataFrame:
+        joined = salted_join(rows, table, "movie_id", "inner", hot, "user_id")
+        marked = joined.withColumn("is_rated", F.col("movie_id") == F.col("other_movie_id"))
+        reached = marked.where("if(is_rated, user_id is not null, is_liked)")
+        return reached.selectExpr("user_id", "other_movie_id as movie_id", "jaccard", "is_rated")
+
+    if neighbours.count() <= MAX_BROADCAST_NEIGHBOURS:
+        # The ratings move before they multiply. A user follows each link once at most, so theirs fit one task.
+        linked = rated.join(F.broadcast(links), "movie_id", "left_semi")
+        return follow(linked.repartition(n_tasks, "user_id"), F.broadcast(links))
+    # Ranges share out a user who likes much of a large catalogue, and keep the others whole.
+    return follow(rated, links).repartitionByRange(n_tasks, "user_id", "movie_id")
+
+
 def publish_co_like_lists(
     ratings: DataFrame, movies: DataFrame, tables: Namespace, k: int = LIST_LENGTH, n_neighbours: int = 10
 ) -> None:
@@ -217,12 +249,12 @@ def publish_co_like_lists(
 
     A movie's score is the sum of its similarities to the liked movies that have it among their ``n_neighbours``.
     """
-    pair, likes = ["user_id", "movie_id"], ratings.where(is_liked()).select("user_id", "movie_id")
     with Scratch(ratings.sparkSession, "neighbours") as scratch:
         neighbours = scratch.keep(liked_together(ratings, n_neighbours, movies=movies))
-        reached = salted_join(likes, neighbours, "movie_id", "inner", hot_keys(likes, "movie_id"), "user_id")
-        candidates = reached.groupBy("user_id", F.col("other_movie_id").alias("movie_id"))
-        scored = candidates.agg(F.sum("jaccard").alias("score"), F.count("*").alias("n_liked"))
+        candidates = _reached_movies(ratings, neighbours, n_neighbours).groupBy("user_id", "movie_id")
+        scored = candidates.agg(
+            F.sum("jaccard").alias("score"), F.count("*").alias("n_liked"), F.bool_or("is_rated").alias("is_rated")
+        )
         order = [F.round("score", SIMILARITY_DECIMALS).desc(), "movie_id"]
-        best = top_per_group(scored.join(ratings, pair, "left_anti"), ["user_id"], order, k)
+        best = top_per_group(scored.where("not is_rated"), ["user_id"], order, k)
         tables.table(CO_LIKE_LISTS).replace(best.join(movies, "movie_id"))
