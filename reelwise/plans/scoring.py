Score each wave of stream_drain_backlog once

Symptom: Every batch of stream_drain_backlog read its messages several times and joined all user vectors and the catalogue again.
Evidence: Ten batches over 600,000 messages read 3,286,654 rows in 181 stages, 29 of them file scans. Each batch scanned the queue twice and shuffled all 517,743 user vectors.
Fix: Score a wave and find its batches' offsets once, and file the predictions by batch. A batch reads only its share, and is still published and entered in the ledger before the next begins. Messages stream past hashed user vectors, so tasks do not grow with the wave. titled_predictions can now repartition rows before titles widen them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 640 s, shuffle 0.43 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 2.92 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 38 MB; at 6 GB of input CPU 1986 -> 1576 s, shuffle 2.44 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 38.62 -> 17.93 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 69 -> 202 MB; with hot keys, at 1 GB of input CPU 1017 -> 647 s, shuffle 0.43 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 2.92 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -1,5 +1,7 @@
 """Scoring pairs with a model, and explaining the pairs that get no score."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,14 @@ from reelwise.sources.topics import Topic
 SCORED = "scored"
 
 
-def titled_predictions(pairs: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
-    """Add ``prediction``, ``title`` and ``genres``. Cold ids and uncatalogued movies drop out; repeats stay."""
-    return model.predict(pairs, "drop").join(movies.select("movie_id", "title", "genres"), "movie_id")
+def titled_predictions(
+    pairs: DataFrame, model: FactorModel, movies: DataFrame, deal: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Add ``prediction``, ``title`` and ``genres``. Cold ids and uncatalogued movies drop out; repeats stay.
+
+    ``deal`` can repartition the scored rows before the texts widen them.
+    """
+    return deal(model.predict(pairs, "drop")).join(movies.select("movie_id", "title", "genres"), "movie_id")
 
 
 def publish_predictions(

@@ -1,5 +1,6 @@
 """Working off a backlog of activity at a pace that the readers of the predictions can bear."""
 
+import math
 import time
 from dataclasses import replace
 from threading import Event
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.messages import decode_activity, encode_predictions, has_ids
 from reelwise.model.factors import FactorModel
 from reelwise.operators.numbering import numbered
+from reelwise.operators.sizing import estimated_bytes
 from reelwise.plans.scoring import titled_predictions
 from reelwise.session import cached, inline_table
 from reelwise.sources.scratch import Scratch
@@ -24,6 +26,40 @@ LEDGER = TableSpec(
     key=("batch_no",),
 )
 
+# Small batches share a folder of waiting predictions, so that a long backlog does not become countless tiny files.
+LEAST_MESSAGES_PER_FOLDER = 5_000
+
+_MESSAGES_PER_TASK = 50_000
+_MAX_BROADCAST_BYTES = 10 << 20
+
+
+def _extents(queue: DataFrame, n_places: int) -> DataFrame:
+    """The first columns of the ledger, for each ``batch_no`` of a queue that is numbered by ``place`` from 0."""
+    return queue.groupBy("batch_no").agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count("*").alias("n_messages"),
+        (n_places - 1 - F.max("place")).alias("n_waiting"),
+    )
+
+
+def _for_wave(model: FactorModel, wave: DataFrame) -> FactorModel:
+    """The model for a wave. Tasks hash their share of its users, and the messages stream past, however hot a user."""
+    narrowed = model.for_batch(wave.hint("shuffle_hash"))
+    return replace(narrowed, users=narrowed.users.hint("shuffle_hash"))
+
+
+def _scored_in_stretches(pairs: DataFrame, n_places: int, model: FactorModel, movies: DataFrame) -> DataFrame:
+    """Titled predictions for pairs that have a ``place`` in a queue, with one stretch of the queue to a partition."""
+
+    def deal(rows: DataFrame) -> DataFrame:
+        stretch = F.expr(f"int(place div {_MESSAGES_PER_TASK})")
+        return rows.repartitionById(math.ceil(n_places / _MESSAGES_PER_TASK), stretch)
+
+    if estimated_bytes(movies) <= _MAX_BROADCAST_BYTES:
+        return titled_predictions(pairs, model, F.broadcast(movies), deal)
+    return deal(titled_predictions(pairs, model, movies))
+
 
 def drain(
     activity: Topic,
@@ -39,33 +75,38 @@ def drain(
     The stream hands over all that has arrived as one *wave*, which is numbered by offset and cut by count, so the
     batches do not depend on the log's files. They follow each other at the trigger interval, or at once if the job
     only runs until it has caught up. After a stop, the wave comes again and the ledger tells where to go on.
+
+    The model and catalogue are fixed while the job runs, so a wave is scored once and each batch reads its share.
     """
     if max_messages < 1:
         raise ValueError("a batch needs room for at least one message")
     spark, ledger, model = tables.spark, tables.table(LEDGER), model.arranged()
     pause_s = 0 if run.until_caught_up else run.interval_seconds(spark)
+    batches_per_folder = math.ceil(LEAST_MESSAGES_PER_FOLDER / max_messages)
     stopping = Event()
 
     def publish(batch: DataFrame, token: str) -> tuple[int, float | None]:
-        pairs = batch.where(has_ids()).select("user_id", "movie_id")
-        with cached(titled_predictions(pairs, model.for_batch(pairs), movies)) as scored:
-            predictions.publish(encode_predictions(scored), token)
-            return scored.agg(F.count("*"), F.avg("prediction")).first()
+        with cached(batch):
+            predictions.publish(encode_predictions(batch), token)
+            return batch.agg(F.count("*"), F.avg("prediction")).first()
 
     def work_off(wave: DataFrame, token: str) -> None:
         latest = ledger.last_write().orderBy(F.desc("batch_no")).first()
         with Scratch(spark, "backlog") as scratch:
             with numbered(wave.orderBy("msg_offset"), "place", start=0) as (rows, n_messages):
-                queue = scratch.keep(rows)
-            n_done = n_messages - latest.n_waiting if latest and latest.wave == token else 0
-            firsts = range(n_done, n_messages, max_messages)
-            for batch_no, first in enumerate(firsts, start=latest.batch_no + 1 if latest else 1):
-                next_due, stop = time.monotonic() + pause_s, min(first + max_messages, n_messages)
-                batch = queue.where(F.col("place").between(first, stop - 1))
-                offsets = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-                published = publish(batch, f"{token.rpartition('.')[0]}.{batch_no}")
-                entry = (batch_no, *offsets, stop - first, n_messages - stop, *published, token)
-                ledger.upsert(inline_table(spark, [entry], LEDGER.schema), is_unique=True)
+                n_done = n_messages - latest.n_waiting if latest and latest.wave == token else 0
+                batch_of = F.expr(f"(place - {n_done}) div {max_messages}") + (latest.batch_no + 1 if latest else 1)
+                queue = rows.where(F.col("place") >= n_done).withColumn("batch_no", batch_of)
+                batches = scratch.keep(_extents(queue, n_messages))
+                pairs = queue.where(has_ids()).select("place", "batch_no", "user_id", "movie_id")
+                scored = _scored_in_stretches(pairs, n_messages, _for_wave(model, wave), movies)
+                filed = scored.withColumn("folder", F.expr(f"batch_no div {batches_per_folder}"))
+                waiting = scratch.keep(filed.sortWithinPartitions("folder", "place").drop("place"), split_by="folder")
+            for batch in batches.orderBy("batch_no").toLocalIterator():
+                next_due, batch_no = time.monotonic() + pause_s, batch.batch_no
+                is_due = (F.col("folder") == batch_no // batches_per_folder) & (F.col("batch_no") == batch_no)
+                published = publish(waiting.where(is_due), f"{token.rpartition('.')[0]}.{batch_no}")
+                ledger.upsert(inline_table(spark, [(*batch, *published, token)], LEDGER.schema), is_unique=True)
                 if stopping.wait(max(0.0, next_due - time.monotonic())):
                     raise InterruptedError("the job was stopped in the middle of a wave")
 
