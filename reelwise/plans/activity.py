@@ -7,6 +7,7 @@ from reelwise.functions.messages import RATE, TAG, encode_activity, has_ids, rat
 from reelwise.functions.ratings import on_scale
 from reelwise.functions.text import non_empty
 from reelwise.functions.times import DAY, HOUR, MINUTE, from_epoch_text, to_wire_time, utc_day
+from reelwise.operators.salting import needs_splitting
 from reelwise.operators.versions import to_versions
 from reelwise.sources.deliveries import Delivery
 from reelwise.sources.topics import Topic
@@ -93,10 +94,14 @@ def rating_shifts(
 
 def rating_documents(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
     """One search document per rating of a catalogued movie and tag that its user gave it; a null tag if none."""
-    # Spark cannot split the right side of an outer join, so one pair's countless tags would all land in one task.
     pair, ratings = ["user_id", "movie_id"], ratings.where(has_ids())
-    untagged = ratings.join(tags.select(pair).distinct(), pair, "left_anti")
-    entries = ratings.join(tags, pair).unionByName(untagged, allowMissingColumns=True)
+    tags = tags.where(has_ids()).select(*pair, "tag_text")
+    if needs_splitting(tags, pair):
+        # Spark cannot split the right side of an outer join, so one pair's countless tags would all land in one task.
+        untagged = ratings.join(tags.select(pair).distinct(), pair, "left_anti")
+        entries = ratings.join(tags, pair).unionByName(untagged, allowMissingColumns=True)
+    else:
+        entries = ratings.join(tags, pair, "left")
     return entries.join(movies, "movie_id").selectExpr(
         *pair, "title as movie_name", "rating as rate", "tag_text as tag", "genres", "rated_at as timestamp"
     )
